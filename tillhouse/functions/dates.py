@@ -28,6 +28,11 @@ def sales_year() -> Column:
     return F.year("sales_date").alias("year")
 
 
+def day_bit() -> Column:
+    """The day of the month of `sales_date` as one bit, so that OR gives a set of days."""
+    return F.expr("shiftleft(1L, day(sales_date))")
+
+
 def month_number(date: Column | str) -> Column:
     """Months since the year 0, so that consecutive months differ by one."""
     return F.year(date) * 12 + F.month(date) - 1

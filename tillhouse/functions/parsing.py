@@ -27,7 +27,9 @@ TIME_FORM = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}):([0-9]
 
 def strip(text: Column) -> Column:
     """Remove padding from both ends."""
-    return F.btrim(text, F.lit(PADDING))
+    # Trimming by a list of characters is slow, and most text has visible ASCII at both ends.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def is_number(text: Column, kind: T.DataType) -> Column:

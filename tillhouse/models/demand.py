@@ -31,11 +31,12 @@ def weekly_forecast(facts: DataFrame, first_week: date, weeks: int = 8) -> DataF
     decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
     weighted = F.sum(F.col("count") * F.pow(decay, -1 - week))
     all_weights = (1 - F.pow(decay, -F.min(week))) / (1 - decay)
+    typical_week = F.greatest(weighted / all_weights - MEAN_TO_MEDIAN, F.lit(0.0))
     active = (
         counts.where(week < 0)
         .groupBy("store_key")
         .agg(
-            F.round(F.greatest(weighted / all_weights - MEAN_TO_MEDIAN, F.lit(0.0)), 6).alias("forecast"),
+            F.round(typical_week, 6).alias("forecast"),
             F.count_if(week >= -RECENT_WEEKS).alias("active_weeks"),
         )
         .where(F.col("active_weeks") >= ACTIVE_WEEKS)

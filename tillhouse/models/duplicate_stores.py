@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import checkpoint
 
 POSTAL_CODE = r"([0-9]{5})\z"
@@ -64,10 +65,11 @@ def _candidates(stores: DataFrame) -> DataFrame:
 
 
 def _with_forks(addresses: DataFrame) -> DataFrame:
-    """Add `heads` and `tails`: the lengths of the prefixes and suffixes after which others differ."""
+    """Add `heads` and `tails`: the lengths of the prefixes and suffixes where others fork off."""
     # A collision of these hashes can only add a fork, which does no harm.
     steps = (
-        addresses.select("*", F.posexplode(F.array("text", F.reverse("text"))).alias("end", "read"))
+        _spread(addresses)
+        .select("*", F.posexplode(F.array("text", F.reverse("text"))).alias("end", "read"))
         .select("*", F.explode(F.sequence(F.lit(0), "length")).alias("depth"))
         .select(
             "store_key",
@@ -77,10 +79,9 @@ def _with_forks(addresses: DataFrame) -> DataFrame:
             F.xxhash64(F.substring("read", F.col("depth") + 1, 1)).alias("next"),
         )
     )
-    forks = steps.groupBy("prefix").agg((F.min("next") < F.max("next")).alias("forks"))
-    at_forks = lookup(
-        steps, forks.where("forks").select("prefix"), ["prefix"], spread_by=["store_key"], how="left_semi"
-    )
+    prefixes = steps.groupBy("prefix").agg((F.min("next") < F.max("next")).alias("forks"))
+    forks = prefixes.where("forks").select("prefix")
+    at_forks = lookup(steps, forks, ["prefix"], spread_by=["store_key"], how="left_semi")
     depths = at_forks.groupBy("store_key").agg(
         F.collect_list(F.when(F.col("end") == 0, F.col("depth"))).alias("heads"),
         F.collect_list(F.when(F.col("end") == 1, F.col("depth"))).alias("tails"),
@@ -105,10 +106,16 @@ def _patterns(addresses: DataFrame) -> DataFrame:
     )
     digest = F.unhex(F.md5(F.concat_ws("|", "postal_code", head, tail, F.concat(*parts))))
     return (
-        addresses.withColumn("head", F.explode("heads"))
+        _spread(addresses)
+        .withColumn("head", F.explode("heads"))
         .withColumn("tail", F.explode(tails))
         .withColumn("x", F.explode(F.lit([0, 1])))
         .withColumn("y", F.explode(F.lit([0, 1])))
         .where(middle_length >= 0)
         .select("store_key", digest.alias("pattern"))
     )
+
+
+def _spread(addresses: DataFrame) -> DataFrame:
+    """Use every task: Spark sizes tasks by their input, but an address becomes many rows."""
+    return addresses.repartition(shuffle_partitions(addresses.sparkSession), "store_key")

@@ -68,7 +68,8 @@ def _spread(prices: DataFrame) -> DataFrame:
     anchor = F.col("anchor")
     remainder = (F.col("sum") - count * anchor).cast(PRICE)
     exact = "decimal(36,8)"
-    squares = F.col("squares").cast(exact) - (anchor * F.col("sum")).cast(exact) - anchor * remainder
+    anchor_squares = (anchor * F.col("sum")).cast(exact) + anchor * remainder
+    squares = F.col("squares").cast(exact) - anchor_squares
     offset = remainder.cast("double") / F.col("count")
     variance = (squares.cast("double") - offset * remainder) / (F.col("count") - 1)
     return sums.select(*GROUP, anchor, offset.alias("offset"), F.sqrt(variance).alias("deviation"))
@@ -83,8 +84,9 @@ def discount_response(facts: DataFrame, products: DataFrame) -> DataFrame:
     sales = facts.where((quantity > 0) & (discount >= 0) & (discount < 100))
     has_line = F.min(discount) < F.max(discount)
     is_flat = F.min(quantity) == F.max(quantity)
+    intercept = F.regr_intercept(quantity, discount)
     estimates = {
-        "intercept": F.when(is_flat, F.min(quantity)).otherwise(F.regr_intercept(quantity, discount)),
+        "intercept": F.when(is_flat, F.min(quantity)).otherwise(intercept),
         "slope": F.when(is_flat, 0).otherwise(F.regr_slope(quantity, discount)),
         "r_squared": F.when(~is_flat, F.regr_r2(quantity, discount)),
     }

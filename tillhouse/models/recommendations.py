@@ -83,9 +83,9 @@ def _store_rankings(sold: DataFrame, customers: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("store_key").orderBy(
         (F.col("sales") + F.col("prior")).desc(), "product_key"
     )
-    return lookup(candidates, chain.drop("position"), ["product_key"], spread_by=["store_key"]).select(
-        "store_key", F.row_number().over(best_first).cast("bigint").alias("position"), "product_key"
-    )
+    scored = lookup(candidates, chain.drop("position"), ["product_key"], spread_by=["store_key"])
+    position = F.row_number().over(best_first).cast("bigint")
+    return scored.select("store_key", position.alias("position"), "product_key")
 
 
 def _positions(rows: DataFrame) -> DataFrame:

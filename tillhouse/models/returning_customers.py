@@ -21,9 +21,8 @@ def return_probabilities(facts: DataFrame, cut_off: date, horizon_days: int = 90
     A logistic regression is fitted on the same question asked `horizon_days` earlier, when the
     answer is known. So later facts only fill `returned`, which says what really happened.
     """
-    days = checkpoint(
-        facts.select("customer_id", F.datediff(F.lit(cut_off), "sales_date").alias("ago")).distinct()
-    )
+    ago = F.datediff(F.lit(cut_off), "sales_date")
+    days = checkpoint(facts.select("customer_id", ago.alias("ago")).distinct())
     earlier = days.where(F.col("ago") > 0).withColumn("ago", F.col("ago") - horizon_days)
     log_odds = _fit(_histories(earlier, horizon_days))
     return _histories(days, horizon_days).select(

@@ -41,9 +41,8 @@ def same_store_index(facts: DataFrame, passes: int = PASSES) -> DataFrame:
     month_revenue = {month.slot: float(month.revenue) for month in months.collect()}
     index = dict.fromkeys(month_revenue, 1.0)
     for _ in range(passes):
-        index = {
-            slot: month_revenue[slot] / levels for slot, levels in _levels(calendars, index).collect()
-        }
+        levels = dict(_levels(calendars, index).collect())
+        index = {slot: month_revenue[slot] / levels[slot] for slot in levels}
     mean = fmean(index.values() or [1.0])
     return months.select(
         month_start(F.col("month")).alias("sales_month"),

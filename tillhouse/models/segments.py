@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
 from tillhouse.reports.attributes import ONE_FACT
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.sources.scratch import checkpoint
 
 SEEDS = (1, 2, 3)
 
@@ -25,19 +25,18 @@ def store_segments(
     Gives each store with enough sales of known products its `segment` and its `distance` from the
     segment's mean mix. The best of several starts is kept.
     """
-    mixes, seen = checkpoint_with(
-        _category_mixes(facts, products, min_transactions), stores=F.count("*")
-    )
-    if seen["stores"]:
+    mixes = checkpoint(_category_mixes(facts, products, min_transactions))
+    mix, centre = vector_to_array(F.col("features")), vector_to_array(F.col("centre"))
+    different = sorted(shares for (shares,) in mixes.select(mix).distinct().take(segments + 1))
+    if len(different) > segments:
         fits = side_by_side(mixes.sparkSession, *(partial(_fit, mixes, segments, s) for s in SEEDS))
         assigned = min(fits, key=_shortcomings).transform(mixes)
     else:
-        assigned = mixes.withColumn("segment", F.lit(0))
+        own_segment = F.array_position(F.lit(different).cast("array<array<double>>"), mix) - 1
+        assigned = mixes.withColumn("segment", own_segment.cast("int"))
 
     centres = assigned.groupBy("segment").agg(Summarizer.mean(F.col("features")).alias("centre"))
-    squares = F.zip_with(
-        vector_to_array(F.col("features")), vector_to_array(F.col("centre")), lambda a, b: (a - b) ** 2
-    )
+    squares = F.zip_with(mix, centre, lambda a, b: (a - b) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
     # One row per segment is broadcast.
     return assigned.join(F.broadcast(centres), "segment").select(
@@ -46,14 +45,12 @@ def store_segments(
 
 
 def _category_mixes(facts: DataFrame, products: DataFrame, min_transactions: int) -> DataFrame:
-    category = ["product_category"]
-    axes, dimensions = number_rows(products.select(*category).distinct(), "axis", order=category)
-    product_axes = lookup(products, axes, category, spread_by=["product_key"])
-    sales = lookup(
-        facts, product_axes.select("product_key", "axis"), ["product_key"], spread_by=ONE_FACT, how="inner"
-    )
+    category, product = ["product_category"], ["product_key"]
+    axes = number_rows(products.select(*category).distinct(), "axis", order=category)
+    placed = lookup(products, axes, category, spread_by=product).select(*product, "axis")
+    sales = lookup(facts, placed, product, spread_by=ONE_FACT).dropna(subset="axis")
     mix = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)),
+        F.sequence(F.lit(1), F.lit(axes.count())),
         lambda axis: F.coalesce(F.col("counts")[axis], F.lit(0)) / F.col("transactions"),
     )
     return (

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import checkpoint, checkpoint_with
+from tillhouse.sources.scratch import checkpoint, checkpoint_with, scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, its lowest connected node, for each node in a link (`a`, `b`)."""
-    edges = checkpoint(_downward(links.select("a", "b")))
+    edges = _downward(links.select("a", "b"))
     while True:
+        # A checkpoint would hand on the planner's size estimate, which every pass squares.
+        edges = scratch_table(edges, "edges")
         both_ways = edges.unionByName(edges.toDF("neighbour", "node"))
         nodes, seen = checkpoint_with(
             both_ways.groupBy("node").agg(
@@ -25,20 +27,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Done when each component is a star: every node but the lowest has a single edge.
         if not seen["unsettled"]:
             return nodes.select("node", F.col("lowest").alias("component"))
-        edges = checkpoint(_small_stars(checkpoint(_large_stars(edges, nodes))))
+        edges = _small_stars(checkpoint(_large_stars(edges, nodes)))
 
 
 def _large_stars(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Point every edge on to the lowest node around its lower end."""
     around = nodes.select(F.col("node").alias("neighbour"), "lowest")
-    moved = lookup(edges, around, ["neighbour"], spread_by=["node"], how="inner")
+    moved = lookup(edges, around, ["neighbour"], spread_by=["node"])
     return _downward(moved.select("node", "lowest"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Point every node and its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("node").agg(F.min("neighbour").alias("lowest"))
-    moved = lookup(edges, lowest, ["node"], spread_by=["neighbour"], how="inner")
+    moved = lookup(edges, lowest, ["node"], spread_by=["neighbour"])
     return _downward(moved.select(F.explode(F.array("node", "neighbour")), "lowest"))
 
 

@@ -19,7 +19,7 @@ def merge_stores(stores: DataFrame, staged: DataFrame, last_key: int, now: datet
     staged locations, in byte order, and gets the key that lies that far above `last_key`.
     """
     locations = staged.select("store_location").dropna().distinct()
-    ranked, _ = number_rows(locations, "rank", order=["store_location"])
+    ranked = number_rows(locations, "rank", order=["store_location"])
     rank, is_new = F.col("rank"), F.col("store_key").isNull()
     return stores.join(ranked, "store_location", "full").select(
         "store_location",
@@ -51,7 +51,7 @@ def merge_products(
     codes = pairs.dropna(subset=code).groupBy(code).agg(F.min(F.struct(*PAIR)).alias("pair"))
     touched = F.when(F.col("pair").isNull(), F.col("updated_at")).otherwise(at(now))
     known = products.join(codes, code, "left").withColumn("updated_at", touched)
-    unseen, _ = number_rows(codes.join(products, code, "left_anti"), "number", order=[code])
+    unseen = number_rows(codes.join(products, code, "left_anti"), "number", order=[code])
     added = unseen.select(code, "pair.*", (F.col("number") + last_key).alias("product_key"))
     added = added.withColumns(
         {"product_name": product_name(), "created_at": at(now), "updated_at": at(now)}

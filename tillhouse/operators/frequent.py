@@ -24,6 +24,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     return (
         rows.groupBy((F.spark_partition_id() % MERGE_TASKS).alias("_task"))
         .agg(F.count("*").alias("all_rows"), *each("approx_top_k_accumulate({}, {})"))
+        # Merging no sketches at all is an error, so an empty input must leave no group.
+        .groupBy(F.lit(True))
         .agg(F.sum("all_rows").alias("all_rows"), *each("approx_top_k_combine({}, {})"))
         .select("all_rows", *each("approx_top_k_estimate({}, {})"))
         .unpivot("all_rows", list(columns), "column", "estimates")

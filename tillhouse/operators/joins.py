@@ -1,17 +1,20 @@
-"""Joins that stay balanced when one store, product or file holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and that spare large tables."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import frequent_values
+from tillhouse.session import broadcast_limit, planned_bytes, shuffle_partitions
 from tillhouse.sources.scratch import checkpoint_with
 
 # A key is hot if it holds this share of the rows. So there are at most 500 hot keys.
 HOT_SHARE = 0.002
 LANES_PER_PARTITION = 4
+# A row of a Bloom filter is a position and a 64-bit word.
+FILTER_ROW_BYTES = 16
 
 
 def lookup(
@@ -29,13 +32,15 @@ def lookup(
     are dealt over several tasks by the `spread_by` columns, and its table row is copied to each.
     Hot keys are sought in `typical_rows` if given, which a stream needs since it cannot be counted.
     """
-    table, is_small = sized(table)
+    key = _key_hash(rows, table, on)
+    table, is_small = _sized(table)
     if is_small:
         return rows.join(F.broadcast(table), list(on), how)
-    hot = _lanes_of_hot_keys(rows if typical_rows is None else typical_rows, on)
+    hot = _lanes_of_hot_keys(rows if typical_rows is None else typical_rows, key)
+    if how in ("inner", "left_semi"):
+        rows = narrowed(rows, table, on)
     if not hot:
         return rows.join(table, list(on), how)
-    key = F.xxhash64(*on)
     lanes_by_key = F.expr(f"map({', '.join(f'{k}L, {lanes}L' for k, lanes in hot.items())})")
     lanes = F.when(key.isin(*hot), lanes_by_key[key]).otherwise(1)
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes))
@@ -43,48 +48,60 @@ def lookup(
     return dealt.join(copied, [*on, "_lane"], how).drop("_lane")
 
 
-def stored_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys of `stored` that `rows` must be compared with.
-
-    If the keys of `rows` are few enough to broadcast, they filter the stored ones as these are
-    read, so a small delivery never shuffles a large table.
-    """
-    keys, wanted = stored.select(*key), rows.select(*key)
-    if _planned_bytes(wanted) <= _broadcast_limit(rows) < _planned_bytes(keys):
-        return keys.join(F.broadcast(wanted), list(key), "left_semi")
-    return keys
-
-
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key `stored` lacks."""
-    return rows.join(stored_keys(rows, stored, key), list(key), "left_anti")
+    return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
+
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key is in `wanted`, and some others, found without shuffling `rows`.
 
-def sized(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it is within `spark.sql.autoBroadcastJoinThreshold`.
+    This goes before an exact join, so that one night's sales do not shuffle years of history. The
+    wanted keys become a Bloom filter that has at most the size of the broadcast limit, however
+    many they are. Up to one key per byte of the limit, it stops about nine in ten other rows.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < FILTER_ROW_BYTES or planned_bytes(rows) <= limit:
+        return rows
+    digest = _key_hash(rows, wanted, key)
+    position = F.pmod(F.col("_digest"), limit // FILTER_ROW_BYTES)
+    # A shift uses the lowest six bits of its distance, so this sets three bits of one word.
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_digest >> {start}))" for start in (40, 46, 52)))
+    words = (
+        wanted.select(digest.alias("_digest"))
+        .groupBy(position.alias("_position"))
+        .agg(F.bit_or(bits).alias("_word"))
+    )
+    passes = (position == F.col("_position")) & (F.col("_word").bitwiseAND(bits) == bits)
+    hashed = rows.withColumn("_digest", digest)
+    return hashed.join(F.broadcast(words), passes, "left_semi").drop("_digest")
+
+
+def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
+    """The hash of a key. Equal values of different types hash differently, so types must agree."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if unlike := [name for name in key if left_types[name] != right_types[name]]:
+        raise TypeError(f"the two sides of a join differ in the type of {', '.join(unlike)}")
+    return F.xxhash64(*key)
+
+
+def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table, and whether it is within the broadcast limit.
 
     The planner takes an aggregate to be about as large as its input. So a table that looks too
     large is computed and measured before the other side of a join is shuffled for its sake.
     """
-    limit = _broadcast_limit(table)
-    if limit < 0 or _planned_bytes(table) <= limit:
+    limit = broadcast_limit(table.sparkSession)
+    if limit < 0 or planned_bytes(table) <= limit:
         return table, limit >= 0
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
     table, measured = checkpoint_with(table, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
     return table, measured["size"] <= limit
 
 
-def _lanes_of_hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _lanes_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The hashes of the keys that would overfill a partition, and into how many lanes each goes."""
-    lanes = LANES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = frequent_values(rows.select(F.xxhash64(*on).alias("key")), ["key"], HOT_SHARE)
+    lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    frequent = frequent_values(rows.select(key.alias("key")), ["key"], HOT_SHARE)
     needed = {hot.value: math.ceil(lanes * hot.rows / hot.all_rows) for hot in frequent.collect()}
-    return {key: count for key, count in needed.items() if count > 1}
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _planned_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return {value: count for value, count in needed.items() if count > 1}

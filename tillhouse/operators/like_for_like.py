@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_bit
 from tillhouse.functions.measures import revenue
 
 
@@ -41,10 +42,9 @@ def compare_all_years(facts: DataFrame, by: Sequence[str] = ("store_key",)) -> D
 
 def _compare(facts: DataFrame, by: Sequence[str]) -> DataFrame:
     is_current = F.year("sales_date") == F.col("year")
-    day = F.expr("shiftleft(1L, day(sales_date))")
     measures = []
     for side, on_side in (("current", is_current), ("previous", ~is_current)):
-        measures.append(F.bit_or(F.when(on_side, day).otherwise(0)).alias(f"{side}_days"))
+        measures.append(F.bit_or(F.when(on_side, day_bit()).otherwise(0)).alias(f"{side}_days"))
         measures.append(revenue(F.when(on_side, F.col("total_amount"))).alias(f"{side}_revenue"))
     return facts.groupBy("year", F.month("sales_date").alias("month"), *by).agg(*measures)
 

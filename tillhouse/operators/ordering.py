@@ -6,35 +6,35 @@ sample: recomputing them after an executor is lost could move rows between range
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import checkpoint_with
 
+# `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
+POSITION_BITS = 33
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """Number rows 1, 2, 3, ... in column `name`, and count them.
 
-    Without `order` the numbers are arbitrary, though fixed, and nothing is shuffled.
+def unique_numbers(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """Give each row a positive number of its own in column `name`; also return a bound on them.
+
+    The numbers have gaps and no order, so nothing is shuffled. They are checkpointed, so a
+    repeated task cannot hand one out twice.
     """
-    if order:
-        rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged, seen = checkpoint_with(
-        rows.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}),
-        count=F.count("*"),
-        last_range=F.max("_range"),
-    )
-    # Ids are consecutive within a range, so one shift per range closes the gaps between them.
-    shifts = [1] * ((seen["last_range"] or 0) + 1)
-    if seen["last_range"]:
-        spans = tagged.groupBy("_range").agg(F.min(name), F.count("*")).collect()
-        next_number = 1
-        for index, first_id, count in sorted(spans):
-            shifts[index] = next_number - first_id
-            next_number += count
-    shift = F.expr(f"array({', '.join(f'{shift}L' for shift in shifts)})[_range]")
-    return tagged.withColumn(name, F.col(name) + shift).drop("_range"), seen["count"]
+    placed, ranges, longest = _placed(rows)
+    number = F.col("_position") * ranges + F.col("_range") + 1
+    return placed.select(*rows.columns, number.alias(name)), ranges * longest
+
+
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number rows 1, 2, 3, ... in column `name`. `order` must leave no ties."""
+    ranged, ranges, _ = _placed(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
+    firsts = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=1)
+    first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_range]")
+    return ranged.select(*rows.columns, (first + F.col("_position")).alias(name))
 
 
 def running_totals(
@@ -44,49 +44,60 @@ def running_totals(
 
     `order` must leave no ties within a group, and `value` must not be null.
     """
-    ranged, seen = checkpoint_with(
-        rows.repartitionByRange(*within, *order).withColumns(
-            {"_group": F.struct(*within) if within else F.lit(0), "_range": F.spark_partition_id()}
-        ),
-        last_range=F.max("_range"),
-    )
+    ranged, ranges, _ = _placed(rows.repartitionByRange(*within, *order))
+    ranged = ranged.withColumn("_group", F.struct(*within) if within else F.lit(0))
     piece = ["_group", "_range"]
-    totals = running_totals_in_place(ranged, value, order, piece)
-    if not seen["last_range"]:
-        return totals.drop(*piece)
+    ordered = Window.partitionBy(*piece).orderBy(*order)
+    totals = {
+        "rank": F.row_number().over(ordered).cast("bigint"),
+        "running_total": F.sum(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+        "grand_total": F.sum(value).over(
+            ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ),
+    }
+    summed = ranged.withColumns(totals)
+    if ranges > 1:
+        kinds = dict(summed.dtypes)
+        # Only a group that crosses a boundary has these, so there are at most two per range.
+        elsewhere = F.broadcast(_totals_of_other_ranges(ranged, value))
+        summed = summed.join(elsewhere, piece, "left").withColumns(
+            {
+                name: (F.col(name) + F.coalesce(f"_{name}", F.lit(0))).cast(kinds[name])
+                for name in totals
+            }
+        )
+    return summed.select(*rows.columns, *totals)
+
 
+def _totals_of_other_ranges(ranged: DataFrame, value: str) -> DataFrame:
+    """For each piece of a group that lies in several ranges, what its other pieces add."""
     group = Window.partitionBy("_group")
     so_far = group.orderBy("_range")
-    offsets = (
-        ranged.groupBy(*piece)
+    rows, total = F.col("_rows"), F.col("_sum")
+    return (
+        ranged.groupBy("_group", "_range")
         .agg(F.count("*").alias("_rows"), F.sum(value).alias("_sum"))
-        .select(
-            *piece,
-            (F.sum("_rows").over(so_far) - F.col("_rows")).alias("_rows_before"),
-            (F.sum("_sum").over(so_far) - F.col("_sum")).alias("_sum_before"),
-            F.sum("_sum").over(group).alias("_sum_of_all"),
+        .withColumns(
+            {
+                "_rank": F.sum(rows).over(so_far) - rows,
+                "_running_total": F.sum(total).over(so_far) - total,
+                "_grand_total": F.sum(total).over(group) - total,
+                "_pieces": F.count("*").over(group),
+            }
         )
-    )
-    kind = totals.schema["running_total"].dataType
-    return totals.join(offsets, piece).select(
-        *rows.columns,
-        (F.col("rank") + F.col("_rows_before")).alias("rank"),
-        (F.col("running_total") + F.col("_sum_before")).cast(kind).alias("running_total"),
-        F.col("_sum_of_all").cast(kind).alias("grand_total"),
+        .where(F.col("_pieces") > 1)
     )
 
 
-def running_totals_in_place(
-    rows: DataFrame, value: str, order: Sequence[Column | str], within: Sequence[str]
-) -> DataFrame:
-    """`running_totals` by a plain window, for groups that are known to fit in one task."""
-    ordered = Window.partitionBy(*within).orderBy(*order)
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {
-            "rank": F.row_number().over(ordered).cast("bigint"),
-            "running_total": F.sum(value).over(so_far),
-            "grand_total": F.sum(value).over(whole),
-        }
+def _placed(rows: DataFrame) -> tuple[DataFrame, int, int]:
+    """Fix each row's partition as `_range` and its `_position` there, both from 0.
+
+    Also returns the number of partitions and the length of the longest.
+    """
+    position = F.monotonically_increasing_id() % 2**POSITION_BITS
+    placed, seen = checkpoint_with(
+        rows.withColumns({"_range": F.spark_partition_id(), "_position": position}),
+        ranges=F.max("_range") + 1,
+        longest=F.max("_position") + 1,
     )
+    return placed, seen["ranges"] or 0, seen["longest"] or 0

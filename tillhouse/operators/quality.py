@@ -12,7 +12,7 @@ from tillhouse.errors import FailedCheck
 from tillhouse.functions.conditions import any_of
 from tillhouse.functions.measures import revenue, total
 from tillhouse.functions.parsing import has_more_decimals, is_number, parse, strip
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, narrowed
 from tillhouse.tables import SALE_FIELDS, TEXT
 
 FAILURES_SHOWN = 10
@@ -183,34 +183,67 @@ def near_duplicates(facts: DataFrame) -> DataFrame:
 def reconcile(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per batch, the rows and money on which staging and the facts agree, differ or are alone.
 
-    Facts of batches that staging no longer holds are left out: those batches were purged.
+    A batch's unstaged facts are all its facts less the matched ones, so the many facts that match
+    nothing are never shuffled. Batches that staging no longer holds were purged and are left out.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("row_hash", F.struct("batch_id", "quantity", "total_amount").alias(name))
 
+    def entry(owner: str, status: Column, sign: int) -> Column:
+        staged_amount = F.col("staged.total_amount") if owner == "staged" else F.lit(None)
+        return F.struct(
+            F.col(f"{owner}.batch_id").alias("batch_id"),
+            status.alias("status"),
+            F.lit(sign).alias("sign"),
+            staged_amount.alias("staged_amount"),
+            F.col("fact.total_amount").alias("fact_amount"),
+        )
+
     agrees = (F.col("staged.quantity") == F.col("fact.quantity")) & (
         F.col("staged.total_amount") == F.col("fact.total_amount")
     )
-    status = (
-        F.when(F.col("staged").isNull(), "not_staged")
-        .when(F.col("fact").isNull(), "not_loaded")
-        .when(agrees, "matched")
-        .otherwise("differs")
-    )
-    is_in_staging = F.max(F.col("status") != "not_staged").over(Window.partitionBy("batch_id"))
+    status = F.when(F.isnull("fact"), "not_loaded").when(agrees, "matched").otherwise("differs")
+    unstaged = F.lit("not_staged")
+    taken_back = F.when(F.isnotnull("fact"), entry("fact", unstaged, -1))
+    candidates = narrowed(side(facts, "fact"), staged, ["row_hash"])
+    is_in_staging = F.max(F.col("status") != unstaged).over(Window.partitionBy("batch_id"))
     return (
         side(staged, "staged")
-        .join(side(facts, "fact"), "row_hash", "full")
-        .groupBy(
-            F.coalesce("staged.batch_id", "fact.batch_id").alias("batch_id"), status.alias("status")
-        )
+        .join(candidates, "row_hash", "left")
+        .select(F.explode(F.array(entry("staged", status, 1), taken_back)).alias("entry"))
+        .union(side(facts, "fact").select(entry("fact", unstaged, 1)))
+        .select("entry.*")
+        .groupBy("batch_id", "status")
         .agg(
-            F.count("*").alias("row_count"),
-            revenue("staged.total_amount").alias("staged_amount"),
-            revenue("fact.total_amount").alias("fact_amount"),
+            F.sum("sign").alias("row_count"),
+            revenue("staged_amount").alias("staged_amount"),
+            revenue(F.col("sign") * F.col("fact_amount")).alias("fact_amount"),
         )
         .withColumn("is_in_staging", is_in_staging)
-        .where("is_in_staging")
+        .where(F.col("is_in_staging") & (F.col("row_count") > 0))
         .drop("is_in_staging")
     )
+
+
+def reconcile_days(facts: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per day, the totals of the facts and by how much the stored daily aggregate falls short."""
+    measures = ("transactions", "units", "revenue")
+    sold = facts.select("sales_date", F.lit(1), F.lit(1), "quantity", "total_amount")
+    stored = daily.select(
+        "sales_date", F.lit(-1), "total_transactions", "total_quantity", "total_revenue"
+    )
+    sign = F.col("sign")
+    return (
+        sold.union(stored)
+        .toDF("sales_date", "sign", *measures)
+        .groupBy("sales_date")
+        .agg(
+            F.count_if(sign > 0).alias("transactions"),
+            revenue(F.when(sign > 0, F.col("revenue"))).alias("revenue"),
+            F.sum(sign * F.col("transactions")).alias("missing_transactions"),
+            F.sum(sign * F.col("units")).alias("missing_units"),
+            revenue(sign * F.col("revenue")).alias("missing_revenue"),
+        )
+        .withColumn("passed", ~any_of(F.col(f"missing_{name}") != 0 for name in measures))
+    )

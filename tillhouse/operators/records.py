@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.parsing import is_number, parse, strip
-from tillhouse.tables import SALE_COLUMNS, SALE_FIELDS, TEXT, TIME, SaleField
+from tillhouse.tables import SALE_COLUMNS, SALE_FIELDS, TIME, SaleField
 
 LINEAGE = ("source_file_name", "record_no", "received_at")
 HASH_SEPARATOR = "||"
@@ -43,38 +44,39 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def is_invalid() -> Column:
     """Whether a parsed record is invalid."""
-    return F.col("raw").isNotNull()
+    return F.col("row_hash").isNull()
 
 
 def valid_sales(parsed: DataFrame) -> DataFrame:
     """The valid ones among parsed records."""
     # A filter would be pushed below the parsing and make Spark parse every field twice.
     sale = F.struct(*LINEAGE, *SALE_COLUMNS, "row_hash")
-    return parsed.select(F.inline(F.when(F.col("row_hash").isNotNull(), F.array(sale))))
+    return parsed.select(F.inline(F.when(~is_invalid(), F.array(sale))))
 
 
 def explain_faults(parsed: DataFrame) -> DataFrame:
     """Each invalid record once, as delivered, with its first faulty field and why it is faulty."""
-    invalid = parsed.where(is_invalid()).select(*LINEAGE, "raw.*").distinct()
-    faults = F.filter(F.array(*map(_fault, SALE_FIELDS)), lambda fault: fault["reason"].isNotNull())
+    is_faulty = [F.isnull(field.column) for field in SALE_FIELDS]
+    first = F.coalesce(*map(F.when, is_faulty, map(_fault, SALE_FIELDS)))
+    count = sum(faulty.cast("int") for faulty in is_faulty)
     return (
-        invalid.withColumn("faults", faults)
-        .withColumn("first", F.get("faults", 0))
-        .select(*invalid.columns, "first.*", F.size("faults").alias("faulty_fields"))
+        parsed.where(is_invalid())
+        .select(*LINEAGE, "raw", first.alias("first"), count.alias("faulty_fields"))
+        .select(*LINEAGE, "raw.*", "first.*", "faulty_fields")
+        .distinct()
     )
 
 
 def _fault(field: SaleField) -> Column:
-    raw = F.col(field.name)
+    """What is wrong with a field that got no value."""
+    raw = F.col(f"raw.{field.name}")
     reason = F.when(raw.isNull(), "missing")
-    if field.kind != TEXT:
-        text = strip(raw)
-        reason = reason.when(parse(text, field.kind).isNotNull(), None)
-        if field.kind != TIME:
-            reason = reason.when(is_number(text, field.kind), "overflow")
-        reason = reason.otherwise("malformed")
+    if isinstance(field.kind, NumericType):
+        reason = reason.when(is_number(strip(raw), field.kind), "overflow")
     return F.struct(
-        F.lit(field.name).alias("field_name"), raw.alias("raw_value"), reason.alias("reason")
+        F.lit(field.name).alias("field_name"),
+        raw.alias("raw_value"),
+        reason.otherwise("malformed").alias("reason"),
     )
 
 

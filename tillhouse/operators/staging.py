@@ -4,57 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.joins import absent_from, lookup
-from tillhouse.operators.records import is_invalid, valid_sales
+from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.records import is_invalid
 from tillhouse.tables import SALE_COLUMNS
 
 ARRIVAL_ORDER = ("received_at", "source_file_name", "record_no")
 
 
-def unseen_sales(parsed: DataFrame, staged: DataFrame) -> DataFrame:
-    """The first copy of each valid sale that staging lacks, with its number of `copies`.
+def unseen_sales(sales: DataFrame, staged: DataFrame) -> DataFrame:
+    """The first copy of each delivered sale that staging lacks, with its number of `copies`.
 
     Copies are merged before the shuffle, so a sale that is repeated very often costs little.
     """
     first = F.min(F.struct(*ARRIVAL_ORDER, *SALE_COLUMNS))
-    distinct_sales = (
-        valid_sales(parsed)
-        .groupBy("row_hash")
+    return (
+        sales.groupBy("row_hash")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("row_hash", "first.*", "copies")
+        .join(narrowed(staged.select("row_hash"), sales, ["row_hash"]), "row_hash", "left_anti")
     )
-    return absent_from(distinct_sales, staged, ["row_hash"])
 
 
-def without_faulty_files(parsed: DataFrame) -> DataFrame:
-    """Drop every record of a file that holds an invalid one."""
-    faulty = parsed.where(is_invalid()).select("source_file_name").distinct()
-    return lookup(parsed, faulty, ["source_file_name"], spread_by=["record_no"], how="left_anti")
+def without_files(sales: DataFrame, faulty_records: DataFrame) -> DataFrame:
+    """Drop every sale of a file that holds one of these records."""
+    faulty = faulty_records.select("source_file_name").distinct()
+    return lookup(sales, faulty, ["source_file_name"], spread_by=["record_no"], how="left_anti")
 
 
 def file_report(
     files: DataFrame, parsed: DataFrame, inserted: DataFrame, faults: DataFrame
 ) -> DataFrame:
     """Per file: whether it loaded, its counts of records, and the first fault if it did not."""
-    fault = F.format_string("record %d: %s %s", "record_no", "field_name", "reason")
-    contributions = [
-        parsed.select(
-            "source_file_name",
-            F.lit(1).alias("processed"),
-            is_invalid().cast("int").alias("invalid"),
-        ),
-        inserted.select("source_file_name", F.lit(1).alias("inserted")),
-        faults.select("source_file_name", F.struct("record_no", fault.alias("text")).alias("fault")),
-    ]
-    for rows in contributions:
-        files = files.unionByName(rows, allowMissingColumns=True)
-    counts = files.groupBy(F.col("source_file_name").alias("file_name")).agg(
-        *(total(name).alias(name) for name in ("processed", "invalid", "inserted")),
-        F.min("fault")["text"].alias("reason"),
+    name = "source_file_name"
+    fault = F.format_string("record %d: %s %s", "record_no", "field_name", "reason").alias("text")
+    first_faults = faults.groupBy(name).agg(
+        F.min(F.struct("record_no", fault))["text"].alias("reason")
+    )
+    records = parsed.select(
+        name, F.lit(1).alias("processed"), is_invalid().cast("int").alias("invalid")
+    )
+    counts = (
+        files.unionByName(records, allowMissingColumns=True)
+        .unionByName(inserted.select(name, F.lit(1).alias("inserted")), allowMissingColumns=True)
+        .groupBy(name)
+        .agg(
+            F.max("received_at").alias("received_at"),
+            *(total(count).alias(count) for count in ("processed", "invalid", "inserted")),
+        )
     )
     loaded = F.col("invalid") == 0
-    return counts.withColumns(
+    return counts.join(first_faults, name, "left").withColumns(
         {
+            "file_name": F.col(name),
             "status": F.when(loaded, "loaded").otherwise("rejected"),
             "skipped": F.when(loaded, F.col("processed") - F.col("inserted")).otherwise(0),
         }

@@ -9,7 +9,7 @@ from tillhouse.functions.measures import revenue, total
 from tillhouse.operators.records import is_invalid, parse_records
 from tillhouse.plans.daily_run import RunReport, run_daily
 from tillhouse.plans.staging import Delivery
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import scratch_table
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import BIGINT, DAILY, DATE, REVENUE, Table
 
@@ -32,14 +32,9 @@ def backfill(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
     Dates that are in the log already are skipped, so a stopped backfill can be started again.
     """
-    spark = warehouse.spark
     # Parsed once and filed by date, so that each run reads only its own records.
-    parsed = parse_records(records)
-    folder = f"{scratch_folder(spark, 'backfill')}/records"
-    dated = parsed.withColumn("run_date", F.col("received_at").cast(DATE))
-    dated.write.partitionBy("run_date").parquet(folder)
-    filed = spark.read.schema(dated.schema).parquet(folder)
-
+    dated = parse_records(records).withColumn("run_date", F.col("received_at").cast(DATE))
+    filed = scratch_table(dated, "backfill", folder_per="run_date")
     outstanding = (
         filed.groupBy("run_date")
         .agg(F.count("*"), F.count_if(is_invalid()))

@@ -1,4 +1,4 @@
-"""Creating the warehouse tables, describing them and checking their keys."""
+"""Creating the warehouse tables, describing them, querying them by SQL and auditing them."""
 
 from collections.abc import Iterable, Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
-from tillhouse.sources.parquet import table_path
+from tillhouse.sources.data_folder import table_paths
 from tillhouse.sources.warehouse import Draft
-from tillhouse.tables import WAREHOUSE_TABLES, Table
+from tillhouse.tables import ACCOUNTING_TABLES, DAILY, FACTS, WAREHOUSE_TABLES, Table
 
 
 def create_tables(draft: Draft) -> list[str]:
@@ -17,9 +17,15 @@ def create_tables(draft: Draft) -> list[str]:
 
 
 def adopt_tables(draft: Draft, folder: str, tables: Iterable[Table]) -> None:
-    """Start missing tables from the `<table>.parquet` files of a folder, without copying them."""
+    """Start missing tables from the files of a data folder, without copying them."""
     for table in tables:
-        draft.adopt(table, table_path(folder, table))
+        draft.adopt(table, table_paths(draft.spark, folder, table))
+
+
+def create_views(draft: Draft) -> None:
+    """Let `spark.sql` see one snapshot of the tables, each under its own name."""
+    for table in (*WAREHOUSE_TABLES, *ACCOUNTING_TABLES):
+        draft.read(table).createOrReplaceTempView(table.name)
 
 
 def describe_tables(draft: Draft, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
@@ -37,13 +43,19 @@ def describe_tables(draft: Draft, tables: Sequence[Table] = WAREHOUSE_TABLES) ->
     return quality.combine(map(describe, tables))
 
 
-def key_report(draft: Draft, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
-    """One row per declared primary, unique and foreign key, with the rows that break it.
+def audit(draft: Draft) -> DataFrame:
+    """One row per declared key and one for the daily totals, each with its `violations`.
 
     Not-null rules need no pass of their own: every write checks them.
     """
-    reports = []
-    for table in tables:
+    days = quality.reconcile_days(draft.read(FACTS), draft.read(DAILY))
+    totals = days.agg(
+        F.lit(f"{DAILY.name} adds up to {FACTS.name}").alias("check_name"),
+        F.count("*").alias("row_count"),
+        F.count_if(~F.col("passed")).alias("violations"),
+    )
+    reports = [totals.withColumn("passed", F.col("violations") == 0)]
+    for table in WAREHOUSE_TABLES:
         rows = draft.read(table)
         for key in (table.key, *((column,) for column in table.unique)):
             report = quality.unique_report(rows, f"{table.name} unique {'+'.join(key)}", key)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.operators.quality import enforce
 from tillhouse.plans import summaries
-from tillhouse.plans.catalogue import create_tables, key_report
+from tillhouse.plans.catalogue import audit, create_tables
 from tillhouse.plans.dimensions import upsert_dimensions
 from tillhouse.plans.facts import load_new_facts
 from tillhouse.plans.staging import Delivery, stage
@@ -36,8 +36,9 @@ class RunReport:
 
 
 def refresh(spark: SparkSession, inbox: str, warehouse_folder: str, now: datetime) -> RunReport:
-    """Run the daily job on a folder of CSV files. A file with an invalid record loads nothing."""
-    return run_daily(Warehouse(spark, warehouse_folder), now, Delivery.of_csv_files(spark, inbox))
+    """Run the daily job on a folder's new CSV files. One with an invalid record loads nothing."""
+    warehouse = Warehouse(spark, warehouse_folder)
+    return run_daily(warehouse, now, Delivery.of_new_csv_files(warehouse.draft(), inbox))
 
 
 def run_daily(
@@ -56,11 +57,11 @@ def run_daily(
 
 
 def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None = None) -> RunReport:
-    """Run the daily job and publish all tables together, only if every declared key holds."""
+    """Run the daily job and publish all tables together, only if they pass the audit."""
 
     def run_and_audit(draft: Draft) -> RunReport:
         report = _run_steps(draft.spark, lambda step, *args: step(draft, *args), now, delivery)
-        enforce(key_report(draft))
+        enforce(audit(draft))
         return report
 
     return warehouse.apply(run_and_audit)

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import dimensions
-from tillhouse.plans.upsert import last_key, note_last_key
+from tillhouse.plans.upsert import last_key, note_last_key, upsert
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint, observed
 from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import PRODUCT_ISSUES, PRODUCTS, STAGING, STORES, Table
 
@@ -44,7 +44,7 @@ def upsert_stores(draft: Draft, now: datetime, staged: DataFrame | None = None)
 def upsert_products(draft: Draft, now: datetime, staged: DataFrame | None = None) -> DimensionLoad:
     """Add unseen codes and touch the known ones.
 
-    Pairs that lack a part or share their code are listed in `PRODUCT_ISSUES`.
+    Pairs that lack a part or share their code are listed in `PRODUCT_ISSUES`, as last seen.
     """
     pairs = checkpoint(dimensions.staged_pairs(draft.read(STAGING) if staged is None else staged))
     products = draft.read(PRODUCTS)
@@ -55,14 +55,14 @@ def upsert_products(draft: Draft, now: datetime, staged: DataFrame | None = None
         return _write_dimension(draft, PRODUCTS, merged, after)
 
     def report() -> int:
-        return draft.overwrite(PRODUCT_ISSUES, dimensions.product_issues(pairs, products))
+        return upsert(draft, PRODUCT_ISSUES, dimensions.product_issues(pairs, products))
 
     return side_by_side(draft.spark, merge, report)[0]
 
 
 def _write_dimension(draft: Draft, table: Table, merged: DataFrame, after: int) -> DimensionLoad:
-    seen, key = Observation(), F.col(*table.key)
-    counts = (F.count_if(key > after).alias("added"), F.max(key).alias("highest"))
-    draft.overwrite(table, merged.observe(seen, *counts))
+    key = F.col(*table.key)
+    merged, seen = observed(merged, added=F.count_if(key > after), highest=F.max(key))
+    draft.overwrite(table, merged)
     note_last_key(draft, table, max(after, seen.get["highest"] or 0))
     return DimensionLoad(seen.get["added"], after)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import combine, orphan_report
-from tillhouse.operators.records import valid_sales
-from tillhouse.plans.catalogue import key_report
+from tillhouse.plans.catalogue import audit
 from tillhouse.plans.daily_run import run_daily
+from tillhouse.plans.facts import settled_hashes
 from tillhouse.plans.staging import Delivery
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Draft, Warehouse
@@ -33,16 +33,13 @@ def run_twice(warehouse: Warehouse, now: datetime, delivery: Delivery) -> DataFr
 def compare_versions(table: Table, first: Draft, second: Draft) -> DataFrame:
     """A table's rows in two snapshots, and how many were added, lost or altered beyond a stamp."""
     values = F.struct(*(name for name in table.columns if name not in RUN_STAMPS))
-    return (
-        first.read(table)
-        .select(*table.key, values.alias("first"))
-        .join(second.read(table).select(*table.key, values.alias("second")), list(table.key), "full")
-        .agg(
-            F.lit(table.name).alias("table_name"),
-            F.count("first").alias("rows_first"),
-            F.count("second").alias("rows_second"),
-            F.count_if(~F.col("first").eqNullSafe(F.col("second"))).alias("changed_rows"),
-        )
+    before = first.read(table).select(*table.key, values.alias("first"))
+    after = second.read(table).select(*table.key, values.alias("second"))
+    return before.join(after, list(table.key), "full").agg(
+        F.lit(table.name).alias("table_name"),
+        F.count("first").alias("rows_first"),
+        F.count("second").alias("rows_second"),
+        F.count_if(~F.col("first").eqNullSafe(F.col("second"))).alias("changed_rows"),
     )
 
 
@@ -76,13 +73,14 @@ def interrupt_and_restart(warehouse: Warehouse, now: datetime, table: Table = FA
 
 
 def run_overlapping(warehouse: Warehouse, deliveries: Mapping[datetime, Delivery]) -> DataFrame:
-    """Start one run per run time at once; then check all keys and that every sale became a fact."""
+    """Start one run per run time at once; then audit, and check that no sale was lost."""
     runs = (partial(run_daily, warehouse, now, delivery) for now, delivery in deliveries.items())
     side_by_side(warehouse.spark, *runs)
 
     snapshot = warehouse.draft()
-    keys = key_report(snapshot)
-    sales = combine(valid_sales(delivery.accepted()) for delivery in deliveries.values())
-    name = f"delivered sales in {FACTS.name}"
-    lost = orphan_report(sales, name, "row_hash", snapshot.read(FACTS), "total_amount")
-    return keys.unionByName(lost.withColumnRenamed("orphan_rows", "violations").select(*keys.columns))
+    checks = audit(snapshot)
+    sales = combine(delivery.sales() for delivery in deliveries.values())
+    settled = settled_hashes(snapshot)
+    lost = orphan_report(sales, "delivered sales are settled", "row_hash", settled, "total_amount")
+    lost = lost.withColumnRenamed("orphan_rows", "violations")
+    return checks.unionByName(lost.select(*checks.columns))

@@ -1,6 +1,7 @@
-"""Upkeep of stored tables: rewriting them by month, and taking out a bad batch."""
+"""Upkeep of stored tables: rewriting them by month, purging staging, taking out a bad batch."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -9,25 +10,30 @@ from pyspark.sql import functions as F
 from tillhouse.errors import FailedCheck
 from tillhouse.functions.dates import at
 from tillhouse.functions.measures import revenue
-from tillhouse.operators.daily import recompute_groups
+from tillhouse.operators.joins import narrowed
 from tillhouse.plans import summaries
-from tillhouse.plans.upsert import last_key, note_last_key, replace_keys
+from tillhouse.plans.facts import settled_hashes
+from tillhouse.plans.upsert import last_key, note_last_key
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import checkpoint, checkpoint_with
-from tillhouse.sources.warehouse import Draft, month_of
+from tillhouse.sources.parquet import month_of
+from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.sources.warehouse import Draft, Months
 from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, STAGING, UNMATCHED_SALES, Table
 
 
-def rewrite_by_month(draft: Draft, table: Table) -> None:
-    """Rewrite a dated table with one folder per month, and verify the copy.
+def rewrite_by_month(draft: Draft, table: Table, months: Months = None) -> None:
+    """Rewrite a dated table, or some months of it, with one folder per month; verify the copy.
 
     This divides an adopted table, and it merges the small files that nightly loads leave behind.
+    The next daily run does not take the rewritten rows for new ones.
     """
-    source = draft.read(table)
+    source = draft.read(table, months)
     expected, _ = side_by_side(
-        draft.spark, lambda: fingerprint(source), lambda: draft.overwrite(table, source)
+        draft.spark,
+        lambda: fingerprint(source),
+        lambda: draft.overwrite(table, source, months, are_new=False),
     )
-    if (found := fingerprint(draft.read(table))) != expected:
+    if (found := fingerprint(draft.read(table, months))) != expected:
         raise FailedCheck(f"the copy of {table.name} has {found}, its source {expected}")
 
 
@@ -38,6 +44,32 @@ def fingerprint(rows: DataFrame) -> Row:
     return rows.agg(F.count("*").alias("rows"), F.sum(row_hash).alias("checksum")).first()
 
 
+def purge_staging(draft: Draft, before: datetime) -> DataFrame:
+    """Drop the sales staged before a time that are safely stored elsewhere.
+
+    Every run reads all of staging for the dimensions, so it should hold only recent weeks. A sale
+    leaves it only if it is among the facts or was set aside as incomplete. Returns, for each batch
+    with sales that old, how many were `purged` and how many are `held_back`, with their amount.
+    """
+    key = list(STAGING.key)
+    staged = draft.read(STAGING)
+    is_old = F.coalesce(F.col("loaded_at") < at(before), F.lit(False))
+    settled = narrowed(settled_hashes(draft), staged.where(is_old), key)
+    safe = settled.distinct().withColumn("is_safe", F.lit(True))
+    old, seen = checkpoint_with(
+        staged.where(is_old).join(safe, key, "left"), purged=F.count("is_safe")
+    )
+    is_held = F.isnull("is_safe")
+    if seen["purged"]:
+        kept = staged.where(~is_old).unionByName(old.where(is_held).drop("is_safe"))
+        draft.overwrite(STAGING, kept, are_new=False)
+    return old.groupBy("batch_id").agg(
+        F.count("is_safe").alias("purged"),
+        F.count_if(is_held).alias("held_back"),
+        revenue(F.when(is_held, F.col("total_amount"))).alias("held_amount"),
+    )
+
+
 def roll_back_batch(draft: Draft, batch_id: str, now: datetime) -> DataFrame:
     """Remove a batch's facts and repair everything derived from them.
 
@@ -52,35 +84,30 @@ def roll_back_batch(draft: Draft, batch_id: str, now: datetime) -> DataFrame:
         .agg(F.count("*").alias("removed_transactions"), revenue().alias("removed_revenue")),
         months=F.collect_set(month_of(DAILY)),
     )
-    months, groups = seen["months"], removed.select(*DAILY.key)
-    remaining = draft.read(FACTS, months).where(~in_batch)
-    repaired = checkpoint(recompute_groups(remaining, groups).withColumn("calculated_at", at(now)))
-
     for table in (STAGING, UNMATCHED_SALES):
         if not draft.read(table).where(in_batch).isEmpty():
-            draft.overwrite(table, draft.read(table).where(~in_batch))
-    if months:
+            draft.overwrite(table, draft.read(table).where(~in_batch), are_new=False)
+    if months := seen["months"]:
         note_last_key(draft, FACTS, last_key(draft, FACTS))
-        side_by_side(
-            draft.spark,
-            lambda: draft.overwrite(FACTS, remaining, months),
-            lambda: replace_keys(draft, DAILY, groups, repaired, months),
-        )
-        _repair_like_for_like(draft, months, now)
+        draft.overwrite(FACTS, draft.read(FACTS, months).where(~in_batch), months, are_new=False)
+        summaries.refresh_daily_groups(draft, removed, now)
+        if not draft.is_empty(LIKE_FOR_LIKE):
+            _repair_like_for_like(draft, months, now)
         if not draft.is_empty(PRODUCTS):
             summaries.refresh_classes(draft, now)
 
     measures = ["total_transactions", "total_revenue", "unique_customers"]
-    action = F.when(F.col("total_transactions").isNull(), "deleted").otherwise("updated")
+    action = F.when(F.isnull("total_transactions"), "deleted").otherwise("updated").alias("action")
     return (
-        removed.join(repaired, list(DAILY.key), "left")
-        .select(*DAILY.key, action.alias("action"), *removed.columns[-2:], *measures)
+        removed.join(draft.read(DAILY, months), list(DAILY.key), "left")
+        .select(*DAILY.key, action, "removed_transactions", "removed_revenue", *measures)
         .fillna(0, measures)
     )
 
 
-def _repair_like_for_like(draft: Draft, months: list, now: datetime) -> None:
+def _repair_like_for_like(draft: Draft, months: Collection[date], now: datetime) -> None:
     changed = {(month.year + later, month.month) for month in months for later in (0, 1)}
     stale = [month for month in draft.months(LIKE_FOR_LIKE) if (month.year, month.month) in changed]
     for year, of_year in groupby(stale, key=lambda month: month.year):
         summaries.rebuild_like_for_like(draft, year, [month.month for month in of_year], now)
+    summaries.refresh_like_for_like(draft, now)

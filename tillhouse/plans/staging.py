@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import at
 from tillhouse.functions.naming import batch_id
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.records import explain_faults, is_invalid, parse_records
-from tillhouse.operators.staging import file_report, unseen_sales, without_faulty_files
+from tillhouse.operators.staging import file_report, unseen_sales, without_files
 from tillhouse.plans.upsert import insert_absent
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_deliveries import list_files, read_records
-from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.sources.parquet import no_rows
+from tillhouse.sources.scratch import checkpoint, checkpoint_with, observed, scratch_table
 from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import FILE_LOADS, QUARANTINE, STAGING
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Records to load, parsed once and checkpointed.
+    """Records to load, parsed once and kept in the shared scratch folder.
 
-    A delivery with `files` loads each file wholly or not at all. Any other loads every valid record.
+    With `files`, each file loads wholly or not at all. Without, every valid record loads.
     """
 
     parsed: DataFrame
@@ -33,10 +35,10 @@ class Delivery:
     @classmethod
     def of_records(cls, records: DataFrame, files: DataFrame | None = None) -> "Delivery":
         """A delivery of records that are already split into fields."""
-        parsed, counts = checkpoint_with(
+        parsed, counts = observed(
             parse_records(records), processed=F.count("*"), invalid=F.count_if(is_invalid())
         )
-        return cls(parsed, files=files, **counts)
+        return cls(scratch_table(parsed, "delivery"), files=files, **counts.get)
 
     @classmethod
     def of_csv_files(cls, spark: SparkSession, inbox: str) -> "Delivery":
@@ -45,10 +47,29 @@ class Delivery:
         files = list_files(spark, inbox)
         return cls.of_records(read_records(spark, inbox), files)
 
-    def accepted(self) -> DataFrame:
-        """The parsed records, less those of rejected files."""
-        rejects_files = self.files is not None and self.invalid
-        return without_faulty_files(self.parsed) if rejects_files else self.parsed
+    @classmethod
+    def of_new_csv_files(cls, draft: Draft, inbox: str) -> "Delivery | None":
+        """A delivery of the files that `FILE_LOADS` does not list yet, if there are any.
+
+        So an inbox may keep its old files. A file that is put there anew counts as a new one.
+        """
+        if draft.is_empty(FILE_LOADS):
+            return cls.of_csv_files(draft.spark, inbox)
+        listed = list_files(draft.spark, inbox)
+        handled = draft.read(FILE_LOADS).select(*FILE_LOADS.key).toDF(*listed.columns)
+        files, seen = checkpoint_with(listed.subtract(handled), earliest=F.min("received_at"))
+        if seen["earliest"] is None:
+            return None
+        records = read_records(draft.spark, inbox, seen["earliest"])
+        wanted = lookup(records, files, files.columns, spread_by=["record_no"], how="left_semi")
+        return cls.of_records(wanted, files)
+
+    def sales(self) -> DataFrame:
+        """The valid records, less those of rejected files."""
+        valid = self.parsed.where(~is_invalid())
+        if self.files is None or not self.invalid:
+            return valid
+        return without_files(valid, self.parsed.where(is_invalid()))
 
 
 @dataclass(frozen=True)
@@ -62,27 +83,28 @@ class StagingLoad:
 
 def stage(draft: Draft, delivery: Delivery, now: datetime) -> StagingLoad:
     """Append the delivery's unseen sales to staging and account for everything else."""
-    load, _ = side_by_side(
+    load, faults = side_by_side(
         draft.spark,
         lambda: _insert_unseen(draft, delivery, now),
         lambda: quarantine(draft, delivery, now),
     )
     if delivery.files is not None:
-        faults = explain_faults(delivery.parsed)
         report = file_report(delivery.files, delivery.parsed, load.rows, faults)
         insert_absent(draft, FILE_LOADS, report.withColumn("batch_id", batch_id(at(now))))
     return load
 
 
-def quarantine(draft: Draft, delivery: Delivery, now: datetime) -> None:
-    """Keep each invalid record once, with all its raw fields and its first fault."""
-    if delivery.invalid:
-        faults = explain_faults(delivery.parsed).withColumn("batch_id", batch_id(at(now)))
-        insert_absent(draft, QUARANTINE, faults)
+def quarantine(draft: Draft, delivery: Delivery, now: datetime) -> DataFrame:
+    """Keep each invalid record once, with all its raw fields and its first fault; return them."""
+    if not delivery.invalid:
+        return no_rows(draft.spark, QUARANTINE.schema)
+    faults = checkpoint(explain_faults(delivery.parsed).withColumn("batch_id", batch_id(at(now))))
+    insert_absent(draft, QUARANTINE, faults)
+    return faults
 
 
 def _insert_unseen(draft: Draft, delivery: Delivery, now: datetime) -> StagingLoad:
-    unseen = unseen_sales(delivery.accepted(), draft.read(STAGING))
+    unseen = unseen_sales(delivery.sales(), draft.read(STAGING))
     before = draft.version(STAGING)
     inserted = draft.append(
         STAGING, unseen.withColumns({"batch_id": batch_id(at(now)), "loaded_at": at(now)})

@@ -14,24 +14,32 @@ from tillhouse.functions.dates import at
 from tillhouse.operators import abc
 from tillhouse.operators.daily import daily_aggregate, recompute_groups
 from tillhouse.operators.like_for_like import compare_year, latest_year, store_flags
-from tillhouse.plans.upsert import upsert
+from tillhouse.plans.upsert import replace_keys, upsert
+from tillhouse.sources.parquet import month_of
 from tillhouse.sources.scratch import checkpoint_with
-from tillhouse.sources.warehouse import Draft, month_of
+from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, Table
 
 
 def load_daily(draft: Draft, facts: DataFrame, now: datetime) -> int:
     """Upsert the aggregate of exactly these facts, and return the number of groups."""
-    return upsert(draft, DAILY, daily_aggregate(facts).withColumn("calculated_at", at(now)))
+    return upsert(draft, DAILY, _calculated(daily_aggregate(facts), now))
 
 
 def refresh_daily_groups(draft: Draft, changed_facts: DataFrame, now: datetime) -> int:
-    """Recompute the groups of these facts from all stored facts, and return their number."""
+    """Recompute the groups of these facts from all stored facts, and return their number.
+
+    A group that has no stored facts left is deleted.
+    """
     groups, seen = checkpoint_with(
-        changed_facts.select(*DAILY.key).distinct(), months=F.collect_set(month_of(DAILY))
+        changed_facts.select(*DAILY.key).distinct(),
+        count=F.count("*"),
+        months=F.collect_set(month_of(DAILY)),
     )
-    rows = recompute_groups(draft.read(FACTS, seen["months"]), groups)
-    return upsert(draft, DAILY, rows.withColumn("calculated_at", at(now)))
+    if seen["count"]:
+        rows = recompute_groups(draft.read(FACTS, seen["months"]), groups)
+        replace_keys(draft, DAILY, groups, _calculated(rows, now), seen["months"])
+    return seen["count"]
 
 
 def refresh_daily(draft: Draft, now: datetime, from_scratch: bool = False) -> int:
@@ -47,7 +55,7 @@ def refresh_daily(draft: Draft, now: datetime, from_scratch: bool = False) -> in
 def load_like_for_like(draft: Draft, facts: DataFrame, now: datetime) -> int:
     """Upsert the flags of the latest year in these facts; rows of other years stay."""
     flags = store_flags(compare_year(facts, latest_year(facts)))
-    return upsert(draft, LIKE_FOR_LIKE, flags.withColumn("calculated_at", at(now)))
+    return upsert(draft, LIKE_FOR_LIKE, _calculated(flags, now))
 
 
 def rebuild_like_for_like(draft: Draft, year: int, months: Collection[int], now: datetime) -> int:
@@ -55,7 +63,7 @@ def rebuild_like_for_like(draft: Draft, year: int, months: Collection[int], now:
     current = [date(year, month, 1) for month in months]
     previous = [date(year - 1, month, 1) for month in months if year > date.min.year]
     flags = store_flags(compare_year(draft.read(FACTS, current + previous), year))
-    return draft.overwrite(LIKE_FOR_LIKE, flags.withColumn("calculated_at", at(now)), current)
+    return draft.overwrite(LIKE_FOR_LIKE, _calculated(flags, now), current)
 
 
 def refresh_like_for_like(draft: Draft, now: datetime, from_scratch: bool = False) -> int:
@@ -64,7 +72,10 @@ def refresh_like_for_like(draft: Draft, now: datetime, from_scratch: bool = Fals
     if covered is None or not (all_months := draft.months(FACTS)):
         return 0
     year = all_months[-1].year
-    touched = draft.months(FACTS, since=covered) if covered else all_months
+    # A year that becomes the latest again, after a rollback, may have missed any of its facts.
+    is_same_year = covered and draft.mark(LIKE_FOR_LIKE, "year") == year
+    draft.set_mark(LIKE_FOR_LIKE, "year", year)
+    touched = draft.months(FACTS, since=covered) if is_same_year else all_months
     months = {month.month for month in touched if month.year >= year - 1}
     return rebuild_like_for_like(draft, year, months, now) if months else 0
 
@@ -86,6 +97,10 @@ def refresh_classes(draft: Draft, now: datetime, from_scratch: bool = False) ->
         update_classes(draft, now)
 
 
+def _calculated(rows: DataFrame, now: datetime) -> DataFrame:
+    return rows.withColumn("calculated_at", at(now))
+
+
 def _advance(draft: Draft, table: Table, source: Table, from_scratch: bool) -> int | None:
     """Mark `table` as covering `source`; return the version covered before, or None if current."""
     covered = 0 if from_scratch else draft.mark(table, source.name, 0)

@@ -1,15 +1,15 @@
 """Keyed changes to a table of a draft."""
 
-from collections.abc import Collection
-from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import absent_from
+from tillhouse.sources.parquet import month_of
 from tillhouse.sources.scratch import checkpoint_with
-from tillhouse.sources.warehouse import Draft, month_of
-from tillhouse.tables import Table
+from tillhouse.sources.warehouse import Draft, Months
+from tillhouse.tables import FACTS, Table
 
 LAST_KEY = "last_key"
 
@@ -34,7 +34,7 @@ def upsert(draft: Draft, table: Table, rows: DataFrame) -> int:
 
 
 def replace_keys(
-    draft: Draft, table: Table, keys: DataFrame, rows: DataFrame, months: Collection[date] | None
+    draft: Draft, table: Table, keys: DataFrame, rows: DataFrame, months: Months
 ) -> None:
     """Delete the stored rows that have one of `keys`, all within `months`, and insert `rows`."""
     stored, gone = draft.read(table, months).alias("stored"), keys.select(*table.key).alias("gone")
@@ -44,11 +44,18 @@ def replace_keys(
 
 
 def last_key(draft: Draft, table: Table) -> int:
-    """The highest surrogate key ever given out. Adopted tables are scanned for it once."""
-    noted = draft.mark(table, LAST_KEY)
-    if noted is not None or draft.is_empty(table):
-        return noted or 0
-    return max(draft.read(table).agg(F.max(*table.key)).first()[0] or 0, 0)
+    """The highest surrogate key ever given out. Adopted tables are scanned for it once.
+
+    Adopted facts may refer to keys that their dimension has lost. Those count too, or a new store
+    or product would inherit their sales.
+    """
+    if (noted := draft.mark(table, LAST_KEY)) is not None:
+        return noted
+    holders = [holder for holder in {table, FACTS} if not draft.is_empty(holder)]
+    if not holders:
+        return 0
+    keys = reduce(DataFrame.union, (draft.read(holder).select(*table.key) for holder in holders))
+    return max(keys.agg(F.max(*table.key)).first()[0] or 0, 0)
 
 
 def note_last_key(draft: Draft, table: Table, key: int) -> None:

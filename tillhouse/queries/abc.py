@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.summaries import refresh_daily, update_classes
-from tillhouse.queries.inputs import RUN_TIME, read_tables, trial_warehouse
+from tillhouse.queries.inputs import RUN_TIME, trial_warehouse
 from tillhouse.reports import abc as reports
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.tables import FACTS, PRODUCTS
 
 

@@ -14,14 +14,14 @@ from tillhouse.queries.inputs import (
     trial_warehouse,
 )
 from tillhouse.sources.csv_deliveries import read_records
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import FILE_LOADS, QUARANTINE, RAW_RECORDS, SALE_COLUMNS, STAGING
 
 
 def csv_read_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the CSV deliveries as written, whatever their column order and quoting."""
-    records = read_records(spark, landed_inbox(spark, folder))
-    return records.drop("record_no", "received_at").withColumnRenamed("source_file_name", "file_name")
+    records = read_records(spark, landed_inbox(spark, folder)).drop("record_no", "received_at")
+    return records.withColumnRenamed("source_file_name", "file_name")
 
 
 def raw_parse_typed(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,4 +64,4 @@ def csv_load_report(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the CSV deliveries, and return the stored account of each file."""
     warehouse = trial_warehouse(spark, folder, STAGING)
     warehouse.apply(stage, csv_delivery(spark, folder), RUN_TIME)
-    return warehouse.read(FILE_LOADS).drop("batch_id", "reason")
+    return warehouse.read(FILE_LOADS).drop("batch_id", "received_at", "reason")

@@ -31,7 +31,8 @@ def _faults_of(position: int, field: SaleField) -> str:
         CASE WHEN raw_value IS NULL THEN 'missing'
             WHEN regexp_full_match({stripped("raw_value")}, {form}) THEN 'overflow'
             ELSE 'malformed' END reason
-    FROM records r JOIN typed t USING (source_file_name, record_no) WHERE t.{field.column} IS NULL"""
+    FROM records r JOIN typed t USING (source_file_name, record_no)
+    WHERE t.{field.column} IS NULL"""
 
 
 QUARANTINED_RECORDS = f"""

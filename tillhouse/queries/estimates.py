@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.upsert import upsert
-from tillhouse.queries.inputs import read_tables, trial_warehouse
+from tillhouse.queries.inputs import trial_warehouse
 from tillhouse.reports import estimates
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.tables import FACTS, PRODUCTS
 
 

@@ -2,23 +2,19 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from tillhouse.plans.catalogue import adopt_tables
 from tillhouse.plans.staging import Delivery
+from tillhouse.sources.data_folder import read_table
 from tillhouse.sources.landing import land_files
-from tillhouse.sources.parquet import read_table
 from tillhouse.sources.scratch import scratch_folder
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import CSV_FILES, RAW_RECORDS, Table
 
 # Trial runs use a fixed clock, so that their results can be compared.
 RUN_TIME = datetime(2025, 1, 1)
-
-
-def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:
-    """Several tables of a data folder, in the order asked for."""
-    return [read_table(spark, folder, table) for table in tables]
+EARLIER_RUN = datetime(2024, 7, 1)
 
 
 def trial_warehouse(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import at, loaded_after
+from tillhouse.models.duplicate_stores import duplicate_clusters
 from tillhouse.plans.summaries import load_like_for_like
-from tillhouse.queries.inputs import RUN_TIME, read_tables, trial_warehouse
+from tillhouse.queries.inputs import EARLIER_RUN, RUN_TIME, trial_warehouse
 from tillhouse.reports import like_for_like as reports
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.tables import FACTS, INT, LIKE_FOR_LIKE, STORES
 
-EARLIER_RUNS = (datetime(2023, 12, 15), datetime(2024, 7, 1))
+EARLIER_RUNS = (datetime(2023, 12, 15), EARLIER_RUN)
 
 
 def lfl_store_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,6 +40,12 @@ def lfl_state(spark: SparkSession, folder: str) -> DataFrame:
     return reports.state_flags(*read_tables(spark, folder, FACTS, STORES))
 
 
+def lfl_merged_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """The store flags as they would be if the spellings of one address were one store."""
+    facts, stores = read_tables(spark, folder, FACTS, STORES)
+    return reports.merged_store_flags(facts, duplicate_clusters(stores))
+
+
 def lfl_store_history(spark: SparkSession, folder: str) -> DataFrame:
     """The flags of all years, with each store's streak of like-for-like months."""
     return reports.store_history(read_table(spark, folder, FACTS))

@@ -1,5 +1,6 @@
 """The results of the like-for-like queries, in DuckDB SQL."""
 
+from tillhouse.queries.models_sql import DUPLICATE_CLUSTERS
 from tillhouse.queries.shared_sql import RUN_TIME, STATE, class_of, money, store_flags
 
 STORE_FLAGS = f"SELECT *, {RUN_TIME} calculated_at FROM {store_flags()}"
@@ -24,6 +25,17 @@ FROM {store_flags()} f LEFT JOIN states s USING (store_key)
 LEFT JOIN state_days c ON c.state = s.state AND c.m = f.month AND c.y = f.year
 LEFT JOIN state_days p ON p.state = s.state AND p.m = f.month AND p.y = f.year - 1"""
 
+MERGED_STORE_FLAGS = f"""
+WITH merged AS (
+    SELECT sales_date, f.store_key spelling, coalesce(cluster_key, f.store_key) store_key
+    FROM fact_sales f LEFT JOIN ({DUPLICATE_CLUSTERS}) c ON c.store_key = f.store_key)
+SELECT f.*, count(DISTINCT spelling) spellings, coalesce(bool_or(own.is_lfl), false) was_lfl
+FROM {store_flags("merged")} f
+JOIN merged m ON m.store_key = f.store_key AND month(sales_date) = f.month
+    AND year(sales_date) >= f.year - 1
+LEFT JOIN {store_flags()} own ON own.store_key = spelling AND own.month = f.month
+GROUP BY ALL"""
+
 FLAG_HISTORY = f"""
 WITH islands AS (
     SELECT *, "year" * 12 + "month"

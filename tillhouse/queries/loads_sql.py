@@ -92,3 +92,9 @@ SELECT sales_date, store_key, product_key, if(bool_and(removed), 'deleted', 'upd
     {money("sum(total_amount) FILTER (NOT removed)")} total_revenue,
     count(DISTINCT customer_id) FILTER (NOT removed) unique_customers
 FROM marked GROUP BY 1, 2, 3 HAVING bool_or(removed)"""
+
+PURGED_BATCHES = f"""
+SELECT batch_id, count(*) FILTER (loaded) purged, count(*) FILTER (NOT loaded) held_back,
+    {money("sum(total_amount) FILTER (NOT loaded)")} held_amount
+FROM (SELECT *, row_hash IN (SELECT row_hash FROM fact_sales) loaded FROM stg_sales)
+WHERE loaded_at < {RUN_TIME} - INTERVAL 28 DAY GROUP BY 1"""

@@ -9,8 +9,7 @@ from tillhouse.models.demand import weekly_forecast
 from tillhouse.models.duplicate_stores import duplicate_clusters
 from tillhouse.models.recommendations import recommend
 from tillhouse.models.returning_customers import return_probabilities
-from tillhouse.queries.inputs import read_tables
-from tillhouse.sources.parquet import read_table
+from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.tables import FACTS, PRODUCTS, STORES
 
 FORECAST_FROM = date(2024, 9, 30)

@@ -3,15 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import loaded_after
 from tillhouse.functions.naming import product_code
 from tillhouse.operators import quality
 from tillhouse.operators.dimensions import code_clashes, staged_pairs
-from tillhouse.queries.inputs import read_tables
-from tillhouse.reports.loads import freshness
-from tillhouse.sources.parquet import read_table
+from tillhouse.plans.summaries import load_daily
+from tillhouse.queries.inputs import EARLIER_RUN, trial_warehouse
+from tillhouse.reports.loads import freshness, table_grain
+from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.tables import (
     CSV_FILES,
+    DAILY,
     FACTS,
+    LOADED_TABLES,
     NEEDED_FOR_A_FACT,
     PRODUCTS,
     RAW_RECORDS,
@@ -19,8 +23,6 @@ from tillhouse.tables import (
     STORES,
 )
 
-CHECKED = (STAGING, STORES, PRODUCTS, FACTS)
-
 
 def dq_not_null(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Nulls and empty text in every column. Staging must also hold what a fact needs."""
@@ -30,7 +32,7 @@ def dq_not_null(spark: SparkSession, folder: str, strict: bool = False) -> DataF
             table.name,
             table.required + (NEEDED_FOR_A_FACT if table is STAGING else ()),
         )
-        for table in CHECKED
+        for table in LOADED_TABLES
     )
     if strict:
         quality.enforce(report)
@@ -44,7 +46,7 @@ def dq_unique_keys(spark: SparkSession, folder: str, strict: bool = False) -> Da
         return quality.unique_report(read_table(spark, folder, table), f"{table.name}.{name}", key)
 
     declared = quality.combine(
-        check(table, column, column) for table in CHECKED for column in table.key + table.unique
+        check(table, name, name) for table in LOADED_TABLES for name in table.key + table.unique
     )
     if strict:
         quality.enforce(declared)
@@ -59,7 +61,7 @@ def dq_unique_keys(spark: SparkSession, folder: str, strict: bool = False) -> Da
 
 def dq_foreign_keys(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Facts and staged sales of no known store or product, and the money that they carry."""
-    staged, stores, products, facts = read_tables(spark, folder, *CHECKED)
+    staged, stores, products, facts = read_tables(spark, folder, *LOADED_TABLES)
     staged = staged.withColumn("source_product_code", product_code())
     checks = (
         (facts, "fact_store", "store_key", stores),
@@ -100,6 +102,19 @@ def reconcile_staging_facts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile(*read_tables(spark, folder, STAGING, FACTS))
 
 
+def reconcile_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily aggregate as of an earlier run, and measure how far each day is outdated."""
+    warehouse = trial_warehouse(spark, folder, FACTS)
+    facts = warehouse.read(FACTS)
+    warehouse.apply(load_daily, facts.where(~loaded_after(EARLIER_RUN)), EARLIER_RUN)
+    return quality.reconcile_days(facts, warehouse.read(DAILY))
+
+
+def dq_table_grain(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether sales repeat enough for the daily aggregate and the store comparison to be of use."""
+    return table_grain(read_table(spark, folder, FACTS))
+
+
 def load_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Each batch's size, the lateness of its sales and the pause before it."""
     return freshness(read_table(spark, folder, FACTS))

@@ -19,15 +19,21 @@ from tillhouse.queries.inputs import (
     trial_warehouse,
 )
 from tillhouse.session import side_by_side
-from tillhouse.sources.parquet import read_table
-from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, RAW_RECORDS, STAGING, STORES
-
-EXISTING = (STAGING, STORES, PRODUCTS, FACTS)
+from tillhouse.sources.data_folder import read_table
+from tillhouse.tables import (
+    DAILY,
+    FACTS,
+    LIKE_FOR_LIKE,
+    LOADED_TABLES,
+    PRODUCTS,
+    RAW_RECORDS,
+    STORES,
+)
 
 
 def warehouse_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job on the CSV deliveries, and return each product's totals and classes."""
-    warehouse = trial_warehouse(spark, folder, *EXISTING)
+    warehouse = trial_warehouse(spark, folder, *LOADED_TABLES)
     refresh(spark, landed_inbox(spark, folder), warehouse.root, RUN_TIME)
     return (
         warehouse.read(PRODUCTS)
@@ -58,13 +64,13 @@ def warehouse_first_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily job twice on the raw records, and count what the second run changed."""
-    warehouse = trial_warehouse(spark, folder, *EXISTING)
+    warehouse = trial_warehouse(spark, folder, *LOADED_TABLES)
     return drills.run_twice(warehouse, RUN_TIME, record_delivery(spark, folder))
 
 
 def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run in the fact load and resume it; return the like-for-like table by location."""
-    warehouse = trial_warehouse(spark, folder, *EXISTING)
+    warehouse = trial_warehouse(spark, folder, *LOADED_TABLES)
     drills.interrupt_and_restart(warehouse, RUN_TIME)
     snapshot = warehouse.draft()
     sales = (
@@ -84,7 +90,7 @@ def warehouse_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_overlapping_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Load the CSV files and the raw records in two runs at once, and audit the outcome."""
-    warehouse = trial_warehouse(spark, folder, *EXISTING)
+    warehouse = trial_warehouse(spark, folder, *LOADED_TABLES)
     scheduled, by_hand = side_by_side(
         spark, lambda: csv_delivery(spark, folder), lambda: record_delivery(spark, folder)
     )
@@ -99,6 +105,7 @@ def warehouse_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_schema_init(spark: SparkSession, folder: str) -> DataFrame:
     """Create the missing tables, twice to show that this is safe, and return the catalogue."""
-    warehouse = trial_warehouse(spark, folder, *EXISTING)
+    warehouse = trial_warehouse(spark, folder, *LOADED_TABLES)
     created = warehouse.apply(create_tables) + warehouse.apply(create_tables)
-    return describe_tables(warehouse.draft()).withColumn("created", F.col("table_name").isin(created))
+    catalogue = describe_tables(warehouse.draft())
+    return catalogue.withColumn("created", F.col("table_name").isin(created))

@@ -13,6 +13,11 @@ from tillhouse.queries.shared_sql import (
 )
 
 
+def _last_key(key: str, dimension: str) -> str:
+    highest = (f"(SELECT max({key}) FROM {table})" for table in (dimension, "fact_sales"))
+    return f"greatest({', '.join(highest)}, 0)"
+
+
 def _after_run(delivered: str) -> str:
     """The tables `staged`, `stores`, `products` and `facts` once these sales are loaded."""
     return f"""
@@ -25,14 +30,14 @@ WITH staged AS (
 stores AS (
     SELECT store_location, store_key FROM dim_store
     UNION ALL
-    SELECT store_location, (SELECT greatest(max(store_key), 0) FROM dim_store)
+    SELECT store_location, {_last_key("store_key", "dim_store")}
         + row_number() OVER (ORDER BY store_location)
     FROM staged ANTI JOIN dim_store USING (store_location)
     WHERE store_location IS NOT NULL GROUP BY 1),
 products AS (
     SELECT source_product_code, product_key, abc_amount, abc_quantity FROM dim_product
     UNION ALL
-    SELECT source_product_code, (SELECT greatest(max(product_key), 0) FROM dim_product)
+    SELECT source_product_code, {_last_key("product_key", "dim_product")}
         + row_number() OVER (ORDER BY source_product_code), NULL, NULL
     FROM staged ANTI JOIN dim_product USING (source_product_code)
     WHERE source_product_code IS NOT NULL GROUP BY 1),
@@ -73,12 +78,14 @@ FLAGS_AFTER_RESTART = f"""{_after_run("stg_sales")},
 sales AS (
     SELECT year(sales_date) "year", month(sales_date) "month", store_key, count(*) transactions
     FROM facts GROUP BY ALL)
-SELECT f.year, f.month, store_location, is_lfl, current_store_days, previous_store_days, transactions
+SELECT f.year, f.month, store_location, is_lfl, current_store_days, previous_store_days,
+    transactions
 FROM {store_flags("facts")} f
 JOIN sales USING ("year", "month", store_key) JOIN stores USING (store_key)"""
 
 BACKFILL_LOG = f"""
-WITH nights AS (SELECT received_at::DATE run_date, count(*) processed FROM raw_transactions GROUP BY 1),
+WITH nights AS (
+    SELECT received_at::DATE run_date, count(*) processed FROM raw_transactions GROUP BY 1),
 sales AS (
     SELECT DISTINCT ON (row_hash) received_at::DATE night, transaction_date::DATE sales_date,
         store_location, {CODE} code, total_amount

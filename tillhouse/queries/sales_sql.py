@@ -23,7 +23,8 @@ FROM {_DESCRIBED_FACTS} s JOIN {store_flags(all_years=True)} f
 SALES_ROLLUP = f"""
 SELECT (3 - grouping(sales_month) - grouping(state) - grouping(product_category))::INTEGER depth,
     sales_month, state, product_category, {SALES_MEASURES}
-FROM {_DESCRIBED_FACTS} GROUP BY ROLLUP (sales_month, state, product_category) HAVING count(*) > 0"""
+FROM {_DESCRIBED_FACTS} GROUP BY ROLLUP (sales_month, state, product_category)
+HAVING count(*) > 0"""
 
 PAYMENT_MIX = f"""
 WITH methods AS (

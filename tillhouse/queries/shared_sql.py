@@ -34,7 +34,8 @@ def money(total: str) -> str:
 def nearest(numerator: str, denominator: str) -> str:
     """The whole number nearest to a quotient of whole numbers. DuckDB's `/` would use doubles."""
     top, bottom = f"({numerator})::HUGEINT", f"nullif(({denominator})::HUGEINT, 0)"
-    return f"(sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))))"
+    size = f"(2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    return f"(sign({top}) * sign({bottom}) * ({size}))"
 
 
 def cumulative_pct(measure: str, key: str, within: str = "") -> str:
@@ -59,7 +60,7 @@ def stripped(text: str) -> str:
 def parsed(records: str) -> str:
     """Raw records typed, with a `row_hash` where they are valid."""
     numbers = ", ".join(
-        f"CASE WHEN regexp_full_match(t.{name}, {form}) THEN TRY_CAST(t.{name} AS {kind}) END {name}"
+        f"if(regexp_full_match(t.{name}, {form}), TRY_CAST(t.{name} AS {kind}), NULL) {name}"
         for name, (form, kind) in NUMBER_FIELDS.items()
     )
     return f"""(

@@ -60,7 +60,8 @@ FROM numbered GROUP BY customer_id, store_key, visit"""
 DAY_CLOSE = f"""
 SELECT sales_date, count(*) FILTER (NOT late) closed_transactions,
     {money("sum(total_amount) FILTER (NOT late)")} closed_revenue,
-    count(*) FILTER (late) late_transactions, {money("sum(total_amount) FILTER (late)")} late_revenue,
+    count(*) FILTER (late) late_transactions,
+    {money("sum(total_amount) FILTER (late)")} late_revenue,
     max(loaded_at) FILTER (late) last_restated_at
 FROM (SELECT *, coalesce(loaded_at >= sales_date + INTERVAL 3 DAY, false) late FROM fact_sales)
 GROUP BY 1"""

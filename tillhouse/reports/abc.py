@@ -17,9 +17,10 @@ STEADINESS_LIMITS = {"X": 0.5, "Y": 1.0}
 
 def cumulative_shares(facts: DataFrame) -> DataFrame:
     """Each product's rank, running total and running share, by revenue and by transactions."""
-    curves = abc.pareto_curves(abc.product_totals(facts), "product_key", ["revenue", "transactions"])
+    measures = {"revenue": ("amount", REVENUE), "transactions": ("transaction", BIGINT)}
+    curves = abc.pareto_curves(abc.product_totals(facts), "product_key", list(measures))
     columns = []
-    for measure, label, kind in (("revenue", "amount", REVENUE), ("transactions", "transaction", BIGINT)):
+    for measure, (label, kind) in measures.items():
         point = F.col(measure)
         columns += [
             point["value"].cast(kind).alias(measure),
@@ -128,7 +129,8 @@ def classes_with_steadiness(facts: DataFrame) -> DataFrame:
     )
     spread = F.sqrt(len(span) * F.col("squares") - F.col("units") * F.col("units"))
     variation = F.when(F.col("units") > 0, spread / F.col("units"))
-    classes = (F.when(F.round(variation, 6) <= top, name) for name, top in STEADINESS_LIMITS.items())
+    rounded = F.round(variation, 6)
+    classes = (F.when(rounded <= top, name) for name, top in STEADINESS_LIMITS.items())
     return abc.pareto_curve(totals, "product_key", "revenue").select(
         "product_key",
         F.col("abc_class").alias("abc_amount"),

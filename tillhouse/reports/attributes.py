@@ -3,8 +3,6 @@
 A key that its dimension lacks gets null; no row is lost.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tillhouse.functions.naming import state_of
@@ -23,13 +21,11 @@ def product_categories(products: DataFrame) -> DataFrame:
     return products.select("product_key", "product_category")
 
 
-def with_state(facts: DataFrame, stores: DataFrame, spread_by: Sequence[str] = ONE_FACT) -> DataFrame:
-    """Add `state` to rows of which one store may hold very many."""
-    return lookup(facts, store_states(stores), ["store_key"], spread_by=spread_by)
+def with_state(facts: DataFrame, stores: DataFrame) -> DataFrame:
+    """Add `state` to facts, of which one store may hold very many."""
+    return lookup(facts, store_states(stores), ["store_key"], spread_by=ONE_FACT)
 
 
-def with_category(
-    facts: DataFrame, products: DataFrame, spread_by: Sequence[str] = ONE_FACT
-) -> DataFrame:
-    """Add `product_category` to rows of which one product may hold very many."""
-    return lookup(facts, product_categories(products), ["product_key"], spread_by=spread_by)
+def with_category(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `product_category` to facts, of which one product may hold very many."""
+    return lookup(facts, product_categories(products), ["product_key"], spread_by=ONE_FACT)

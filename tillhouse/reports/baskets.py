@@ -29,7 +29,8 @@ def pair_lift(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
         .select(*BASKET, "product_key")
         .distinct()
         .select(F.struct(*BASKET).alias("basket"), "product_key")
-        .withColumns({"size": F.count("*").over(basket), "first": F.min("product_key").over(basket)}),
+        .withColumn("size", F.count("*").over(basket))
+        .withColumn("first", F.min("product_key").over(basket)),
         baskets=F.count_if(F.col("product_key") == F.col("first")),
     )
     items = _flag_largest_baskets(items, min(min_baskets - 1, MASK_BITS))
@@ -47,7 +48,8 @@ def pair_lift(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     )
     pairs = _count_pairs(to_pair)
     for side in "ab":
-        pairs = pairs.join(products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}"), f"product_{side}")
+        named = products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}")
+        pairs = pairs.join(named, f"product_{side}")
 
     together = F.col("count") + F.bit_count(F.col("mask_a").bitwiseAND(F.col("mask_b")))
     confidence = share(together, F.col("baskets_a"))

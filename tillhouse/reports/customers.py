@@ -76,7 +76,8 @@ def rfm_scores(facts: DataFrame) -> DataFrame:
 def _lowest_value_per_score(customers: DataFrame, measures: list[str]) -> DataFrame:
     """At most five rows per measure, where higher is better."""
     values = [F.col(measure).cast(REVENUE).alias(measure) for measure in measures]
-    histogram = customers.unpivot([], values, "measure", "value").groupBy("measure", "value").count()
+    stacked = customers.unpivot([], values, "measure", "value")
+    histogram = stacked.groupBy("measure", "value").count()
     score = F.expr(f"1 + {TOP_SCORE} * (running_total - count) div grand_total")
     return (
         running_totals(histogram, "count", order=["value"], within=["measure"])

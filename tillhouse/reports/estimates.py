@@ -97,7 +97,9 @@ def heavy_keys(facts: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def customer_classes_by_cut_off(facts: DataFrame, tolerance_pct: Decimal = Decimal("0.5")) -> DataFrame:
+def customer_classes_by_cut_off(
+    facts: DataFrame, tolerance_pct: Decimal = Decimal("0.5")
+) -> DataFrame:
     """Class all customers by revenue cut-offs, without putting them in order.
 
     Only customers whose exact cumulative share is within `tolerance_pct` points of a class limit
@@ -110,8 +112,9 @@ def customer_classes_by_cut_off(facts: DataFrame, tolerance_pct: Decimal = Decim
     classes = []
     if (seen["all"] or 0) > 0:
         bins = _histogram(customers, seen["low"], seen["high"], Decimal(0))
+        one_pct = seen["all"] / 100
         for name, limit in CLASS_LIMITS.items():
-            within = _cut_off(customers, bins, seen["all"] * limit / 100, seen["all"] * tolerance_pct / 100)
+            within = _cut_off(customers, bins, limit * one_pct, tolerance_pct * one_pct)
             classes.append(F.when(within, name))
     return customers.withColumn("abc_amount", F.coalesce(*classes, F.lit(LAST_CLASS)))
 

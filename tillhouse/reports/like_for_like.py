@@ -43,6 +43,26 @@ def state_flags(facts: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def merged_store_flags(facts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The latest year's flags when the stores of a cluster count as one, under its `cluster_key`.
+
+    `spellings` counts those of its stores that sold in the month of either year, and
+    `was_lfl` says whether one of them is like-for-like on its own.
+    """
+    one_store = F.coalesce("cluster_key", "store_key").alias("store_key")
+    merged = (
+        compare_year(facts, latest_year(facts))
+        .join(clusters, "store_key", "left")
+        .groupBy("year", "month", one_store)
+        .agg(
+            *(F.bit_or(f"{side}_days").alias(f"{side}_days") for side in SIDES),
+            F.count("*").alias("spellings"),
+            F.max(is_like_for_like()).alias("was_lfl"),
+        )
+    )
+    return store_flags(merged, "spellings", "was_lfl")
+
+
 def store_history(facts: DataFrame) -> DataFrame:
     """The flags of every year, with `lfl_streak`: the like-for-like months in a row so far."""
     month = F.col("year") * 12 + F.col("month")

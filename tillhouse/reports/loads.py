@@ -1,10 +1,12 @@
-"""Monitoring the loads."""
+"""Monitoring the loads, and whether their data suits the tables."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.measures import revenue, total
+from tillhouse.functions.dates import day_bit, sales_month
+from tillhouse.functions.measures import revenue, share, total
 from tillhouse.operators.ordering import number_rows
+from tillhouse.tables import DAILY
 
 # A nightly load brings the sales of the day before.
 USUAL_LAG = 1
@@ -39,10 +41,38 @@ def freshness(facts: DataFrame) -> DataFrame:
         ((lower_middle + upper_middle) / 2).alias("median_lag"),
         F.max(lag).alias("max_lag"),
     )
-    numbered, _ = number_rows(batches, "number", order=["last_loaded_at", "batch_id"])
+    numbered = number_rows(batches, "number", order=["last_loaded_at", "batch_id"])
     earlier = numbered.select(
         (F.col("number") + 1).alias("number"), F.col("last_loaded_at").alias("previous_load")
     )
     return numbered.join(earlier, "number", "left").select(
         *batches.columns, F.datediff("last_loaded_at", "previous_load").alias("days_since_previous")
     )
+
+
+def table_grain(facts: DataFrame) -> DataFrame:
+    """Per month, how far the daily aggregate condenses the facts and how many stores recur.
+
+    If a source gives nearly every sale a location of its own, the aggregate is as long as the facts
+    and no store can be like-for-like. `one_day_stores` sold on one day only, in all their history.
+    """
+    days_ever = F.sum("days").over(Window.partitionBy("store_key"))
+    return (
+        facts.groupBy(*DAILY.key)
+        .count()
+        .groupBy("store_key", sales_month())
+        .agg(
+            F.sum("count").alias("transactions"),
+            F.count("*").alias("daily_rows"),
+            F.count_if(F.col("count") == 1).alias("one_sale_rows"),
+            F.bit_count(F.bit_or(day_bit())).alias("days"),
+        )
+        .withColumn("days_ever", days_ever)
+        .groupBy("sales_month")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("transactions", "daily_rows", "one_sale_rows")),
+            F.count("*").alias("stores"),
+            F.count_if(F.col("days_ever") == 1).alias("one_day_stores"),
+        )
+        .withColumn("facts_per_row", share(F.col("transactions"), F.col("daily_rows")))
+    )

@@ -1,6 +1,6 @@
 """Sales by month, state, category, payment method and discount, and as one flat table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import sales_month
@@ -40,9 +40,10 @@ def wide_sales(facts: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     """Every fact once, with its store, its product and its store month's like-for-like flag."""
     store_month = ["store_key", "year", "month"]
     comparable = compare_all_years(facts).where(is_like_for_like())
+    state = state_of("store_location").alias("state")
     tables = (
         (comparable.select(*store_month, F.lit(True).alias("is_lfl")), store_month),
-        (stores.select("store_key", "store_name", state_of("store_location").alias("state")), ["store_key"]),
+        (stores.select("store_key", "store_name", state), ["store_key"]),
         (products.select("product_key", "product_name", "product_category"), ["product_key"]),
     )
     dated = facts.withColumns({"year": F.year("sales_date"), "month": F.month("sales_date")})
@@ -67,7 +68,10 @@ def rollup(facts: DataFrame, stores: DataFrame, products: DataFrame) -> DataFram
 
 def payment_mix(facts: DataFrame) -> DataFrame:
     """Monthly sales and shares per payment method. Empty and missing methods are one group."""
-    month = Window.partitionBy("sales_month")
+
+    def of_month(measure: str) -> Column:
+        return share(F.col(measure), F.sum(measure).over(Window.partitionBy("sales_month")))
+
     method = F.nullif("payment_method", F.lit("")).alias("payment_method")
     return (
         facts.groupBy(sales_month(), method)
@@ -76,17 +80,13 @@ def payment_mix(facts: DataFrame) -> DataFrame:
             revenue().alias("revenue"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
-        .withColumns(
-            {
-                "transaction_share": share(F.col("transactions"), F.sum("transactions").over(month)),
-                "revenue_share": share(F.col("revenue"), F.sum("revenue").over(month)),
-            }
-        )
+        .withColumn("transaction_share", of_month("transactions"))
+        .withColumn("revenue_share", of_month("revenue"))
     )
 
 
 def discount_bands(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """Per category and depth of discount: what sold, at list price and as paid, and the markdown."""
+    """Per category and depth of discount: sales at list price and as paid, and the markdown."""
     discount = F.col("discount_applied_pct")
     band = F.coalesce(
         F.when(discount.isNull(), "unknown"),

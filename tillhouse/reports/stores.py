@@ -9,7 +9,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.tables import DATE, REVENUE
 
 TRAILING_DAYS = (7, 28)
-SAME_WEEKDAY_LAST_YEAR = 364
+DAYS_IN_52_WEEKS = 364
 
 
 def top_products(facts: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
@@ -46,7 +46,7 @@ def rolling_revenue(facts: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("store_key").orderBy("day")
     frames = {f"revenue_{days}d": by_day.rangeBetween(1 - days, 0) for days in TRAILING_DAYS}
     frames["revenue_ytd"] = Window.partitionBy("store_key", F.year("sales_date")).orderBy("day")
-    frames["revenue_364d_ago"] = by_day.rangeBetween(-SAME_WEEKDAY_LAST_YEAR, -SAME_WEEKDAY_LAST_YEAR)
+    frames["revenue_364d_ago"] = by_day.rangeBetween(-DAYS_IN_52_WEEKS, -DAYS_IN_52_WEEKS)
     return (
         facts.groupBy("store_key", "sales_date")
         .agg(revenue().alias("revenue"))

@@ -1,41 +1,64 @@
-"""Spark session set-up, and running independent Spark work side by side."""
+"""Setting up a Spark session, reading its limits, and running independent work side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-# Results do not depend on these settings; any session with adaptive execution will do.
+# Results do not depend on these settings, so the jobs also run in a session made elsewhere.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run is many short queries. These cut the time to build and to compile each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+ONE_MACHINE_SETTINGS = {
+    "spark.driver.host": "127.0.0.1",
+    "spark.driver.bindAddress": "127.0.0.1",
+    "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.ui.showConsoleProgress": "false",
+    # Listing a local disk is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    # The default writes a checksum file beside each file, and starts a process for each.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+}
+
 
-def build_session(cores: int | None = None, settings: Mapping[str, str] | None = None):
+def build_session(
+    cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start a session: on this machine if `cores` is given, else where spark-submit says."""
     builder = SparkSession.builder.appName("tillhouse").config(map=SETTINGS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config(map=_one_machine(cores))
+        builder = (
+            builder.master(f"local[{cores}]")
+            .config("spark.sql.shuffle.partitions", cores)
+            .config(map=ONE_MACHINE_SETTINGS)
+        )
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def _one_machine(cores: int) -> dict[str, str]:
-    return {
-        "spark.driver.host": "127.0.0.1",
-        "spark.driver.bindAddress": "127.0.0.1",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": str(cores),
-        # Listing a local disk is quicker than starting a job to do it.
-        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
-    }
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def planned_bytes(rows: DataFrame) -> float:
+    """The size that Spark itself compares with the broadcast limit, as in `explain("cost")`."""
+    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

@@ -2,53 +2,87 @@
 
 Spark's CSV source does not fit these files. It applies one file's column order to all, cannot tell
 an empty field from a missing one, rewrites line breaks inside values, and gives a whole file to
-one task once values may hold line breaks. So files are read as text and split with built-in
-functions: small files whole, large ones in blocks that are stitched at record boundaries.
+one task once values may hold line breaks. So files are read as text, small ones whole and large
+ones in ranges, and split with built-in functions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import at
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.csv_blocks import record_ranges, with_text
 from tillhouse.sources.landing import file_lineage
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.tables import SALE_FIELDS
 
-WHOLE_FILE_BYTES = 16 << 20
-RECORDS_PER_PIECE = 2000
+BLOCK_BYTES = 8 << 20
+# Spark decompresses files with these endings, which it can only do from their start.
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 # A field is an optional quoted part, in which "" is a quote, and then anything up to a comma or a
 # line end. The quantifiers are possessive, so matching takes linear time and constant stack.
-FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n|\z))*+'
-RECORD = rf"(?!\r?(?:\n|\z)){FIELD}(?:,{FIELD})*+"
-BYTE_ORDER_MARK = r"\A\x{FEFF}"
-
-FILE = ["source_file_name", "received_at"]
+QUOTED = r'"(?:[^"]++|"")*+"'
+FIELD = rf"(?<![^,])(?:{QUOTED})?+[^,]*+"
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n|\z))++'
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def list_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The `source_file_name` of every delivery in the folder, without reading any."""
-    return spark.read.format("binaryFile").load(inbox).select(file_lineage()[0])
+    """`source_file_name` and `received_at` of every delivery in the folder, without reading any."""
+    return spark.read.format("binaryFile").load(inbox).select(*file_lineage())
 
 
 def read_records(
-    spark: SparkSession, inbox: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    inbox: str,
+    received_from: datetime | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """One row per record, with the columns of `RAW_RECORDS`; nothing is stripped or checked.
 
     An empty field is empty text. A field that the header or a short record lacks is null. Other
-    columns, surplus fields and empty lines are ignored.
+    columns, surplus fields and empty lines are ignored. Files received earlier than
+    `received_from` are not opened.
     """
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    pieces = _whole_files(spark.read.text(inbox, wholetext=True).where(is_small))
-    lines = spark.read.text(inbox, lineSep="\n").where(~is_small)
-    if not lines.isEmpty():
-        pieces = pieces.unionByName(_stitched_pieces(lines))
-
-    records = pieces.select("*", F.posexplode_outer("records").alias("offset", "record")).select(
-        *FILE,
-        "positions",
+    name, received_at = file_lineage()
+    is_wanted = received_at >= at(received_from) if received_from else F.lit(True)
+    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED)
+    is_cut = (F.col("_metadata.file_size") > block_bytes) & ~is_compressed
+
+    small = spark.read.text(inbox, wholetext=True).where(is_wanted & ~is_cut)
+    pieces = _with_positions(small.select(name, received_at, "value"))
+    pieces = pieces.withColumn("first_record_no", F.lit(0).cast("bigint"))
+    large = spark.read.format("binaryFile").load(inbox).where(is_wanted & is_cut)
+    large = large.select(name, received_at, "path", "length")
+    if all_bytes := large.agg(F.sum("length")).first()[0]:
+        ranges = record_ranges(large, block_bytes, all_bytes)
+        headers = _with_positions(with_text(ranges.where(F.col("first_record_no") == 0)))
+        ranges = lookup(ranges, headers.select("path", "positions"), ["path"], spread_by=["start"])
+        pieces = pieces.unionByName(with_text(ranges).select(*pieces.columns))
+    return _split(pieces)
+
+
+def _with_positions(first_pieces: DataFrame) -> DataFrame:
+    """Add `positions`: where each sale field stands in the header, from 0; -1 if it is absent."""
+    header = F.regexp_extract(_without_mark(F.col("value")), RECORD, 0)
+    positions = (F.array_position("names", field.header).cast("int") - 1 for field in SALE_FIELDS)
+    return (
+        first_pieces.withColumn("names", F.transform(_fields(header), _unquote))
+        .withColumn("positions", F.array(*positions))
+        .drop("names")
+    )
+
+
+def _split(pieces: DataFrame) -> DataFrame:
+    """The records in pieces of text, each of which has its `positions` and `first_record_no`."""
+    records = F.regexp_extract_all("value", F.lit(RECORD), 0)
+    records = pieces.select("*", F.posexplode(records).alias("offset", "record")).select(
+        "source_file_name",
         (F.col("first_record_no") + F.col("offset")).alias("record_no"),
+        "received_at",
+        "positions",
         _fields(F.col("record")).alias("fields"),
     )
     values = (
@@ -60,82 +94,12 @@ def read_records(
     )
 
 
-def _whole_files(files: DataFrame) -> DataFrame:
-    """Each file as one piece: its records, the header being number 0, and where its fields are."""
-    text = F.regexp_replace("value", BYTE_ORDER_MARK, "")
-    return files.select(*file_lineage(), _records(text).alias("records")).withColumns(
-        {"first_record_no": F.lit(0).cast("bigint"), "positions": _positions(F.get("records", 0))}
-    )
-
-
-def _stitched_pieces(lines: DataFrame) -> DataFrame:
-    """Large files as pieces of whole records, in the shape of `_whole_files`."""
-    numbered = _number_records(lines)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    records = _records(F.concat_ws("\n", in_order["value"]))
-    headers = (
-        numbered.where(F.col("record_no") == 0)
-        .groupBy(*FILE)
-        .agg(F.get(records, 0).alias("header"))
-        .select(*FILE, _positions(F.col("header")).alias("positions"))
-    )
-    first_record_no = F.col("record_no") - F.col("record_no") % RECORDS_PER_PIECE
-    pieces = numbered.groupBy(*FILE, first_record_no.alias("first_record_no")).agg(
-        records.alias("records")
-    )
-    return lookup(pieces, headers, FILE, spread_by=["first_record_no"])
-
-
-def _number_records(lines: DataFrame) -> DataFrame:
-    """Give each line the number of the record that it belongs to.
-
-    A line ends a record if the file has an even number of quotes up to its end. A block does not
-    know whether it starts inside quotes, so it counts record ends for both cases; a pass over one
-    summary row per block then picks the right count.
-    """
-    block = [*FILE, "block"]
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    filled = ~F.col("value").isin("", "\r")
-    ends = [filled & (F.col("quotes") % 2 == parity) for parity in (0, 1)]
-    in_block = Window.partitionBy(*block).orderBy("line")
-    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    counted = checkpoint(
-        lines.select(
-            *file_lineage(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            "value",
-        )
-        .withColumn("quotes", F.sum(quotes).over(in_block))
-        .withColumn("ends_before", F.array(*(F.count_if(end).over(earlier_lines) for end in ends)))
-    )
-
-    in_file = Window.partitionBy(*FILE).orderBy("block")
-    own_ends = F.col("ends")[F.col("parity")]
-    blocks = (
-        counted.groupBy(*block)
-        .agg(F.max("quotes").alias("quotes"), F.array(*map(F.count_if, ends)).alias("ends"))
-        .withColumn("parity", ((F.sum("quotes").over(in_file) - F.col("quotes")) % 2).cast("int"))
-        .select(*block, "parity", (F.sum(own_ends).over(in_file) - own_ends).alias("first_no"))
-    )
-    return lookup(counted, blocks, block, spread_by=["line"]).withColumn(
-        "record_no", F.col("first_no") + F.col("ends_before")[F.col("parity")]
-    )
-
-
-def _records(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(RECORD), 0)
+def _without_mark(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-
-
-def _positions(header: Column) -> Column:
-    """Where each sale field stands in a header, from 0; -1 if it is absent."""
-    names = F.transform(_fields(header), _unquote)
-    wanted = F.lit([field.header for field in SALE_FIELDS])
-    return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+    return F.regexp_extract_all(record, F.lit(FIELD), 0)
 
 
 def _unquote(field: Column) -> Column:

@@ -1,6 +1,12 @@
 """Small file operations on whichever Hadoop file system a path lies on."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def arrow_uri(uri: Column) -> Column:
+    """A Hadoop URI as Arrow spells it, for Python code that opens files inside a task."""
+    return F.regexp_replace(F.regexp_replace(uri, r"\Afile:", ""), r"\As3a:", "s3:")
 
 
 class Files:

@@ -5,12 +5,14 @@ file system and makes every name safe, including those that Spark would hide or
 """
 
 from collections.abc import Iterator
+from uuid import uuid4
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, arrow_uri
 from tillhouse.tables import TIME
 
 LANDED_NAME = r"\A([0-9-]{10})T([0-9]{2})([0-9]{2})([0-9.]+)~(.*)\.landed\z"
@@ -23,15 +25,10 @@ def land_files(files: DataFrame, inbox: str) -> int:
     """
     system = Files(files.sparkSession, inbox)
     system.make_folder(inbox)
-    location = system.uri(inbox).removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from uuid import uuid4
-
-        from pyarrow.fs import FileSystem
-
-        target, folder = FileSystem.from_uri(location)
         for batch in batches:
+            target, folder = FileSystem.from_uri(batch["inbox"][0].as_py())
             for name, text in zip(batch["name"], batch["text"]):
                 partial = f"{folder}/.{uuid4().hex}"
                 with target.open_output_stream(partial, compression=None) as stream:
@@ -43,7 +40,8 @@ def land_files(files: DataFrame, inbox: str) -> int:
     name = F.concat(stamp, F.lit("~"), F.url_encode("file_name"), F.lit(".landed"))
     # Spark does not list files of length 0. An empty line holds as many records.
     text = F.when(F.col("csv_text") == "", "\n").otherwise(F.col("csv_text"))
-    written = files.select(name.alias("name"), text.alias("text")).mapInArrow(write, "files long")
+    placed = files.select(arrow_uri(F.lit(system.uri(inbox))), name, text)
+    written = placed.toDF("inbox", "name", "text").mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
@@ -52,7 +50,7 @@ def file_lineage() -> list[Column]:
 
     A file that was simply copied into the inbox has its own name and modification time.
     """
-    stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    stored = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     is_landed = stored.rlike(LANDED_NAME)
     name = F.try_url_decode(F.regexp_extract(stored, LANDED_NAME, 5))
     time = F.regexp_replace(stored, LANDED_NAME, "$1 $2:$3:$4").try_cast(TIME)

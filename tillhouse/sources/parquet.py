@@ -1,23 +1,53 @@
-"""Reading Parquet with declared schemas."""
+"""Reading and writing Parquet in the declared types and layout of a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillhouse.errors import FailedCheck
+from tillhouse.sources.scratch import observed
 from tillhouse.tables import Table
 
+# Spark leaves this column out of the files, so no table may have one of the same name.
+MONTH_FOLDER = "for_month"
+
 
-def table_path(folder: str, table: Table) -> str:
-    """Where a data folder keeps a table: in a file or folder named `<table>.parquet`."""
-    return f"{folder}/{table.name}.parquet"
+def month_of(table: Table) -> Column:
+    """The month in whose folder a row of a dated table lies."""
+    return F.expr(f"trunc({table.dated_by}, 'month')")
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read one table of a data folder."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
+def read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
+    """The rows in some files or folders of a table. Without any, it is typed and empty."""
+    if not paths:
+        return no_rows(spark, table.schema)
+    return spark.read.schema(table.schema).parquet(*paths)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*columns).where(F.lit(False))
+    columns = (f"NULL::{field.dataType.simpleString()} AS `{field.name}`" for field in schema)
+    return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
+
+
+def write_checked(table: Table, rows: DataFrame, folder: str) -> int:
+    """Write rows to a new folder and count them; a missing required value is a `FailedCheck`."""
+    rows = rows.selectExpr(
+        *(f"`{name}`::{kind.simpleString()} AS `{name}`" for name, kind in table.columns.items())
+    )
+    if table.dated_by:
+        # Rebalancing merges small months and splits large ones over many tasks.
+        rows = (
+            rows.withColumn(MONTH_FOLDER, month_of(table))
+            .hint("rebalance", MONTH_FOLDER)
+            .sortWithinPartitions(MONTH_FOLDER, *table.sorted_by)
+        )
+    counts = ", ".join(["count(*)", *(f"count(`{name}`)" for name in table.required)])
+    rows, seen = observed(rows, counts=F.expr(f"struct({counts})"))
+    rows.write.parquet(folder, partitionBy=MONTH_FOLDER if table.dated_by else None)
+    written, *filled = seen.get["counts"]
+    if with_nulls := [name for name, count in zip(table.required, filled) if count < written]:
+        raise FailedCheck(f"{table.name} would hold nulls in {', '.join(with_nulls)}")
+    return written

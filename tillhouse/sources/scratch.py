@@ -40,6 +40,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def checkpoint_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and compute the named aggregates in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return checkpoint(rows), observation.get
+
+
+def scratch_table(rows: DataFrame, purpose: str, folder_per: str | None = None) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, for large rows of which later steps each read a part."""
+    folder = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
+    rows.write.parquet(folder, partitionBy=folder_per)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and where the named aggregates will be once an action has gone over them."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation

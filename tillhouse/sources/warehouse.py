@@ -3,7 +3,7 @@
 Spark writes every change to a new folder and never touches a published one. A small numbered
 manifest says which folders make up each table::
 
-    fact_sales/<write id>/sales_month=2024-03-01/part-*.parquet
+    fact_sales/<write id>/for_month=2024-03-01/part-*.parquet
     _manifests/0000000007/manifest.json
 
 Readers follow the latest manifest, so they never see a half-finished write. Publishing is one
@@ -12,30 +12,29 @@ folder rename, which must be atomic, as it is on HDFS and POSIX file systems.
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any, NamedTuple, TypeVar
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.errors import ConcurrentChange, FailedCheck
+from tillhouse.errors import ConcurrentChange
 from tillhouse.sources.files import Files
-from tillhouse.sources.parquet import no_rows
+from tillhouse.sources.parquet import month_of, read_files, write_checked
 from tillhouse.tables import Table
 
 log = logging.getLogger(__name__)
 
-MONTH_FOLDER = "sales_month"
 ATTEMPTS = 20
 
 Result = TypeVar("Result")
+Months = Collection[date] | None
 
 
 class Part(NamedTuple):
-    """A folder of rows, its month if it holds just one, and the table version that added it."""
+    """A folder of rows, its month if it holds just one, and the table version of its newest row."""
 
     path: str
     month: str | None
@@ -51,11 +50,6 @@ class Contents:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
-def month_of(table: Table) -> Column:
-    """The month in whose folder a row of a dated table lies."""
-    return F.trunc(F.expr(table.dated_by), "month")
-
-
 class Draft:
     """The warehouse as it was at one moment, plus changes that nobody else sees yet."""
 
@@ -75,31 +69,30 @@ class Draft:
         return not self._contents(table).parts
 
     def version(self, table: Table) -> int:
-        """A number that grows whenever the table's rows change."""
+        """A number that grows whenever the table's files change."""
         return self._contents(table).version
 
     def mark(self, table: Table, name: str, default: Any = None) -> Any:
         return self._contents(table).marks.get(name, default)
 
-    def read(
-        self, table: Table, months: Collection[date] | None = None, since: int = 0
-    ) -> DataFrame:
+    def paths(self, table: Table) -> list[str]:
+        """Where the table's rows lie, for tools that read plain Parquet."""
+        return self._paths(self._parts(table))
+
+    def read(self, table: Table, months: Months = None, since: int = 0) -> DataFrame:
         """The table's rows, optionally only of some months or written after version `since`."""
-        parts = [part for part in self._contents(table).parts if part.version > since]
-        if months is None:
-            return self._scan(table, parts)
-        wanted = {None, *(month.isoformat() for month in months)}
-        rows = self._scan(table, [part for part in parts if part.month in wanted])
-        if all(part.month for part in parts):
+        parts = self._parts(table, months, since)
+        rows = read_files(self.spark, table, self._paths(parts))
+        if months is None or all(part.month for part in parts):
             return rows
         return rows.where(month_of(table).isin(*months))
 
     def months(self, table: Table, since: int = 0) -> list[date]:
         """The months with rows written after version `since`, oldest first."""
-        parts = [part for part in self._contents(table).parts if part.version > since]
+        parts = self._parts(table, since=since)
         months = {date.fromisoformat(part.month) for part in parts if part.month}
-        if undivided := [part for part in parts if not part.month]:
-            found = self._scan(table, undivided).select(month_of(table)).distinct()
+        if undivided := self._paths(part for part in parts if not part.month):
+            found = read_files(self.spark, table, undivided).select(month_of(table)).distinct()
             months.update(month for (month,) in found.collect())
         return sorted(months)
 
@@ -110,32 +103,33 @@ class Draft:
             self.changes[table.name] = Contents()
         return missing
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, paths: Iterable[str]) -> None:
         """Create the table over existing Parquet files, which are neither copied nor changed."""
         if self.create(table):
-            self._set_parts(table, [], {Files(self.spark, path).uri(path): None})
+            uris = (Files(self.spark, path).uri(path) for path in paths)
+            self._swap(table, [], [Part(uri, None, 1) for uri in uris])
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
-        count, folders = self._write(table, rows)
-        if count:
-            self._set_parts(table, self._contents(table).parts, folders)
+        count, added = self._write(table, rows, self.version(table) + 1)
+        self._swap(table, [], added)
         return count
 
     def overwrite(
-        self, table: Table, rows: DataFrame, months: Collection[date] | None = None
+        self, table: Table, rows: DataFrame, months: Months = None, *, are_new: bool = True
     ) -> int:
-        """Replace the whole table, or only the given months. Return the number of rows written."""
-        kept = []
-        if months is not None:
-            parts = self._contents(table).parts
-            replaced = {None, *(month.isoformat() for month in months)}
-            kept = [part for part in parts if part.month not in replaced]
-            if undivided := [part for part in parts if not part.month]:
-                others = self._scan(table, undivided).where(~month_of(table).isin(*months))
-                rows = rows.select(*table.columns).unionByName(others)
-        count, folders = self._write(table, rows)
-        self._set_parts(table, kept, folders)
+        """Replace the whole table, or only the given months. Return the number of rows written.
+
+        Rows that were only moved or thinned out are not new: `since` finds them as it did before.
+        """
+        replaced = self._parts(table, months)
+        undivided = self._paths(part for part in replaced if not part.month)
+        if undivided and months is not None:
+            others = read_files(self.spark, table, undivided).where(~month_of(table).isin(*months))
+            rows = rows.select(*table.columns).unionByName(others)
+        newest = max((part.version for part in replaced), default=0)
+        count, added = self._write(table, rows, self.version(table) + 1 if are_new else newest)
+        self._swap(table, replaced, added)
         return count
 
     def set_mark(self, table: Table, name: str, value: Any) -> None:
@@ -154,49 +148,31 @@ class Draft:
         self._consulted.add(table.name)
         return self.changes.get(table.name) or self._published.get(table.name) or Contents()
 
-    def _set_parts(self, table: Table, kept: Collection[Part], folders: dict[str, str | None]):
-        contents = self._contents(table)
-        version = contents.version + 1
-        added = (Part(path, month, version) for path, month in folders.items())
-        self.changes[table.name] = replace(contents, version=version, parts=(*kept, *added))
+    def _parts(self, table: Table, months: Months = None, since: int = 0) -> list[Part]:
+        """The folders that may hold rows of these months written after version `since`."""
+        parts = [part for part in self._contents(table).parts if part.version > since]
+        wanted = {None, *(month.isoformat() for month in months or ())}
+        return [part for part in parts if months is None or part.month in wanted]
 
-    def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        if not parts:
-            return no_rows(self.spark, table.schema)
+    def _paths(self, parts: Iterable[Part]) -> list[str]:
         # Adopted files are named by URI, written folders relative to the root.
-        paths = (path if ":" in path else f"{self._root}/{path}" for path, _, _ in parts)
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return [path if ":" in path else f"{self._root}/{path}" for path, _, _ in parts]
+
+    def _swap(self, table: Table, removed: list[Part], added: list[Part]) -> None:
+        if removed or added:
+            contents, gone = self._contents(table), set(removed)
+            parts = (*(part for part in contents.parts if part not in gone), *added)
+            self.changes[table.name] = replace(contents, version=contents.version + 1, parts=parts)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[int, dict[str, str | None]]:
-        """Write to a new folder; return the row count and each filled folder with its month."""
+    def _write(self, table: Table, rows: DataFrame, version: int) -> tuple[int, list[Part]]:
+        """Write to a new folder; return the number of rows and the folders that they fill."""
         folder = f"{table.name}/{uuid4().hex}"
         target = f"{self._root}/{folder}"
         count = write_checked(table, rows, target)
         if not table.dated_by:
-            return count, {folder: None} if count else {}
+            return count, [Part(folder, None, version)] if count else []
         names = [name for name in Files(self.spark, target).names(target) if "=" in name]
-        return count, {f"{folder}/{name}": name.partition("=")[2] for name in names}
-
-
-def write_checked(table: Table, rows: DataFrame, folder: str) -> int:
-    """Write rows in the table's types and layout, counting them and refusing missing values."""
-    rows = rows.select(*(F.col(name).cast(kind) for name, kind in table.columns.items()))
-    if table.dated_by:
-        # Rebalancing merges small months and splits large ones over many tasks.
-        rows = (
-            rows.withColumn(MONTH_FOLDER, month_of(table))
-            .hint("rebalance", MONTH_FOLDER)
-            .sortWithinPartitions(MONTH_FOLDER, *table.sorted_by)
-        )
-    observation = Observation()
-    filled = (F.count(name).alias(name) for name in table.required)
-    rows.observe(observation, F.count("*").alias("_rows"), *filled).write.parquet(
-        folder, partitionBy=MONTH_FOLDER if table.dated_by else None
-    )
-    counts = observation.get
-    if with_nulls := [name for name in table.required if counts[name] < counts["_rows"]]:
-        raise FailedCheck(f"{table.name} would hold nulls in {', '.join(with_nulls)}")
-    return counts["_rows"]
+        return count, [Part(f"{folder}/{name}", name.partition("=")[2], version) for name in names]
 
 
 class Warehouse:
@@ -207,12 +183,13 @@ class Warehouse:
         self._files = Files(spark, root)
         self.root = self._files.uri(root)
         self._manifests = f"{self.root}/_manifests"
+        self._last_seen = 0
 
     def draft(self) -> Draft:
         """Start from what is published now. Left unchanged, a draft is a stable snapshot."""
         return Draft(self.spark, self.root, self._latest()[1])
 
-    def read(self, table: Table, months: Collection[date] | None = None) -> DataFrame:
+    def read(self, table: Table, months: Months = None) -> DataFrame:
         """The table's published rows, optionally only of some months."""
         return self.draft().read(table, months)
 
@@ -238,8 +215,26 @@ class Warehouse:
             if self._claim(number + 1, published | draft.changes):
                 return
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's replaced or unpublished folders. Ask while no job is writing.
+
+        Nothing here deletes them, because a reader of an older snapshot may still need them.
+        """
+        used, home = set(self.draft().paths(table)), f"{self.root}/{table.name}"
+        in_part = {path.rpartition("/")[0] for path in used}
+        folders = []
+        for write in (f"{home}/{name}" for name in self._files.names(home)):
+            months = (f"{write}/{name}" for name in self._files.names(write) if "=" in name)
+            folders += months if write in in_part else [write]
+        return [folder for folder in folders if folder not in used]
+
     def _latest(self) -> tuple[int, dict[str, Contents]]:
-        number = max(map(int, filter(str.isdigit, self._files.names(self._manifests))), default=0)
+        # The numbers have no gaps, so the last is found by doubling steps, without a listing.
+        number, step = self._last_seen, 1
+        while step:
+            is_taken = self._files.exists(f"{self._manifests}/{number + step:010}")
+            number, step = (number + step, step * 2) if is_taken else (number, step // 2)
+        self._last_seen = number
         tables = self._manifest(number)["tables"] if number else {}
         return number, {
             name: Contents(entry["version"], tuple(map(Part._make, entry["parts"])), entry["marks"])

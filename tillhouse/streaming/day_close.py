@@ -16,7 +16,9 @@ SUMS = {
     "late_transactions": BIGINT,
     "late_revenue": REVENUE,
 }
-DAY_CLOSE = Table("day_close", {"sales_date": DATE, **SUMS, "last_restated_at": TIME}, ("sales_date",))
+DAY_CLOSE = Table(
+    "day_close", {"sales_date": DATE, **SUMS, "last_restated_at": TIME}, key=("sales_date",)
+)
 LATE_FACTS = Table("late_sales", FACTS.columns, FACTS.key)
 
 

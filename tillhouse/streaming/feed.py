@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.parquet import no_rows
-from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import Table
 
@@ -53,6 +52,8 @@ def publish_batches(
 
     Spark repeats a batch that it had not seen finish. The batch's number is published as a mark of
     `target` together with the step's changes, so a repeat is recognised and changes nothing.
+
+    Computing a batch is what updates a stream's state, so the step must compute all of it.
     """
     spark = warehouse.spark
 
@@ -60,11 +61,13 @@ def publish_batches(
         if number > draft.mark(target, mark, -1):
             step(draft, rows)
             draft.set_mark(target, mark, number)
+        else:
+            rows.write.format("noop").mode("append").save()
 
     def on_batch(batch: DataFrame, number: int) -> None:
         # A stateful stream has a session of its own, without adaptive execution. The union hands
-        # the rows to the warehouse's session, and the checkpoint updates the state exactly once.
-        rows = checkpoint(no_rows(spark, batch.schema).unionByName(batch))
+        # the rows to the warehouse's session.
+        rows = no_rows(spark, batch.schema).unionByName(batch)
         mark = f"stream {spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)}"
         warehouse.apply(once, rows, mark, number)
 

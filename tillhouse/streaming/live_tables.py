@@ -84,9 +84,13 @@ def track_classes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep `LIVE_CLASSES` current. All products are classed anew, as one can displace another."""
 
     def step(draft: Draft, changed: DataFrame) -> None:
-        others = draft.read(LIVE_CLASSES).join(changed, "product_key", "left_anti")
-        totals = others.select(*changed.columns).unionByName(changed)
-        draft.overwrite(LIVE_CLASSES, classify_products(totals))
+        stored = draft.read(LIVE_CLASSES).select(*changed.columns)
+        # Transactions only ever grow, so the row with more of them is the newer one.
+        newest = stored.unionByName(changed).groupBy("product_key").agg(
+            F.max_by("revenue", "transactions").alias("revenue"),
+            F.max("transactions").alias("transactions"),
+        )
+        draft.overwrite(LIVE_CLASSES, classify_products(newest))
 
     totals = product_totals(feed.stream(warehouse.spark, FACTS)).drop("units")
     return publish_batches(totals, feed, warehouse, LIVE_CLASSES, step)
@@ -145,7 +149,9 @@ def track_state_revenue(
     return _keep_upserted(totals, feed, warehouse, STATE_REVENUE)
 
 
-def _keep_upserted(rows: DataFrame, feed: Feed, warehouse: Warehouse, table: Table) -> StreamingQuery:
+def _keep_upserted(
+    rows: DataFrame, feed: Feed, warehouse: Warehouse, table: Table
+) -> StreamingQuery:
     return publish_batches(
         rows, feed, warehouse, table, lambda draft, changed: upsert(draft, table, changed)
     )

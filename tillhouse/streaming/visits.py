@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.upsert import replace_keys
+from tillhouse.sources.parquet import month_of
 from tillhouse.sources.scratch import checkpoint_with
-from tillhouse.sources.warehouse import Draft, Warehouse, month_of
+from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.streaming.feed import Feed, publish_batches
 from tillhouse.tables import BIGINT, DATE, FACTS, REVENUE, TIME, Table
 
@@ -87,12 +88,13 @@ def _months_in_reach(months: list[date], days: list[date], longest: int) -> list
 
 def _near(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored visits that lie among or within a pause of the same shopper's new spans."""
+    start, end = F.col("visit_start"), F.col("visit_end")
     reach = spans.groupBy(*SHOPPER).agg(
-        (F.min("visit_start") - PAUSE).alias("earliest"), (F.max("visit_end") + PAUSE).alias("latest")
+        (F.min(start) - PAUSE).alias("earliest"), (F.max(end) + PAUSE).alias("latest")
     )
     return (
         lookup(stored, reach, SHOPPER, spread_by=["visit_start"], how="inner")
-        .where((F.col("visit_end") >= F.col("earliest")) & (F.col("visit_start") <= F.col("latest")))
+        .where((end >= F.col("earliest")) & (start <= F.col("latest")))
         .select(*VISITS.columns)
     )
 

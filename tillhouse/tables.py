@@ -241,7 +241,9 @@ LIKE_FOR_LIKE = Table(
     sorted_by=("store_key",),
 )
 
-WAREHOUSE_TABLES = (STAGING, STORES, PRODUCTS, FACTS, DAILY, LIKE_FOR_LIKE)
+# The other two warehouse tables can be derived from these.
+LOADED_TABLES = (STAGING, STORES, PRODUCTS, FACTS)
+WAREHOUSE_TABLES = (*LOADED_TABLES, DAILY, LIKE_FOR_LIKE)
 
 # The tables below account for what the loads did not take, and why.
 
@@ -264,6 +266,7 @@ FILE_LOADS = Table(
     {
         "batch_id": TEXT,
         "file_name": TEXT,
+        "received_at": TIME,
         "status": TEXT,
         "processed": BIGINT,
         "invalid": BIGINT,
@@ -271,7 +274,7 @@ FILE_LOADS = Table(
         "skipped": BIGINT,
         "reason": TEXT,
     },
-    key=("batch_id", "file_name"),
+    key=("file_name", "received_at"),
 )
 
 PRODUCT_ISSUES = Table(
@@ -283,3 +286,5 @@ PRODUCT_ISSUES = Table(
 INCOMPLETE_SALES = Table("incomplete_sales", {**STAGING.columns, "reason": TEXT}, STAGING.key)
 
 UNMATCHED_SALES = Table("unmatched_sales", {**STAGING.columns, "reason": TEXT}, STAGING.key)
+
+ACCOUNTING_TABLES = (QUARANTINE, FILE_LOADS, PRODUCT_ISSUES, INCOMPLETE_SALES, UNMATCHED_SALES)
