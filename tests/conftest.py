@@ -7,15 +7,15 @@ import pytest
 
 from tillhouse import Warehouse, build_session
 
-pytest.register_assert_rewrite("tests.compare")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        cores=8,
+        cores=4,
         settings={
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Test queries are too short to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with clock changes shows up any use of the session's zone.
             "spark.sql.session.timeZone": "America/New_York",
@@ -26,6 +26,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Make small tables take the paths of large ones: many partitions and next to no broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "128",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
