@@ -11,9 +11,10 @@ from tillhouse import Warehouse, build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        cores=4,
+        cores=8,
         settings={
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "4",
             # Test queries are too short to repay the optimizing compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -26,18 +27,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Make small tables take the paths of large ones: many partitions and next to no broadcast."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "128",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A session in which small tables take the paths of large ones: split, and hardly broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "128")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,6 @@
 """Reading CSV files, against Python's csv module. The files are made up to be awkward."""
 
 import csv
-import gzip
 import io
 from datetime import datetime
 from random import Random
@@ -10,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import BEFORE, HEADERS, NOW, csv_text, frame, record
+from tests.rows import HEADERS, csv_text, frame, record
 from tillhouse.sources.csv_deliveries import BLOCK_BYTES, list_files, read_records
 from tillhouse.sources.landing import land_files
 from tillhouse.tables import CSV_FILES
@@ -37,7 +36,7 @@ def python_records(name: str, text: str) -> list[tuple]:
 
 
 def spark_records(spark, inbox, **options) -> list:
-    return read_records(spark, str(inbox), **options).drop("received_at").collect()
+    return read_records(list_files(spark, str(inbox)), **options).drop("received_at").collect()
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1000, 61, 7])
@@ -53,19 +52,18 @@ def test_records_do_not_depend_on_where_files_are_cut(spark, tmp_path, block_byt
 def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
     text = csv_text([record(store_location="1 Main St\nSpringfield, IL 62701")] * 4000)
     (tmp_path / "large.csv").write_bytes(text.encode())
-    records = read_records(spark, str(tmp_path), block_bytes=8000)
+    records = read_records(list_files(spark, str(tmp_path)), block_bytes=8000)
     per_task = records.groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 4000
     assert max(count for _, count in per_task) < 1400
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 50])
-def test_byte_order_marks_and_compression(spark, tmp_path, block_bytes):
+def test_a_byte_order_mark_is_not_part_of_the_header(spark, tmp_path, block_bytes):
     text = csv_text([record(), record(price="1")], quoting=csv.QUOTE_ALL)
-    (tmp_path / "marked.csv").write_bytes(text.encode("utf-8-sig"))
-    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
-    expected = python_records("marked.csv", text) + python_records("packed.csv.gz", text)
-    assert_same_rows(spark_records(spark, tmp_path, block_bytes=block_bytes), expected)
+    (tmp_path / "a.csv").write_bytes(text.encode("utf-8-sig"))
+    records = spark_records(spark, tmp_path, block_bytes=block_bytes)
+    assert_same_rows(records, python_records("a.csv", text))
 
 
 def test_very_long_values_and_quotes_inside_plain_fields(spark, tmp_path):
@@ -88,16 +86,6 @@ def test_landed_files_keep_their_names_and_times(spark, tmp_path):
     for _ in range(2):
         assert land_files(frame(spark, CSV_FILES, archive), str(tmp_path)) == len(names)
     expected = [(name, skipped_hour) for name in names]
-    records = read_records(spark, str(tmp_path))
-    assert_same_rows(list_files(spark, str(tmp_path)).collect(), expected)
-    assert_same_rows(records.select("source_file_name", "received_at").collect(), expected)
-
-
-def test_earlier_files_can_be_left_unread(spark, tmp_path):
-    archive = [
-        {"file_name": name, "received_at": time, "csv_text": csv_text([record()])}
-        for name, time in {"old.csv": BEFORE, "new.csv": NOW}.items()
-    ]
-    land_files(frame(spark, CSV_FILES, archive), str(tmp_path))
-    records = spark_records(spark, tmp_path, received_from=NOW)
-    assert [row.source_file_name for row in records] == ["new.csv"]
+    files = list_files(spark, str(tmp_path))
+    for rows in (files, read_records(files)):
+        assert_same_rows(rows.select("source_file_name", "received_at").collect(), expected)

@@ -21,7 +21,7 @@ from tests.rows import (
     store,
     write_folder,
 )
-from tillhouse import refresh, run_daily
+from tillhouse import Warehouse, refresh, run_daily
 from tillhouse.errors import FailedCheck
 from tillhouse.plans import drills
 from tillhouse.plans.daily_run import run_audited
@@ -125,7 +125,8 @@ def test_unmatched_sales_wait_for_their_dimensions(warehouse):
     }
 
 
-def test_new_keys_lie_above_all_keys_in_use(warehouse, as_if_large):
+def test_new_keys_lie_above_all_keys_in_use(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path))
     orphan = fact(sales_key=900, store_key=70, product_key=80)
     sales = [staged(store_location=f"{n % 9} New St", product_category="Toys") for n in range(40)]
     fill(warehouse, {STAGING: sales, STORES: [store(1)], PRODUCTS: [product(1)], FACTS: [orphan]})

@@ -20,14 +20,14 @@ def names(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 @pytest.mark.parametrize("count", [6000, 0])
-def test_lookup_equals_a_plain_join(spark, as_if_large, how, count):
-    rows, table = skewed_rows(spark, count), names(spark)
+def test_lookup_equals_a_plain_join(large_spark, how, count):
+    rows, table = skewed_rows(large_spark, count), names(large_spark)
     joined = lookup(rows, table, ["key"], spread_by=["id"], how=how)
     assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
-def test_hot_keys_are_dealt_over_several_tasks(spark, as_if_large):
-    joined = lookup(skewed_rows(spark), names(spark), ["key"], spread_by=["id"])
+def test_hot_keys_are_dealt_over_several_tasks(large_spark):
+    joined = lookup(skewed_rows(large_spark), names(large_spark), ["key"], spread_by=["id"])
     placed = joined.select("key", "name", F.spark_partition_id().alias("task")).collect()
     for hot in (7, None):
         assert len({row.task for row in placed if row.key == hot}) > 1
@@ -39,16 +39,16 @@ def test_keys_of_different_types_are_refused(spark):
         lookup(skewed_rows(spark), table, ["key"], spread_by=["id"])
 
 
-def test_narrowing_keeps_every_match_and_few_others(spark, as_if_large):
-    wanted = spark.range(0, 100_000, 1000)
-    kept = {row.id for row in narrowed(spark.range(100_000), wanted, ["id"]).collect()}
+def test_narrowing_keeps_every_match_and_few_others(large_spark):
+    wanted = large_spark.range(0, 100_000, 1000)
+    kept = {row.id for row in narrowed(large_spark.range(100_000), wanted, ["id"]).collect()}
     assert kept >= set(range(0, 100_000, 1000))
     assert len(kept) < 15_000
 
 
 @pytest.mark.parametrize("count", [0, 20, 20_000])
-def test_absent_rows_are_exact_even_when_the_filter_is_full(spark, as_if_large, count):
-    absent = absent_from(spark.range(count), spark.range(0, 50_000, 2), ["id"])
+def test_absent_rows_are_exact_even_when_the_filter_is_full(large_spark, count):
+    absent = absent_from(large_spark.range(count), large_spark.range(0, 50_000, 2), ["id"])
     assert sorted(row.id for row in absent.collect()) == list(range(1, count, 2))
 
 

@@ -11,11 +11,11 @@ from tests.rows import by_key
 from tillhouse.operators.ordering import number_rows, running_totals, unique_numbers
 
 
-def test_rows_are_numbered_in_utf8_byte_order(spark, as_if_large):
+def test_rows_are_numbered_in_utf8_byte_order(large_spark):
     random = Random(1)
     letters = "aB é\N{FULLWIDTH LATIN CAPITAL LETTER A}\N{DEPARTMENT STORE}"
     texts = {"".join(random.choices(letters, k=random.randint(0, 5))) for _ in range(900)}
-    rows = spark.createDataFrame([(text,) for text in texts], "text string")
+    rows = large_spark.createDataFrame([(text,) for text in texts], "text string")
     numbers = by_key(number_rows(rows, "number", ["text"]), "number", "text")
     assert numbers == dict(enumerate(sorted(texts, key=str.encode), 1))
 
@@ -30,7 +30,7 @@ def test_unique_numbers_stay_within_their_bound(spark, condition):
     assert numbers == by_key(numbered.repartition(3), "number", "id")
 
 
-def test_running_totals_of_one_huge_and_many_small_groups(spark, as_if_large):
+def test_running_totals_of_one_huge_and_many_small_groups(large_spark):
     random = Random(2)
     groups = [None, *["huge"] * 30, *"abcdefghijklmnop"]
     rows = [(random.choice(groups), key, random.randint(-5, 20)) for key in range(1500)]
@@ -41,7 +41,7 @@ def test_running_totals_of_one_huge_and_many_small_groups(spark, as_if_large):
         sums = list(accumulate(value for _, _, value in members))
         expected += [(*row, rank + 1, sums[rank], sums[-1]) for rank, row in enumerate(members)]
 
-    table = spark.createDataFrame(rows, "name string, key long, value long")
+    table = large_spark.createDataFrame(rows, "name string, key long, value long")
     totals = running_totals(table, "value", [F.desc("value"), "key"], within=["name"])
     placed = totals.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows((row[:-1] for row in placed), expected)

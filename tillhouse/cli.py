@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import enforce
 from tillhouse.plans import catalogue, maintenance
-from tillhouse.plans.backfill import backfill
+from tillhouse.plans.backfill import BACKFILL_RUNS, backfill
 from tillhouse.plans.daily_run import refresh
 from tillhouse.queries import (
     abc,
@@ -33,10 +33,10 @@ from tillhouse.sources.parquet import read_files
 from tillhouse.sources.scratch import checkpoint
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import live_tables
-from tillhouse.streaming.day_close import close_days
+from tillhouse.streaming.day_close import DAY_CLOSE, LATE_FACTS, close_days
 from tillhouse.streaming.feed import Feed
 from tillhouse.streaming.loads import aggregate_facts, load_staged_sales, stage_records
-from tillhouse.streaming.visits import track_visits
+from tillhouse.streaming.visits import VISITS, track_visits
 from tillhouse.tables import ACCOUNTING_TABLES, FACTS, LOADED_TABLES, RAW_RECORDS, WAREHOUSE_TABLES
 
 MODULES = (runs, deliveries, loads, like_for_like, abc, quality, sales, streams, estimates, models)
@@ -59,6 +59,16 @@ STREAMS = {
     "day-close": close_days,
 }
 
+TABLES = (
+    *WAREHOUSE_TABLES,
+    *ACCOUNTING_TABLES,
+    *live_tables.LIVE_TABLES,
+    BACKFILL_RUNS,
+    DAY_CLOSE,
+    LATE_FACTS,
+    VISITS,
+)
+
 Arguments = argparse.Namespace
 
 
@@ -163,7 +173,7 @@ def _rollback(spark: SparkSession, args: Arguments) -> None:
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the folders that no table uses any more. Nothing is deleted."""
     warehouse = Warehouse(spark, args.warehouse)
-    for table in (*WAREHOUSE_TABLES, *ACCOUNTING_TABLES):
+    for table in TABLES:
         for folder in warehouse.unused_folders(table):
             print(folder)
 
@@ -176,7 +186,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run Spark SQL over the warehouse tables."""
-    catalogue.create_views(Warehouse(spark, args.warehouse).draft())
+    catalogue.create_views(Warehouse(spark, args.warehouse).draft(), TABLES)
     _deliver(spark.sql(args.statement), args.out)
 
 

@@ -18,6 +18,7 @@ PADDING_RANGES = (
     (0x3000, 0x3000),
 )
 PADDING = "".join(chr(point) for first, last in PADDING_RANGES for point in range(first, last + 1))
+VISIBLE_ASCII = bytes(range(ord("!"), ord("~") + 1))
 
 # How deliveries write numbers and times (month/day/year hour:minute).
 INTEGER_FORM = r"\A[+-]?[0-9]++\z"
@@ -28,7 +29,8 @@ TIME_FORM = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) ([0-9]{1,2}):([0-9]
 def strip(text: Column) -> Column:
     """Remove padding from both ends."""
     # Trimming by a list of characters is slow, and most text has visible ASCII at both ends.
-    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    first, last = (F.substring(text.cast("binary"), end, 1) for end in (1, -1))
+    is_bare = F.contains(F.lit(VISIBLE_ASCII), first) & F.contains(F.lit(VISIBLE_ASCII), last)
     return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
@@ -62,4 +64,5 @@ def has_more_decimals(text: Column, places: int) -> Column:
     whole, fraction, exponent = (F.regexp_extract(text, DECIMAL_FORM, part) for part in (1, 2, 3))
     digits = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
     point = F.length(whole) + F.coalesce(exponent.try_cast("double"), F.lit(0))
-    return (digits > 0) & (digits - point > places)
+    might = text.rlike(rf"[eE]|\.[0-9]{{{places + 1}}}")
+    return might & (digits > 0) & (digits - point > places)

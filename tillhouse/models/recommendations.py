@@ -80,12 +80,10 @@ def _store_rankings(sold: DataFrame, customers: DataFrame) -> DataFrame:
         .groupBy("store_key", "product_key")
         .agg(total("count").alias("sales"))
     )
-    best_first = Window.partitionBy("store_key").orderBy(
-        (F.col("sales") + F.col("prior")).desc(), "product_key"
-    )
     scored = lookup(candidates, chain.drop("position"), ["product_key"], spread_by=["store_key"])
-    position = F.row_number().over(best_first).cast("bigint")
-    return scored.select("store_key", position.alias("position"), "product_key")
+    best_first = [(F.col("sales") + F.col("prior")).desc(), "product_key"]
+    ranked = running_totals(scored, "sales", best_first, within=["store_key"])
+    return ranked.select("store_key", F.col("rank").alias("position"), "product_key")
 
 
 def _positions(rows: DataFrame) -> DataFrame:

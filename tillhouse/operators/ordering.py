@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.sources.scratch import checkpoint_with, observed, scratch_table
 
 # `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
 POSITION_BITS = 33
@@ -20,17 +20,21 @@ POSITION_BITS = 33
 def unique_numbers(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     """Give each row a positive number of its own in column `name`; also return a bound on them.
 
-    The numbers have gaps and no order, so nothing is shuffled. They are checkpointed, so a
-    repeated task cannot hand one out twice.
+    The numbers have gaps and no order, so nothing is shuffled. They are stored before they are
+    used, so a repeated task cannot hand one out twice.
     """
-    placed, ranges, longest = _placed(rows)
+    placed, seen = observed(
+        _placed(rows), ranges=F.max("_range") + 1, longest=F.max("_position") + 1
+    )
+    stored = scratch_table(placed, "numbered")
+    ranges, longest = seen.get["ranges"] or 0, seen.get["longest"] or 0
     number = F.col("_position") * ranges + F.col("_range") + 1
-    return placed.select(*rows.columns, number.alias(name)), ranges * longest
+    return stored.select(*rows.columns, number.alias(name)), ranges * longest
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
     """Number rows 1, 2, 3, ... in column `name`. `order` must leave no ties."""
-    ranged, ranges, _ = _placed(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+    ranged, ranges = _fixed(rows.repartitionByRange(*order).sortWithinPartitions(*order))
     sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(ranges)), initial=1)
     first = F.expr(f"array({', '.join(f'{number}L' for number in firsts)})[_range]")
@@ -44,8 +48,8 @@ def running_totals(
 
     `order` must leave no ties within a group, and `value` must not be null.
     """
-    ranged, ranges, _ = _placed(rows.repartitionByRange(*within, *order))
-    ranged = ranged.withColumn("_group", F.struct(*within) if within else F.lit(0))
+    grouped = rows.withColumn("_group", F.struct(*within) if within else F.lit(0))
+    ranged, ranges = _fixed(grouped.repartitionByRange(*within, *order))
     piece = ["_group", "_range"]
     ordered = Window.partitionBy(*piece).orderBy(*order)
     totals = {
@@ -89,15 +93,13 @@ def _totals_of_other_ranges(ranged: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _placed(rows: DataFrame) -> tuple[DataFrame, int, int]:
-    """Fix each row's partition as `_range` and its `_position` there, both from 0.
+def _fixed(ranged: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, `_placed` and checkpointed, and the number of ranges."""
+    fixed, seen = checkpoint_with(_placed(ranged), ranges=F.max("_range") + 1)
+    return fixed, seen["ranges"] or 0
 
-    Also returns the number of partitions and the length of the longest.
-    """
+
+def _placed(rows: DataFrame) -> DataFrame:
+    """Add each row's partition as `_range` and its `_position` there, both from 0."""
     position = F.monotonically_increasing_id() % 2**POSITION_BITS
-    placed, seen = checkpoint_with(
-        rows.withColumns({"_range": F.spark_partition_id(), "_position": position}),
-        ranges=F.max("_range") + 1,
-        longest=F.max("_position") + 1,
-    )
-    return placed, seen["ranges"] or 0, seen["longest"] or 0
+    return rows.withColumns({"_range": F.spark_partition_id(), "_position": position})

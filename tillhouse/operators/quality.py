@@ -129,15 +129,18 @@ def class_widths(products: DataFrame) -> DataFrame:
 
 
 def _count_verdicts(rows: DataFrame, verdicts: Mapping[str, Column]) -> DataFrame:
+    def count(condition: Column) -> Column:
+        return total(F.when(condition, F.col("count")))
+
     columns = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("checked"),
-            *(F.count_if(F.col(name) == fault).alias(fault) for fault in ("too_wide", "rounded")),
+            count(F.isnotnull(name)).alias("checked"),
+            *(count(F.col(name) == fault).alias(fault) for fault in ("too_wide", "rounded")),
         )
         for name in verdicts
     )
-    judged = rows.select(*(verdict.alias(name) for name, verdict in verdicts.items()))
+    judged = rows.groupBy(*(verdict.alias(name) for name, verdict in verdicts.items())).count()
     return judged.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 

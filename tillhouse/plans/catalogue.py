@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import quality
 from tillhouse.sources.data_folder import table_paths
 from tillhouse.sources.warehouse import Draft
-from tillhouse.tables import ACCOUNTING_TABLES, DAILY, FACTS, WAREHOUSE_TABLES, Table
+from tillhouse.tables import DAILY, FACTS, WAREHOUSE_TABLES, Table
 
 
 def create_tables(draft: Draft) -> list[str]:
@@ -22,9 +22,9 @@ def adopt_tables(draft: Draft, folder: str, tables: Iterable[Table]) -> None:
         draft.adopt(table, table_paths(draft.spark, folder, table))
 
 
-def create_views(draft: Draft) -> None:
+def create_views(draft: Draft, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
     """Let `spark.sql` see one snapshot of the tables, each under its own name."""
-    for table in (*WAREHOUSE_TABLES, *ACCOUNTING_TABLES):
+    for table in tables:
         draft.read(table).createOrReplaceTempView(table.name)
 
 

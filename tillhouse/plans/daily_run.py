@@ -13,7 +13,7 @@ from tillhouse.plans import summaries
 from tillhouse.plans.catalogue import audit, create_tables
 from tillhouse.plans.dimensions import upsert_dimensions
 from tillhouse.plans.facts import load_new_facts
-from tillhouse.plans.staging import Delivery, stage
+from tillhouse.plans.staging import Delivery, new_files, stage
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Draft, Warehouse
 
@@ -38,7 +38,7 @@ class RunReport:
 def refresh(spark: SparkSession, inbox: str, warehouse_folder: str, now: datetime) -> RunReport:
     """Run the daily job on a folder's new CSV files. One with an invalid record loads nothing."""
     warehouse = Warehouse(spark, warehouse_folder)
-    return run_daily(warehouse, now, Delivery.of_new_csv_files(warehouse.draft(), inbox))
+    return run_daily(warehouse, now, Delivery.of_csv_files(new_files(warehouse.draft(), inbox)))
 
 
 def run_daily(

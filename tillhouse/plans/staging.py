@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import at
@@ -12,13 +12,15 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.records import explain_faults, is_invalid, parse_records
 from tillhouse.operators.staging import file_report, unseen_sales, without_files
 from tillhouse.plans.upsert import insert_absent
-from tillhouse.session import side_by_side
+from tillhouse.session import shuffle_partitions, side_by_side
 from tillhouse.sources.csv_deliveries import list_files, read_records
 from tillhouse.sources.parquet import no_rows
 from tillhouse.sources.scratch import checkpoint, checkpoint_with, observed, scratch_table
 from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import FILE_LOADS, QUARANTINE, STAGING
 
+FILE_IDENTITY = ("source_file_name", "received_at")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -35,34 +37,18 @@ class Delivery:
     @classmethod
     def of_records(cls, records: DataFrame, files: DataFrame | None = None) -> "Delivery":
         """A delivery of records that are already split into fields."""
-        parsed, counts = observed(
-            parse_records(records), processed=F.count("*"), invalid=F.count_if(is_invalid())
-        )
-        return cls(scratch_table(parsed, "delivery"), files=files, **counts.get)
-
-    @classmethod
-    def of_csv_files(cls, spark: SparkSession, inbox: str) -> "Delivery":
-        """A delivery of all the CSV files in a folder."""
-        # Listed first, so that a file arriving meanwhile is never reported without being read.
-        files = list_files(spark, inbox)
-        return cls.of_records(read_records(spark, inbox), files)
+        # Counting between reading and parsing also divides their generated code. As one method it
+        # is too long for the JVM to compile, and takes twice the time.
+        records, read = observed(records, processed=F.count("*"))
+        parsed, judged = observed(parse_records(records), invalid=F.count_if(is_invalid()))
+        return cls(scratch_table(parsed, "delivery"), files=files, **read.get, **judged.get)
 
     @classmethod
-    def of_new_csv_files(cls, draft: Draft, inbox: str) -> "Delivery | None":
-        """A delivery of the files that `FILE_LOADS` does not list yet, if there are any.
-
-        So an inbox may keep its old files. A file that is put there anew counts as a new one.
-        """
-        if draft.is_empty(FILE_LOADS):
-            return cls.of_csv_files(draft.spark, inbox)
-        listed = list_files(draft.spark, inbox)
-        handled = draft.read(FILE_LOADS).select(*FILE_LOADS.key).toDF(*listed.columns)
-        files, seen = checkpoint_with(listed.subtract(handled), earliest=F.min("received_at"))
-        if seen["earliest"] is None:
-            return None
-        records = read_records(draft.spark, inbox, seen["earliest"])
-        wanted = lookup(records, files, files.columns, spread_by=["record_no"], how="left_semi")
-        return cls.of_records(wanted, files)
+    def of_csv_files(cls, files: DataFrame) -> "Delivery":
+        """A delivery of listed CSV files."""
+        # Tasks are sized for reading the files; far fewer will do for their names.
+        names = files.select(*FILE_IDENTITY).coalesce(shuffle_partitions(files.sparkSession))
+        return cls.of_records(read_records(files), names)
 
     def sales(self) -> DataFrame:
         """The valid records, less those of rejected files."""
@@ -81,6 +67,23 @@ class StagingLoad:
     sources: DataFrame
 
 
+def new_files(draft: Draft, inbox: str) -> DataFrame:
+    """The files of an inbox that `FILE_LOADS` does not list yet.
+
+    So an inbox may keep its old files. A file that is put there anew counts as a new one.
+    """
+    files = list_files(draft.spark, inbox)
+    if draft.is_empty(FILE_LOADS):
+        return files
+    handled = draft.read(FILE_LOADS).select(*FILE_LOADS.key)
+    unhandled, seen = checkpoint_with(
+        files.select(*FILE_IDENTITY).subtract(handled), earliest=F.min("received_at")
+    )
+    # This filter keeps the older files from being opened at all.
+    recent = files.where(F.col("received_at") >= at(seen["earliest"] or datetime.max))
+    return lookup(recent, unhandled, FILE_IDENTITY, spread_by=["path"], how="left_semi")
+
+
 def stage(draft: Draft, delivery: Delivery, now: datetime) -> StagingLoad:
     """Append the delivery's unseen sales to staging and account for everything else."""
     load, faults = side_by_side(

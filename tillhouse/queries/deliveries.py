@@ -13,14 +13,15 @@ from tillhouse.queries.inputs import (
     record_delivery,
     trial_warehouse,
 )
-from tillhouse.sources.csv_deliveries import read_records
+from tillhouse.sources.csv_deliveries import list_files, read_records
 from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import FILE_LOADS, QUARANTINE, RAW_RECORDS, SALE_COLUMNS, STAGING
 
 
 def csv_read_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the CSV deliveries as written, whatever their column order and quoting."""
-    records = read_records(spark, landed_inbox(spark, folder)).drop("record_no", "received_at")
+    files = list_files(spark, landed_inbox(spark, folder))
+    records = read_records(files).drop("record_no", "received_at")
     return records.withColumnRenamed("source_file_name", "file_name")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.plans.catalogue import adopt_tables
 from tillhouse.plans.staging import Delivery
+from tillhouse.sources.csv_deliveries import list_files
 from tillhouse.sources.data_folder import read_table
 from tillhouse.sources.landing import land_files
 from tillhouse.sources.scratch import scratch_folder
@@ -33,7 +34,7 @@ def landed_inbox(spark: SparkSession, folder: str) -> str:
 
 def csv_delivery(spark: SparkSession, folder: str) -> Delivery:
     """The folder's CSV files, landed and read."""
-    return Delivery.of_csv_files(spark, landed_inbox(spark, folder))
+    return Delivery.of_csv_files(list_files(spark, landed_inbox(spark, folder)))
 
 
 def record_delivery(spark: SparkSession, folder: str) -> Delivery:

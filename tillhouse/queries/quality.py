@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import loaded_after
 from tillhouse.functions.naming import product_code
 from tillhouse.operators import quality
 from tillhouse.operators.dimensions import code_clashes, staged_pairs
-from tillhouse.plans.summaries import load_daily
-from tillhouse.queries.inputs import EARLIER_RUN, trial_warehouse
 from tillhouse.reports.loads import freshness, table_grain
 from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.tables import (
     CSV_FILES,
-    DAILY,
     FACTS,
     LOADED_TABLES,
     NEEDED_FOR_A_FACT,
@@ -102,14 +98,6 @@ def reconcile_staging_facts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.reconcile(*read_tables(spark, folder, STAGING, FACTS))
 
 
-def reconcile_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the daily aggregate as of an earlier run, and measure how far each day is outdated."""
-    warehouse = trial_warehouse(spark, folder, FACTS)
-    facts = warehouse.read(FACTS)
-    warehouse.apply(load_daily, facts.where(~loaded_after(EARLIER_RUN)), EARLIER_RUN)
-    return quality.reconcile_days(facts, warehouse.read(DAILY))
-
-
 def dq_table_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Whether sales repeat enough for the daily aggregate and the store comparison to be of use."""
     return table_grain(read_table(spark, folder, FACTS))

@@ -1,6 +1,6 @@
 """The results of the data-quality queries, in DuckDB SQL."""
 
-from tillhouse.queries.shared_sql import CODE, NUMBER_FIELDS, REVENUE, SALES_MONTH, money, stripped
+from tillhouse.queries.shared_sql import CODE, NUMBER_FIELDS, SALES_MONTH, money, stripped
 from tillhouse.tables import FACTS, NEEDED_FOR_A_FACT, PRODUCTS, STAGING, STORES
 
 NULL_COUNTS = "\nUNION ALL".join(
@@ -114,13 +114,6 @@ SELECT batch_id, status, count(*) row_count, {money("sum(staged)")} staged_amoun
     {money("sum(loaded)")} fact_amount
 FROM compared GROUP BY 1, 2"""
 
-OUTDATED_DAYS = f"""
-SELECT sales_date, count(*) transactions, {REVENUE} revenue,
-    count(*) FILTER (later) missing_transactions,
-    coalesce(sum(quantity) FILTER (later), 0)::BIGINT missing_units,
-    {money("sum(total_amount) FILTER (later)")} missing_revenue, missing_transactions = 0 passed
-FROM (SELECT *, loaded_at > TIMESTAMP '2024-07-01' later FROM fact_sales) GROUP BY 1"""
-
 TABLE_GRAIN = f"""
 WITH daily AS (SELECT sales_date, store_key, product_key, count(*) n FROM fact_sales GROUP BY ALL),
 stores AS (SELECT store_key, count(DISTINCT sales_date) days_ever FROM fact_sales GROUP BY 1)

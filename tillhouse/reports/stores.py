@@ -13,20 +13,24 @@ DAYS_IN_52_WEEKS = 364
 
 
 def top_products(facts: DataFrame, products: DataFrame, count: int = 3) -> DataFrame:
-    """The best-selling products of each store and year, with their share of its revenue."""
+    """The best-selling products of each store and year, with their share of its revenue.
+
+    The store's total is ranked as a row before its products. So the ranking needs no other rows,
+    and each task can drop all but its best before the shuffle.
+    """
     store_year = ["store_key", "year"]
-    best_first = Window.partitionBy(*store_year).orderBy(F.desc("revenue"), "product_key")
-    everything = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    best_first = Window.partitionBy(*store_year).orderBy(
+        F.isnotnull("product_key"), F.desc("revenue"), "product_key"
+    )
     best = (
-        facts.groupBy("store_key", sales_year(), "product_key")
+        facts.select("*", sales_year())
+        .groupingSets([store_year, [*store_year, "product_key"]], *store_year, "product_key")
         .agg(revenue().alias("revenue"), F.sum("quantity").alias("units"))
-        .withColumns(
-            {
-                "revenue_rank": F.row_number().over(best_first),
-                "of_store": F.sum("revenue").over(everything),
-            }
-        )
-        .where(F.col("revenue_rank") <= count)
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= count + 1)
+        .withColumn("revenue_rank", F.col("place") - 1)
+        .withColumn("of_store", F.first("revenue").over(best_first))
+        .where(F.col("revenue_rank") > 0)
     )
     names = products.select("product_key", "product_name")
     revenue_share = F.when(F.col("of_store") > 0, share(F.col("revenue"), F.col("of_store")))

@@ -57,10 +57,9 @@ def record_ranges(files: DataFrame, block_bytes: int, all_bytes: int) -> DataFra
     )
 
 
-def with_text(ranges: DataFrame) -> DataFrame:
-    """Add each range's text as `value`."""
-    read = _with_bytes(ranges, "value", "binary", lambda data, start: data)
-    return read.withColumn("value", F.col("value").cast("string"))
+def with_content(ranges: DataFrame) -> DataFrame:
+    """Add each range's bytes as `content`."""
+    return _with_bytes(ranges, "content", "binary", lambda data, start: data)
 
 
 def _summarizer(block_bytes: int) -> Callable[[bytes, int], dict[str, Any]]:

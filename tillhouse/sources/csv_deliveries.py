@@ -6,20 +6,15 @@ one task once values may hold line breaks. So files are read as text, small ones
 ones in ranges, and split with built-in functions.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import at
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.csv_blocks import record_ranges, with_text
+from tillhouse.sources.csv_blocks import record_ranges, with_content
 from tillhouse.sources.landing import file_lineage
 from tillhouse.tables import SALE_FIELDS
 
 BLOCK_BYTES = 8 << 20
-# Spark decompresses files with these endings, which it can only do from their start.
-COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
 # A field is an optional quoted part, in which "" is a quote, and then anything up to a comma or a
 # line end. The quantifiers are possessive, so matching takes linear time and constant stack.
@@ -30,43 +25,32 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def list_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """`source_file_name` and `received_at` of every delivery in the folder, without reading any."""
-    return spark.read.format("binaryFile").load(inbox).select(*file_lineage())
+    """The files that are in the folder now. Their `content` is read only where it is used."""
+    size = F.col("_metadata.file_size").alias("length")
+    files = spark.read.format("binaryFile").load(inbox)
+    return files.select(*file_lineage(), "path", size, "content")
 
 
-def read_records(
-    spark: SparkSession,
-    inbox: str,
-    received_from: datetime | None = None,
-    block_bytes: int = BLOCK_BYTES,
-) -> DataFrame:
-    """One row per record, with the columns of `RAW_RECORDS`; nothing is stripped or checked.
+def read_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The records of listed files, as `RAW_RECORDS`; nothing is stripped or checked.
 
     An empty field is empty text. A field that the header or a short record lacks is null. Other
-    columns, surplus fields and empty lines are ignored. Files received earlier than
-    `received_from` are not opened.
+    columns, surplus fields and empty lines are ignored.
     """
-    name, received_at = file_lineage()
-    is_wanted = received_at >= at(received_from) if received_from else F.lit(True)
-    is_compressed = F.col("_metadata.file_name").rlike(COMPRESSED)
-    is_cut = (F.col("_metadata.file_size") > block_bytes) & ~is_compressed
-
-    small = spark.read.text(inbox, wholetext=True).where(is_wanted & ~is_cut)
-    pieces = _with_positions(small.select(name, received_at, "value"))
-    pieces = pieces.withColumn("first_record_no", F.lit(0).cast("bigint"))
-    large = spark.read.format("binaryFile").load(inbox).where(is_wanted & is_cut)
-    large = large.select(name, received_at, "path", "length")
+    is_large = F.col("length") > block_bytes
+    pieces = _with_positions(files.where(~is_large)).withColumn("first_record_no", F.expr("0L"))
+    large = files.where(is_large).drop("content")
     if all_bytes := large.agg(F.sum("length")).first()[0]:
         ranges = record_ranges(large, block_bytes, all_bytes)
-        headers = _with_positions(with_text(ranges.where(F.col("first_record_no") == 0)))
+        headers = _with_positions(with_content(ranges.where(F.col("first_record_no") == 0)))
         ranges = lookup(ranges, headers.select("path", "positions"), ["path"], spread_by=["start"])
-        pieces = pieces.unionByName(with_text(ranges).select(*pieces.columns))
+        pieces = pieces.unionByName(with_content(ranges).select(*pieces.columns))
     return _split(pieces)
 
 
 def _with_positions(first_pieces: DataFrame) -> DataFrame:
     """Add `positions`: where each sale field stands in the header, from 0; -1 if it is absent."""
-    header = F.regexp_extract(_without_mark(F.col("value")), RECORD, 0)
+    header = F.regexp_extract(_without_mark(_text()), RECORD, 0)
     positions = (F.array_position("names", field.header).cast("int") - 1 for field in SALE_FIELDS)
     return (
         first_pieces.withColumn("names", F.transform(_fields(header), _unquote))
@@ -77,8 +61,8 @@ def _with_positions(first_pieces: DataFrame) -> DataFrame:
 
 def _split(pieces: DataFrame) -> DataFrame:
     """The records in pieces of text, each of which has its `positions` and `first_record_no`."""
-    records = F.regexp_extract_all("value", F.lit(RECORD), 0)
-    records = pieces.select("*", F.posexplode(records).alias("offset", "record")).select(
+    found = F.regexp_extract_all(_text(), F.lit(RECORD), 0)
+    records = pieces.select("*", F.posexplode(found).alias("offset", "record")).select(
         "source_file_name",
         (F.col("first_record_no") + F.col("offset")).alias("record_no"),
         "received_at",
@@ -94,6 +78,10 @@ def _split(pieces: DataFrame) -> DataFrame:
     )
 
 
+def _text() -> Column:
+    return F.col("content").cast("string")
+
+
 def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 

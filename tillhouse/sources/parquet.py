@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.errors import FailedCheck
+from tillhouse.session import planned_bytes
 from tillhouse.sources.scratch import observed
 from tillhouse.tables import Table
 
 # Spark leaves this column out of the files, so no table may have one of the same name.
 MONTH_FOLDER = "for_month"
+SMALL_WRITE_BYTES = 8 << 20
+SMALL_WRITE_TASKS = 8
 
 
 def month_of(table: Table) -> Column:
@@ -38,12 +41,8 @@ def write_checked(table: Table, rows: DataFrame, folder: str) -> int:
         *(f"`{name}`::{kind.simpleString()} AS `{name}`" for name, kind in table.columns.items())
     )
     if table.dated_by:
-        # Rebalancing merges small months and splits large ones over many tasks.
-        rows = (
-            rows.withColumn(MONTH_FOLDER, month_of(table))
-            .hint("rebalance", MONTH_FOLDER)
-            .sortWithinPartitions(MONTH_FOLDER, *table.sorted_by)
-        )
+        rows = _by_month(rows.withColumn(MONTH_FOLDER, month_of(table)))
+        rows = rows.sortWithinPartitions(MONTH_FOLDER, *table.sorted_by)
     counts = ", ".join(["count(*)", *(f"count(`{name}`)" for name in table.required)])
     rows, seen = observed(rows, counts=F.expr(f"struct({counts})"))
     rows.write.parquet(folder, partitionBy=MONTH_FOLDER if table.dated_by else None)
@@ -51,3 +50,11 @@ def write_checked(table: Table, rows: DataFrame, folder: str) -> int:
     if with_nulls := [name for name, count in zip(table.required, filled) if count < written]:
         raise FailedCheck(f"{table.name} would hold nulls in {', '.join(with_nulls)}")
     return written
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Gather each month's rows, so that it gets few files, but split a large month over tasks."""
+    if planned_bytes(rows) > SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", MONTH_FOLDER)
+    # Rebalancing would leave one task to create all these small files in turn.
+    return rows.repartition(SMALL_WRITE_TASKS, MONTH_FOLDER)

@@ -79,6 +79,8 @@ STATE_REVENUE = Table(
     dated_by="cast(window_start as date)",
 )
 
+LIVE_TABLES = (LIVE_CLASSES, LIVE_FLAGS, FILE_QUALITY, STATE_REVENUE)
+
 
 def track_classes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep `LIVE_CLASSES` current. All products are classed anew, as one can displace another."""
