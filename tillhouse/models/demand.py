@@ -1,16 +1,22 @@
-"""Forecasting each store's weekly transactions."""
+"""Forecasting each store's weekly transactions: its own level times the chain's season."""
 
 from datetime import date
+from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpoint
+from tillhouse.sources.scratch import checkpoint_with
 
+YEAR = 52
 # A store is active if it sold in at least 6 of the last 26 weeks.
 RECENT_WEEKS = 26
 ACTIVE_WEEKS = 6
 HALF_LIFE_WEEKS = 8
+# A week's season is read off the chain's sales a year before, give or take this many weeks.
+SEASON_REACH = 2
+# Added to each week of the chain, so that a small chain's noise is not taken for a season.
+SEASON_DAMPING = 50
 # The median has the least absolute error, and that of a Poisson count lies this far below its mean.
 MEAN_TO_MEDIAN = 1 / 3
 
@@ -18,36 +24,54 @@ MEAN_TO_MEDIAN = 1 / 3
 def weekly_forecast(facts: DataFrame, first_week: date, weeks: int = 8) -> DataFrame:
     """Forecast the `weeks` from `first_week` on for each active store, beside the `actual` count.
 
-    The forecast is the store's exponentially weighted weekly mean since its first sale. Only
-    earlier weeks are used. Weeks without a sale count as zero, so the forecast of a store that has
-    closed fades away.
+    A store's level is the exponentially weighted mean of its last year, or since its first sale,
+    freed of the season. Weeks without a sale count as zero, so the forecast of a store that has
+    closed fades away. Only weeks before `first_week` are learned from.
     """
     week = F.col("week")
-    counts = checkpoint(
+    counts, seen = checkpoint_with(
         facts.groupBy(
             "store_key", F.floor(F.datediff("sales_date", F.lit(first_week)) / 7).alias("week")
-        ).count()
+        ).count(),
+        first=F.coalesce(F.min(week), F.lit(0)),
     )
-    decay = 0.5 ** (1 / HALF_LIFE_WEEKS)
-    weighted = F.sum(F.col("count") * F.pow(decay, -1 - week))
-    all_weights = (1 - F.pow(decay, -F.min(week))) / (1 - decay)
-    typical_week = F.greatest(weighted / all_weights - MEAN_TO_MEDIAN, F.lit(0.0))
-    active = (
+    season = _season(counts, seen["first"], weeks)
+    weights = {past: 0.5 ** (-past / HALF_LIFE_WEEKS) for past in range(-YEAR, 0)}
+    exposure_since = {
+        opened: sum(weights[past] * season[past] for past in range(opened, 0)) for opened in weights
+    }
+    weighted = F.sum(F.col("count") * _by_week(weights)[week])
+    level = weighted / _by_week(exposure_since)[F.greatest(F.min(week), F.lit(-YEAR))]
+    typical = F.greatest(F.col("level") * _by_week(season)[week] - MEAN_TO_MEDIAN, F.lit(0.0))
+    return (
         counts.where(week < 0)
         .groupBy("store_key")
-        .agg(
-            F.round(typical_week, 6).alias("forecast"),
-            F.count_if(week >= -RECENT_WEEKS).alias("active_weeks"),
-        )
+        .agg(level.alias("level"), F.count_if(week >= -RECENT_WEEKS).alias("active_weeks"))
         .where(F.col("active_weeks") >= ACTIVE_WEEKS)
-    )
-    return (
-        active.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
+        .withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(weeks - 1))))
         .join(counts.where(week.between(0, weeks - 1)), ["store_key", "week"], "left")
         .select(
             "store_key",
             F.date_add(F.lit(first_week), week * 7).alias("week_start"),
-            "forecast",
+            F.round(typical, 6).alias("forecast"),
             F.coalesce("count", F.lit(0)).alias("actual"),
         )
     )
+
+
+def _season(counts: DataFrame, first: int, weeks: int) -> dict[int, float]:
+    """How busy each week from a year ago to `weeks` ahead should be; average where unknown."""
+    # The first week of all is likely to be incomplete.
+    known = range(max(first + 1, -2 * YEAR - SEASON_REACH), 0)
+    recent = counts.where(F.col("week").between(known.start, -1))
+    chain = dict(recent.groupBy("week").sum("count").collect())
+    season = {}
+    for week in range(-YEAR, weeks):
+        around = (earlier for earlier in known if abs(week - YEAR - earlier) <= SEASON_REACH)
+        if sales := [chain.get(earlier, 0) for earlier in around]:
+            season[week] = fmean(sales) + SEASON_DAMPING
+    return dict.fromkeys(range(-YEAR, weeks), fmean(season.values() or [1.0])) | season
+
+
+def _by_week(values: dict[int, float]) -> Column:
+    return F.expr(f"map({', '.join(f'{week}L, {value!r}D' for week, value in values.items())})")
