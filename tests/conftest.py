@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         cores=8,
         settings={
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[8,2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
             # Test queries are too short to repay the optimizing compiler.

@@ -34,7 +34,7 @@ def test_a_warehouse_is_loaded_queried_and_kept_up(spark, tillhouse, warehouse,
     assert warehouse.read(STAGING).isEmpty()
     (first_folder,) = warehouse.draft().paths(FACTS)
     tillhouse("compact", "--month", "2024-03")
-    assert first_folder.rpartition("/")[0] in tillhouse("unused").split()
+    assert first_folder in tillhouse("unused").split()
     tillhouse("rollback", "batch_20250101_000000")
     assert warehouse.read(FACTS).isEmpty()
 
@@ -45,6 +45,13 @@ def test_exported_tables_can_be_adopted(tillhouse, warehouse, tmp_path):
     assert warehouse.read(FACTS).count() == 1
 
 
+def test_an_export_with_other_columns_is_refused(tillhouse, warehouse, tmp_path):
+    export = write_folder(tmp_path, dict.fromkeys(LOADED_TABLES, []))
+    write_file(tmp_path / f"{FACTS.name}.parquet", STAGING, [])
+    tillhouse("init", "--adopt", export, status=1)
+    assert not warehouse.draft().exists(FACTS)
+
+
 def test_a_failed_audit_sets_the_exit_status(tillhouse, warehouse):
     fill(warehouse, {FACTS: [fact()]})
     assert "fact_sales store_key in dim_store" in tillhouse("audit", status=1)

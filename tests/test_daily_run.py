@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from tests.compare import assert_same_rows
 from tests.odd_data import odd_tables
@@ -26,7 +27,7 @@ from tillhouse.errors import FailedCheck
 from tillhouse.plans import drills
 from tillhouse.plans.daily_run import run_audited
 from tillhouse.plans.dimensions import upsert_dimensions
-from tillhouse.plans.facts import load_new_facts
+from tillhouse.plans.facts import load_facts, load_new_facts
 from tillhouse.plans.staging import Delivery
 from tillhouse.queries import runs
 from tillhouse.tables import (
@@ -137,6 +138,18 @@ def test_new_keys_lie_above_all_keys_in_use(large_spark, tmp_path):
     assert set(keys.values()) == {(71 + n, 81) for n in range(9)}
 
 
+def test_tasks_that_fail_halfway_neither_lose_nor_double_sales(spark, warehouse):
+    def failing_at_first(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    fill(warehouse, {STORES: [store(1)], PRODUCTS: [product(1)]})
+    sales = frame(spark, STAGING, [staged() for _ in range(50)])
+    load = warehouse.apply(load_facts, sales.mapInArrow(failing_at_first, sales.schema), NOW)
+    assert load.loaded == len(set(by_key(load.rows, "sales_key", "row_hash").values())) == 50
+
+
 def test_an_audited_run_publishes_nothing_if_a_key_is_broken(spark, warehouse):
     fill(warehouse, {FACTS: [fact(store_key=70)]})
     with pytest.raises(FailedCheck, match="store_key in dim_store"):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.rows import BEFORE, LATER, NOW, by_key, fact, fill, staged
-from tillhouse import run_daily
+from tillhouse import Warehouse, run_daily
 from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import enforce
 from tillhouse.plans import summaries
@@ -24,7 +24,8 @@ from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, STAGING
 MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 
 
-def test_compacted_facts_are_aggregated_only_if_they_were_outstanding(warehouse):
+def test_compacted_facts_are_aggregated_only_if_they_were_outstanding(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path))
     for _ in range(2):
         fill(warehouse, {FACTS: [fact(MARCH), fact(APRIL)]})
     warehouse.apply(summaries.refresh_daily, NOW)

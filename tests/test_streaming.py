@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.compare import assert_same_rows
 from tests.rows import by_key, fact, fill, frame, record, staged, store, write_file
 from tillhouse import Warehouse
+from tillhouse.cli import STREAMS, TABLES
 from tillhouse.streaming import day_close, live_tables, loads, visits
 from tillhouse.streaming.feed import Feed
 from tillhouse.tables import DAILY, FACTS, QUARANTINE, RAW_RECORDS, STAGING, STORES
@@ -53,6 +54,14 @@ def test_a_batch_repeated_after_a_crash_counts_once(warehouse, feed, arrive, job
     assert warehouse.read(table).select(column).collect() == [(3,)]
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_file_without_rows_changes_no_table(large_spark, tmp_path, feed, arrive, name):
+    warehouse = Warehouse(large_spark, str(tmp_path / "warehouse"))
+    arrive({"staging": RAW_RECORDS, "file-quality": RAW_RECORDS, "facts": STAGING}.get(name, FACTS))
+    STREAMS[name](warehouse, feed).awaitTermination()
+    assert all(map(warehouse.draft().is_empty, TABLES))
+
+
 def test_a_sale_sent_again_is_staged_once(warehouse, feed, arrive):
     # Made up to be invalid.
     faulty = record(quantity="many")

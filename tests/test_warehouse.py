@@ -51,17 +51,28 @@ def test_a_missing_required_value_stops_the_whole_step(spark, warehouse):
     assert len(warehouse.unused_folders(STORES)) == 1
 
 
-def test_an_upsert_rewrites_only_the_months_that_it_touches(spark, warehouse):
-    warehouse.apply(upsert, FACTS, frame(spark, FACTS, TWO_MONTHS))
+def test_an_upsert_rewrites_only_the_months_that_it_touches(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path))
+    warehouse.apply(upsert, FACTS, frame(large_spark, FACTS, TWO_MONTHS))
     march, april = warehouse.draft().paths(FACTS)
     changes = [fact("2024-04-05", sales_key=2, quantity=5), fact("2024-04-06", sales_key=3)]
-    warehouse.apply(upsert, FACTS, frame(spark, FACTS, changes))
+    warehouse.apply(upsert, FACTS, frame(large_spark, FACTS, changes))
     assert quantities(warehouse.read(FACTS)) == {1: 1, 2: 5, 3: 1}
     assert march in warehouse.draft().paths(FACTS)
     assert warehouse.unused_folders(FACTS) == [april]
     assert all("2024-04-01" in file for file in warehouse.read(FACTS, [APRIL]).inputFiles())
 
 
+def test_a_small_write_keeps_its_months_in_one_folder(spark, warehouse):
+    warehouse.apply(Draft.append, FACTS, frame(spark, FACTS, TWO_MONTHS))
+    assert len(warehouse.draft().paths(FACTS)) == 1
+    assert warehouse.draft().months(FACTS) == [MARCH, APRIL]
+    assert quantities(warehouse.read(FACTS, [APRIL])) == {2: 1}
+    assert warehouse.read(FACTS, [date(2024, 5, 1)]).inputFiles() == []
+    warehouse.apply(Draft.overwrite, FACTS, frame(spark, FACTS, []), [APRIL])
+    assert quantities(warehouse.read(FACTS)) == {1: 1}
+
+
 def test_an_upsert_takes_null_keys_as_equal(spark, warehouse):
     for count in (1, 2):
         issue = {"source_product_id": "A", "issue": "no_category", "staged_rows": count}
@@ -87,11 +98,12 @@ def test_adopted_files_are_read_in_place_and_never_changed(spark, warehouse, tmp
     assert Path(path).read_bytes() == original
 
 
-def test_the_first_and_last_months_of_the_calendar(spark, warehouse):
+def test_the_first_and_last_months_of_the_calendar(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path))
     days = [date.min, date(1582, 10, 10), date.max]
     for quantity in (1, 2):
         facts = [fact(day, sales_key=day.year, quantity=quantity) for day in days]
-        warehouse.apply(upsert, FACTS, frame(spark, FACTS, facts))
+        warehouse.apply(upsert, FACTS, frame(large_spark, FACTS, facts))
     assert by_key(warehouse.read(FACTS), "sales_date", "quantity") == dict.fromkeys(days, 2)
 
 

@@ -31,7 +31,7 @@ from tillhouse.queries import (
 from tillhouse.session import build_session
 from tillhouse.sources.parquet import read_files
 from tillhouse.sources.scratch import checkpoint
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.streaming import live_tables
 from tillhouse.streaming.day_close import DAY_CLOSE, LATE_FACTS, close_days
 from tillhouse.streaming.feed import Feed
@@ -131,10 +131,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _init(spark: SparkSession, args: Arguments) -> None:
     """Create the missing tables."""
-    warehouse = Warehouse(spark, args.warehouse)
-    if args.adopt:
-        warehouse.apply(catalogue.adopt_tables, args.adopt, LOADED_TABLES)
-    print(json.dumps({"created": warehouse.apply(catalogue.create_tables)}))
+
+    def create(draft: Draft) -> list[str]:
+        if args.adopt:
+            catalogue.adopt_tables(draft, args.adopt, LOADED_TABLES)
+            catalogue.check_types(draft, LOADED_TABLES)
+        return catalogue.create_tables(draft)
+
+    print(json.dumps({"created": Warehouse(spark, args.warehouse).apply(create)}))
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:

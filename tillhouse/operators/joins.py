@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import frequent_values
-from tillhouse.session import broadcast_limit, planned_bytes, shuffle_partitions
+from tillhouse.session import broadcast_limit, is_small, shuffle_partitions
 from tillhouse.sources.scratch import checkpoint_with
 
 # A key is hot if it holds this share of the rows. So there are at most 500 hot keys.
@@ -33,8 +33,8 @@ def lookup(
     Hot keys are sought in `typical_rows` if given, which a stream needs since it cannot be counted.
     """
     key = _key_hash(rows, table, on)
-    table, is_small = _sized(table)
-    if is_small:
+    table, fits = _sized(table)
+    if fits:
         return rows.join(F.broadcast(table), list(on), how)
     hot = _lanes_of_hot_keys(rows if typical_rows is None else typical_rows, key)
     if how in ("inner", "left_semi"):
@@ -61,7 +61,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFram
     many they are. Up to one key per byte of the limit, it stops about nine in ten other rows.
     """
     limit = broadcast_limit(rows.sparkSession)
-    if limit < FILTER_ROW_BYTES or planned_bytes(rows) <= limit:
+    if limit < FILTER_ROW_BYTES or is_small(rows):
         return rows
     digest = _key_hash(rows, wanted, key)
     position = F.pmod(F.col("_digest"), limit // FILTER_ROW_BYTES)
@@ -92,7 +92,7 @@ def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
     large is computed and measured before the other side of a join is shuffled for its sake.
     """
     limit = broadcast_limit(table.sparkSession)
-    if limit < 0 or planned_bytes(table) <= limit:
+    if limit < 0 or is_small(table):
         return table, limit >= 0
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
     table, measured = checkpoint_with(table, size=F.coalesce(F.sum(row_bytes), F.lit(0)))

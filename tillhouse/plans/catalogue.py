@@ -1,10 +1,12 @@
 """Creating the warehouse tables, describing them, querying them by SQL and auditing them."""
 
 from collections.abc import Iterable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import FailedCheck
 from tillhouse.operators import quality
 from tillhouse.sources.data_folder import table_paths
 from tillhouse.sources.warehouse import Draft
@@ -22,6 +24,13 @@ def adopt_tables(draft: Draft, folder: str, tables: Iterable[Table]) -> None:
         draft.adopt(table, table_paths(draft.spark, folder, table))
 
 
+def check_types(draft: Draft, tables: Iterable[Table]) -> None:
+    """Raise `FailedCheck` if stored files lack a declared column or hold it in another type."""
+    for table in tables:
+        if unlike := table.type_names.items() - draft.stored_types(table).items():
+            raise FailedCheck(f"{table.name} lacks {', '.join(map(' '.join, sorted(unlike)))}")
+
+
 def create_views(draft: Draft, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
     """Let `spark.sql` see one snapshot of the tables, each under its own name."""
     for table in tables:
@@ -29,12 +38,12 @@ def create_views(draft: Draft, tables: Iterable[Table] = WAREHOUSE_TABLES) -> No
 
 
 def describe_tables(draft: Draft, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
-    """One row per table and column, with the column's type and the table's number of rows."""
+    """One row per table and column, with the stored type and the table's number of rows."""
 
     def describe(table: Table) -> DataFrame:
-        rows = draft.read(table)
-        types = F.create_map(*(F.lit(text) for column in rows.dtypes for text in column))
-        return rows.agg(F.count("*").alias("row_count")).select(
+        types = F.create_map(*map(F.lit, chain(*draft.stored_types(table).items())))
+        counted = draft.read(table).agg(F.count("*").alias("row_count"))
+        return counted.select(
             F.lit(table.name).alias("table_name"),
             F.explode(types).alias("column_name", "data_type"),
             "row_count",

@@ -52,7 +52,8 @@ def upsert_products(draft: Draft, now: datetime, staged: DataFrame | None = None
     def merge() -> DimensionLoad:
         after = last_key(draft, PRODUCTS)
         merged = dimensions.merge_products(products, pairs, after, now)
-        return _write_dimension(draft, PRODUCTS, merged, after)
+        # Otherwise the new products of every run would stay in a file of their own.
+        return _write_dimension(draft, PRODUCTS, merged.hint("rebalance"), after)
 
     def report() -> int:
         return upsert(draft, PRODUCT_ISSUES, dimensions.product_issues(pairs, products))

@@ -31,7 +31,7 @@ def rewrite_by_month(draft: Draft, table: Table, months: Months = None) -> None:
     expected, _ = side_by_side(
         draft.spark,
         lambda: fingerprint(source),
-        lambda: draft.overwrite(table, source, months, are_new=False),
+        lambda: draft.overwrite(table, source, months, are_new=False, by_month=True),
     )
     if (found := fingerprint(draft.read(table, months))) != expected:
         raise FailedCheck(f"the copy of {table.name} has {found}, its source {expected}")

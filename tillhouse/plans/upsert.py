@@ -61,3 +61,8 @@ def last_key(draft: Draft, table: Table) -> int:
 def note_last_key(draft: Draft, table: Table, key: int) -> None:
     """Remember the highest key given out, so that none is used again, even after a rollback."""
     draft.set_mark(table, LAST_KEY, key)
+
+
+def forget_last_key(draft: Draft, table: Table) -> None:
+    """Have the highest key looked up again, after rows came in with keys of their own."""
+    draft.set_mark(table, LAST_KEY, None)

@@ -13,7 +13,7 @@ def sales_wide_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one flat table of all sales for reporting tools, with one folder per month."""
     warehouse = trial_warehouse(spark, folder)
     wide = sales.wide_sales(*read_tables(spark, folder, FACTS, STORES, PRODUCTS))
-    warehouse.apply(Draft.overwrite, sales.WIDE_SALES, wide)
+    warehouse.apply(Draft.overwrite, sales.WIDE_SALES, wide, by_month=True)
     return warehouse.read(sales.WIDE_SALES)
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Observed counts arrive as events, which a full queue would drop during very wide stages.
+    "spark.scheduler.listenerbus.eventqueue.capacity": "100000",
     # A run is many short queries. These cut the time to build and to compile each one.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -56,9 +58,10 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def planned_bytes(rows: DataFrame) -> float:
-    """The size that Spark itself compares with the broadcast limit, as in `explain("cost")`."""
-    return float(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size for the rows, as in `explain("cost")`, is within that limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return float(str(size)) <= broadcast_limit(rows.sparkSession)
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

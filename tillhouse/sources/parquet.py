@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillhouse.errors import FailedCheck
-from tillhouse.session import planned_bytes
 from tillhouse.sources.scratch import observed
 from tillhouse.tables import Table
 
 # Spark leaves this column out of the files, so no table may have one of the same name.
 MONTH_FOLDER = "for_month"
-SMALL_WRITE_BYTES = 8 << 20
-SMALL_WRITE_TASKS = 8
 
 
 def month_of(table: Table) -> Column:
@@ -35,26 +32,29 @@ def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.sql(f"SELECT {', '.join(columns)} WHERE false")
 
 
-def write_checked(table: Table, rows: DataFrame, folder: str) -> int:
-    """Write rows to a new folder and count them; a missing required value is a `FailedCheck`."""
+def write_checked(
+    table: Table, rows: DataFrame, folder: str, by_month: bool
+) -> tuple[int, list[str]]:
+    """Write rows to a new folder, or to one folder per month in it; return their count and months.
+
+    A missing required value or date is a `FailedCheck`.
+    """
     rows = rows.selectExpr(
-        *(f"`{name}`::{kind.simpleString()} AS `{name}`" for name, kind in table.columns.items())
+        *(f"`{name}`::{kind} AS `{name}`" for name, kind in table.type_names.items())
     )
-    if table.dated_by:
-        rows = _by_month(rows.withColumn(MONTH_FOLDER, month_of(table)))
+    if by_month:
+        # Rebalancing gives a small month one file and splits a large one over many tasks.
+        rows = rows.withColumn(MONTH_FOLDER, month_of(table)).hint("rebalance", MONTH_FOLDER)
         rows = rows.sortWithinPartitions(MONTH_FOLDER, *table.sorted_by)
-    counts = ", ".join(["count(*)", *(f"count(`{name}`)" for name in table.required)])
-    rows, seen = observed(rows, counts=F.expr(f"struct({counts})"))
-    rows.write.parquet(folder, partitionBy=MONTH_FOLDER if table.dated_by else None)
+    needed = [*table.required, table.dated_by] if table.dated_by else table.required
+    months = F.collect_set(month_of(table)) if table.dated_by else F.array()
+    rows, seen = observed(
+        rows,
+        counts=F.expr(f"array({', '.join(f'count({value})' for value in ('*', *needed))})"),
+        months=months.cast("array<string>"),
+    )
+    rows.write.parquet(folder, partitionBy=MONTH_FOLDER if by_month else None)
     written, *filled = seen.get["counts"]
-    if with_nulls := [name for name, count in zip(table.required, filled) if count < written]:
-        raise FailedCheck(f"{table.name} would hold nulls in {', '.join(with_nulls)}")
-    return written
-
-
-def _by_month(rows: DataFrame) -> DataFrame:
-    """Gather each month's rows, so that it gets few files, but split a large month over tasks."""
-    if planned_bytes(rows) > SMALL_WRITE_BYTES:
-        return rows.hint("rebalance", MONTH_FOLDER)
-    # Rebalancing would leave one task to create all these small files in turn.
-    return rows.repartition(SMALL_WRITE_TASKS, MONTH_FOLDER)
+    if with_nulls := {value for value, count in zip(needed, filled) if count < written}:
+        raise FailedCheck(f"{table.name} would hold nulls in {', '.join(sorted(with_nulls))}")
+    return written, sorted(seen.get["months"])

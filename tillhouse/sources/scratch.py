@@ -52,7 +52,10 @@ def scratch_table(rows: DataFrame, purpose: str, folder_per: str | None = None)
 
 
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
-    """The rows, and where the named aggregates will be once an action has gone over them."""
+    """The rows, and where the named aggregates will be once an action has gone over them.
+
+    No shuffle may follow: only in a job's last stage does Spark count each row exactly once.
+    """
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     return rows.observe(observation, *named), observation

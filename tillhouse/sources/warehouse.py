@@ -6,6 +6,7 @@ manifest says which folders make up each table::
     fact_sales/<write id>/for_month=2024-03-01/part-*.parquet
     _manifests/0000000007/manifest.json
 
+Dated tables get one folder per month, except that a small write is not split into tiny files.
 Readers follow the latest manifest, so they never see a half-finished write. Publishing is one
 folder rename, which must be atomic, as it is on HDFS and POSIX file systems.
 """
@@ -21,8 +22,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import ConcurrentChange
+from tillhouse.session import is_small
 from tillhouse.sources.files import Files
-from tillhouse.sources.parquet import month_of, read_files, write_checked
+from tillhouse.sources.parquet import MONTH_FOLDER, month_of, read_files, write_checked
 from tillhouse.tables import Table
 
 log = logging.getLogger(__name__)
@@ -34,17 +36,24 @@ Months = Collection[date] | None
 
 
 class Part(NamedTuple):
-    """A folder of rows, its month if it holds just one, and the table version of its newest row."""
+    """A folder of rows, its months if they are known, and the table version of its newest row."""
 
     path: str
-    month: str | None
+    months: list[str] | None
     version: int
 
+    def touches(self, months: Collection[date]) -> bool:
+        return self.months is None or any(str(month) in self.months for month in months)
+
+    def lies_within(self, months: Collection[date]) -> bool:
+        return self.months is not None and set(self.months) <= set(map(str, months))
+
 
 @dataclass(frozen=True)
 class Contents:
     """What a manifest says about one table. Marks are notes published with its rows."""
 
+    columns: dict[str, str]
     version: int = 0
     parts: tuple[Part, ...] = ()
     marks: dict[str, Any] = field(default_factory=dict)
@@ -79,20 +88,25 @@ class Draft:
         """Where the table's rows lie, for tools that read plain Parquet."""
         return self._paths(self._parts(table))
 
+    def stored_types(self, table: Table) -> dict[str, str]:
+        """The columns and types in the table's files or, while it has none, as it was created."""
+        if self.is_empty(table):
+            return self._contents(table).columns
+        return dict(self.spark.read.parquet(*self.paths(table)).dtypes)
+
     def read(self, table: Table, months: Months = None, since: int = 0) -> DataFrame:
         """The table's rows, optionally only of some months or written after version `since`."""
         parts = self._parts(table, months, since)
-        rows = read_files(self.spark, table, self._paths(parts))
-        if months is None or all(part.month for part in parts):
-            return rows
-        return rows.where(month_of(table).isin(*months))
+        if months is None or all(part.lies_within(months) for part in parts):
+            return self._scan(table, parts)
+        return self._scan(table, parts).where(month_of(table).isin(*months))
 
     def months(self, table: Table, since: int = 0) -> list[date]:
         """The months with rows written after version `since`, oldest first."""
         parts = self._parts(table, since=since)
-        months = {date.fromisoformat(part.month) for part in parts if part.month}
-        if undivided := self._paths(part for part in parts if not part.month):
-            found = read_files(self.spark, table, undivided).select(month_of(table)).distinct()
+        months = {date.fromisoformat(month) for part in parts for month in part.months or ()}
+        if adopted := [part for part in parts if part.months is None]:
+            found = self._scan(table, adopted).select(month_of(table)).distinct()
             months.update(month for (month,) in found.collect())
         return sorted(months)
 
@@ -100,7 +114,7 @@ class Draft:
         """Create the table, empty, unless it exists. Say whether it was missing."""
         missing = not self.exists(table)
         if missing:
-            self.changes[table.name] = Contents()
+            self.changes[table.name] = Contents(table.type_names)
         return missing
 
     def adopt(self, table: Table, paths: Iterable[str]) -> None:
@@ -116,19 +130,27 @@ class Draft:
         return count
 
     def overwrite(
-        self, table: Table, rows: DataFrame, months: Months = None, *, are_new: bool = True
+        self,
+        table: Table,
+        rows: DataFrame,
+        months: Months = None,
+        *,
+        are_new: bool = True,
+        by_month: bool = False,
     ) -> int:
         """Replace the whole table, or only the given months. Return the number of rows written.
 
         Rows that were only moved or thinned out are not new: `since` finds them as it did before.
+        With `by_month`, even a small write gets one folder per month.
         """
         replaced = self._parts(table, months)
-        undivided = self._paths(part for part in replaced if not part.month)
-        if undivided and months is not None:
-            others = read_files(self.spark, table, undivided).where(~month_of(table).isin(*months))
+        mixed = [part for part in replaced if months is not None and not part.lies_within(months)]
+        if mixed:
+            others = self._scan(table, mixed).where(~month_of(table).isin(*months))
             rows = rows.select(*table.columns).unionByName(others)
         newest = max((part.version for part in replaced), default=0)
-        count, added = self._write(table, rows, self.version(table) + 1 if are_new else newest)
+        version = self.version(table) + 1 if are_new else newest
+        count, added = self._write(table, rows, version, by_month)
         self._swap(table, replaced, added)
         return count
 
@@ -146,13 +168,15 @@ class Draft:
 
     def _contents(self, table: Table) -> Contents:
         self._consulted.add(table.name)
-        return self.changes.get(table.name) or self._published.get(table.name) or Contents()
+        return (self._published | self.changes).get(table.name) or Contents(table.type_names)
 
     def _parts(self, table: Table, months: Months = None, since: int = 0) -> list[Part]:
         """The folders that may hold rows of these months written after version `since`."""
         parts = [part for part in self._contents(table).parts if part.version > since]
-        wanted = {None, *(month.isoformat() for month in months or ())}
-        return [part for part in parts if months is None or part.month in wanted]
+        return [part for part in parts if months is None or part.touches(months)]
+
+    def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        return read_files(self.spark, table, self._paths(parts))
 
     def _paths(self, parts: Iterable[Part]) -> list[str]:
         # Adopted files are named by URI, written folders relative to the root.
@@ -160,19 +184,20 @@ class Draft:
 
     def _swap(self, table: Table, removed: list[Part], added: list[Part]) -> None:
         if removed or added:
-            contents, gone = self._contents(table), set(removed)
-            parts = (*(part for part in contents.parts if part not in gone), *added)
+            contents, gone = self._contents(table), {part.path for part in removed}
+            parts = (*(part for part in contents.parts if part.path not in gone), *added)
             self.changes[table.name] = replace(contents, version=contents.version + 1, parts=parts)
 
-    def _write(self, table: Table, rows: DataFrame, version: int) -> tuple[int, list[Part]]:
+    def _write(
+        self, table: Table, rows: DataFrame, version: int, by_month: bool = False
+    ) -> tuple[int, list[Part]]:
         """Write to a new folder; return the number of rows and the folders that they fill."""
         folder = f"{table.name}/{uuid4().hex}"
-        target = f"{self._root}/{folder}"
-        count = write_checked(table, rows, target)
-        if not table.dated_by:
-            return count, [Part(folder, None, version)] if count else []
-        names = [name for name in Files(self.spark, target).names(target) if "=" in name]
-        return count, [Part(f"{folder}/{name}", name.partition("=")[2], version) for name in names]
+        by_month = table.dated_by is not None and (by_month or not is_small(rows))
+        count, months = write_checked(table, rows, f"{self._root}/{folder}", by_month)
+        if by_month:
+            return count, [Part(f"{folder}/{MONTH_FOLDER}={m}", [m], version) for m in months]
+        return count, [Part(folder, months, version)] if count else []
 
 
 class Warehouse:
@@ -237,7 +262,7 @@ class Warehouse:
         self._last_seen = number
         tables = self._manifest(number)["tables"] if number else {}
         return number, {
-            name: Contents(entry["version"], tuple(map(Part._make, entry["parts"])), entry["marks"])
+            name: Contents(**entry | {"parts": tuple(map(Part._make, entry["parts"]))})
             for name, entry in tables.items()
         }
 

@@ -32,8 +32,8 @@ class Table:
         required: Columns that must not be null.
         unique: Further columns in which no value may repeat.
         foreign_keys: Columns that refer to the column of the same name in another table.
-        dated_by: SQL for a row's date. If given, the table has one folder per month.
-        sorted_by: The order within files, which lets filters skip Parquet row groups.
+        dated_by: SQL for a row's date. If given, the table is read and replaced by month.
+        sorted_by: The order within a month's files, which lets filters skip Parquet row groups.
     """
 
     name: str
@@ -49,6 +49,10 @@ class Table:
     def schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.columns.items()])
 
+    @property
+    def type_names(self) -> dict[str, str]:
+        return {name: kind.simpleString() for name, kind in self.columns.items()}
+
 
 @dataclass(frozen=True)
 class SaleField:
