@@ -1,6 +1,8 @@
 """The command line, from a CSV file to a report."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -57,6 +59,10 @@ def test_a_failed_audit_sets_the_exit_status(tillhouse, warehouse):
     assert "fact_sales store_key in dim_store" in tillhouse("audit", status=1)
 
 
+def test_a_missing_warehouse_does_not_pass_the_audit(tillhouse):
+    assert tillhouse("audit", status=1) == ""
+
+
 def test_a_backfill_skips_the_nights_that_it_has_done(tillhouse, warehouse, tmp_path):
     records = write_file(tmp_path / "records.parquet", RAW_RECORDS, [record()])
     for _ in range(2):
@@ -68,3 +74,8 @@ def test_a_stream_takes_what_has_arrived(tillhouse, warehouse, tmp_path):
     write_file(tmp_path / "feed" / "facts.parquet", FACTS, [fact()])
     tillhouse("stream", "day-close", tmp_path / "feed", tmp_path / "progress")
     assert warehouse.read(DAY_CLOSE).count() == 1
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"(?m)^\| `(\w+)`", text)) == sorted(cli.QUERIES)

@@ -44,7 +44,7 @@ def test_discounts_are_weighted_by_revenue(spark):
 
 def test_percentages_are_rounded_once_at_any_size(spark):
     random = Random(3)
-    pairs = []
+    pairs = [(Decimal(950_000_000_000), Decimal("0.0001"))]
     for _ in range(300):
         whole = Decimal(random.choice([-2, 2]) * random.randrange(1, 10 ** random.randint(1, 19)))
         halfway = whole * random.randrange(-19_999, 20_000, 2) / 20_000

@@ -153,30 +153,29 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check all keys, and that the daily aggregate adds up to the facts."""
-    report = checkpoint(catalogue.audit(Warehouse(spark, args.warehouse).draft()))
+    report = checkpoint(catalogue.audit(_existing(spark, args).draft()))
     report.show(truncate=False)
     enforce(report)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the facts, or some months of them, with one folder per month."""
-    Warehouse(spark, args.warehouse).apply(maintenance.rewrite_by_month, FACTS, args.month)
+    _existing(spark, args).apply(maintenance.rewrite_by_month, FACTS, args.month)
 
 
 def _purge(spark: SparkSession, args: Arguments) -> None:
     """Drop old, loaded sales from staging."""
-    Warehouse(spark, args.warehouse).apply(maintenance.purge_staging, args.before).show()
+    _existing(spark, args).apply(maintenance.purge_staging, args.before).show()
 
 
 def _rollback(spark: SparkSession, args: Arguments) -> None:
     """Take a batch out of the facts and repair what was derived from it."""
-    warehouse = Warehouse(spark, args.warehouse)
-    warehouse.apply(maintenance.roll_back_batch, args.batch_id, args.now).show()
+    _existing(spark, args).apply(maintenance.roll_back_batch, args.batch_id, args.now).show()
 
 
 def _unused(spark: SparkSession, args: Arguments) -> None:
     """List the folders that no table uses any more. Nothing is deleted."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     for table in TABLES:
         for folder in warehouse.unused_folders(table):
             print(folder)
@@ -190,7 +189,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Run Spark SQL over the warehouse tables."""
-    catalogue.create_views(Warehouse(spark, args.warehouse).draft(), TABLES)
+    catalogue.create_views(_existing(spark, args).draft(), TABLES)
     _deliver(spark.sql(args.statement), args.out)
 
 
@@ -199,6 +198,14 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     _deliver(QUERIES[args.name](spark, args.folder), args.out)
 
 
+def _existing(spark: SparkSession, args: Arguments) -> Warehouse:
+    """The named warehouse. A mistyped path must not pass for one with empty tables."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.exists():
+        raise FailedCheck(f"there is no warehouse at {warehouse.root}")
+    return warehouse
+
+
 def _deliver(result: DataFrame, out: str | None) -> None:
     if out:
         result.write.parquet(out)

@@ -1,7 +1,5 @@
 """Sales measures. Money stays decimal, and ratios that decide a class are exact."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,21 +16,19 @@ def total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """A quotient of decimals, rounded once, half away from zero; null if dividing by zero.
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """A quotient of decimals, rounded half away from zero to four places; null if dividing by 0.
 
-    Spark rounds the quotient of wide decimals to six places. Rounding that again can cross a
-    class boundary, so the result is taken from a whole-number division instead.
+    Spark rounds the quotient of wide decimals to six places, and rounding that again can cross a
+    class boundary. So the numerator is first cut to what divides evenly into five places.
     """
-    divisor = F.nullif(F.abs(denominator), F.lit(0))
-    steps = F.call_function("div", F.abs(numerator) * (2 * 10**places) + divisor, divisor * 2)
-    sign = F.when((numerator < 0) != (denominator < 0), -1).otherwise(1)
-    return sign * steps * F.lit(Decimal(1).scaleb(-places))
+    scaled = numerator * 10**5
+    return F.round(F.try_divide(scaled - F.try_mod(scaled, denominator), denominator * 10**5), 4)
 
 
 def percentage(part: Column, whole: Column) -> Column:
     """`part` in percent of `whole`, exact to two decimals; null if `whole` is zero."""
-    return (rounded_ratio(part.cast(REVENUE), whole.cast(REVENUE), 4) * 100).cast(PERCENTAGE)
+    return (rounded_ratio(part.cast(REVENUE), whole.cast(REVENUE)) * 100).cast(PERCENTAGE)
 
 
 def share(part: Column, whole: Column) -> Column:
@@ -52,7 +48,7 @@ def weighted_discount() -> Column:
     """
     paid = F.sum("total_amount")
     weighted = F.sum(F.col("discount_applied_pct") * F.col("total_amount"))
-    return F.when(paid > 0, rounded_ratio(weighted, paid, 4)).otherwise(0).cast(WEIGHTED_DISCOUNT)
+    return F.when(paid > 0, rounded_ratio(weighted, paid)).otherwise(0).cast(WEIGHTED_DISCOUNT)
 
 
 def sales_measures() -> list[Column]:

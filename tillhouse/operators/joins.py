@@ -53,6 +53,16 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
+def with_presence(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str) -> DataFrame:
+    """Add the column `name`: whether `stored` has the row's key, which no other row shares.
+
+    If only few keys are stored, as is usual for new sales, the rows are not shuffled.
+    """
+    candidates = narrowed(stored.select(*key), rows, key).distinct()
+    found, fits = _sized(candidates.withColumn(name, F.lit(True)))
+    return rows.join(F.broadcast(found) if fits else found, list(key), "left").fillna(False, [name])
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows whose key is in `wanted`, and some others, found without shuffling `rows`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import FailedCheck
 from tillhouse.functions.dates import at
 from tillhouse.functions.measures import revenue
-from tillhouse.operators.joins import narrowed
+from tillhouse.operators.joins import with_presence
 from tillhouse.plans import summaries
 from tillhouse.plans.facts import settled_hashes
 from tillhouse.plans.upsert import last_key, note_last_key
@@ -51,20 +51,18 @@ def purge_staging(draft: Draft, before: datetime) -> DataFrame:
     leaves it only if it is among the facts or was set aside as incomplete. Returns, for each batch
     with sales that old, how many were `purged` and how many are `held_back`, with their amount.
     """
-    key = list(STAGING.key)
     staged = draft.read(STAGING)
     is_old = F.coalesce(F.col("loaded_at") < at(before), F.lit(False))
-    settled = narrowed(settled_hashes(draft), staged.where(is_old), key)
-    safe = settled.distinct().withColumn("is_safe", F.lit(True))
     old, seen = checkpoint_with(
-        staged.where(is_old).join(safe, key, "left"), purged=F.count("is_safe")
+        with_presence(staged.where(is_old), settled_hashes(draft), STAGING.key, "is_safe"),
+        purged=F.count_if("is_safe"),
     )
-    is_held = F.isnull("is_safe")
+    is_held = ~F.col("is_safe")
     if seen["purged"]:
         kept = staged.where(~is_old).unionByName(old.where(is_held).drop("is_safe"))
         draft.overwrite(STAGING, kept, are_new=False)
     return old.groupBy("batch_id").agg(
-        F.count("is_safe").alias("purged"),
+        F.count_if("is_safe").alias("purged"),
         F.count_if(is_held).alias("held_back"),
         revenue(F.when(is_held, F.col("total_amount"))).alias("held_amount"),
     )

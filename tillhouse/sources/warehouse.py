@@ -210,6 +210,10 @@ class Warehouse:
         self._manifests = f"{self.root}/_manifests"
         self._last_seen = 0
 
+    def exists(self) -> bool:
+        """Whether anything was ever published here."""
+        return self._latest()[0] > 0
+
     def draft(self) -> Draft:
         """Start from what is published now. Left unchanged, a draft is a stable snapshot."""
         return Draft(self.spark, self.root, self._latest()[1])
