@@ -1,5 +1,6 @@
 """Tables change wholly or not at all, and only where they must."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,8 @@ from tillhouse.errors import ConcurrentChange, FailedCheck
 from tillhouse.plans.upsert import insert_absent, upsert
 from tillhouse.session import side_by_side
 from tillhouse.sources.data_folder import read_table
-from tillhouse.sources.scratch import scratch_folder, shared_folder
+from tillhouse.sources.files import Files
+from tillhouse.sources.scratch import scratch_folder, shared_folder, temporary_scratch
 from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import FACTS, PRODUCT_ISSUES, STORES
 
@@ -131,6 +133,17 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
 
+def test_a_block_removes_only_the_scratch_folders_made_in_it(spark):
+    make = partial(scratch_folder, spark, "test")
+    earlier = make()
+    with temporary_scratch(spark), ThreadPoolExecutor() as another_run:
+        own = [make(), *side_by_side(spark, make)]
+        foreign = another_run.submit(make).result()
+    exists = Files(spark, earlier).exists
+    assert exists(earlier) and exists(foreign)
+    assert not any(map(exists, own))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -51,12 +51,12 @@ def recommend(facts: DataFrame, cut_off: date, count: int = 10) -> DataFrame:
 
 
 def _home_stores(sold: DataFrame) -> DataFrame:
-    most_sales = F.struct("sales", -F.col("store_key"))
+    most_sales_first = F.struct(-F.col("sales"), "store_key")
     return (
         sold.groupBy("customer_id", "store_key")
         .agg(F.sum("count").alias("sales"))
         .groupBy("customer_id")
-        .agg(F.max_by("store_key", most_sales).alias("store_key"))
+        .agg(F.min_by("store_key", most_sales_first).alias("store_key"))
     )
 
 

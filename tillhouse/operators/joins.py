@@ -30,7 +30,7 @@ def lookup(
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of each hot key
     are dealt over several tasks by the `spread_by` columns, and its table row is copied to each.
-    Hot keys are sought in `typical_rows` if given, which a stream needs since it cannot be counted.
+    Hot keys are sought in `typical_rows` if given: for a stream, or for rows costly to compute.
     """
     key = _key_hash(rows, table, on)
     table, fits = _sized(table)
@@ -56,7 +56,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 def with_presence(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     """Add the column `name`: whether `stored` has the row's key, which no other row shares.
 
-    If only few keys are stored, as is usual for new sales, the rows are not shuffled.
+    If few of them are found, as is usual for new sales, the rows are not shuffled.
     """
     candidates = narrowed(stored.select(*key), rows, key).distinct()
     found, fits = _sized(candidates.withColumn(name, F.lit(True)))

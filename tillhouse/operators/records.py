@@ -9,6 +9,7 @@ from tillhouse.functions.parsing import is_number, parse, strip
 from tillhouse.tables import SALE_COLUMNS, SALE_FIELDS, TIME, SaleField
 
 LINEAGE = ("source_file_name", "record_no", "received_at")
+# Stands between the fields in the text that is hashed. Stored hashes depend on it.
 HASH_SEPARATOR = "||"
 
 

@@ -9,7 +9,7 @@ from tillhouse.functions.measures import revenue, total
 from tillhouse.operators.records import is_invalid, parse_records
 from tillhouse.plans.daily_run import RunReport, run_daily
 from tillhouse.plans.staging import Delivery
-from tillhouse.sources.scratch import scratch_table
+from tillhouse.sources.scratch import scratch_table, temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import BIGINT, DAILY, DATE, REVENUE, Table
 
@@ -32,19 +32,26 @@ def backfill(warehouse: Warehouse, records: DataFrame) -> DataFrame:
 
     Dates that are in the log already are skipped, so a stopped backfill can be started again.
     """
+    with temporary_scratch(warehouse.spark):
+        for run_date, delivery in _outstanding_nights(warehouse, records).items():
+            midnight = datetime.combine(run_date + timedelta(days=1), time.min)
+            warehouse.apply(_log_run, run_date, run_daily(warehouse, midnight, delivery))
+    return warehouse.read(BACKFILL_RUNS)
+
+
+def _outstanding_nights(warehouse: Warehouse, records: DataFrame) -> dict[date, Delivery]:
     # Parsed once and filed by date, so that each run reads only its own records.
     dated = parse_records(records).withColumn("run_date", F.col("received_at").cast(DATE))
     filed = scratch_table(dated, "backfill", folder_per="run_date")
-    outstanding = (
+    nights = (
         filed.groupBy("run_date")
         .agg(F.count("*"), F.count_if(is_invalid()))
         .join(warehouse.read(BACKFILL_RUNS), "run_date", "left_anti")
     )
-    for run_date, processed, invalid in sorted(outstanding.collect()):
-        delivery = Delivery(filed.where(F.col("run_date") == run_date), processed, invalid)
-        midnight = datetime.combine(run_date + timedelta(days=1), time.min)
-        warehouse.apply(_log_run, run_date, run_daily(warehouse, midnight, delivery))
-    return warehouse.read(BACKFILL_RUNS)
+    return {
+        night: Delivery(filed.where(F.col("run_date") == night), processed, invalid)
+        for night, processed, invalid in sorted(nights.collect())
+    }
 
 
 def _log_run(draft: Draft, run_date: date, report: RunReport) -> None:

@@ -15,6 +15,7 @@ from tillhouse.plans.dimensions import upsert_dimensions
 from tillhouse.plans.facts import load_new_facts
 from tillhouse.plans.staging import Delivery, new_files, stage
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,7 +39,8 @@ class RunReport:
 def refresh(spark: SparkSession, inbox: str, warehouse_folder: str, now: datetime) -> RunReport:
     """Run the daily job on a folder's new CSV files. One with an invalid record loads nothing."""
     warehouse = Warehouse(spark, warehouse_folder)
-    return run_daily(warehouse, now, Delivery.of_csv_files(new_files(warehouse.draft(), inbox)))
+    with temporary_scratch(spark):
+        return run_daily(warehouse, now, Delivery.of_csv_files(new_files(warehouse.draft(), inbox)))
 
 
 def run_daily(
@@ -53,7 +55,8 @@ def run_daily(
     is published and adds only what is missing. With `from_scratch` the steps ignore their load
     marks and go over all stored rows.
     """
-    return _run_steps(warehouse.spark, warehouse.apply, now, delivery, from_scratch)
+    with temporary_scratch(warehouse.spark):
+        return _run_steps(warehouse.spark, warehouse.apply, now, delivery, from_scratch)
 
 
 def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None = None) -> RunReport:
@@ -64,7 +67,8 @@ def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None =
         enforce(audit(draft))
         return report
 
-    return warehouse.apply(run_and_audit)
+    with temporary_scratch(warehouse.spark):
+        return warehouse.apply(run_and_audit)
 
 
 def _run_steps(

@@ -1,6 +1,7 @@
-"""Every job and report as a function of a session and a folder of `<table>.parquet` files.
+"""Every job and report as a function of a session and a data folder.
 
-The folder is only read. Jobs that load tables work on a trial warehouse in the cluster's shared
-scratch folder and return what they wrote there. Beside each module lies a `_sql` module that states
-the same results in DuckDB SQL, which the tests compare them with.
+The folder is a warehouse or holds `<table>.parquet` files, and is only read. Jobs that load tables
+work on a trial warehouse in the cluster's shared scratch folder and return what they wrote there.
+Results that have one right answer are also stated in DuckDB SQL, in the `_sql` module beside each
+query's own. The tests compare the two.
 """

@@ -1,13 +1,13 @@
 """Products that are bought together."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import share
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import checkpoint, checkpoint_with
+from tillhouse.sources.scratch import checkpoint, checkpoint_with, scratch_table
 
-BASKET = ("customer_id", "store_key", "sales_date")
+BASKET = ["customer_id", "store_key", "sales_date"]
 PRODUCTS_PER_LANE = 128
 MASK_BITS = 62
 
@@ -15,38 +15,27 @@ MASK_BITS = 62
 def pair_lift(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     """The product pairs that share at least `min_baskets` baskets, with confidence and lift.
 
-    A basket is what one customer bought in one store on one day. Every basket counts, yet large
-    ones do not dominate the work:
+    A basket is what one customer bought in one store on one day. Every basket counts, yet none is
+    gathered in one task, and large ones do not dominate the work:
 
     - Products with fewer than `min_baskets` baskets are in no such pair and are never paired.
     - The `min_baskets - 1` largest baskets are never expanded into pairs. A qualifying pair must
       also occur elsewhere, and gets their count from a bit mask on its two products.
-    - Any other large basket is paired in lanes, which different tasks work on.
+    - Any other large basket is paired in lanes, which different tasks work on. Pairs are counted
+      where they arise, so only counts are shuffled.
     """
-    basket = Window.partitionBy("basket")
-    items, seen = checkpoint_with(
-        facts.where(F.col("quantity") > 0)
-        .select(*BASKET, "product_key")
-        .distinct()
-        .select(F.struct(*BASKET).alias("basket"), "product_key")
-        .withColumn("size", F.count("*").over(basket))
-        .withColumn("first", F.min("product_key").over(basket)),
-        baskets=F.count_if(F.col("product_key") == F.col("first")),
+    bought = facts.where(F.col("quantity") > 0).select(*BASKET, "product_key").distinct()
+    items = scratch_table(bought, "basket-items")
+    baskets, seen = checkpoint_with(
+        items.groupBy(*BASKET).agg(F.count("*").alias("size")), count=F.count("*")
     )
-    items = _flag_largest_baskets(items, min(min_baskets - 1, MASK_BITS))
+    items = _flag_largest(items, baskets, min(min_baskets - 1, MASK_BITS))
     products = checkpoint(
         items.groupBy("product_key")
         .agg(F.count("*").alias("baskets"), F.bit_or("flag").alias("mask"))
         .where(F.col("baskets") >= min_baskets)
     )
-    to_pair = lookup(
-        items.where((F.col("size") > 1) & (F.col("flag") == 0)),
-        products.select("product_key"),
-        ["product_key"],
-        spread_by=["basket"],
-        how="left_semi",
-    )
-    pairs = _count_pairs(to_pair)
+    pairs = _count_pairs(items.where(F.col("flag") == 0), baskets, products)
     for side in "ab":
         named = products.toDF(f"product_{side}", f"baskets_{side}", f"mask_{side}")
         pairs = pairs.join(named, f"product_{side}")
@@ -60,35 +49,31 @@ def pair_lift(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
         "baskets_a",
         "baskets_b",
         confidence.alias("confidence"),
-        (confidence * seen["baskets"] / F.col("baskets_b")).alias("lift"),
+        (confidence * seen["count"] / F.col("baskets_b")).alias("lift"),
     )
 
 
-def _flag_largest_baskets(items: DataFrame, count: int) -> DataFrame:
+def _flag_largest(items: DataFrame, baskets: DataFrame, count: int) -> DataFrame:
     """Add `flag`: a bit of its own for each of the `count` largest baskets, else 0."""
-    one_per_basket = items.where(F.col("product_key") == F.col("first"))
     flag = F.lit(0).cast("bigint")
-    for bit, largest in enumerate(one_per_basket.orderBy(F.desc("size"), "basket").take(count)):
-        key = F.struct(*(F.lit(largest.basket[name]).alias(name) for name in BASKET))
-        flag = F.when(F.col("basket") == key, 1 << bit).otherwise(flag)
+    for bit, largest in enumerate(baskets.orderBy(F.desc("size"), *BASKET).take(count)):
+        key = F.struct(*(F.lit(largest[name]).alias(name) for name in BASKET))
+        flag = F.when(F.struct(*BASKET) == key, 1 << bit).otherwise(flag)
     return items.withColumn("flag", flag)
 
 
-def _count_pairs(items: DataFrame) -> DataFrame:
-    lanes = F.ceil(F.col("size") / PRODUCTS_PER_LANE)
-    lower = items.select(
-        "basket",
-        F.pmod(F.xxhash64("product_key"), lanes).alias("lane"),
-        F.col("product_key").alias("product_a"),
-    )
-    higher = items.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
-        F.col("product_key").alias("product_b"),
-    )
+def _count_pairs(items: DataFrame, baskets: DataFrame, products: DataFrame) -> DataFrame:
+    """In how many of the items' baskets each pair of these products occurs."""
+    frequent, several = products.select("product_key"), baskets.where(F.col("size") > 1)
+    items = lookup(items, frequent, ["product_key"], spread_by=BASKET, how="left_semi")
+    items = checkpoint(lookup(items, several, BASKET, spread_by=["product_key"], how="inner"))
+    product, lanes = F.col("product_key"), F.ceil(F.col("size") / PRODUCTS_PER_LANE)
+    own_lane, all_lanes = F.pmod(F.xxhash64(product), lanes), F.sequence(F.lit(0), lanes - 1)
+    lower = items.select(*BASKET, own_lane.alias("lane"), product.alias("product_a"))
+    higher = items.select(*BASKET, F.explode(all_lanes).alias("lane"), product.alias("product_b"))
     return (
         lower.hint("shuffle_hash")
-        .join(higher, ["basket", "lane"])
+        .join(higher, [*BASKET, "lane"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .count()

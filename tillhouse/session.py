@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -67,5 +68,6 @@ def is_small(rows: DataFrame) -> bool:
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent pieces of Spark work at once and return their results in order."""
     with ThreadPoolExecutor(len(tasks)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(task)) for task in tasks]
         return [task.result() for task in running]

@@ -33,6 +33,9 @@ class Files:
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
+    def remove_folder(self, folder: str) -> None:
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

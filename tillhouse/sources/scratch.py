@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -10,6 +13,8 @@ from tillhouse.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -29,9 +34,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder that all executors can reach."""
     folder = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
     Files(spark, folder).make_folder(folder)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that `scratch_folder` made in it, and no others.
+
+    DataFrames that were made in the block must not be used after it.
+    """
+    made: list[str] = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for folder in made:
+            Files(spark, folder).remove_folder(folder)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, now, and continue from the stored copy."""
     shared_folder(rows.sparkSession)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.parquet import no_rows
+from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import Table
 
@@ -69,7 +70,8 @@ def publish_batches(
         # the rows to the warehouse's session.
         rows = no_rows(spark, batch.schema).unionByName(batch)
         mark = f"stream {spark.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)}"
-        warehouse.apply(once, rows, mark, number)
+        with temporary_scratch(spark):
+            warehouse.apply(once, rows, mark, number)
 
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
     return (
