@@ -21,32 +21,35 @@ def return_probabilities(facts: DataFrame, cut_off: date, horizon_days: int = 90
     A logistic regression is fitted on the same question asked `horizon_days` earlier, when the
     answer is known. So later facts only fill `returned`, which says what really happened.
     """
-    ago = F.datediff(F.lit(cut_off), "sales_date")
-    days = checkpoint(facts.select("customer_id", ago.alias("ago")).distinct())
-    earlier = days.where(F.col("ago") > 0).withColumn("ago", F.col("ago") - horizon_days)
-    log_odds = _fit(_histories(earlier, horizon_days))
-    return _histories(days, horizon_days).select(
+    ago = F.col("ago")
+    days = facts.select("customer_id", F.datediff(F.lit(cut_off), "sales_date").alias("ago"))
+    customers = checkpoint(
+        days.distinct()
+        .groupBy("customer_id")
+        .agg(
+            _history(ago, horizon_days).alias("now"),
+            _history(F.when(ago > 0, ago - horizon_days), horizon_days).alias("earlier"),
+        )
+        .where(F.isnotnull("now"))
+    )
+    log_odds = _fit(customers.where(F.isnotnull("earlier")).select("earlier.*"))
+    return customers.select("customer_id", "now.*").select(
         "customer_id", (1 / (1 + F.exp(-log_odds))).alias("probability"), "returned"
     )
 
 
-def _histories(days: DataFrame, horizon_days: int) -> DataFrame:
-    """`features` from each customer's past shopping days, and whether they then `returned`."""
-    ago = F.col("ago")
+def _history(ago: Column, horizon_days: int) -> Column:
+    """Aggregate: `features` of a customer's past shopping days, and whether they then `returned`.
+
+    It is null for a customer without past days.
+    """
     past = F.when(ago > 0, ago)
     recency, tenure, frequency = F.min(past), F.max(past), F.count(past)
     missed_visits = recency * frequency / (tenure - recency + horizon_days)
     recent = (F.count_if(past <= span) for span in (90, 365))
-    features = map(F.log1p, (recency, tenure, frequency, missed_visits, *recent))
-    return (
-        days.groupBy("customer_id")
-        .agg(
-            frequency.alias("frequency"),
-            F.array(*features).alias("features"),
-            F.max(ago.between(1 - horizon_days, 0)).alias("returned"),
-        )
-        .where(F.col("frequency") > 0)
-    )
+    features = F.array(*map(F.log1p, (recency, tenure, frequency, missed_visits, *recent)))
+    returned = F.max(ago.between(1 - horizon_days, 0))
+    return F.when(frequency > 0, F.struct(features.alias("features"), returned.alias("returned")))
 
 
 def _fit(histories: DataFrame) -> Column:

@@ -10,7 +10,8 @@ from tillhouse.operators.frequent import frequent_values
 from tillhouse.session import broadcast_limit, is_small, shuffle_partitions
 from tillhouse.sources.scratch import checkpoint_with
 
-# A key is hot if it holds this share of the rows. So there are at most 500 hot keys.
+# A key is hot if it holds this share of the rows. So there are at most 500 hot keys. Milder skew
+# is left to adaptive execution.
 HOT_SHARE = 0.002
 LANES_PER_PARTITION = 4
 # A row of a Bloom filter is a position and a 64-bit word.

@@ -11,6 +11,7 @@ from tillhouse.operators.abc import CLASS_LIMITS, LAST_CLASS
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.reports.abc import customer_revenues
 from tillhouse.reports.attributes import with_category
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import checkpoint_with
 from tillhouse.tables import BIGINT, BINARY, DATE, Table
 
@@ -78,6 +79,8 @@ def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
     estimates = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         with_category(facts, products)
+        # One task merges all the sketches of a group, so there must not be one per input file.
+        .coalesce(shuffle_partitions(facts.sparkSession))
         .groupBy("product_category", sales_year())
         .agg(
             F.count("*").alias("transactions"),
