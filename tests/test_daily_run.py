@@ -24,6 +24,7 @@ from tests.rows import (
 )
 from tillhouse import Warehouse, refresh, run_daily
 from tillhouse.errors import FailedCheck
+from tillhouse.operators.quality import enforce
 from tillhouse.plans import drills
 from tillhouse.plans.daily_run import run_audited
 from tillhouse.plans.dimensions import upsert_dimensions
@@ -167,7 +168,19 @@ def test_comparing_snapshots_finds_added_lost_and_altered_rows(spark, warehouse)
     assert compared.collect() == [(STORES.name, 3, 4, 4)]
 
 
-def test_overlapping_runs_load_both_deliveries_once(spark, data_root):
+def test_overlapping_runs_load_a_shared_sale_and_store_once(spark, warehouse):
+    def sales(*places):
+        # The last record is made up to be invalid.
+        return delivery(spark, *(record(store_location=at) for at in places), record(price=""))
+
+    deliveries = {NOW: sales("", "Both", "Both"), LATER: sales("Both", "Ré\nUnion")}
+    enforce(drills.run_overlapping(warehouse, deliveries))
+    placed = warehouse.read(FACTS).join(warehouse.read(STORES), "store_key", "full")
+    assert by_key(placed, "store_location", "quantity") == {"": 2, "Both": 2, "Ré\nUnion": 2}
+    assert warehouse.read(QUARANTINE).count() == 2
+
+
+def test_overlapping_runs_on_sample_data_pass_the_audit(spark, data_root):
     report = runs.warehouse_overlapping_runs(spark, str(data_root / "sf0.001"))
     checks = by_key(report, "check_name", "row_count", "violations")
     assert "delivered sales are settled" in checks
