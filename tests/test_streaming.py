@@ -1,5 +1,6 @@
 """Streams publish each batch once, and late rows count."""
 
+from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -12,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.rows import by_key, fact, fill, frame, record, staged, store, write_file
 from tillhouse import Warehouse
 from tillhouse.cli import STREAMS, TABLES
+from tillhouse.session import shuffle_partitions
 from tillhouse.streaming import day_close, live_tables, loads, visits
 from tillhouse.streaming.feed import Feed
 from tillhouse.tables import DAILY, FACTS, QUARANTINE, RAW_RECORDS, STAGING, STORES
@@ -88,6 +90,14 @@ def test_a_late_sale_changes_the_flag_of_the_following_year(warehouse, feed, arr
         assert by_key(live_tables.latest_flags(warehouse), "year", "is_lfl") == {2024: is_lfl}
 
 
+def test_state_may_have_fewer_partitions_than_the_session(spark, warehouse, feed, arrive):
+    usual = shuffle_partitions(spark)
+    arrive(FACTS, fact())
+    live_tables.track_like_for_like(warehouse, replace(feed, state_partitions=2)).awaitTermination()
+    assert len(list(Path(feed.checkpoint).glob("state/0/[0-9]*"))) == 2 < usual
+    assert shuffle_partitions(spark) == usual
+
+
 def test_a_day_closes_at_midnight_three_days_on(warehouse, feed, arrive):
     closing = datetime(2024, 3, 8)
     arrive(FACTS, *(fact(loaded_at=time) for time in (None, closing - timedelta(0, 1), closing)))

@@ -1,7 +1,8 @@
 """Setting up a Spark session, reading its limits, and running independent work side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -54,6 +55,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
+    """Within the block, lower the session's shuffle partitions to `most`, if that is fewer."""
+    usual = shuffle_partitions(spark)
+    if not most or most >= usual:
+        yield
+        return
+    spark.conf.set("spark.sql.shuffle.partitions", most)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

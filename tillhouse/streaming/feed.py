@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.session import fewer_shuffle_partitions
 from tillhouse.sources.parquet import no_rows
 from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
@@ -23,12 +24,15 @@ class Feed:
         every: How often to look for files, such as "5 minutes". By default the stream takes what
             has arrived and stops, which suits a scheduler.
         files_per_batch: The most files in a micro-batch. The rest wait for the next one.
+        state_partitions: Into how many parts a new stream divides its state, if fewer than the
+            session's shuffle partitions. Every batch writes files for each part.
     """
 
     folder: str
     checkpoint: str
     every: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
         """The arriving rows."""
@@ -74,10 +78,7 @@ def publish_batches(
             warehouse.apply(once, rows, mark, number)
 
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", feed.checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    # A stream takes its own copy of the session's settings when it starts.
+    with fewer_shuffle_partitions(spark, feed.state_partitions):
+        return writer.option("checkpointLocation", feed.checkpoint).start()
