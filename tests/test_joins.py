@@ -1,11 +1,11 @@
-"""Skew-proof and filtered joins give what plain joins give."""
+"""Skew-proof joins give what plain joins give."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillhouse.operators.frequent import frequent_values
-from tillhouse.operators.joins import absent_from, lookup, narrowed
+from tillhouse.operators.joins import absent_from, lookup, with_presence
 
 
 def skewed_rows(spark, count=6000):
@@ -39,15 +39,14 @@ def test_keys_of_different_types_are_refused(spark):
         lookup(skewed_rows(spark), table, ["key"], spread_by=["id"])
 
 
-def test_narrowing_keeps_every_match_and_few_others(large_spark):
-    wanted = large_spark.range(0, 100_000, 1000)
-    kept = {row.id for row in narrowed(large_spark.range(100_000), wanted, ["id"]).collect()}
-    assert kept >= set(range(0, 100_000, 1000))
-    assert len(kept) < 15_000
+def test_presence_does_not_multiply_rows_whose_key_is_stored_twice(large_spark):
+    stored = large_spark.range(8).selectExpr("id % 2 * 3 AS id")
+    marked = with_presence(large_spark.range(4), stored, "id", "is_known")
+    assert_same_rows(marked.collect(), [(0, True), (1, False), (2, False), (3, True)])
 
 
 @pytest.mark.parametrize("count", [0, 20, 20_000])
-def test_absent_rows_are_exact_even_when_the_filter_is_full(large_spark, count):
+def test_absent_rows_are_exact_on_both_sides_of_the_broadcast_limit(large_spark, count):
     absent = absent_from(large_spark.range(count), large_spark.range(0, 50_000, 2), ["id"])
     assert sorted(row.id for row in absent.collect()) == list(range(1, count, 2))
 

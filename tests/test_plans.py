@@ -8,7 +8,7 @@ import pytest
 from tests.rows import NOW, csv_text, fill, frame, record
 from tillhouse.functions.dates import loaded_after
 from tillhouse.operators.daily import daily_aggregate
-from tillhouse.operators.joins import absent_from
+from tillhouse.operators.facts import match_sales
 from tillhouse.operators.like_for_like import compare_year
 from tillhouse.operators.records import parse_records
 from tillhouse.plans.staging import new_files
@@ -17,7 +17,7 @@ from tillhouse.reports.attributes import with_state
 from tillhouse.sources.csv_deliveries import read_records
 from tillhouse.sources.data_folder import read_table, read_tables
 from tillhouse.sources.landing import land_files
-from tillhouse.tables import CSV_FILES, FACTS, FILE_LOADS, RAW_RECORDS, STAGING, STORES
+from tillhouse.tables import CSV_FILES, FACTS, FILE_LOADS, PRODUCTS, RAW_RECORDS, STAGING, STORES
 
 LONGEST_COMPILED_METHOD = 8000
 
@@ -54,10 +54,12 @@ def test_stores_are_broadcast_only_within_the_limit(spark, large_spark, folder,
     assert "Broadcast" not in plan(with_state(*read_tables(large_spark, folder, FACTS, STORES)))
 
 
-def test_history_is_filtered_before_it_is_shuffled(large_spark, folder, plan):
-    unloaded = absent_from(*read_tables(large_spark, folder, STAGING, FACTS), ["row_hash"])
-    text = plan(unloaded, "simple")
-    assert re.search(r"Exchange hashpartitioning\(row_hash.*\n.*\n.*BroadcastHashJoin.*Semi", text)
+def test_a_large_delivery_shuffles_the_stored_hashes_once(large_spark, folder, plan):
+    tables = read_tables(large_spark, folder, STAGING, STORES, PRODUCTS, FACTS)
+    text = plan(match_sales(*tables))
+    assert text.count("fact_sales") == text.count("ReadSchema: struct<row_hash:string>") == 1
+    assert text.count("hashpartitioning(row_hash") + text.count("hashpartitioning(_sought") == 2
+    assert "ExistingRDD" not in text and not re.search(r"Keys.*row_hash", text)
 
 
 def test_top_products_are_cut_before_the_shuffle(spark, folder, plan):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import checkpoint, checkpoint_with, scratch_table
+from tillhouse.sources.scratch import scratch_table, scratch_table_with
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,16 +18,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         # A checkpoint would hand on the planner's size estimate, which every pass squares.
         edges = scratch_table(edges, "edges")
         both_ways = edges.unionByName(edges.toDF("neighbour", "node"))
-        nodes, seen = checkpoint_with(
+        nodes, seen = scratch_table_with(
             both_ways.groupBy("node").agg(
                 F.least("node", F.min("neighbour")).alias("lowest"), F.count("*").alias("degree")
             ),
+            "nodes",
             unsettled=F.count_if((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)),
         )
         # Done when each component is a star: every node but the lowest has a single edge.
         if not seen["unsettled"]:
             return nodes.select("node", F.col("lowest").alias("component"))
-        edges = _small_stars(checkpoint(_large_stars(edges, nodes)))
+        edges = _small_stars(scratch_table(_large_stars(edges, nodes), "edges"))
 
 
 def _large_stars(edges: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of the data, and that spare large tables."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 import math
 from collections.abc import Sequence
@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frequent import frequent_values
-from tillhouse.session import broadcast_limit, is_small, shuffle_partitions
-from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.session import is_small, shuffle_partitions
 
 # A key is hot if it holds this share of the rows. So there are at most 500 hot keys. Milder skew
 # is left to adaptive execution.
 HOT_SHARE = 0.002
 LANES_PER_PARTITION = 4
-# A row of a Bloom filter is a position and a 64-bit word.
-FILTER_ROW_BYTES = 16
 
 
 def lookup(
@@ -34,12 +31,9 @@ def lookup(
     Hot keys are sought in `typical_rows` if given: for a stream, or for rows costly to compute.
     """
     key = _key_hash(rows, table, on)
-    table, fits = _sized(table)
-    if fits:
+    if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     hot = _lanes_of_hot_keys(rows if typical_rows is None else typical_rows, key)
-    if how in ("inner", "left_semi"):
-        rows = narrowed(rows, table, on)
     if not hot:
         return rows.join(table, list(on), how)
     lanes_by_key = F.expr(f"map({', '.join(f'{k}L, {lanes}L' for k, lanes in hot.items())})")
@@ -50,42 +44,17 @@ def lookup(
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key `stored` lacks."""
-    return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
+    """The rows whose key `stored` lacks. Of `stored`, only the key is read."""
+    return rows.join(stored.select(*key), list(key), "left_anti")
 
 
-def with_presence(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add the column `name`: whether `stored` has the row's key, which no other row shares.
+def with_presence(rows: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column `name`: whether `stored` has the row's key, once or more often.
 
-    If few of them are found, as is usual for new sales, the rows are not shuffled.
+    This is one existence join. The stored keys are neither made distinct nor kept anywhere.
     """
-    candidates = narrowed(stored.select(*key), rows, key).distinct()
-    found, fits = _sized(candidates.withColumn(name, F.lit(True)))
-    return rows.join(F.broadcast(found) if fits else found, list(key), "left").fillna(False, [name])
-
-
-def narrowed(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key is in `wanted`, and some others, found without shuffling `rows`.
-
-    This goes before an exact join, so that one night's sales do not shuffle years of history. The
-    wanted keys become a Bloom filter that has at most the size of the broadcast limit, however
-    many they are. Up to one key per byte of the limit, it stops about nine in ten other rows.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if limit < FILTER_ROW_BYTES or is_small(rows):
-        return rows
-    digest = _key_hash(rows, wanted, key)
-    position = F.pmod(F.col("_digest"), limit // FILTER_ROW_BYTES)
-    # A shift uses the lowest six bits of its distance, so this sets three bits of one word.
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(_digest >> {start}))" for start in (40, 46, 52)))
-    words = (
-        wanted.select(digest.alias("_digest"))
-        .groupBy(position.alias("_position"))
-        .agg(F.bit_or(bits).alias("_word"))
-    )
-    passes = (position == F.col("_position")) & (F.col("_word").bitwiseAND(bits) == bits)
-    hashed = rows.withColumn("_digest", digest)
-    return hashed.join(F.broadcast(words), passes, "left_semi").drop("_digest")
+    is_stored = stored.select(key).where(F.col(key) == F.col("_sought").outer()).exists()
+    return rows.withColumn("_sought", F.col(key)).withColumn(name, is_stored).drop("_sought")
 
 
 def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
@@ -96,20 +65,6 @@ def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
     return F.xxhash64(*key)
 
 
-def _sized(table: DataFrame) -> tuple[DataFrame, bool]:
-    """The table, and whether it is within the broadcast limit.
-
-    The planner takes an aggregate to be about as large as its input. So a table that looks too
-    large is computed and measured before the other side of a join is shuffled for its sake.
-    """
-    limit = broadcast_limit(table.sparkSession)
-    if limit < 0 or is_small(table):
-        return table, limit >= 0
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
-    table, measured = checkpoint_with(table, size=F.coalesce(F.sum(row_bytes), F.lit(0)))
-    return table, measured["size"] <= limit
-
-
 def _lanes_of_hot_keys(rows: DataFrame, key: Column) -> dict[int, int]:
     """The hashes of the keys that would overfill a partition, and into how many lanes each goes."""
     lanes = LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)

@@ -12,7 +12,7 @@ from tillhouse.errors import FailedCheck
 from tillhouse.functions.conditions import any_of
 from tillhouse.functions.measures import revenue, total
 from tillhouse.functions.parsing import has_more_decimals, is_number, parse, strip
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.joins import lookup
 from tillhouse.tables import SALE_FIELDS, TEXT
 
 FAILURES_SHOWN = 10
@@ -186,8 +186,8 @@ def near_duplicates(facts: DataFrame) -> DataFrame:
 def reconcile(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per batch, the rows and money on which staging and the facts agree, differ or are alone.
 
-    A batch's unstaged facts are all its facts less the matched ones, so the many facts that match
-    nothing are never shuffled. Batches that staging no longer holds were purged and are left out.
+    A batch's unstaged facts are all its facts less the matched ones, so the join yields no more
+    rows than are staged. Batches that staging no longer holds were purged and are left out.
     """
 
     def side(rows: DataFrame, name: str) -> DataFrame:
@@ -209,11 +209,10 @@ def reconcile(staged: DataFrame, facts: DataFrame) -> DataFrame:
     status = F.when(F.isnull("fact"), "not_loaded").when(agrees, "matched").otherwise("differs")
     unstaged = F.lit("not_staged")
     taken_back = F.when(F.isnotnull("fact"), entry("fact", unstaged, -1))
-    candidates = narrowed(side(facts, "fact"), staged, ["row_hash"])
     is_in_staging = F.max(F.col("status") != unstaged).over(Window.partitionBy("batch_id"))
     return (
         side(staged, "staged")
-        .join(candidates, "row_hash", "left")
+        .join(side(facts, "fact"), "row_hash", "left")
         .select(F.explode(F.array(entry("staged", status, 1), taken_back)).alias("entry"))
         .union(side(facts, "fact").select(entry("fact", unstaged, 1)))
         .select("entry.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import total
-from tillhouse.operators.joins import lookup, narrowed
+from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.operators.records import is_invalid
 from tillhouse.tables import SALE_COLUMNS
 
@@ -21,7 +21,7 @@ def unseen_sales(sales: DataFrame, staged: DataFrame) -> DataFrame:
         sales.groupBy("row_hash")
         .agg(first.alias("first"), F.count("*").alias("copies"))
         .select("row_hash", "first.*", "copies")
-        .join(narrowed(staged.select("row_hash"), sales, ["row_hash"]), "row_hash", "left_anti")
+        .transform(absent_from, staged, ["row_hash"])
     )
 
 

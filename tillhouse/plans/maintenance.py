@@ -54,7 +54,7 @@ def purge_staging(draft: Draft, before: datetime) -> DataFrame:
     staged = draft.read(STAGING)
     is_old = F.coalesce(F.col("loaded_at") < at(before), F.lit(False))
     old, seen = checkpoint_with(
-        with_presence(staged.where(is_old), settled_hashes(draft), STAGING.key, "is_safe"),
+        with_presence(staged.where(is_old), settled_hashes(draft), "row_hash", "is_safe"),
         purged=F.count_if("is_safe"),
     )
     is_held = ~F.col("is_safe")

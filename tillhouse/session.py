@@ -69,15 +69,10 @@ def fewer_shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[
         spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def is_small(rows: DataFrame) -> bool:
-    """Whether the planner's size for the rows, as in `explain("cost")`, is within that limit."""
+    """Whether the rows' size, as in `explain("cost")`, is within the session's broadcast limit."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return float(str(size)) <= broadcast_limit(rows.sparkSession)
+    return float(str(size)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def side_by_side(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:

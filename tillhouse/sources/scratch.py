@@ -73,6 +73,17 @@ def scratch_table(rows: DataFrame, purpose: str, folder_per: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def scratch_table_with(
+    rows: DataFrame, purpose: str, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Store `rows` as Parquet and compute the named aggregates in the same pass.
+
+    Spark knows the true size of such a table, and so whether it may be broadcast.
+    """
+    rows, observation = observed(rows, **aggregates)
+    return scratch_table(rows, purpose), observation.get
+
+
 def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """The rows, and where the named aggregates will be once an action has gone over them.
 
