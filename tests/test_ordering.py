@@ -42,7 +42,18 @@ def test_running_totals_of_one_huge_and_many_small_groups(large_spark):
         expected += [(*row, rank + 1, sums[rank], sums[-1]) for rank, row in enumerate(members)]
 
     table = large_spark.createDataFrame(rows, "name string, key long, value long")
-    totals = running_totals(table, "value", [F.desc("value"), "key"], within=["name"])
+    totals = running_totals(table, "value", [-F.col("value"), "key"], within=["name"])
     placed = totals.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows((row[:-1] for row in placed), expected)
     assert len({row.task for row in placed if row.name == "huge"}) > 1
+
+
+def test_running_totals_shuffle_their_rows_once_and_evenly(large_spark, capsys):
+    rows = large_spark.range(80_000).selectExpr("id", "cast(id % 977 AS decimal(24,4)) AS value")
+    totals = running_totals(rows, "value", [-F.col("value"), "id"])
+    totals.explain()
+    rows_side, _, _ = capsys.readouterr().out.partition("BroadcastExchange")
+    assert rows_side.count("Exchange") == 1 and "from_json" not in rows_side
+    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("rank")).collect()
+    assert len(tasks) == 4 and max(count for _, count, _ in tasks) < 28_000
+    assert max(rank for _, _, rank in tasks) == 80_000

@@ -67,7 +67,7 @@ def _store_rankings(sold: DataFrame, customers: DataFrame) -> DataFrame:
     """
     chain_sales = sold.groupBy("product_key").agg(F.sum("count").alias("sales"))
     chain = checkpoint(
-        running_totals(chain_sales, "sales", [F.desc("sales"), "product_key"]).select(
+        running_totals(chain_sales, "sales", [-F.col("sales"), "product_key"]).select(
             "product_key",
             F.col("rank").alias("position"),
             (CHAIN_WEIGHT * F.col("sales") / F.col("grand_total")).alias("prior"),
@@ -81,7 +81,7 @@ def _store_rankings(sold: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(total("count").alias("sales"))
     )
     scored = lookup(candidates, chain.drop("position"), ["product_key"], spread_by=["store_key"])
-    best_first = [(F.col("sales") + F.col("prior")).desc(), "product_key"]
+    best_first = [-(F.col("sales") + F.col("prior")), "product_key"]
     ranked = running_totals(scored, "sales", best_first, within=["store_key"])
     return ranked.select("store_key", F.col("rank").alias("position"), "product_key")
 

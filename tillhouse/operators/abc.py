@@ -24,7 +24,7 @@ def abc_class(cumulative_pct: Column) -> Column:
 
 def largest_first(measure: str, key: str) -> list[Column]:
     """The order of a Pareto curve: descending, ties by the lower key."""
-    return [F.desc(measure), F.asc(key)]
+    return [-F.col(measure), F.col(key)]
 
 
 def with_classes(ranked: DataFrame) -> DataFrame:

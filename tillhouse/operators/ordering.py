@@ -1,20 +1,23 @@
 """Row numbers and running totals in one global order, without sorting in one task.
 
 Rows are split into sorted ranges, each range is numbered or summed on its own, and the totals of
-the earlier ranges are added. The ranges are checkpointed because their boundaries come from a
-sample: recomputing them after an executor is lost could move rows between ranges.
+the earlier ranges are added. The boundaries come from a sample, so they or the ranges are fixed
+first: drawing them again after an executor is lost could move rows between ranges.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import checkpoint_with, observed, scratch_table
+from tillhouse.session import is_small, shuffle_partitions
+from tillhouse.sources.scratch import checkpoint_with, scratch_table_with
 
 # `monotonically_increasing_id` keeps a row's position within its partition in this many bits.
 POSITION_BITS = 33
+SAMPLED_PER_RANGE = 100
 
 
 def unique_numbers(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
@@ -23,11 +26,10 @@ def unique_numbers(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
     The numbers have gaps and no order, so nothing is shuffled. They are stored before they are
     used, so a repeated task cannot hand one out twice.
     """
-    placed, seen = observed(
-        _placed(rows), ranges=F.max("_range") + 1, longest=F.max("_position") + 1
+    stored, seen = scratch_table_with(
+        _placed(rows), "numbered", ranges=F.max("_range") + 1, longest=F.max("_position") + 1
     )
-    stored = scratch_table(placed, "numbered")
-    ranges, longest = seen.get["ranges"] or 0, seen.get["longest"] or 0
+    ranges, longest = seen["ranges"] or 0, seen["longest"] or 0
     number = F.col("_position") * ranges + F.col("_range") + 1
     return stored.select(*rows.columns, number.alias(name)), ranges * longest
 
@@ -46,10 +48,12 @@ def running_totals(
 ) -> DataFrame:
     """Add `rank`, `running_total` and `grand_total` of `value` to groups of any size.
 
-    `order` must leave no ties within a group, and `value` must not be null.
+    The rows are shuffled once. `order` holds values that ascend and leave no ties within a group;
+    negate a number to descend. `value` must not be null.
     """
+    ranges = 1 if is_small(rows) else shuffle_partitions(rows.sparkSession)
     grouped = rows.withColumn("_group", F.struct(*within) if within else F.lit(0))
-    ranged, ranges = _fixed(grouped.repartitionByRange(*within, *order))
+    ranged = _in_ranges(grouped, F.struct(*within, *order), ranges)
     piece = ["_group", "_range"]
     ordered = Window.partitionBy(*piece).orderBy(*order)
     totals = {
@@ -59,7 +63,7 @@ def running_totals(
             ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ),
     }
-    summed = ranged.withColumns(totals)
+    summed = ranged.repartitionById(ranges, "_range").withColumns(totals)
     if ranges > 1:
         kinds = dict(summed.dtypes)
         # Only a group that crosses a boundary has these, so there are at most two per range.
@@ -73,6 +77,25 @@ def running_totals(
     return summed.select(*rows.columns, *totals)
 
 
+def _in_ranges(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
+    """Add `_range`: in which of so many about equal ranges a row's key lies, by binary search."""
+    if ranges == 1:
+        return rows.withColumn("_range", F.lit(0))
+    keyed, seen = checkpoint_with(rows.withColumn("_key", key), count=F.count("*") + 1)
+    sample = keyed.sample(min(SAMPLED_PER_RANGE * ranges / seen["count"], 1.0), seed=0)
+    evenly = f"transform(sequence(1L, {ranges - 1}), n -> get(keys, int(size(keys) * n / {ranges})))"
+    sorted_keys = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
+    (chosen,) = sorted_keys.select(F.to_json(F.expr(evenly))).first()
+    bounds = F.sort_array(F.from_json(F.lit(chosen), sorted_keys.schema["keys"].dataType))
+
+    def narrow(passed: Column, step: Column) -> Column:
+        is_beyond = F.get(bounds, passed + step - 1) <= F.col("_key")
+        return F.when(is_beyond, passed + step).otherwise(passed)
+
+    steps = [2**power for power in reversed(range(math.ceil(math.log2(ranges))))]
+    return keyed.withColumn("_range", F.aggregate(F.lit(steps), F.lit(0), narrow)).drop("_key")
+
+
 def _totals_of_other_ranges(ranged: DataFrame, value: str) -> DataFrame:
     """For each piece of a group that lies in several ranges, what its other pieces add."""
     group = Window.partitionBy("_group")
