@@ -1,8 +1,8 @@
 """Segmenting words into pieces on a relational lattice, with built-in functions only.
 
 A word's substrings up to the longest piece are joined to the piece table. The matches, its edges,
-are grouped by word, and the Viterbi recursion is folded over them. See `piece_model` for how the
-same recursion serves unigram and BPE models.
+are grouped by word, and the Viterbi recursion is folded over them: for each position the best edge
+that ends there, given the best edges before it. Those are then followed back from the word's end.
 """
 
 from collections.abc import Callable
@@ -13,133 +13,90 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import let
 from tillhouse.llm.piece_model import PieceModel
 
-# Appending to an array copies it. Folding in blocks keeps that cheap for words of any length.
-BLOCK_EDGES = 128
-
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add the `ids` of each `word`, which is not empty and has a `word_id` of its own.
+    """The `ids` for each `word_id`. Every `word` has an id of its own and is not empty.
 
     If the words are partitioned by `word_id`, no edge is shuffled.
     """
-    others = [name for name in words.columns if name != "word_id"]
 
     def windows(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(data))
         return F.transform(starts, lambda start: F.substring(data, start, model.longest))
 
-    start, length = F.col("start"), F.col("length")
+    each_window = F.posexplode(let(F.col("word").cast("binary"), windows)).alias("start", "window")
     substrings = (
-        words.select(
-            "word_id",
-            F.struct(*others).alias("row"),
-            F.posexplode(let(F.col("word").cast("binary"), windows)).alias("start", "window"),
-        )
+        words.select("word_id", each_window)
         .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("window"))))
-        .withColumn("piece", F.substring("window", 1, length))
-        # Every byte is a piece, so each word has this edge. It alone carries the word's row.
-        .withColumn("row", F.when((start == 0) & (length == 1), F.col("row")))
+        .selectExpr("word_id", "start + length AS end", "substring(window, 1, length) AS piece")
     )
+    # The model's vocabulary bounds this table.
     pieces = words.sparkSession.createDataFrame(model.pieces)
-    edge = F.struct(
-        (start + length).alias("end"),
-        start,
-        (start + F.col("cut")).alias("cut"),
-        *("id", "score", "rank", "heads", "tails"),
-    )
-    best = let(F.sort_array("edges"), lambda edges: _best_path(edges, model.longest))
+    edges_by_end = F.sort_array(F.collect_list(F.struct("end", "edges")))["edges"]
     return (
-        # The model's vocabulary bounds the piece table.
-        substrings.join(F.broadcast(pieces), "piece")
+        substrings.join(F.broadcast(pieces.select("piece", "number")), "piece")
+        # The edges that end at one position are the longest of them and its suffixes.
+        .groupBy("word_id", "end")
+        .agg(F.max("number").alias("number"))
+        .join(F.broadcast(pieces.select("number", "edges")), "number")
         .groupBy("word_id")
-        .agg(F.first("row", ignorenulls=True).alias("row"), F.collect_list(edge).alias("edges"))
-        .select("word_id", "row.*", best.alias("ids"))
+        .agg(let(edges_by_end, lambda lattice: _best_path(lattice, model)).alias("ids"))
     )
 
 
-def _best_path(edges: Column, longest: int) -> Column:
-    """The ids on the best path through edges that are sorted by end and start.
-
-    A state is an edge with the `best` way to it: that way's `total` and the length of the edge
-    `before`. Two edges outside the word stand for its beginning and its end.
-    """
+def _best_path(lattice: Column, model: PieceModel) -> Column:
+    """The ids on the best path, from an array that holds for each byte the edges that end there."""
 
-    def outside(start: Column) -> Column:
-        moved = edges[0].withField("start", start).withField("end", start + 1)
-        return moved.withField("score", F.lit(0.0))
+    def trace_back(best: Column) -> Column:
+        def follow(ends: Column, position: Column) -> Column:
+            is_on_path = position == F.element_at(ends, -1)
+            start = position - best[position].length
+            return F.when(is_on_path, F.array_append(ends, start)).otherwise(ends)
 
-    def within_reach(states: Column) -> Column:
-        return F.filter(states, lambda state: state.end >= _last(states).end - longest)
+        last = F.size(lattice)
+        ends = let(F.sequence(last, F.lit(1)), lambda back: _fold(back, last, follow, model.longest))
+        return F.transform(F.slice(F.reverse(ends), 2, last), lambda end: best[end].id)
 
-    def in_blocks(items: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(items), F.lit(BLOCK_EDGES))
-        return F.transform(starts, lambda start: F.slice(items, start, BLOCK_EDGES))
+    def extend(best: Column, edges: Column) -> Column:
+        return F.array_append(best, choose(best, edges))
 
-    beginning = _state(outside(F.lit(-1)), _way(F.lit(0.0), F.lit(0)))
-    blocks = let(F.concat(edges, F.array(outside(_last(edges).end))), in_blocks)
-    return let(_fold(blocks, beginning, within_reach, _extend), _trace_back)
+    beginning = lattice[0][0] if model.is_bpe else lattice[0][0].withField("score", F.lit(0.0))
+    choose = _last_merged if model.is_bpe else _highest_scoring
+    return let(_fold(lattice, beginning, extend, model.longest), trace_back)
 
 
-def _extend(states: Column, edge: Column) -> Column:
-    """One step of Viterbi: add the edge's state, from the best state that may precede it."""
-
-    def way_from(state: Column, nearby: Column) -> Column:
-        is_merged = F.exists(nearby, lambda other: _merges_across(other.edge, state.edge, edge))
-        may_precede = (state.end == edge.start) & state.best.isNotNull() & ~is_merged
-        return F.when(may_precede, _way(state.best.total + edge.score, edge.start - state.edge.start))
-
-    best = let(
-        F.filter(states, lambda state: state.end >= edge.start),
-        lambda nearby: F.array_max(F.transform(nearby, lambda state: way_from(state, nearby))),
-    )
-    return F.concat(states, F.array(_state(edge, best)))
+def _highest_scoring(best: Column, edges: Column) -> Column:
+    """For a unigram model: the edge that ends the best path, with that whole path's score."""
 
+    def with_path(edge: Column) -> Column:
+        return edge.withField("score", F.element_at(best, -edge.length).score + edge.score)
 
-def _merges_across(crossing: Column, left: Column, right: Column) -> Column:
-    """Whether BPE would make `crossing` of the symbols where two edges meet. Ties go to the left."""
-    return (
-        crossing.cut.eqNullSafe(right.start)
-        & (crossing.rank < F.get(left.tails, right.start - crossing.start - 1))
-        & (crossing.rank <= F.get(right.heads, crossing.end - right.start - 1))
-    ).eqNullSafe(True)
+    return F.array_max(F.transform(edges, with_path))
 
 
-def _trace_back(blocks: Column) -> Column:
-    """Follow the best ways from the word's end to its beginning, and give the ids in between."""
+def _last_merged(best: Column, edges: Column) -> Column:
+    """For a BPE model: the longest edge whose left part is still free when its turn comes."""
 
-    def follow(path: Column, state: Column) -> Column:
-        reached = _last(path)
-        is_before = state.end - state.edge.start == reached.best.before
-        is_next = (state.end == reached.edge.start) & is_before & (state.end > 0)
-        return F.when(is_next, F.concat(path, F.array(state))).otherwise(path)
+    def is_made(edge: Column) -> Column:
+        place = F.element_at(best, -edge.right_length).place
+        return (edge.first_place <= place) & (place <= edge.last_place)
 
-    backwards = F.transform(F.reverse(blocks), lambda block: F.reverse(block))
-    paths = _fold(backwards, _last(_last(blocks)), lambda path: F.slice(path, -1, 1), follow)
-    ids = F.transform(paths, lambda path: F.slice(path.edge.id, 2, F.size(path)))
-    return F.reverse(F.flatten(ids))
+    return F.filter(edges, is_made)[0]
 
 
 def _fold(
-    blocks: Column,
-    first: Column,
-    carry_over: Callable[[Column], Column],
-    step: Callable[[Column, Column], Column],
+    items: Column, first: Column, step: Callable[[Column, Column], Column], block: int
 ) -> Column:
-    """Fold each block into an array, starting from what carries over from the array before."""
-
-    def next_block(done: Column, block: Column) -> Column:
-        return F.concat(done, F.array(F.aggregate(block, carry_over(_last(done)), step)))
-
-    return F.aggregate(blocks, F.array(F.array(first)), next_block)
-
+    """The array that begins with `first` and that `step` may extend once for each item.
 
-def _state(edge: Column, best: Column) -> Column:
-    return F.struct(edge.end.alias("end"), edge.alias("edge"), best.alias("best"))
-
-
-def _way(total: Column, before: Column) -> Column:
-    return F.struct(total.alias("total"), before.alias("before"))
+    Appending copies the array. So a step sees only what its own block of items and the one before
+    appended, which keeps words of any length cheap.
+    """
 
+    def next_block(done: Column, start: Column) -> Column:
+        before = F.element_at(done, -1)
+        grown = F.aggregate(F.slice(items, start, block), before, step)
+        return F.array_append(done, F.slice(grown, F.size(before) + 1, block))
 
-def _last(items: Column) -> Column:
-    return F.element_at(items, -1)
+    starts = F.sequence(F.lit(1), F.size(items), F.lit(block))
+    return F.flatten(F.aggregate(starts, F.array(F.array(first)), next_block))

@@ -1,16 +1,15 @@
 """A SentencePiece model as a table of pieces, in the form that the lattice needs.
 
-A unigram model wants the path with the highest sum of scores. A BPE model does not, but its result
-is the only path on which no two neighbours would have been merged across their boundary (Berglund
-and van der Merwe, "Formalizing BPE Tokenization", 2023). To decide that, each BPE piece carries:
-
-- `rank`: when its last merge happens, and `cut`: how many of its bytes lie left of that merge;
-- `heads` and `tails`: at index n, the rank at which a first or last symbol of n + 1 bytes is merged
-  on, or -1 if the piece never has such a symbol.
+In a unigram model, the best edge to end at a position follows from the scores. In a BPE model it
+follows from the order of merges. A piece whose last merge joins `left` and `right` is made exactly
+if the text up to the end of `left`, encoded alone, ends in `left` when that merge's turn comes. Its
+last piece is then `left`, or grew from it leftwards by later merges only. Pieces get their `place`
+in an order that keeps all those together, so the test is a range.
 
 Pieces are UTF-8 bytes, with a plain space for the model's word mark.
 """
 
+from bisect import bisect_left
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -23,19 +22,10 @@ WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 NEVER = 2**31 - 1
 # How far an unknown character scores below the worst piece, as in the library.
 UNKNOWN_PENALTY = 10
-UNMERGED = {"rank": NEVER, "cut": None, "heads": None, "tails": None}
-PIECES = pa.schema(
-    {
-        "piece": pa.binary(),
-        "id": pa.int32(),
-        "score": pa.float64(),
-        "rank": pa.int32(),
-        "cut": pa.int32(),
-        "heads": pa.list_(pa.int32()),
-        "tails": pa.list_(pa.int32()),
-    }
-)
+# A single character or byte needs no merge, so any piece may stand before it.
+UNMERGED = {"place": -1, "right_length": 1, "first_place": -1, "last_place": NEVER}
 
+Edges = dict[bytes, dict[str, Any]]
 Kind = ModelProto.SentencePiece
 
 
@@ -43,8 +33,10 @@ class PieceModel:
     """A unigram or BPE model that loses nothing: it has byte fallback and does not normalise.
 
     Attributes:
-        pieces: A table in the form `PIECES`.
-        spellings: For each id, its word marks and its other bytes, each as a Latin-1 character.
+        pieces: Each `piece`, a `number` that grows with its length, and as `edges` all pieces that
+            it ends in, longest first.
+        spellings: For each id, the bytes that it decodes to.
+        openings: The same for an id at the start of a text, where the prefix is taken off.
         prefix: What is put before a text that is not empty.
         longest: The length in bytes of the longest piece.
     """
@@ -53,9 +45,22 @@ class PieceModel:
         model = ModelProto.FromString(Path(path).read_bytes())
         _require_support(model, path)
         self.prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
+        self.is_bpe = model.trainer_spec.model_type == TrainerSpec.BPE
         self.spellings = [_spelling(model, piece) for piece in model.pieces]
-        self.pieces = pa.Table.from_pylist(self._rows(model), PIECES)
-        self.longest = max(map(len, self.pieces["piece"].to_pylist()))
+        self.openings = [
+            spelling.removeprefix(self.prefix.encode()) if piece.type == Kind.NORMAL else spelling
+            for piece, spelling in zip(model.pieces, self.spellings)
+        ]
+        edges = self._edges(model)
+        self.longest = max(map(len, edges))
+        rows = []
+        for number, piece in enumerate(sorted(edges, key=len)):
+            ends = [edges[piece[cut:]] for cut in range(len(piece)) if piece[cut:] in edges]
+            rows.append({"piece": piece, "number": number, "edges": ends})
+        fields = dict.fromkeys(UNMERGED, pa.int32()) if self.is_bpe else {"score": pa.float64()}
+        edge = pa.struct(fields | {"length": pa.int32(), "id": pa.int32()})
+        columns = {"piece": pa.binary(), "number": pa.int32(), "edges": pa.list_(edge)}
+        self.pieces = pa.Table.from_pylist(rows, pa.schema(columns))
 
     def word_starts(self) -> np.ndarray:
         """For each two bytes, whether the second starts a character and no piece joins them."""
@@ -66,31 +71,16 @@ class PieceModel:
                 starts[pair] = False
         return starts
 
-    def _rows(self, model: ModelProto) -> list[dict[str, Any]]:
+    def _edges(self, model: ModelProto) -> Edges:
         def of_kind(kind: int) -> dict[bytes, int]:
-            return {
-                self.spellings[index].replace(WORD_MARK, " ").encode("latin-1"): index
-                for index, piece in enumerate(model.pieces)
-                if piece.type == kind
-            }
+            return {self.spellings[at]: at for at, it in enumerate(model.pieces) if it.type == kind}
 
-        ids = of_kind(Kind.NORMAL)
-        scores = {piece: model.pieces[index].score for piece, index in ids.items()}
-        if model.trainer_spec.model_type == TrainerSpec.BPE:
-            order = {score: at for at, score in enumerate(sorted({*scores.values()}, reverse=True))}
-            ranks = {piece: order[score] for piece, score in scores.items()}
-            rows = [{"score": 0.0, **_merges(piece, ranks)} for piece in ids]
-        else:
-            rows = [{"score": scores[piece], **UNMERGED} for piece in ids]
-        rows = [{"piece": piece, "id": ids[piece], **row} for piece, row in zip(ids, rows)]
-
-        # A character's first byte bears the penalty, so bytes are used only where nothing else is.
-        unknown = min(row["score"] for row in rows) - UNKNOWN_PENALTY
-        for byte, index in of_kind(Kind.BYTE).items():
-            if byte not in ids:
-                score = 0.0 if 0x80 <= byte[0] < 0xC0 else unknown
-                rows.append({"piece": byte, "id": index, "score": score, **UNMERGED})
-        return rows
+        scores = {piece: model.pieces[at].score for piece, at in of_kind(Kind.NORMAL).items()}
+        edges = _bpe_edges(scores) if self.is_bpe else _unigram_edges(scores)
+        return {
+            piece: {**edges.get(piece, UNMERGED), "length": len(piece), "id": index}
+            for piece, index in (of_kind(Kind.BYTE) | of_kind(Kind.NORMAL)).items()
+        }
 
 
 def _require_support(model: ModelProto, path: str) -> None:
@@ -110,31 +100,52 @@ def _require_support(model: ModelProto, path: str) -> None:
         raise ValueError(f"{path} {' and '.join(found)}")
 
 
-def _spelling(model: ModelProto, piece: Kind) -> str:
-    if piece.type == Kind.CONTROL:
-        return ""
+def _spelling(model: ModelProto, piece: Kind) -> bytes:
     if piece.type == Kind.BYTE:
-        return chr(int(piece.piece[3:5], 16))
-    text = model.trainer_spec.unk_surface if piece.type == Kind.UNKNOWN else piece.piece
-    return WORD_MARK.join(part.encode().decode("latin-1") for part in text.split(WORD_MARK))
+        return bytes.fromhex(piece.piece[3:5])
+    if piece.type == Kind.UNKNOWN:
+        return model.trainer_spec.unk_surface.encode()
+    return b"" if piece.type == Kind.CONTROL else piece.piece.replace(WORD_MARK, " ").encode()
+
+
+def _unigram_edges(scores: dict[bytes, float]) -> Edges:
+    # An unknown character's first byte bears the whole penalty.
+    unknown = min(scores.values()) - UNKNOWN_PENALTY
+    fallback = {bytes([byte]): 0.0 if 0x80 <= byte < 0xC0 else unknown for byte in range(256)}
+    return {piece: {"score": score} for piece, score in (fallback | scores).items()}
+
+
+def _bpe_edges(scores: dict[bytes, float]) -> Edges:
+    # A piece's history lists the merges by which its last character grew into it. Later merges
+    # have lower scores, so in sorted order they follow right after what they grew from.
+    parts = {piece: _last_merge(piece, scores) for piece in sorted(scores, key=len)}
+    histories = {None: ()}
+    for piece, (_, right) in parts.items():
+        histories[piece] = (*histories[right], (scores[piece], piece))
+    in_order = sorted(histories.values())
+
+    edges = {}
+    for piece, (left, right) in parts.items():
+        edges[piece] = UNMERGED | {"place": bisect_left(in_order, histories[piece])}
+        if right:
+            edges[piece] |= {
+                "right_length": len(right),
+                "first_place": edges[left]["place"],
+                "last_place": bisect_left(in_order, (*histories[left], (scores[piece],))) - 1,
+            }
+    return edges
 
 
-def _merges(piece: bytes, ranks: dict[bytes, int]) -> dict[str, Any]:
-    """Replay the merges that make one piece from its characters."""
-    symbols = [character.encode() for character in piece.decode()]
-    if not all(symbol in ranks for symbol in symbols):
+def _last_merge(piece: bytes, scores: dict[bytes, float]) -> tuple[bytes | None, bytes | None]:
+    """The two symbols that are joined last when a piece is made from its characters."""
+    symbols, merged, previous = [letter.encode() for letter in piece.decode()], (None, None), -NEVER
+    if not all(symbol in scores for symbol in symbols):
         raise ValueError(f"the piece {piece!r} has a character that is no piece")
-    heads = [-1] * (len(piece) - 1) + [NEVER]
-    tails, rank, cut = heads.copy(), -1, None
     while len(symbols) > 1:
-        options = ((ranks.get(a + b, NEVER), at) for at, (a, b) in enumerate(pairwise(symbols)))
-        previous, (rank, at) = rank, min(options)
-        if not previous <= rank < NEVER:
-            raise ValueError(f"the piece {piece!r} is not made by merges in the order of rank")
-        if at == 0:
-            cut = len(symbols[0])
-            heads[cut - 1] = rank
-        if at == len(symbols) - 2:
-            tails[len(symbols[-1]) - 1] = rank
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return {"rank": rank, "cut": cut, "heads": heads, "tails": tails}
+        pairs = enumerate(map(b"".join, pairwise(symbols)))
+        turn, at = min((-scores.get(pair, -NEVER), at) for at, pair in pairs)
+        if not previous <= turn < NEVER:
+            raise ValueError(f"the piece {piece!r} is not made by merges in the order of score")
+        merged, previous = (symbols[at], symbols[at + 1]), turn
+        symbols[at : at + 2] = [b"".join(merged)]
+    return merged

@@ -160,12 +160,8 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_lattice(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     model = PieceModel(tokenizer_path(PIECE_MODEL))
-    return sentence_pieces.encode(read_table(spark, folder, "documents"), model).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        "ids",
-        (sentence_pieces.decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode(read_table(spark, folder, "documents"), model)
+    return encoded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids", "round_trip")
 
 
 def url_cascade(spark: SparkSession, folder: str) -> DataFrame:

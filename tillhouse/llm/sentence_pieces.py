@@ -4,7 +4,7 @@ Texts are cut into words wherever no piece can span the cut. Each distinct word
 segmented once, on the lattice, and a document's ids are those of its words end to end.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,46 +29,44 @@ BYTES_AT_ONCE = 12 << 20
 WORDS_PER_TASK = 25_000
 IDS = pa.list_(pa.int32())
 
+Cutter = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[pa.RecordBatch, Chunks]]]
+
 
 def encode(
     documents: DataFrame, model: PieceModel, *, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """For each row its `doc_id`, its `text` and its `ids`, without begin or end ids.
+    """For each row its `doc_id`, its `ids` and `round_trip`: whether they decode to its text.
 
     The segmented words are broadcast, the most frequent first, up to `broadcast_bytes`. Any others
     reach their documents through joins, which shuffle the texts once.
 
-    A null text is empty and has no ids. Texts and words of any length are encoded whole, repeated
-    rows and null ids each get their row, and other columns are ignored. Among unigram paths of
-    equal score, that with the longer last piece wins.
+    No begin or end id is added, so a null or empty text has no ids. Texts and words of any length
+    are encoded whole, repeated rows and null ids each get their row, and other columns are ignored.
+    Among unigram paths of equal score, that with the longer last piece wins.
     """
-    marked = F.concat(F.lit(model.prefix), F.replace("text", F.lit(WORD_MARK), F.lit(" ")))
-    texts = documents.select("doc_id", whole_text().alias("text")).select(
-        "doc_id",
-        F.col("text").alias("source"),
-        F.when(F.col("text") == "", "").otherwise(marked).alias("text"),
-    )
-    word_starts = model.word_starts()
-    lexicon = _lexicon(texts, model, word_starts)
+    texts = documents.select("doc_id", whole_text().alias("text"))
+    cutter, decoder = _word_cutter(model), _decoder(model)
+    lexicon = _lexicon(texts, model, cutter)
     entry_bytes = F.octet_length("word") + 4 * F.size("ids") + 8
     is_frequent, are_all = frequent_within(lexicon, entry_bytes, broadcast_bytes)
     frequent = lexicon.where(is_frequent).select("word", "ids").toArrow()
     frequent = documents.sparkSession.sparkContext.broadcast(frequent)
     if not are_all:
-        texts = _with_rare_words(texts, lexicon.where(~is_frequent), frequent, word_starts)
+        texts = _with_rare_words(texts, lexicon.where(~is_frequent), frequent, cutter)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _words(batches, word_starts):
+        for batch, words in cutter(batches):
             known = frequent.value.to_batches()
             if not are_all:
                 known.append(pa.RecordBatch.from_struct_array(batch["rare"].flatten()))
             ids_by_word = _look_up(words.distinct, known)
             for rows, part in words.parts():
-                columns = [batch["doc_id"][rows], batch["source"][rows], part.joined(ids_by_word)]
-                yield pa.record_batch(columns, ["doc_id", "text", "ids"])
+                ids, some = part.joined(ids_by_word), batch[rows]
+                returns = pc.equal(decoder(ids), some["text"].cast(pa.binary()))
+                yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids, "round_trip": returns})
 
     id_type = dict(texts.dtypes)["doc_id"]
-    return texts.mapInArrow(assemble, f"doc_id {id_type}, text string, ids array<int>")
+    return texts.mapInArrow(assemble, f"doc_id {id_type}, ids array<int>, round_trip boolean")
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -77,21 +75,46 @@ def decode(ids: Column, model: PieceModel) -> Column:
     Control ids, null ids and ids outside the model stand for nothing, and bytes that are not UTF-8
     become U+FFFD. Encoding and decoding gives a text back, except that U+2581 becomes a space.
     """
-    # Latin-1 has one character per byte, so pieces can be joined as text even inside a character.
-    separator = "\N{LATIN CAPITAL LETTER A WITH MACRON}"
-    spellings = F.split(F.lit(separator.join(model.spellings)), separator)
-    joined = F.array_join(F.transform(ids, lambda index: F.get(spellings, index)), "")
-    if model.prefix:
-        joined = F.regexp_replace(joined, rf"\A{WORD_MARK}", "")
-    data = F.encode(F.replace(joined, F.lit(WORD_MARK), F.lit(" ")), "ISO-8859-1")
-    return F.make_valid_utf8(data.cast("string"))
+    return F.make_valid_utf8(F.arrow_udf(_decoder(model), "binary")(ids).cast("string"))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
+    size = len(model.spellings)
+    table = pa.array([*model.spellings, b"", *model.openings])
+    is_written = np.array([*map(bool, model.spellings), False])
+
+    def to_bytes(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(size).to_numpy()
+        ids = np.where((ids < 0) | (ids > size), size, ids)
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        written = np.append(np.flatnonzero(is_written[ids]), len(ids))
+        firsts = written[np.searchsorted(written, offsets[:-1])]
+        ids[firsts[firsts < offsets[1:]]] += size + 1
+        spelled = pa.ListArray.from_arrays(offsets, table.take(ids), mask=lists.is_null())
+        return pc.binary_join(spelled, b"")
+
+    return to_bytes
 
 
-def _lexicon(texts: DataFrame, model: PieceModel, word_starts: np.ndarray) -> DataFrame:
+def _word_cutter(model: PieceModel) -> Cutter:
+    """A function that gives rows in small batches, each with its texts cut into words."""
+    word_starts, prefix = model.word_starts(), model.prefix
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Chunks]]:
+        for batch in smaller_batches(batches, BYTES_AT_ONCE):
+            texts = pc.replace_substring(batch["text"].cast(pa.string()), WORD_MARK, " ")
+            prefixes = pc.if_else(pc.equal(texts, ""), "", prefix)
+            marked = pc.binary_join_element_wise(prefixes, texts, "")
+            yield batch, cut_texts(marked, lambda data, _: word_starts[np.roll(data, 1), data])
+
+    return cut
+
+
+def _lexicon(texts: DataFrame, model: PieceModel, cutter: Cutter) -> DataFrame:
     """Each distinct `word` of the corpus with its `occurrences` and `ids`."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _words(batches, word_starts):
+        for _, words in cutter(batches):
             yield pa.record_batch({"word": words.distinct, "occurrences": np.bincount(words.codes)})
 
     vocabulary, most_words = unique_numbers(
@@ -102,17 +125,18 @@ def _lexicon(texts: DataFrame, model: PieceModel, word_starts: np.ndarray) -> Da
         "word_id",
     )
     tasks = max(shuffle_partitions(texts.sparkSession), most_words // WORDS_PER_TASK)
-    segmented = segment_words(vocabulary.repartition(tasks, "word_id"), model)
+    dealt = vocabulary.repartition(tasks, "word_id")
+    segmented = segment_words(dealt, model).join(dealt.hint("shuffle_hash"), "word_id")
     return scratch_table(segmented.drop("word_id"), "lexicon")
 
 
 def _with_rare_words(
-    texts: DataFrame, rare: DataFrame, frequent: Broadcast, word_starts: np.ndarray
+    texts: DataFrame, rare: DataFrame, frequent: Broadcast, cutter: Cutter
 ) -> DataFrame:
     """Add `rare`: the `word` and `ids` of each word in the text that was not broadcast."""
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words in _words(batches, word_starts):
+        for batch, words in cutter(batches):
             is_missing = _look_up(words.distinct, frequent.value.to_batches()).is_null()
             is_wanted = is_missing.to_numpy(zero_copy_only=False)[words.codes]
             keys = np.unique(words.owners()[is_wanted] << 32 | words.codes[is_wanted])
@@ -131,13 +155,6 @@ def _with_rare_words(
     return lookup(hashed, by_text, ["text_hash"], spread_by=["doc_id"])
 
 
-def _words(
-    batches: Iterable[pa.RecordBatch], word_starts: np.ndarray
-) -> Iterator[tuple[pa.RecordBatch, Chunks]]:
-    for batch in smaller_batches(batches, BYTES_AT_ONCE):
-        yield batch, cut_texts(batch["text"], lambda data, _: word_starts[np.roll(data, 1), data])
-
-
 def _look_up(words: pa.Array, known: list[pa.RecordBatch]) -> pa.ListArray:
     """The `ids` of distinct words, or null. Only these words are hashed into a table."""
     entries = pa.chunked_array([part["word"] for part in known], words.type)
