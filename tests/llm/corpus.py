@@ -88,7 +88,7 @@ def assert_same_bag(actual: Iterable[Sequence], expected: Iterable[Sequence]) ->
     """Exactly the same rows, as often, in any order."""
 
     def bag(rows: Iterable[Sequence]) -> Counter:
-        return Counter(tuple(tuple(it) if isinstance(it, list) else it for it in row) for row in rows)
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows)
 
     found, wanted = bag(actual), bag(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])

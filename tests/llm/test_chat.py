@@ -22,7 +22,7 @@ def turns(spark, tmp_path):
 
 def digests(rows):
     for conversation in {row[0] for row in rows}:
-        own = [(turn, role or "", text or "") for key, turn, role, text in rows if key == conversation]
+        own = [(row[1], row[2] or "", row[3] or "") for row in rows if row[0] == conversation]
         own.sort(key=lambda row: (row[0] is None, row[0] or 0, *row[1:]))
         whole = "".join(f"{role}\n{text}\n" for _, role, text in own)
         trained = "".join(text for _, role, text in own if role == "assistant")
@@ -63,8 +63,8 @@ def test_no_control_string_survives_escaping(turns):
 
 def test_the_examples_of_a_long_conversation_are_shared_among_tasks(turns):
     table = turns((1, turn, ["user", "assistant"][turn % 2], f"text {turn}") for turn in range(200))
-    shared = prefix_examples(table, chars_per_task=20_000).withColumn("task", F.spark_partition_id())
-    found = shared.collect()
+    shared = prefix_examples(table, chars_per_task=20_000)
+    found = shared.withColumn("task", F.spark_partition_id()).collect()
     assert_same_bag((row[:-1] for row in found), prefix_examples(table).collect())
     assert len({row.task for row in found}) > 2
 

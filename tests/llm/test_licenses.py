@@ -23,7 +23,7 @@ NOTICES = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache License, Version 2.0.": ["apache-2.0"],
     "GNU Lesser General Public License v2.1": ["lgpl-2.1"],
-    "GNU General Public License, version 3. All rights reserved.": ["all-rights-reserved", "gpl-3.0"],
+    "GNU General Public License v3. All rights reserved.": ["all-rights-reserved", "gpl-3.0"],
     "Licensed under CC BY-NC 4.0.": ["cc-by-nc-4.0"],
     "Creative Commons Attribution-NonCommercial-ShareAlike": ["cc-by-nc-sa"],
     "// SPDX-License-Identifier: MIT": ["mit"],
@@ -33,8 +33,8 @@ NOTICES = {
     "submit license, émit license, mit licenses": [],
 }
 FRAGMENTS = [
-    *("MIT ", "License ", "mit-license\n", "Apache_", "General Public License, ", "lesser ", "GNU "),
-    *("version 2.0 ", "v3 ", "CC BY ", "NC ", "plate ", "licensed under ", "é", "not "),
+    *("MIT ", "License ", "mit-license\n", "Apache_", "General Public License, ", "lesser "),
+    *("GNU ", "version 2.0 ", "v3 ", "CC BY ", "NC ", "plate ", "licensed under ", "é", "not "),
 ]
 
 
@@ -94,7 +94,7 @@ def test_priority_decides_between_overlapping_signatures(spark, tmp_path, order,
 
 
 def test_every_match_of_a_signature_holds_its_keyword():
-    @settings(max_examples=10, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+    @settings(max_examples=10, deadline=None, database=None, suppress_health_check=[*HealthCheck])
     @given(st.data())
     def check(signatures, data):
         for signature in signatures:

@@ -54,7 +54,7 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
     assert checked_recall(hilbert_neighbours(spark, folder).collect(), rows) >= 0.95
 
 
-def test_clusters_and_copies_of_uneven_length_need_narrow_windows(large_spark, tmp_path, monkeypatch):
+def test_clusters_and_copies_need_narrow_windows(large_spark, tmp_path, monkeypatch):
     random = np.random.default_rng(1)
     matrix = random.normal(size=(60, 24))[random.integers(60, size=6000)]
     matrix = (matrix + random.normal(0, 0.05, matrix.shape)) * random.uniform(0.9, 1, (6000, 1))

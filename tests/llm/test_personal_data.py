@@ -54,7 +54,7 @@ HARMLESS = [
 
 def is_valid(kind, written):
     digits = [int(digit) for digit in re.findall("[0-9]", written)][::-1]
-    luhn = sum(digit if at % 2 == 0 else 2 * digit - 9 * (digit > 4) for at, digit in enumerate(digits))
+    luhn = sum(2 * digit - 9 * (digit > 4) if at % 2 else digit for at, digit in enumerate(digits))
     if kind == "ip":
         return max(map(int, written.split("."))) <= 255
     if kind == "card":
@@ -78,7 +78,8 @@ def test_plain_spans_equal_those_of_the_patterns(spark, tmp_path, data_root):
         spans = plain_spans(text)
         counts = (sum(span.startswith(kind) for span in spans) for kind in KINDS)
         expected.append((key, *counts, sha256(",".join(spans).encode()).hexdigest()))
-    found, text_of = personal_data_spans(spark, write_documents(tmp_path, rows)).collect(), dict(rows)
+    found = personal_data_spans(spark, write_documents(tmp_path, rows)).collect()
+    text_of = dict(rows)
     assert_same_bag((row[:-1] for row in found), expected)
     assert all(set(plain_spans(text_of[row.doc_id])) <= set(row.spans.split(",")) for row in found)
 
@@ -97,7 +98,7 @@ def test_ordinary_words_are_left_alone(text):
 
 
 def test_texts_that_skip_the_transducers_lose_no_span():
-    fragments = ["jo", "ex.org", " at ", " dot ", "one", "six ", "plus ", "1.", "+", "555 ", " ", "@"]
+    fragments = ["jo", "ex.org", " at ", " dot ", "one", "six ", "plus ", "1.", "555 ", *"+ @"]
     lines = "\n".join(jumbles(2, fragments * 2 + ["\n"] * 9, 3000)).split("\n")
     for line, triggers in zip(lines, pc.match_substring_regex(lines, TRIGGER).to_pylist()):
         assert triggers or find_spans(line) == find_spans(line, may_be_disguised=False)

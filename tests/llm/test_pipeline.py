@@ -8,7 +8,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import assert_same_bag, documents, odd_rows, prose, write_documents, write_table
+from tests.llm.corpus import (
+    assert_same_bag,
+    documents,
+    odd_rows,
+    prose,
+    write_documents,
+    write_table,
+)
 from tillhouse.llm import queries
 from tillhouse.llm.tokenizing import tokenizer_path
 

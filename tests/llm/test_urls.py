@@ -14,7 +14,8 @@ from tillhouse.llm.urls import CASCADE_BYTES, judge_urls
 
 HOSTS = [
     *("org", "Example.ORG", "a.b.example.org", "notexample.org", "example.org.", "example.org:80"),
-    *("É.com", "u@x.com", "", "free-bets.example.com", "alphabets.example.com", "a." * 3000 + "org"),
+    *("É.com", "u@x.com", "", "free-bets.example.com", "alphabets.example.com"),
+    "a." * 3000 + "org",
 ]
 PATHS = ["", "/", "/es", "/es/", "/ES/", "/en/12?x=/", "/fr/#a", "/de/\n", "?u=://a.org/", "#/es/"]
 URLS = [None, "", "example.org/es/", "://", *(f"x://{h}{p}" for h, p in product(HOSTS, PATHS))]

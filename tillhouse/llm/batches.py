@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 
 
 class Chunks(NamedTuple):
-    """Texts cut into chunks: text `i` is the chunks `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
+    """Texts cut into chunks: text `i` is `distinct[codes[offsets[i]:offsets[i + 1]]]`."""
 
     distinct: pa.Array
     codes: np.ndarray

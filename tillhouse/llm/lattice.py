@@ -54,7 +54,8 @@ def _best_path(lattice: Column, model: PieceModel) -> Column:
             return F.when(is_on_path, F.array_append(ends, start)).otherwise(ends)
 
         last = F.size(lattice)
-        ends = let(F.sequence(last, F.lit(1)), lambda back: _fold(back, last, follow, model.longest))
+        backwards = F.sequence(last, F.lit(1))
+        ends = let(backwards, lambda positions: _fold(positions, last, follow, model.longest))
         return F.transform(F.slice(F.reverse(ends), 2, last), lambda end: best[end].id)
 
     def extend(best: Column, edges: Column) -> Column:

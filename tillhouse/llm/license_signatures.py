@@ -219,7 +219,8 @@ HINTS = [
     ("non-commercial", "only", "for non ?commercial (use|purposes) only"),
     ("non-commercial", "commercial", "not for commercial (use|purposes)"),
     ("research-only", "research", "for (academic )?research (use|purposes) only"),
-    ("no-ai-training", "train", "not be used to train (ai|artificial intelligence|language models)"),
+    ("no-ai-training", "train", "not be used to train (ai|artificial intelligence)"),
+    ("no-ai-training", "train", "not be used to train language models"),
     ("no-ai-training", "mining", "text and data mining( rights)?( are| is)? (reserved|prohibited)"),
     ("creative-commons", "commons", f"creative commons ({LICENSE}|lizenz)"),
     ("creative-commons", "commons", "(licence|licencia) creative commons"),

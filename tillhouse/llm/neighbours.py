@@ -153,8 +153,8 @@ def _search_windows(
                 first = some["first"].to_numpy()[:, None]
                 in_window = (first <= positions) & (positions < first + width)
                 query, row, score = _best(_vectors(some, size), candidates, k, in_window)
-                found = pa.StructArray.from_arrays([-score, candidates.ids[row]], ["cost", "vec_id"])
-                best = lists_by_owner(query, found, len(some))
+                found = pa.record_batch({"cost": -score, "vec_id": candidates.ids[row]})
+                best = lists_by_owner(query, found.to_struct_array(), len(some))
                 yield some.select(["vec_id", "block"]).append_column("best", best)
 
     position, is_query = F.col("position"), F.col("is_query")

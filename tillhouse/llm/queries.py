@@ -126,7 +126,7 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the undisguised spans, and all spans."""
+    """Each document's personal data: counts and a digest of the plain spans, and all spans."""
 
     def written(spans: str) -> Column:
         each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))

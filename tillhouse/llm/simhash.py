@@ -189,7 +189,7 @@ def _split(members: DataFrame, max_bits: int, shard_rows: int, trees: int) -> Da
         members.withColumns({"lane": own_lane, "is_guide": F.lit(False)})
         .unionByName(guides.withColumns({"lane": every_lane, "is_guide": F.lit(True)}))
         .groupBy(*lane)
-        .applyInArrow(route, "tree int, shard bigint, leaf bigint, fingerprint bigint, dense boolean")
+        .applyInArrow(route, "tree int, shard long, leaf long, fingerprint long, dense boolean")
         .select("tree", F.xxhash64("shard", "leaf").alias("shard"), "fingerprint", "dense")
     )
 

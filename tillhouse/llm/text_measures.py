@@ -1,6 +1,6 @@
 """The measurements that quality rules look at, taken from a batch of texts at once.
 
-Words are separated by ASCII white space. Lines are separated by `\\n` and count if they have a word.
+Words are separated by ASCII white space, and lines by `\\n`. A line counts if it has a word.
 """
 
 import numpy as np

@@ -42,8 +42,8 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     probe = PROBE + " and  ".join(added)
     chunks = tokenizer.cut(pa.array([probe]))
     by_chunk = chunks.joined(tokenizer.ids(chunks.distinct))[0].as_py()
-    is_plain = not any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in tokenizer.added)
-    if not is_plain or by_chunk != tokenizer.library.encode(probe, add_special_tokens=False).ids:
+    spills = any(t.normalized or t.single_word or t.lstrip or t.rstrip for t in tokenizer.added)
+    if spills or by_chunk != tokenizer.library.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"{path} does not encode each word independently of its neighbours")
     return spark.sparkContext.broadcast(definition)
 
@@ -64,7 +64,7 @@ class ChunkTokenizer:
         self._starts_word = ~_byte_set(SPACE_LEADS + special_leads)
 
     def cut(self, texts: pa.Array) -> Chunks:
-        """Cut before the space or line break that leads a word, and between word and punctuation."""
+        """Cut before the space or line break that leads a word, and before punctuation after one."""
         return cut_texts(texts, self._chunk_starts)
 
     def ids(self, chunks: pa.Array) -> pa.ListArray:
