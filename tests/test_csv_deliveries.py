@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.rows import HEADERS, csv_text, frame, record
+from tests.rows import HEADERS, NOW, by_key, csv_text, frame, record
+from tillhouse.plans.staging import Delivery, stage
 from tillhouse.sources.csv_deliveries import BLOCK_BYTES, list_files, read_records
 from tillhouse.sources.landing import land_files
-from tillhouse.tables import CSV_FILES
+from tillhouse.tables import CSV_FILES, FILE_IDENTITY, FILE_LOADS, STAGING, UNDECODABLE
 
 PIECES = ["a", "1", " ", ",", '"', '""', "\n", "\r\n", "\n\n", "\r", "\\", "é", "\U0001f3ec", "\0"]
 
@@ -36,7 +37,8 @@ def python_records(name: str, text: str) -> list[tuple]:
 
 
 def spark_records(spark, inbox, **options) -> list:
-    return read_records(list_files(spark, str(inbox)), **options).drop("received_at").collect()
+    records = read_records(list_files(spark, str(inbox)), **options)
+    return records.drop("received_at", UNDECODABLE).collect()
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1000, 61, 7])
@@ -49,6 +51,49 @@ def test_records_do_not_depend_on_where_files_are_cut(spark, tmp_path, block_byt
     assert_same_rows(spark_records(spark, tmp_path, block_bytes=block_bytes), expected)
 
 
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1000, 61, 7])
+def test_broken_quoting_is_read_alike_at_every_size(spark, tmp_path, block_bytes):
+    random, expected = Random(block_bytes), []
+    for number in range(40):
+        body = random.choices([*PIECES, ",", ',"', '",'], k=random.choice([5, 50, 900]))
+        text = ",".join(HEADERS) + "\n" + "".join(body)
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        expected += python_records(f"{number}.csv", text)
+    assert_same_rows(spark_records(spark, tmp_path, block_bytes=block_bytes), expected)
+
+
+@pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 61])
+def test_damaged_files_are_loaded_rightly_or_reported(spark, warehouse, tmp_path, block_bytes):
+    (inbox := tmp_path / "inbox").joinpath("north").mkdir(parents=True)
+    streets = [record(store_location=street) for street in ("Weg", "Mühlweg", "Mählweg")]
+    for name, data in {
+        "latin1.csv": csv_text(streets).encode("latin-1"),
+        "header.csv": csv_text(streets[:1], [*HEADERS, "Größe"]).encode("latin-1"),
+        "cr.csv": csv_text([record(store_location="A\rB"), record()], lineterminator="\r").encode(),
+        "north/cr.csv": csv_text(streets[1:]).encode(),
+    }.items():
+        (inbox / name).write_bytes(data)
+    files = list_files(spark, str(inbox))
+    delivery = Delivery.of_records(read_records(files, block_bytes), files.select(*FILE_IDENTITY))
+    warehouse.apply(stage, delivery, NOW)
+    assert by_key(warehouse.read(FILE_LOADS), "file_name", "status", "processed", "reason") == {
+        "latin1.csv": ("undecodable", None, "record 2: not UTF-8"),
+        "header.csv": ("undecodable", None, "record 0: not UTF-8"),
+        "cr.csv": ("loaded", 2, None),
+        "north/cr.csv": ("loaded", 2, None),
+    }
+    staged = by_key(warehouse.read(STAGING), "store_location", "quantity")
+    assert staged.keys() == {"A\rB", record()["store_location"], "Mühlweg", "Mählweg"}
+
+
+def test_a_stray_quote_does_not_send_a_large_file_to_one_task(spark, tmp_path):
+    text = csv_text([record(store_location="North")] * 4000).replace(",A,", ',TV 32" wide,', 1)
+    (tmp_path / "large.csv").write_bytes(text.encode())
+    records = read_records(list_files(spark, str(tmp_path)), block_bytes=8000)
+    per_task = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 1400
+
+
 def test_one_large_file_is_shared_among_tasks(spark, tmp_path):
     text = csv_text([record(store_location="1 Main St\nSpringfield, IL 62701")] * 4000)
     (tmp_path / "large.csv").write_bytes(text.encode())
@@ -78,6 +123,7 @@ def test_an_empty_inbox_has_no_records(spark, tmp_path):
 
 def test_landed_files_keep_their_names_and_times(spark, tmp_path):
     names = ["plain.csv", "_hidden", ".dot", "a/b:c*[d].csv", "é %41+.gz", "x~y.landed", ""]
+    names += ["я" * 300, "я" * 301, "x" * 9000, "@" + "0" * 64]
     skipped_hour = datetime(2024, 3, 10, 2, 30, 0, 123400)
     archive = [
         {"file_name": name, "received_at": skipped_hour, "csv_text": csv_text([record()])}

@@ -6,7 +6,7 @@ from pyspark.sql.types import NumericType
 
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.parsing import is_number, parse, strip
-from tillhouse.tables import SALE_COLUMNS, SALE_FIELDS, TIME, SaleField
+from tillhouse.tables import SALE_COLUMNS, SALE_FIELDS, TIME, UNDECODABLE, SaleField
 
 LINEAGE = ("source_file_name", "record_no", "received_at")
 # Stands between the fields in the text that is hashed. Stored hashes depend on it.
@@ -17,13 +17,15 @@ def parse_records(records: DataFrame) -> DataFrame:
     """Strip and type every record, valid or not.
 
     Gives the lineage columns, the ten staging columns, `row_hash` and `raw`. A valid record has a
-    `row_hash`; an invalid one has its fields as delivered in `raw` instead.
+    `row_hash`; an invalid one has its fields as delivered in `raw` instead. Records from
+    files keep their mark `undecodable`; for others it is false.
 
     The hash is the MD5 of the stripped fields with the time in one spelling. Numbers stay as
     written, so `10.5` and `10.50` make different sales.
     """
     stripped = records.select(
         *LINEAGE,
+        UNDECODABLE if UNDECODABLE in records.columns else F.lit(False).alias(UNDECODABLE),
         F.struct(*(field.name for field in SALE_FIELDS)).alias("raw"),
         *(strip(F.col(field.name)).alias(_text_name(field)) for field in SALE_FIELDS),
     )
@@ -40,6 +42,7 @@ def parse_records(records: DataFrame) -> DataFrame:
         *SALE_COLUMNS,
         F.when(is_valid, F.md5(F.concat_ws(HASH_SEPARATOR, *spelled))).alias("row_hash"),
         F.when(~is_valid, F.col("raw")).alias("raw"),
+        UNDECODABLE,
     )
 
 
@@ -71,7 +74,7 @@ def explain_faults(parsed: DataFrame) -> DataFrame:
 def _fault(field: SaleField) -> Column:
     """What is wrong with a field that got no value."""
     raw = F.col(f"raw.{field.name}")
-    reason = F.when(raw.isNull(), "missing")
+    reason = F.when(F.col(UNDECODABLE), UNDECODABLE).when(raw.isNull(), "missing")
     if isinstance(field.kind, NumericType):
         reason = reason.when(is_number(strip(raw), field.kind), "overflow")
     return F.struct(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import total
 from tillhouse.operators.joins import absent_from, lookup
 from tillhouse.operators.records import is_invalid
-from tillhouse.tables import SALE_COLUMNS
+from tillhouse.tables import FILE_IDENTITY, SALE_COLUMNS, UNDECODABLE
 
 ARRIVAL_ORDER = ("received_at", "source_file_name", "record_no")
 
@@ -25,38 +25,40 @@ def unseen_sales(sales: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
-def without_files(sales: DataFrame, faulty_records: DataFrame) -> DataFrame:
-    """Drop every sale of a file that holds one of these records."""
-    faulty = faulty_records.select("source_file_name").distinct()
-    return lookup(sales, faulty, ["source_file_name"], spread_by=["record_no"], how="left_anti")
+def without_files(sales: DataFrame, files: DataFrame) -> DataFrame:
+    """Drop every sale of these files."""
+    return lookup(sales, files, FILE_IDENTITY, spread_by=["record_no"], how="left_anti")
 
 
 def file_report(
     files: DataFrame, parsed: DataFrame, inserted: DataFrame, faults: DataFrame
 ) -> DataFrame:
-    """Per file: whether it loaded, its counts of records, and the first fault if it did not."""
-    name = "source_file_name"
-    fault = F.format_string("record %d: %s %s", "record_no", "field_name", "reason").alias("text")
-    first_faults = faults.groupBy(name).agg(
-        F.min(F.struct("record_no", fault))["text"].alias("reason")
-    )
-    records = parsed.select(
-        name, F.lit(1).alias("processed"), is_invalid().cast("int").alias("invalid")
+    """Per file: its status, its counts of records, and the first fault if it did not load.
+
+    A file that is not UTF-8 throughout has no count of records.
+    """
+    is_decodable = F.col("reason") != UNDECODABLE
+    what = F.when(is_decodable, F.concat_ws(" ", "field_name", "reason")).otherwise("not UTF-8")
+    text = F.format_string("record %d: %s", "record_no", what).alias("text")
+    is_faulty = is_invalid().cast("int").alias("invalid")
+    for entries in (
+        parsed.select(*FILE_IDENTITY, F.lit(1).alias("processed"), is_faulty, UNDECODABLE),
+        inserted.select(*FILE_IDENTITY, F.lit(1).alias("inserted")),
+    ):
+        files = files.unionByName(entries, allowMissingColumns=True)
+    counts = files.groupBy(*FILE_IDENTITY).agg(
+        *(total(count).alias(count) for count in ("processed", "invalid", "inserted")),
+        (F.count_if(UNDECODABLE) > 0).alias(UNDECODABLE),
     )
-    counts = (
-        files.unionByName(records, allowMissingColumns=True)
-        .unionByName(inserted.select(name, F.lit(1).alias("inserted")), allowMissingColumns=True)
-        .groupBy(name)
-        .agg(
-            F.max("received_at").alias("received_at"),
-            *(total(count).alias(count) for count in ("processed", "invalid", "inserted")),
-        )
+    first_faults = faults.groupBy(*FILE_IDENTITY).agg(
+        F.min(F.struct(is_decodable, "record_no", text))["text"].alias("reason")
     )
-    loaded = F.col("invalid") == 0
-    return counts.join(first_faults, name, "left").withColumns(
+    loaded, garbled = F.col("invalid") == 0, F.col(UNDECODABLE)
+    return counts.join(first_faults, list(FILE_IDENTITY), "left").withColumns(
         {
-            "file_name": F.col(name),
-            "status": F.when(loaded, "loaded").otherwise("rejected"),
+            "file_name": F.col("source_file_name"),
+            "status": F.when(loaded, "loaded").when(garbled, UNDECODABLE).otherwise("rejected"),
+            "processed": F.when(~garbled, F.col("processed")),
             "skipped": F.when(loaded, F.col("processed") - F.col("inserted")).otherwise(0),
         }
     )

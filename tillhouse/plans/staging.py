@@ -17,9 +17,7 @@ from tillhouse.sources.csv_deliveries import list_files, read_records
 from tillhouse.sources.parquet import no_rows
 from tillhouse.sources.scratch import checkpoint, checkpoint_with, observed, scratch_table
 from tillhouse.sources.warehouse import Draft
-from tillhouse.tables import FILE_LOADS, QUARANTINE, STAGING
-
-FILE_IDENTITY = ("source_file_name", "received_at")
+from tillhouse.tables import FILE_IDENTITY, FILE_LOADS, QUARANTINE, STAGING
 
 
 @dataclass(frozen=True)
@@ -55,7 +53,8 @@ class Delivery:
         valid = self.parsed.where(~is_invalid())
         if self.files is None or not self.invalid:
             return valid
-        return without_files(valid, self.parsed.where(is_invalid()))
+        faulty = self.parsed.where(is_invalid()).select(*FILE_IDENTITY).distinct()
+        return without_files(valid, scratch_table(faulty, "rejected"))
 
 
 @dataclass(frozen=True)
@@ -92,7 +91,7 @@ def stage(draft: Draft, delivery: Delivery, now: datetime) -> StagingLoad:
         lambda: quarantine(draft, delivery, now),
     )
     if delivery.files is not None:
-        report = file_report(delivery.files, delivery.parsed, load.rows, faults)
+        report = file_report(delivery.files, delivery.parsed, load.sources, faults)
         insert_absent(draft, FILE_LOADS, report.withColumn("batch_id", batch_id(at(now))))
     return load
 
@@ -107,7 +106,7 @@ def quarantine(draft: Draft, delivery: Delivery, now: datetime) -> DataFrame:
 
 
 def _insert_unseen(draft: Draft, delivery: Delivery, now: datetime) -> StagingLoad:
-    unseen = unseen_sales(delivery.sales(), draft.read(STAGING))
+    unseen = checkpoint(unseen_sales(delivery.sales(), draft.read(STAGING)))
     before = draft.version(STAGING)
     inserted = draft.append(
         STAGING, unseen.withColumns({"batch_id": batch_id(at(now)), "loaded_at": at(now)})

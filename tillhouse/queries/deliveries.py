@@ -15,13 +15,13 @@ from tillhouse.queries.inputs import (
 )
 from tillhouse.sources.csv_deliveries import list_files, read_records
 from tillhouse.sources.data_folder import read_table
-from tillhouse.tables import FILE_LOADS, QUARANTINE, RAW_RECORDS, SALE_COLUMNS, STAGING
+from tillhouse.tables import FILE_LOADS, QUARANTINE, RAW_RECORDS, SALE_COLUMNS, STAGING, UNDECODABLE
 
 
 def csv_read_by_header(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the CSV deliveries as written, whatever their column order and quoting."""
     files = list_files(spark, landed_inbox(spark, folder))
-    records = read_records(files).drop("record_no", "received_at")
+    records = read_records(files).drop("record_no", "received_at", UNDECODABLE)
     return records.withColumnRenamed("source_file_name", "file_name")
 
 

@@ -1,20 +1,21 @@
 """Cutting large CSV files into byte ranges of whole records, so that many tasks can read one file.
 
-A line break ends a record only if an even number of quotes precedes it. A task that reads one block
-cannot know that number, so it finds the record starts for both cases. A window over one summary row
-per block then picks the right case. The files are read twice, and their text is never shuffled.
+A line break ends a record only outside a quoted value. A task that reads one block cannot know in
+which state of the grammar the block begins, so it sums the block up for each. A pass over one such
+summary per block then picks the right ones. The files are read twice, and no text is shuffled.
 
 Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019) call this the
 two-pass approach.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -24,9 +25,12 @@ from tillhouse.sources.files import arrow_uri
 from tillhouse.sources.scratch import checkpoint
 
 BLOCKS_PER_TASK = 16
-# To see whether the line after a block's last line break is empty.
-LOOKAHEAD = 2
-SUMMARY = "struct<quotes: bigint, records: array<bigint>, first_start: array<bigint>>"
+QUOTE, COMMA, CR, LF = b'",\r\n'
+# The states of the grammar, and for each a text that leads to it. Right after a closing quote, the
+# next character has the same effect as at the start of a field.
+LINE_START, FIELD_START, IN_PLAIN, IN_QUOTES = range(4)
+LEAD_INS = (b"\n", b",", b"x", b',"x')
+SUMMARY = "array<struct<last_state: int, records: bigint, first_start: bigint>>"
 
 
 def record_ranges(files: DataFrame, block_bytes: int, all_bytes: int) -> DataFrame:
@@ -36,25 +40,32 @@ def record_ranges(files: DataFrame, block_bytes: int, all_bytes: int) -> DataFra
     """
     tasks = max(shuffle_partitions(files.sparkSession), all_bytes // block_bytes // BLOCKS_PER_TASK)
     blocks = (
-        files.withColumn("start", F.explode(F.sequence(F.lit(0), "length", F.lit(block_bytes))))
-        .withColumn("stop", F.col("start") + block_bytes + LOOKAHEAD)
+        files.withColumn("block", F.explode(F.expr(f"sequence(0, length div {block_bytes})")))
+        .withColumn("start", F.col("block") * block_bytes)
+        .withColumn("stop", F.col("start") + block_bytes)
         .repartition(tasks)
     )
-    summaries = _with_bytes(blocks, "summary", SUMMARY, _summarizer(block_bytes))
-
-    in_file = Window.partitionBy("path").orderBy("start")
-    quotes, records = F.col("summary.quotes"), F.col("summary.records")[F.col("parity")]
-    return checkpoint(
-        summaries.withColumn("parity", ((F.sum(quotes).over(in_file) - quotes) % 2).cast("int"))
-        .select(
-            *files.columns,
-            (F.sum(records).over(in_file) - records).alias("first_record_no"),
-            F.col("summary.first_start")[F.col("parity")].alias("start"),
+    summaries = _with_bytes(blocks, "summary", SUMMARY, _summarizer()).drop("start", "stop")
+
+    def cut_file(blocks: pa.Table) -> pa.Table:
+        state, records, starts, numbers = LINE_START, 0, [], []
+        for summary in blocks.sort_by("block")["summary"]:
+            state, found, first_start = summary[state].as_py().values()
+            if found:
+                starts.append(first_start)
+                numbers.append(records)
+                records += found
+        bounds = np.array([*starts, blocks["length"][0].as_py()])
+        return (
+            blocks.drop_columns(["block", "summary"])[: len(starts)]
+            .append_column("first_record_no", pa.array(numbers, pa.int64()))
+            .append_column("start", pa.array(bounds[:-1]))
+            .append_column("stop", pa.array(bounds[1:]))
         )
-        .dropna(subset="start")
-        .withColumn("stop", F.coalesce(F.lead("start").over(in_file), "length"))
-        .repartition(tasks)
-    )
+
+    ranges = files.withColumns(dict.fromkeys(("first_record_no", "start", "stop"), F.expr("0L")))
+    cut = summaries.groupBy("path").applyInArrow(cut_file, ranges.schema)
+    return checkpoint(cut.repartition(tasks))
 
 
 def with_content(ranges: DataFrame) -> DataFrame:
@@ -62,23 +73,36 @@ def with_content(ranges: DataFrame) -> DataFrame:
     return _with_bytes(ranges, "content", "binary", lambda data, start: data)
 
 
-def _summarizer(block_bytes: int) -> Callable[[bytes, int], dict[str, Any]]:
-    def summarize(data: bytes, start: int) -> dict[str, Any]:
-        """A block's quotes, and its records if it begins outside quotes and if inside."""
-        chars = np.frombuffer(data + b"\n" * LOOKAHEAD, np.uint8)
-        own = chars[: min(block_bytes, len(data))]
-        quotes = np.flatnonzero(own == ord('"'))
-        lines = np.flatnonzero(own == ord("\n")) + 1
-        if start == 0:
-            lines = np.insert(lines, 0, 0)
-        lines = lines[chars[lines + (chars[lines] == ord("\r"))] != ord("\n")]
-        parities = np.searchsorted(quotes, lines) % 2
-        cases = [start + lines[parities == parity] for parity in (0, 1)]
-        return {
-            "quotes": len(quotes),
-            "records": [len(starts) for starts in cases],
-            "first_start": [int(starts[0]) if len(starts) else None for starts in cases],
-        }
+def _summarizer() -> Callable[[bytes, int], list[dict[str, Any]]]:
+    def scan(chars: np.ndarray, offset: int) -> dict[str, Any]:
+        """The records that start in a block, given after its lead-in, and its last state."""
+        is_break = (chars == CR) | (chars == LF)
+        runs, run_ends = np.flatnonzero(np.diff(chars == QUOTE, append=False)).reshape(-1, 2).T + 1
+        begins_field = is_break[runs - 1] | (chars[runs - 1] == COMMA)
+        # An even run of quotes changes nothing. An odd one closes an open value, and otherwise
+        # opens one only at the start of a field. So an odd run elsewhere leaves no value open.
+        is_odd = (run_ends - runs) % 2 == 1
+        turns = np.cumsum(is_odd & begins_field)
+        forgotten = np.maximum.accumulate(np.where(is_odd & ~begins_field, turns, 0))
+        is_open = np.append(False, (turns - forgotten) % 2 == 1)
+
+        lines = np.flatnonzero(is_break[:-1] & ~is_break[1:]) + 1
+        starts = offset + lines[~is_open[np.searchsorted(runs, lines)]]
+        if is_open[-1]:
+            state = IN_QUOTES
+        elif is_break[-1]:
+            state = LINE_START
+        elif chars[-1] == QUOTE:
+            state = FIELD_START if is_open[-2] or begins_field[-1] else IN_PLAIN
+        else:
+            state = FIELD_START if chars[-1] == COMMA else IN_PLAIN
+        first_start = int(starts[0]) if len(starts) else None
+        return {"last_state": state, "records": len(starts), "first_start": first_start}
+
+    def summarize(data: bytes, start: int) -> list[dict[str, Any]]:
+        if start == 0 and data.startswith(BOM_UTF8):
+            data, start = data.removeprefix(BOM_UTF8), len(BOM_UTF8)
+        return [scan(np.frombuffer(lead + data, np.uint8), start - len(lead)) for lead in LEAD_INS]
 
     return summarize
 

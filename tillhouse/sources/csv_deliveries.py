@@ -6,39 +6,44 @@ one task once values may hold line breaks. So files are read as text, small ones
 ones in ranges, and split with built-in functions.
 """
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.csv_blocks import record_ranges, with_content
-from tillhouse.sources.landing import file_lineage
-from tillhouse.tables import SALE_FIELDS
+from tillhouse.sources.landing import with_lineage
+from tillhouse.tables import SALE_FIELDS, UNDECODABLE
 
 BLOCK_BYTES = 8 << 20
 
 # A field is an optional quoted part, in which "" is a quote, and then anything up to a comma or a
-# line end. The quantifiers are possessive, so matching takes linear time and constant stack.
-QUOTED = r'"(?:[^"]++|"")*+"'
-FIELD = rf"(?<![^,])(?:{QUOTED})?+[^,]*+"
-RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){QUOTED}|"|\r(?!\n|\z))++'
-BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# line end: LF, CR or both. A quote that is never closed takes the rest of the file. The quantifiers
+# are possessive, so matching takes linear time and constant stack.
+QUOTED = r'"(?:[^"]++|"")*+"?+'
+FIELD = rf",((?:{QUOTED})?+[^,]*+)"
+RECORD = rf'(?:[^"\r\n]++|(?<![^,\r\n]){QUOTED}|")++'
+# Text from one quote to the next within the quoted part, and that next quote if it is doubled.
+BETWEEN_QUOTES = r'\G"([^"]*+)(?:(")(?=")|"|\z)'
 
 
 def list_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The files that are in the folder now. Their `content` is read only where it is used."""
-    size = F.col("_metadata.file_size").alias("length")
-    files = spark.read.format("binaryFile").load(inbox)
-    return files.select(*file_lineage(), "path", size, "content")
+    """The files now in the folder or its subfolders. Their `content` is read only where used."""
+    files = spark.read.format("binaryFile").load(inbox, recursiveFileLookup=True)
+    return with_lineage(files, inbox, F.col("_metadata.file_size").alias("length"), "content")
 
 
 def read_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The records of listed files, as `RAW_RECORDS`; nothing is stripped or checked.
 
     An empty field is empty text. A field that the header or a short record lacks is null. Other
-    columns, surplus fields and empty lines are ignored.
+    columns, surplus fields and empty lines are ignored. A record whose bytes are not UTF-8 has no
+    fields and is marked `undecodable`; such a header is given as record 0.
     """
     is_large = F.col("length") > block_bytes
-    pieces = _with_positions(files.where(~is_large)).withColumn("first_record_no", F.expr("0L"))
+    small = files.where(~is_large).withColumn("content", _without_mark(F.col("content")))
+    pieces = _with_positions(small).withColumn("first_record_no", F.expr("0L"))
     large = files.where(is_large).drop("content")
     if all_bytes := large.agg(F.sum("length")).first()[0]:
         ranges = record_ranges(large, block_bytes, all_bytes)
@@ -50,7 +55,7 @@ def read_records(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
 def _with_positions(first_pieces: DataFrame) -> DataFrame:
     """Add `positions`: where each sale field stands in the header, from 0; -1 if it is absent."""
-    header = F.regexp_extract(_without_mark(_text()), RECORD, 0)
+    header = F.regexp_extract(_text(), RECORD, 0)
     positions = (F.array_position("names", field.header).cast("int") - 1 for field in SALE_FIELDS)
     return (
         first_pieces.withColumn("names", F.transform(_fields(header), _unquote))
@@ -61,20 +66,26 @@ def _with_positions(first_pieces: DataFrame) -> DataFrame:
 
 def _split(pieces: DataFrame) -> DataFrame:
     """The records in pieces of text, each of which has its `positions` and `first_record_no`."""
-    found = F.regexp_extract_all(_text(), F.lit(RECORD), 0)
+    # Latin-1 has one character per byte, so damaged text is split without changing a byte.
+    checked_one_by_one = F.transform(
+        _records(F.decode("content", "ISO-8859-1")),
+        lambda record: F.try_validate_utf8(F.encode(record, "ISO-8859-1").cast("string")),
+    )
+    found = F.when(F.is_valid_utf8(_text()), _records(_text())).otherwise(checked_one_by_one)
     records = pieces.select("*", F.posexplode(found).alias("offset", "record")).select(
         "source_file_name",
         (F.col("first_record_no") + F.col("offset")).alias("record_no"),
         "received_at",
         "positions",
         _fields(F.col("record")).alias("fields"),
+        F.isnull("record").alias(UNDECODABLE),
     )
     values = (
         _unquote(F.get("fields", F.col("positions")[index])).alias(field.name)
         for index, field in enumerate(SALE_FIELDS)
     )
-    return records.where(F.col("record_no") > 0).select(
-        "source_file_name", "record_no", "received_at", *values
+    return records.where((F.col("record_no") > 0) | F.col(UNDECODABLE)).select(
+        "source_file_name", "record_no", "received_at", *values, UNDECODABLE
     )
 
 
@@ -82,14 +93,19 @@ def _text() -> Column:
     return F.col("content").cast("string")
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+def _without_mark(data: Column) -> Column:
+    is_marked = F.substring(data, 1, len(BOM_UTF8)) == F.lit(BOM_UTF8)
+    return F.when(is_marked, F.substr(data, F.lit(len(BOM_UTF8) + 1))).otherwise(data)
+
+
+def _records(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(RECORD), 0)
 
 
 def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(record, F.lit(FIELD), 0)
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inside).otherwise(field)
+    unquoted = F.regexp_replace(field, BETWEEN_QUOTES, "$1$2")
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

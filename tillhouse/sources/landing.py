@@ -1,7 +1,8 @@
 """Landing archived deliveries as files, and reading a file's name and time of receipt back.
 
 A landed file is called `<time received>~<escaped name>.landed`. That keeps the time exact on any
-file system and makes every name safe, including those that Spark would hide or decompress.
+file system and makes every name safe, including those that Spark would hide or decompress. A name
+too long for a file system is replaced by its digest, and kept in a small table in the inbox.
 """
 
 from collections.abc import Iterator
@@ -12,15 +13,19 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.files import Files, arrow_uri
 from tillhouse.tables import TIME
 
 LANDED_NAME = r"\A([0-9-]{10})T([0-9]{2})([0-9]{2})([0-9.]+)~(.*)\.landed\z"
+LONGEST_ESCAPED_NAME = 200
+LONG_NAMES = "_long_names"
 
 
 def land_files(files: DataFrame, inbox: str) -> int:
-    """Write each row (`file_name`, `received_at`, `csv_text`) as a UTF-8 file; return how many.
+    """Write each row (`file_name`, `received_at`, `csv_text`) as a file; return how many.
 
+    Text is written as UTF-8, and binary values as they are.
     Executors write under a hidden name and then rename, so a repeated task does no harm.
     """
     system = Files(files.sparkSession, inbox)
@@ -36,26 +41,45 @@ def land_files(files: DataFrame, inbox: str) -> int:
                 target.move(partial, f"{folder}/{name.as_py()}")
             yield pa.record_batch({"files": [batch.num_rows]})
 
+    escaped = F.url_encode("file_name")
+    is_long = F.length(escaped) > LONGEST_ESCAPED_NAME
+    # Escaping leaves no @, so a digest cannot be taken for a name.
+    digest = F.expr("'@' || sha2(file_name, 256)")
+    long_names = files.where(is_long).select(digest.alias("stem"), "file_name")
+    if not long_names.isEmpty():
+        long_names.write.parquet(f"{inbox}/{LONG_NAMES}/{uuid4().hex}")
+
     stamp = F.translate(F.col("received_at").cast("string"), " :", "T")
-    name = F.concat(stamp, F.lit("~"), F.url_encode("file_name"), F.lit(".landed"))
+    name = F.concat(stamp, F.lit("~"), F.when(is_long, digest).otherwise(escaped), F.lit(".landed"))
     # Spark does not list files of length 0. An empty line holds as many records.
-    text = F.when(F.col("csv_text") == "", "\n").otherwise(F.col("csv_text"))
+    text = F.coalesce(F.nullif(F.col("csv_text").cast("binary"), F.lit(b"")), F.lit(b"\n"))
     placed = files.select(arrow_uri(F.lit(system.uri(inbox))), name, text)
     written = placed.toDF("inbox", "name", "text").mapInArrow(write, "files long")
     return written.agg(F.sum("files")).first()[0] or 0
 
 
-def file_lineage() -> list[Column]:
-    """`source_file_name` and `received_at` of the file being read.
+def with_lineage(files: DataFrame, inbox: str, *columns: Column | str) -> DataFrame:
+    """`source_file_name`, `received_at`, `path` and these columns of a scan of the inbox's files.
 
-    A file that was simply copied into the inbox has its own name and modification time.
+    A file that was simply copied there has its path within the inbox and its modification time.
     """
-    stored = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    system = Files(files.sparkSession, inbox)
+    depth = len([part for part in system.uri(inbox).split("/") if part])
+    within = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]+/+){{1,{depth}}}", "")
+    stored = F.url_decode(F.replace(within, F.lit("+"), F.lit("%2B")))
     is_landed = stored.rlike(LANDED_NAME)
-    name = F.try_url_decode(F.regexp_extract(stored, LANDED_NAME, 5))
+    stem = F.when(is_landed, F.regexp_extract(stored, LANDED_NAME, 5))
     time = F.regexp_replace(stored, LANDED_NAME, "$1 $2:$3:$4").try_cast(TIME)
     modified = F.col("_metadata.file_modification_time").cast(TIME)
-    return [
-        F.coalesce(F.when(is_landed, name), stored).alias("source_file_name"),
+    named = files.select(
+        F.coalesce(F.try_url_decode(stem), stored).alias("source_file_name"),
         F.coalesce(F.when(is_landed, time), modified).alias("received_at"),
-    ]
+        "path",
+        *columns,
+        stem.alias("stem"),
+    )
+    if system.exists(table := f"{inbox}/{LONG_NAMES}"):
+        reader = files.sparkSession.read.schema("stem string, file_name string")
+        named = lookup(named, reader.parquet(f"{table}/*").distinct(), ["stem"], spread_by=["path"])
+        named = named.withColumn("source_file_name", F.coalesce("file_name", "source_file_name"))
+    return named.drop("stem", "file_name")

@@ -33,7 +33,7 @@ class Table:
         unique: Further columns in which no value may repeat.
         foreign_keys: Columns that refer to the column of the same name in another table.
         dated_by: SQL for a row's date. If given, the table is read and replaced by month.
-        sorted_by: The order within a month's files, which lets filters skip Parquet row groups.
+        sorted_by: The order within a dated table's files, which lets filters skip Parquet pages.
     """
 
     name: str
@@ -79,6 +79,11 @@ SALE_FIELDS = (
 )
 SALE_COLUMNS = {sale_field.column: sale_field.kind for sale_field in SALE_FIELDS}
 
+# What tells delivered files apart: one that is delivered anew under a known name is another.
+FILE_IDENTITY = ("source_file_name", "received_at")
+# The mark of a record, and the status of its file, if its bytes are not UTF-8.
+UNDECODABLE = "undecodable"
+
 # A staged sale is complete, and can become a fact, if none of these is null.
 NEEDED_FOR_A_FACT = (
     "customer_id",
@@ -289,6 +294,20 @@ PRODUCT_ISSUES = Table(
 
 INCOMPLETE_SALES = Table("incomplete_sales", {**STAGING.columns, "reason": TEXT}, STAGING.key)
 
-UNMATCHED_SALES = Table("unmatched_sales", {**STAGING.columns, "reason": TEXT}, STAGING.key)
+UNMATCHED_SALES = Table(
+    "unmatched_sales", {**STAGING.columns, "reason": TEXT, "waited_for": TEXT}, STAGING.key
+)
 
-ACCOUNTING_TABLES = (QUARANTINE, FILE_LOADS, PRODUCT_ISSUES, INCOMPLETE_SALES, UNMATCHED_SALES)
+# The locations of stores that were merged into another, each with that store's key.
+STORE_ALIASES = Table(
+    "store_aliases", {"store_location": TEXT, "store_key": BIGINT}, key=("store_location",)
+)
+
+ACCOUNTING_TABLES = (
+    QUARANTINE,
+    FILE_LOADS,
+    PRODUCT_ISSUES,
+    INCOMPLETE_SALES,
+    UNMATCHED_SALES,
+    STORE_ALIASES,
+)
