@@ -74,7 +74,7 @@ def test_only_old_and_safely_stored_sales_leave_staging(warehouse):
         staged(row_hash="recent", loaded_at=NOW),
         staged(row_hash="undated", loaded_at=None),
     ]
-    facts = [fact(row_hash=name) for name in ("loaded", "recent", "undated")]
+    facts = [fact(row_hash=name) for name in ("loaded", "loaded", "recent", "undated")]
     fill(warehouse, {STAGING: sales, FACTS: facts})
     warehouse.apply(load_new_facts, NOW)
     assert warehouse.apply(purge_staging, NOW).collect() == [("batch_1", 2, 1, 10)]

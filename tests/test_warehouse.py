@@ -11,6 +11,7 @@ import pytest
 from tests.rows import by_key, fact, frame, store, write_file
 from tillhouse import Warehouse
 from tillhouse.errors import ConcurrentChange, FailedCheck
+from tillhouse.plans.maintenance import rewrite_by_month
 from tillhouse.plans.upsert import insert_absent, upsert
 from tillhouse.session import side_by_side
 from tillhouse.sources.data_folder import read_table
@@ -53,26 +54,51 @@ def test_a_missing_required_value_stops_the_whole_step(spark, warehouse):
     assert len(warehouse.unused_folders(STORES)) == 1
 
 
-def test_an_upsert_rewrites_only_the_months_that_it_touches(large_spark, tmp_path):
+def test_an_upsert_writes_only_its_rows_and_compaction_drops_the_old(large_spark, tmp_path):
     warehouse = Warehouse(large_spark, str(tmp_path))
     warehouse.apply(upsert, FACTS, frame(large_spark, FACTS, TWO_MONTHS))
+    warehouse.apply(rewrite_by_month, FACTS)
     march, april = warehouse.draft().paths(FACTS)
     changes = [fact("2024-04-05", sales_key=2, quantity=5), fact("2024-04-06", sales_key=3)]
     warehouse.apply(upsert, FACTS, frame(large_spark, FACTS, changes))
+    *kept, written = warehouse.draft().paths(FACTS)
+    assert kept == [march, april] and large_spark.read.parquet(written).count() == 2
     assert quantities(warehouse.read(FACTS)) == {1: 1, 2: 5, 3: 1}
+
+    warehouse.apply(rewrite_by_month, FACTS, [APRIL])
+    plain = large_spark.read.parquet(*warehouse.draft().paths(FACTS))
+    assert quantities(plain) == {1: 1, 2: 5, 3: 1}
     assert march in warehouse.draft().paths(FACTS)
-    assert warehouse.unused_folders(FACTS) == [april]
+    assert {april, written} < set(warehouse.unused_folders(FACTS))
     assert all("2024-04-01" in file for file in warehouse.read(FACTS, [APRIL]).inputFiles())
 
 
-def test_a_small_write_keeps_its_months_in_one_folder(spark, warehouse):
+def test_an_upsert_of_two_rows_with_one_key_changes_nothing(spark, warehouse):
+    for stored in ({}, {1: "first"}):
+        with pytest.raises(FailedCheck, match="repeats a key"):
+            warehouse.apply(upsert, STORES, frame(spark, STORES, [store(1, "a"), store(1, "b")]))
+        assert by_key(warehouse.read(STORES), "store_key", "store_location") == stored
+        warehouse.apply(upsert, STORES, frame(spark, STORES, [store(1, "first")]))
+
+
+def test_a_file_system_without_atomic_renames_is_refused(warehouse):
+    warehouse.root = "s3a://made-up-bucket/warehouse"
+    with pytest.raises(FailedCheck, match="atomic folder rename"):
+        warehouse.apply(Draft.create, FACTS)
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_a_load_of_any_size_keeps_its_months_in_one_folder(request, tmp_path, session):
+    warehouse = Warehouse(spark := request.getfixturevalue(session), str(tmp_path))
     warehouse.apply(Draft.append, FACTS, frame(spark, FACTS, TWO_MONTHS))
+    paths = warehouse.draft().paths(FACTS)
     assert len(warehouse.draft().paths(FACTS)) == 1
     assert warehouse.draft().months(FACTS) == [MARCH, APRIL]
     assert quantities(warehouse.read(FACTS, [APRIL])) == {2: 1}
     assert warehouse.read(FACTS, [date(2024, 5, 1)]).inputFiles() == []
     warehouse.apply(Draft.overwrite, FACTS, frame(spark, FACTS, []), [APRIL])
     assert quantities(warehouse.read(FACTS)) == {1: 1}
+    assert warehouse.draft().paths(FACTS) == paths
 
 
 def test_an_upsert_takes_null_keys_as_equal(spark, warehouse):

@@ -13,7 +13,7 @@ PAIR = ("source_product_id", "product_category")
 
 
 def merge_stores(stores: DataFrame, staged: DataFrame, last_key: int, now: datetime) -> DataFrame:
-    """The whole store dimension after seeing the staged locations.
+    """The rows of the store dimension that the staged locations add or change.
 
     A known location only has `updated_at` touched. A new one is named after its rank among all
     staged locations, in byte order, and gets the key that lies that far above `last_key`.
@@ -21,12 +21,12 @@ def merge_stores(stores: DataFrame, staged: DataFrame, last_key: int, now: datet
     locations = staged.select("store_location").dropna().distinct()
     ranked = number_rows(locations, "rank", order=["store_location"])
     rank, is_new = F.col("rank"), F.col("store_key").isNull()
-    return stores.join(ranked, "store_location", "full").select(
+    return stores.join(ranked, "store_location", "right").select(
         "store_location",
         F.coalesce("store_key", rank + last_key).alias("store_key"),
         F.coalesce("store_name", store_name(rank)).alias("store_name"),
         F.when(is_new, at(now)).otherwise(F.col("created_at")).alias("created_at"),
-        F.when(rank.isNotNull(), at(now)).otherwise(F.col("updated_at")).alias("updated_at"),
+        at(now).alias("updated_at"),
     )
 
 

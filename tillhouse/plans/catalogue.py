@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import FailedCheck
+from tillhouse.functions.conditions import all_present
+from tillhouse.functions.measures import total
 from tillhouse.operators import quality
-from tillhouse.sources.data_folder import table_paths
-from tillhouse.sources.warehouse import Draft
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.data_folder import exported_path
+from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import DAILY, FACTS, WAREHOUSE_TABLES, Table
 
 
@@ -20,8 +23,12 @@ def create_tables(draft: Draft) -> list[str]:
 
 def adopt_tables(draft: Draft, folder: str, tables: Iterable[Table]) -> None:
     """Start missing tables from the files of a data folder, without copying them."""
+    source = Warehouse(draft.spark, folder).draft()
     for table in tables:
-        draft.adopt(table, table_paths(draft.spark, folder, table))
+        if source.exists(table):
+            draft.adopt_from(table, source)
+        else:
+            draft.adopt(table, [exported_path(folder, table)])
 
 
 def check_types(draft: Draft, tables: Iterable[Table]) -> None:
@@ -53,10 +60,7 @@ def describe_tables(draft: Draft, tables: Sequence[Table] = WAREHOUSE_TABLES) ->
 
 
 def audit(draft: Draft) -> DataFrame:
-    """One row per declared key and one for the daily totals, each with its `violations`.
-
-    Not-null rules need no pass of their own: every write checks them.
-    """
+    """One row per declared rule and one for the daily totals, each with its `violations`."""
     days = quality.reconcile_days(draft.read(FACTS), draft.read(DAILY))
     totals = days.agg(
         F.lit(f"{DAILY.name} adds up to {FACTS.name}").alias("check_name"),
@@ -66,6 +70,12 @@ def audit(draft: Draft) -> DataFrame:
     reports = [totals.withColumn("passed", F.col("violations") == 0)]
     for table in WAREHOUSE_TABLES:
         rows = draft.read(table)
+        nulls = rows.agg(
+            F.lit(f"{table.name} has its required values").alias("check_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(~all_present(table.required)).alias("violations"),
+        )
+        reports.append(nulls.withColumn("passed", F.col("violations") == 0))
         for key in (table.key, *((column,) for column in table.unique)):
             report = quality.unique_report(rows, f"{table.name} unique {'+'.join(key)}", key)
             reports.append(report.withColumnRenamed("surplus_rows", "violations"))
@@ -75,3 +85,22 @@ def audit(draft: Draft) -> DataFrame:
             reports.append(report.withColumnRenamed("orphan_rows", "violations"))
     columns = ("check_name", "row_count", "violations", "passed")
     return quality.combine(report.select(*columns) for report in reports)
+
+
+def key_health(draft: Draft, table: Table) -> DataFrame:
+    """One row: the table's `checked_rows`, and its `surplus_rows` and `orphan_rows`.
+
+    Surplus rows repeat a natural key. An orphan lacks the row of at least one of its dimensions.
+    """
+    rows = draft.read(table)
+    repeats = quality.unique_report(rows, table.name, table.unique or table.key)
+    counts = repeats.selectExpr("row_count AS checked_rows", "surplus_rows", "0L AS orphan_rows")
+    if keys := list(table.foreign_keys):
+        references = rows.groupBy(*keys).count()
+        for key, parent in table.foreign_keys.items():
+            known = draft.read(parent).select(key, F.lit(True).alias(f"has_{key}")).distinct()
+            references = lookup(references, known, [key], spread_by=keys)
+        orphans = references.where(~all_present(f"has_{key}" for key in keys))
+        counts = counts.union(orphans.selectExpr("0L", "0L", "count"))
+    sums = (total(name).alias(name) for name in counts.columns)
+    return counts.agg(F.lit(table.name).alias("table_name"), *sums)

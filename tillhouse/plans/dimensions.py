@@ -1,5 +1,6 @@
 """Upserting the store and product dimensions from staged sales."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import dimensions
-from tillhouse.plans.upsert import last_key, note_last_key, upsert
+from tillhouse.operators.joins import absent_from
+from tillhouse.plans.upsert import last_key, note_last_key
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint, observed
 from tillhouse.sources.warehouse import Draft
-from tillhouse.tables import PRODUCT_ISSUES, PRODUCTS, STAGING, STORES, Table
+from tillhouse.tables import PRODUCT_ISSUES, PRODUCTS, STAGING, STORE_ALIASES, STORES, Table
 
 
 @dataclass(frozen=True)
@@ -34,11 +36,14 @@ def upsert_dimensions(
 
 
 def upsert_stores(draft: Draft, now: datetime, staged: DataFrame | None = None) -> DimensionLoad:
-    """Add unseen locations and touch the known ones."""
+    """Add unseen locations and touch the known ones. A merged location does not come back."""
     staged = draft.read(STAGING) if staged is None else staged
+    if not draft.is_empty(STORE_ALIASES):
+        locations = staged.select(*STORE_ALIASES.key).distinct()
+        staged = absent_from(locations, draft.read(STORE_ALIASES), STORE_ALIASES.key)
     after = last_key(draft, STORES)
     merged = dimensions.merge_stores(draft.read(STORES), staged, after, now)
-    return _write_dimension(draft, STORES, merged, after)
+    return _write_dimension(draft, STORES, merged, after, draft.replace)
 
 
 def upsert_products(draft: Draft, now: datetime, staged: DataFrame | None = None) -> DimensionLoad:
@@ -53,17 +58,19 @@ def upsert_products(draft: Draft, now: datetime, staged: DataFrame | None = None
         after = last_key(draft, PRODUCTS)
         merged = dimensions.merge_products(products, pairs, after, now)
         # Otherwise the new products of every run would stay in a file of their own.
-        return _write_dimension(draft, PRODUCTS, merged.hint("rebalance"), after)
+        return _write_dimension(draft, PRODUCTS, merged.hint("rebalance"), after, draft.overwrite)
 
     def report() -> int:
-        return upsert(draft, PRODUCT_ISSUES, dimensions.product_issues(pairs, products))
+        return draft.replace(PRODUCT_ISSUES, dimensions.product_issues(pairs, products))
 
     return side_by_side(draft.spark, merge, report)[0]
 
 
-def _write_dimension(draft: Draft, table: Table, merged: DataFrame, after: int) -> DimensionLoad:
+def _write_dimension(
+    draft: Draft, table: Table, merged: DataFrame, after: int, write: Callable[..., int]
+) -> DimensionLoad:
     key = F.col(*table.key)
     merged, seen = observed(merged, added=F.count_if(key > after), highest=F.max(key))
-    draft.overwrite(table, merged)
+    write(table, merged)
     note_last_key(draft, table, max(after, seen.get["highest"] or 0))
     return DimensionLoad(seen.get["added"], after)

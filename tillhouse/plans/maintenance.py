@@ -22,9 +22,9 @@ from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, STAGING, UNM
 
 
 def rewrite_by_month(draft: Draft, table: Table, months: Months = None) -> None:
-    """Rewrite a dated table, or some months of it, with one folder per month; verify the copy.
+    """Rewrite a table, or some months of it, with one folder per month; verify the copy.
 
-    This divides an adopted table, and it merges the small files that nightly loads leave behind.
+    This divides an adopted table, merges the files of nightly loads and drops superseded rows.
     The next daily run does not take the rewritten rows for new ones.
     """
     source = draft.read(table, months)
@@ -53,10 +53,8 @@ def purge_staging(draft: Draft, before: datetime) -> DataFrame:
     """
     staged = draft.read(STAGING)
     is_old = F.coalesce(F.col("loaded_at") < at(before), F.lit(False))
-    old, seen = checkpoint_with(
-        with_presence(staged.where(is_old), settled_hashes(draft), "row_hash", "is_safe"),
-        purged=F.count_if("is_safe"),
-    )
+    marked = with_presence(staged.where(is_old), settled_hashes(draft), "row_hash", "is_safe")
+    old, seen = checkpoint_with(marked.dropDuplicates(["row_hash"]), purged=F.count_if("is_safe"))
     is_held = ~F.col("is_safe")
     if seen["purged"]:
         kept = staged.where(~is_old).unionByName(old.where(is_held).drop("is_safe"))

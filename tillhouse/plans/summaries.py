@@ -13,32 +13,35 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import at
 from tillhouse.operators import abc
 from tillhouse.operators.daily import daily_aggregate, recompute_groups
+from tillhouse.operators.joins import absent_from
 from tillhouse.operators.like_for_like import compare_year, latest_year, store_flags
-from tillhouse.plans.upsert import replace_keys, upsert
 from tillhouse.sources.parquet import month_of
-from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.sources.scratch import checkpoint_with, scratch_table_with
 from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, Table
 
 
 def load_daily(draft: Draft, facts: DataFrame, now: datetime) -> int:
     """Upsert the aggregate of exactly these facts, and return the number of groups."""
-    return upsert(draft, DAILY, _calculated(daily_aggregate(facts), now))
+    return draft.replace(DAILY, _calculated(daily_aggregate(facts), now))
 
 
 def refresh_daily_groups(draft: Draft, changed_facts: DataFrame, now: datetime) -> int:
     """Recompute the groups of these facts from all stored facts, and return their number.
 
-    A group that has no stored facts left is deleted.
+    Only those groups are written. One that has no stored facts left is deleted.
     """
-    groups, seen = checkpoint_with(
+    groups, seen = scratch_table_with(
         changed_facts.select(*DAILY.key).distinct(),
+        "groups",
         count=F.count("*"),
         months=F.collect_set(month_of(DAILY)),
     )
     if seen["count"]:
         rows = recompute_groups(draft.read(FACTS, seen["months"]), groups)
-        replace_keys(draft, DAILY, groups, _calculated(rows, now), seen["months"])
+        before = draft.version(DAILY)
+        if draft.replace(DAILY, _calculated(rows, now)) < seen["count"]:
+            draft.delete(DAILY, absent_from(groups, draft.read(DAILY, since=before), DAILY.key))
     return seen["count"]
 
 
@@ -55,7 +58,7 @@ def refresh_daily(draft: Draft, now: datetime, from_scratch: bool = False) -> in
 def load_like_for_like(draft: Draft, facts: DataFrame, now: datetime) -> int:
     """Upsert the flags of the latest year in these facts; rows of other years stay."""
     flags = store_flags(compare_year(facts, latest_year(facts)))
-    return upsert(draft, LIKE_FOR_LIKE, _calculated(flags, now))
+    return draft.replace(LIKE_FOR_LIKE, _calculated(flags, now))
 
 
 def rebuild_like_for_like(draft: Draft, year: int, months: Collection[int], now: datetime) -> int:

@@ -5,10 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import FailedCheck
 from tillhouse.operators.joins import absent_from
-from tillhouse.sources.parquet import month_of
-from tillhouse.sources.scratch import checkpoint_with
-from tillhouse.sources.warehouse import Draft, Months
+from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import FACTS, Table
 
 LAST_KEY = "last_key"
@@ -20,27 +19,17 @@ def insert_absent(draft: Draft, table: Table, rows: DataFrame) -> int:
 
 
 def upsert(draft: Draft, table: Table, rows: DataFrame) -> int:
-    """Insert rows, one per key, in place of stored rows with the same key; return their number.
+    """Insert rows in place of stored rows with the same key, and return their number.
 
-    Of a dated table, only the months of these rows are read and written.
+    Only these rows are written. Two of them with one key are a `FailedCheck`; rows that come from
+    grouping by the key can go to `Draft.replace` unchecked.
     """
-    if draft.is_empty(table):
-        return draft.append(table, rows)
-    months = F.collect_set(month_of(table)) if table.dated_by else F.lit(None)
-    rows, seen = checkpoint_with(rows.select(*table.columns), count=F.count("*"), months=months)
-    if seen["count"]:
-        replace_keys(draft, table, rows, rows, seen["months"])
-    return seen["count"]
-
-
-def replace_keys(
-    draft: Draft, table: Table, keys: DataFrame, rows: DataFrame, months: Months
-) -> None:
-    """Delete the stored rows that have one of `keys`, all within `months`, and insert `rows`."""
-    stored, gone = draft.read(table, months).alias("stored"), keys.select(*table.key).alias("gone")
-    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"gone.{name}")) for name in table.key]
-    kept = stored.join(gone, same_key, "left_anti")
-    draft.overwrite(table, kept.unionByName(rows.select(*table.columns)), months)
+    before = draft.version(table)
+    count = draft.replace(table, rows)
+    keys = draft.read(table, since=before).groupBy(*table.key).count()
+    if count > 1 and (repeated := keys.where("count > 1").first()):
+        raise FailedCheck(f"an upsert into {table.name} repeats a key: {repeated.asDict()}")
+    return count
 
 
 def last_key(draft: Draft, table: Table) -> int:

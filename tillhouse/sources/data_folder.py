@@ -7,15 +7,17 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.tables import Table
 
 
-def table_paths(spark: SparkSession, folder: str, table: Table) -> list[str]:
-    """The files or folders that hold one table of a data folder."""
-    published = Warehouse(spark, folder).draft()
-    return published.paths(table) if published.exists(table) else [f"{folder}/{table.name}.parquet"]
+def exported_path(folder: str, table: Table) -> str:
+    """Where a plain folder has a table."""
+    return f"{folder}/{table.name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """One table of a data folder."""
-    return read_files(spark, table, table_paths(spark, folder, table))
+    published = Warehouse(spark, folder).draft()
+    if published.exists(table):
+        return published.read(table)
+    return read_files(spark, table, [exported_path(folder, table)])
 
 
 def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

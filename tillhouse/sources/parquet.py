@@ -1,6 +1,10 @@
 """Reading and writing Parquet in the declared types and layout of a table."""
 
-from collections.abc import Sequence
+from calendar import monthrange
+from collections.abc import Collection, Sequence
+from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +23,19 @@ def month_of(table: Table) -> Column:
     return F.expr(f"trunc({table.dated_by}, 'month')")
 
 
+def in_months(table: Table, months: Collection[date]) -> Column:
+    """Whether a row lies in one of the months, as date ranges that reach the Parquet reader."""
+    spans: list[list[date]] = []
+    for first in sorted(set(months)):
+        last = first.replace(day=monthrange(first.year, first.month)[1])
+        if spans and (first - spans[-1][1]).days == 1:
+            spans[-1][1] = last
+        else:
+            spans.append([first, last])
+    ranges = [F.expr(table.dated_by).between(first, last) for first, last in spans]
+    return reduce(or_, ranges, F.lit(False))
+
+
 def read_files(spark: SparkSession, table: Table, paths: Sequence[str]) -> DataFrame:
     """The rows in some files or folders of a table. Without any, it is typed and empty."""
     if not paths:
@@ -46,6 +63,8 @@ def write_checked(
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         rows = rows.withColumn(MONTH_FOLDER, month_of(table)).hint("rebalance", MONTH_FOLDER)
         rows = rows.sortWithinPartitions(MONTH_FOLDER, *table.sorted_by)
+    elif table.dated_by:
+        rows = rows.sortWithinPartitions(F.expr(table.dated_by))
     needed = [*table.required, table.dated_by] if table.dated_by else table.required
     months = F.collect_set(month_of(table)) if table.dated_by else F.array()
     rows, seen = observed(

@@ -3,12 +3,14 @@
 Spark writes every change to a new folder and never touches a published one. A small numbered
 manifest says which folders make up each table::
 
+    fact_sales/<write id>/part-*.parquet
     fact_sales/<write id>/for_month=2024-03-01/part-*.parquet
     _manifests/0000000007/manifest.json
 
-Dated tables get one folder per month, except that a small write is not split into tiny files.
+A load writes one folder, whatever its size, and compaction one per month. A keyed change writes
+only the changed rows; until the next compaction, readers leave out the older rows of their keys.
 Readers follow the latest manifest, so they never see a half-finished write. Publishing is one
-folder rename, which must be atomic, as it is on HDFS and POSIX file systems.
+folder rename, which must be atomic.
 """
 
 import json
@@ -16,47 +18,65 @@ import logging
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
 from typing import Any, NamedTuple, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.errors import ConcurrentChange
-from tillhouse.session import is_small
+from tillhouse.errors import ConcurrentChange, FailedCheck
 from tillhouse.sources.files import Files
-from tillhouse.sources.parquet import MONTH_FOLDER, month_of, read_files, write_checked
-from tillhouse.tables import Table
+from tillhouse.sources.parquet import MONTH_FOLDER, in_months, month_of, read_files, write_checked
+from tillhouse.tables import BIGINT, Table
 
 log = logging.getLogger(__name__)
 
 ATTEMPTS = 20
+# The file systems on which a folder is renamed in one step.
+ATOMIC_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs")
+# Each stored row carries the version of its table that wrote it.
+WRITTEN = "_written"
 
 Result = TypeVar("Result")
 Months = Collection[date] | None
 
 
 class Part(NamedTuple):
-    """A folder of rows, its months if they are known, and the table version of its newest row."""
+    """A folder of rows, its months, and the table version of its newest row.
+
+    A trimmed folder also holds other months, which have been replaced since.
+    """
 
     path: str
-    months: list[str] | None
+    months: list[str]
     version: int
+    is_trimmed: bool = False
 
-    def touches(self, months: Collection[date]) -> bool:
-        return self.months is None or any(str(month) in self.months for month in months)
+    def only(self, months: Months) -> "Part":
+        """The folder, as far as it lies in these months."""
+        if months is None:
+            return self
+        kept = sorted(set(self.months) & set(map(str, months)))
+        return self._replace(months=kept, is_trimmed=self.is_trimmed or kept != self.months)
 
-    def lies_within(self, months: Collection[date]) -> bool:
-        return self.months is not None and set(self.months) <= set(map(str, months))
+    def without(self, months: Collection[date]) -> "Part":
+        return self.only(set(map(date.fromisoformat, self.months)) - set(months))
 
 
 @dataclass(frozen=True)
 class Contents:
-    """What a manifest says about one table. Marks are notes published with its rows."""
+    """What a manifest says about one table.
+
+    Marks are notes published with its rows. `superseding` folders hold keys whose older rows are
+    no longer part of the table.
+    """
 
     columns: dict[str, str]
     version: int = 0
     parts: tuple[Part, ...] = ()
     marks: dict[str, Any] = field(default_factory=dict)
+    superseding: tuple[Part, ...] = ()
 
 
 class Draft:
@@ -85,30 +105,34 @@ class Draft:
         return self._contents(table).marks.get(name, default)
 
     def paths(self, table: Table) -> list[str]:
-        """Where the table's rows lie, for tools that read plain Parquet."""
-        return self._paths(self._parts(table))
+        """The files and folders that the table needs. After compaction they are plain Parquet."""
+        contents = self._contents(table)
+        return list(dict.fromkeys(self._paths([*contents.parts, *contents.superseding])))
 
     def stored_types(self, table: Table) -> dict[str, str]:
         """The columns and types in the table's files or, while it has none, as it was created."""
-        if self.is_empty(table):
+        if not (parts := self._contents(table).parts):
             return self._contents(table).columns
-        return dict(self.spark.read.parquet(*self.paths(table)).dtypes)
+        return dict(self.spark.read.parquet(*self._paths(parts)).drop(WRITTEN).dtypes)
 
     def read(self, table: Table, months: Months = None, since: int = 0) -> DataFrame:
         """The table's rows, optionally only of some months or written after version `since`."""
-        parts = self._parts(table, months, since)
-        if months is None or all(part.lies_within(months) for part in parts):
-            return self._scan(table, parts)
-        return self._scan(table, parts).where(month_of(table).isin(*months))
+        contents = self._contents(table)
+        parts = _within((part for part in contents.parts if part.version > since), months)
+        oldest = min((part.version for part in parts), default=contents.version)
+        newer = _within((part for part in contents.superseding if part.version > oldest), months)
+        rows = self._scan(table, parts).alias("stored")
+        if newer:
+            keys = self._scan(table, newer).select(*table.key, WRITTEN).alias("newer")
+            same_key = [F.expr(f"stored.`{name}` <=> newer.`{name}`") for name in table.key]
+            is_older = F.expr(f"stored.{WRITTEN} < newer.{WRITTEN}")
+            rows = rows.join(keys, [*same_key, is_older], "left_anti")
+        return rows.select(*table.columns)
 
     def months(self, table: Table, since: int = 0) -> list[date]:
         """The months with rows written after version `since`, oldest first."""
-        parts = self._parts(table, since=since)
-        months = {date.fromisoformat(month) for part in parts for month in part.months or ()}
-        if adopted := [part for part in parts if part.months is None]:
-            found = self._scan(table, adopted).select(month_of(table)).distinct()
-            months.update(month for (month,) in found.collect())
-        return sorted(months)
+        parts = (part for part in self._contents(table).parts if part.version > since)
+        return sorted({date.fromisoformat(month) for part in parts for month in part.months})
 
     def create(self, table: Table) -> bool:
         """Create the table, empty, unless it exists. Say whether it was missing."""
@@ -120,15 +144,42 @@ class Draft:
     def adopt(self, table: Table, paths: Iterable[str]) -> None:
         """Create the table over existing Parquet files, which are neither copied nor changed."""
         if self.create(table):
-            uris = (Files(self.spark, path).uri(path) for path in paths)
-            self._swap(table, [], [Part(uri, None, 1) for uri in uris])
+            uris, months = [Files(self.spark, path).uri(path) for path in paths], []
+            if table.dated_by:
+                found = F.collect_set(month_of(table)).cast("array<string>")
+                months = sorted(read_files(self.spark, table, uris).agg(found).first()[0])
+            self._change(table, [Part(uri, months, 1) for uri in uris])
+
+    def adopt_from(self, table: Table, source: "Draft") -> None:
+        """Create the table as another warehouse has it: in place, if its files are plain."""
+        contents = source._contents(table)
+        if not contents.superseding and not any(part.is_trimmed for part in contents.parts):
+            self.adopt(table, source.paths(table))
+        elif self.create(table):
+            self.append(table, source.read(table))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number."""
         count, added = self._write(table, rows, self.version(table) + 1)
-        self._swap(table, [], added)
+        if added:
+            self._change(table, [*self._contents(table).parts, *added])
+        return count
+
+    def replace(self, table: Table, rows: DataFrame) -> int:
+        """Add rows, one per key, in place of stored rows with the same key and month."""
+        before = self._contents(table)
+        count, added = self._write(table, rows, before.version + 1)
+        if added:
+            self._change(table, [*before.parts, *added], self._superseding_with(table, added))
         return count
 
+    def delete(self, table: Table, keys: DataFrame) -> None:
+        """Take out the rows with these keys. The key of a dated table must hold its date."""
+        key_only = replace(table, columns={it: table.columns[it] for it in table.key}, required=())
+        _, added = self._write(key_only, keys, self.version(table) + 1)
+        if added:
+            self._change(table, self._contents(table).parts, self._superseding_with(table, added))
+
     def overwrite(
         self,
         table: Table,
@@ -141,17 +192,15 @@ class Draft:
         """Replace the whole table, or only the given months. Return the number of rows written.
 
         Rows that were only moved or thinned out are not new: `since` finds them as it did before.
-        With `by_month`, even a small write gets one folder per month.
+        With `by_month`, a dated table gets one folder per month.
         """
-        replaced = self._parts(table, months)
-        mixed = [part for part in replaced if months is not None and not part.lies_within(months)]
-        if mixed:
-            others = self._scan(table, mixed).where(~month_of(table).isin(*months))
-            rows = rows.select(*table.columns).unionByName(others)
+        before = self._contents(table)
+        replaced = _within(before.parts, months)
         newest = max((part.version for part in replaced), default=0)
-        version = self.version(table) + 1 if are_new else newest
-        count, added = self._write(table, rows, version, by_month)
-        self._swap(table, replaced, added)
+        count, added = self._write(table, rows, before.version + 1 if are_new else newest, by_month)
+        if replaced or added:
+            parts = [*_outside(before.parts, months), *added]
+            self._change(table, parts, _outside(before.superseding, months))
         return count
 
     def set_mark(self, table: Table, name: str, value: Any) -> None:
@@ -170,36 +219,67 @@ class Draft:
         self._consulted.add(table.name)
         return (self._published | self.changes).get(table.name) or Contents(table.type_names)
 
-    def _parts(self, table: Table, months: Months = None, since: int = 0) -> list[Part]:
-        """The folders that may hold rows of these months written after version `since`."""
-        parts = [part for part in self._contents(table).parts if part.version > since]
-        return [part for part in parts if months is None or part.touches(months)]
-
     def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
-        return read_files(self.spark, table, self._paths(parts))
+        """The rows with their `WRITTEN`. Folders that need the same treatment share a scan."""
+        alike: dict[tuple, list[Part]] = {}
+        for part in parts:
+            wanted = tuple(map(date.fromisoformat, part.months)) if part.is_trimmed else None
+            alike.setdefault((wanted, _is_adopted(part)), []).append(part)
+        scans = []
+        for (months, are_adopted), some in (alike or {(None, False): []}).items():
+            rows = read_files(self.spark, _as_stored(table), self._paths(some))
+            rows = rows.withColumn(WRITTEN, F.expr("1L")) if are_adopted else rows
+            scans.append(rows.where(in_months(table, months)) if months else rows)
+        return reduce(DataFrame.union, scans)
 
     def _paths(self, parts: Iterable[Part]) -> list[str]:
-        # Adopted files are named by URI, written folders relative to the root.
-        return [path if ":" in path else f"{self._root}/{path}" for path, _, _ in parts]
+        return [part.path if _is_adopted(part) else f"{self._root}/{part.path}" for part in parts]
 
-    def _swap(self, table: Table, removed: list[Part], added: list[Part]) -> None:
-        if removed or added:
-            contents, gone = self._contents(table), {part.path for part in removed}
-            parts = (*(part for part in contents.parts if part.path not in gone), *added)
-            self.changes[table.name] = replace(contents, version=contents.version + 1, parts=parts)
+    def _superseding_with(self, table: Table, added: list[Part]) -> list[Part]:
+        """Keys of months that hold no rows yet supersede nothing, and cost readers nothing."""
+        contents = self._contents(table)
+        months = self.months(table) if table.dated_by else None
+        return [*contents.superseding, *(_within(added, months) if contents.parts else ())]
+
+    def _change(
+        self, table: Table, parts: Iterable[Part], superseding: Iterable[Part] | None = None
+    ) -> None:
+        contents = self._contents(table)
+        superseding = contents.superseding if superseding is None else tuple(superseding)
+        self.changes[table.name] = replace(
+            contents, version=contents.version + 1, parts=tuple(parts), superseding=superseding
+        )
 
     def _write(
         self, table: Table, rows: DataFrame, version: int, by_month: bool = False
     ) -> tuple[int, list[Part]]:
         """Write to a new folder; return the number of rows and the folders that they fill."""
-        folder = f"{table.name}/{uuid4().hex}"
-        by_month = table.dated_by is not None and (by_month or not is_small(rows))
-        count, months = write_checked(table, rows, f"{self._root}/{folder}", by_month)
+        folder, by_month = f"{table.name}/{uuid4().hex}", by_month and table.dated_by is not None
+        rows = rows.withColumn(WRITTEN, F.lit(self.version(table) + 1))
+        count, months = write_checked(_as_stored(table), rows, f"{self._root}/{folder}", by_month)
         if by_month:
             return count, [Part(f"{folder}/{MONTH_FOLDER}={m}", [m], version) for m in months]
         return count, [Part(folder, months, version)] if count else []
 
 
+def _as_stored(table: Table) -> Table:
+    return replace(table, columns={**table.columns, WRITTEN: BIGINT})
+
+
+def _is_adopted(part: Part) -> bool:
+    """Adopted files are named by URI, written folders relative to the root."""
+    return ":" in part.path
+
+
+def _within(parts: Iterable[Part], months: Months) -> list[Part]:
+    return [part.only(months) for part in parts if months is None or part.only(months).months]
+
+
+def _outside(parts: Iterable[Part], months: Months) -> list[Part]:
+    others = () if months is None else (part.without(months) for part in parts)
+    return [part for part in others if part.months]
+
+
 class Warehouse:
     """A folder of tables that several runs may read and change at the same time."""
 
@@ -224,6 +304,7 @@ class Warehouse:
 
     def apply(self, step: Callable[..., Result], *args, **kwargs) -> Result:
         """Run `step(draft, ...)` and publish its changes; start over if another run got ahead."""
+        self._require_atomic_rename()
         for attempts_left in reversed(range(ATTEMPTS)):
             draft = self.draft()
             result = step(draft, *args, **kwargs)
@@ -237,6 +318,7 @@ class Warehouse:
 
     def publish(self, draft: Draft) -> None:
         """Make all the draft's changes visible at once, unless a table it used has changed."""
+        self._require_atomic_rename()
         while draft.changes:
             number, published = self._latest()
             if outdated := draft.outdated_by(published):
@@ -257,6 +339,13 @@ class Warehouse:
             folders += months if write in in_part else [write]
         return [folder for folder in folders if folder not in used]
 
+    def _require_atomic_rename(self) -> None:
+        if self.root.partition(":")[0] not in ATOMIC_SCHEMES:
+            raise FailedCheck(
+                f"cannot publish at {self.root}: a warehouse needs an atomic folder rename, "
+                f"as on {', '.join(ATOMIC_SCHEMES)}"
+            )
+
     def _latest(self) -> tuple[int, dict[str, Contents]]:
         # The numbers have no gaps, so the last is found by doubling steps, without a listing.
         number, step = self._last_seen, 1
@@ -265,10 +354,10 @@ class Warehouse:
             number, step = (number + step, step * 2) if is_taken else (number, step // 2)
         self._last_seen = number
         tables = self._manifest(number)["tables"] if number else {}
-        return number, {
-            name: Contents(**entry | {"parts": tuple(map(Part._make, entry["parts"]))})
-            for name, entry in tables.items()
-        }
+        for entry in tables.values():
+            for folders in ("parts", "superseding"):
+                entry[folders] = tuple(Part(*part) for part in entry[folders])
+        return number, {name: Contents(**entry) for name, entry in tables.items()}
 
     def _manifest(self, number: int) -> dict[str, Any]:
         return json.loads(self._files.read_text(f"{self._manifests}/{number:010}/manifest.json"))

@@ -13,9 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.measures import revenue
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.upsert import replace_keys
-from tillhouse.sources.parquet import month_of
-from tillhouse.sources.scratch import checkpoint_with
+from tillhouse.sources.scratch import checkpoint, checkpoint_with, observed
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.streaming.feed import Feed, publish_batches
 from tillhouse.tables import BIGINT, DATE, FACTS, REVENUE, TIME, Table
@@ -46,18 +44,17 @@ def track_visits(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 
 def add_visits(draft: Draft, facts: DataFrame) -> None:
-    """Merge new facts into the stored visits, rewriting only the months that they affect."""
+    """Merge new facts into the stored visits, writing only the visits that they come near."""
     spans, arrived = checkpoint_with(_spans(facts), days=F.collect_set(F.expr(VISITS.dated_by)))
     longest = draft.mark(VISITS, LONGEST_VISIT, 0)
     stored = draft.read(VISITS, _months_in_reach(draft.months(VISITS), arrived["days"], longest))
-    nearby, touched = checkpoint_with(_near(stored, spans), months=F.collect_set(month_of(VISITS)))
-    visits, merged = checkpoint_with(
-        _merge(spans.unionByName(nearby)),
-        months=F.collect_set(month_of(VISITS)),
-        longest=F.max(F.datediff("visit_end", "visit_start")),
+    nearby = checkpoint(_near(stored, spans))
+    visits, merged = observed(
+        _merge(spans.unionByName(nearby)), longest=F.max(F.datediff("visit_end", "visit_start"))
     )
-    replace_keys(draft, VISITS, nearby, visits, {*touched["months"], *merged["months"]})
-    draft.set_mark(VISITS, LONGEST_VISIT, max(longest, merged["longest"] or 0))
+    draft.delete(VISITS, nearby)
+    draft.append(VISITS, visits)
+    draft.set_mark(VISITS, LONGEST_VISIT, max(longest, merged.get["longest"] or 0))
 
 
 def _spans(facts: DataFrame) -> DataFrame:
