@@ -49,12 +49,12 @@ def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
 
 
 def with_presence(rows: DataFrame, stored: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the column `name`: whether `stored` has the row's key, once or more often.
+    """Add the column `name`: whether `stored` has the row's key.
 
-    This is one existence join. The stored keys are neither made distinct nor kept anywhere.
+    This is one exact join, so a row whose key is stored twice comes out twice.
     """
-    is_stored = stored.select(key).where(F.col(key) == F.col("_sought").outer()).exists()
-    return rows.withColumn("_sought", F.col(key)).withColumn(name, is_stored).drop("_sought")
+    found = stored.select(key, F.lit(True).alias(name))
+    return rows.join(found, key, "left").fillna(False, [name])
 
 
 def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str]) -> Column:
