@@ -56,6 +56,51 @@ def test_a_batch_repeated_after_a_crash_counts_once(warehouse, feed, arrive, job
     assert warehouse.read(table).select(column).collect() == [(3,)]
 
 
+@pytest.mark.parametrize(
+    "job, source, table, column",
+    [
+        (live_tables.track_like_for_like, FACTS, live_tables.LIVE_FLAGS, "current_store_days"),
+        (live_tables.track_file_quality, RAW_RECORDS, live_tables.FILE_QUALITY, "records"),
+    ],
+    ids=["like-for-like", "file quality"],
+)
+def test_state_on_disk_outlives_a_crash(warehouse, feed, arrive, job, source, table, column):
+    rows = [fact(f"2024-03-0{day}") if source is FACTS else record() for day in (1, 2, 3)]
+    arrive(source, *rows[:2])
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job(CrashingWarehouse(warehouse.spark, warehouse.root), feed).awaitTermination()
+    arrive(source, rows[2])
+    settings = warehouse.spark.conf.getAll
+    (stream := job(warehouse, feed)).awaitTermination()
+    assert warehouse.read(table).select(column).collect() == [(3,)]
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+    assert warehouse.spark.conf.getAll == settings
+
+
+def test_a_feed_file_sent_again_changes_no_table(warehouse, feed, arrive):
+    facts, versions = [fact(), fact()], set()
+    for _ in range(2):
+        arrive(FACTS, *facts, facts[0])
+        loads.aggregate_facts(warehouse, feed).awaitTermination()
+        versions.add(tuple(map(warehouse.draft().version, TABLES)))
+    assert len(versions) == 1
+    assert warehouse.read(DAILY).select("total_transactions").collect() == [(2,)]
+
+
+@pytest.mark.parametrize(
+    "job, table", [(loads.aggregate_facts, DAILY), (visits.track_visits, visits.VISITS)]
+)
+def test_a_late_sale_writes_rows_in_proportion_to_its_change(warehouse, feed, arrive, job, table):
+    arrive(FACTS, *(fact(store_key=key) for key in range(300)))
+    job(warehouse, feed).awaitTermination()
+    before = set(warehouse.draft().paths(table))
+    arrive(FACTS, fact("2024-03-05 09:00", store_key=7))
+    job(warehouse, feed).awaitTermination()
+    written = set(warehouse.draft().paths(table)) - before
+    assert 1 <= warehouse.spark.read.parquet(*written).count() <= 2
+    assert warehouse.read(table).count() == 300
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_file_without_rows_changes_no_table(large_spark, tmp_path, feed, arrive, name):
     warehouse = Warehouse(large_spark, str(tmp_path / "warehouse"))

@@ -1,8 +1,7 @@
 """Setting up a Spark session, reading its limits, and running independent work side by side."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -55,18 +54,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, most: int | None) -> Iterator[None]:
-    """Within the block, lower the session's shuffle partitions to `most`, if that is fewer."""
-    usual = shuffle_partitions(spark)
-    if not most or most >= usual:
-        yield
-        return
-    spark.conf.set("spark.sql.shuffle.partitions", most)
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+def session_with(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A new session like this one, with some settings changed that no other job then sees."""
+    session = spark.newSession()
+    inherited = {key: it for key, it in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
 
 
 def is_small(rows: DataFrame) -> bool:

@@ -6,13 +6,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.session import fewer_shuffle_partitions
+from tillhouse.session import session_with, shuffle_partitions
 from tillhouse.sources.parquet import no_rows
 from tillhouse.sources.scratch import temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import Table
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+# State is never expired, so it lies on the executors' disks and not on their heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -35,8 +43,10 @@ class Feed:
     state_partitions: int | None = None
 
     def stream(self, spark: SparkSession, table: Table) -> DataFrame:
-        """The arriving rows."""
-        reader = spark.readStream.schema(table.schema)
+        """The arriving rows, in a session of their own that has the stream's settings."""
+        usual = shuffle_partitions(spark)
+        partitions = {"spark.sql.shuffle.partitions": min(self.state_partitions or usual, usual)}
+        reader = session_with(spark, STATE_ON_DISK | partitions).readStream.schema(table.schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder, recursiveFileLookup=True)
@@ -79,6 +89,4 @@ def publish_batches(
 
     trigger = {"processingTime": feed.every} if feed.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    # A stream takes its own copy of the session's settings when it starts.
-    with fewer_shuffle_partitions(spark, feed.state_partitions):
-        return writer.option("checkpointLocation", feed.checkpoint).start()
+    return writer.option("checkpointLocation", feed.checkpoint).start()

@@ -1,7 +1,7 @@
 """Running aggregates that are kept in stream state and upserted into tables as they change.
 
 The state has one small row per product, store month, file hour or state hour, however many sales
-there are. It is never expired, so a row counts however late it comes.
+there are. It lies in RocksDB and is never expired, so a row counts however late it comes.
 """
 
 from pyspark.sql import DataFrame
