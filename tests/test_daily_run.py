@@ -20,6 +20,7 @@ from tests.rows import (
     record,
     staged,
     store,
+    write_file,
     write_folder,
 )
 from tillhouse import Warehouse, refresh, run_daily
@@ -28,9 +29,10 @@ from tillhouse.operators.quality import enforce
 from tillhouse.plans import drills
 from tillhouse.plans.daily_run import run_audited
 from tillhouse.plans.dimensions import upsert_dimensions
-from tillhouse.plans.facts import load_facts, load_new_facts
+from tillhouse.plans.facts import load_facts, load_facts_staged_after, load_new_facts
 from tillhouse.plans.staging import Delivery
 from tillhouse.queries import runs
+from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import (
     DAILY,
     FACTS,
@@ -127,6 +129,25 @@ def test_unmatched_sales_wait_for_their_dimensions(warehouse):
     }
 
 
+def test_the_daily_job_takes_what_a_load_by_time_passed_over(warehouse):
+    sales = [staged(), staged(loaded_at=None), staged(loaded_at=datetime(1999, 1, 1))]
+    fill(warehouse, {STAGING: sales, STORES: [store(1)], PRODUCTS: [product(1)]})
+    assert warehouse.apply(load_facts_staged_after, NOW).loaded == 1
+    assert warehouse.apply(load_facts_staged_after, NOW).outcomes.isEmpty()
+    assert run_daily(warehouse, LATER).new_facts == 2
+
+
+def test_an_audited_refresh_reports_every_broken_rule(spark, warehouse, tmp_path):
+    twice = fact(store_key=70, price=None)
+    warehouse.apply(Draft.adopt, FACTS, [write_file(tmp_path / "facts", FACTS, [twice, twice])])
+    (inbox := tmp_path / "inbox").mkdir()
+    with pytest.raises(FailedCheck) as failure:
+        refresh(spark, str(inbox), warehouse.root, NOW, audited=True)
+    for rule in ("has its required", "unique sales_key", "unique row_hash", "product_key in"):
+        assert f"fact_sales {rule}" in str(failure.value)
+    assert not warehouse.draft().exists(DAILY)
+
+
 def test_new_keys_lie_above_all_keys_in_use(large_spark, tmp_path):
     warehouse = Warehouse(large_spark, str(tmp_path))
     orphan = fact(sales_key=900, store_key=70, product_key=80)

@@ -108,6 +108,7 @@ def build_parser() -> argparse.ArgumentParser:
     daily = add(_refresh)
     daily.add_argument("inbox", help="a folder of CSV files")
     daily.add_argument("--now", default=datetime.now(), help="the run time", **time)
+    daily.add_argument("--audit", action="store_true", help="publish only if all keys hold")
     add(_backfill).add_argument("records", help="Parquet files of raw records")
     add(_audit)
     add(_compact).add_argument("--month", type=_month, action="append", help="as in 2024-03")
@@ -143,7 +144,7 @@ def _init(spark: SparkSession, args: Arguments) -> None:
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Run the daily job on the new files of an inbox, and print its counts."""
-    print(json.dumps(asdict(refresh(spark, args.inbox, args.warehouse, args.now))))
+    print(json.dumps(asdict(refresh(spark, args.inbox, args.warehouse, args.now, args.audit))))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -154,13 +155,16 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _audit(spark: SparkSession, args: Arguments) -> None:
     """Check all keys, and that the daily aggregate adds up to the facts."""
     report = checkpoint(catalogue.audit(_existing(spark, args).draft()))
-    report.show(truncate=False)
+    report.show(report.count(), truncate=False)
     enforce(report)
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Rewrite the facts, or some months of them, with one folder per month."""
-    _existing(spark, args).apply(maintenance.rewrite_by_month, FACTS, args.month)
+    """Merge each table's files and drop superseded rows, in all months or in some."""
+    warehouse = _existing(spark, args)
+    for table in TABLES:
+        if not warehouse.draft().is_empty(table) and (table.dated_by or not args.month):
+            warehouse.apply(maintenance.rewrite_by_month, table, args.month)
 
 
 def _purge(spark: SparkSession, args: Arguments) -> None:

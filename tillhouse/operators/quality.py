@@ -15,7 +15,7 @@ from tillhouse.functions.parsing import has_more_decimals, is_number, parse, str
 from tillhouse.operators.joins import lookup
 from tillhouse.tables import SALE_FIELDS, TEXT
 
-FAILURES_SHOWN = 10
+FAILURES_SHOWN = 100
 TOTAL_TOLERANCE = Decimal("0.01")
 CLASS_WIDTH = 1
 

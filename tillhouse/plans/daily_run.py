@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import enforce
 from tillhouse.plans import summaries
 from tillhouse.plans.catalogue import audit, create_tables
@@ -36,11 +37,24 @@ class RunReport:
     groups_refreshed: int
 
 
-def refresh(spark: SparkSession, inbox: str, warehouse_folder: str, now: datetime) -> RunReport:
-    """Run the daily job on a folder's new CSV files. One with an invalid record loads nothing."""
-    warehouse = Warehouse(spark, warehouse_folder)
+class FailedAudit(FailedCheck):
+    """A run broke declared rules. Its `draft` has the tables that it would have published."""
+
+    def __init__(self, broken_rules: str, draft: Draft):
+        super().__init__(broken_rules)
+        self.draft = draft
+
+
+def refresh(
+    spark: SparkSession, inbox: str, warehouse_folder: str, now: datetime, audited: bool = False
+) -> RunReport:
+    """Run the daily job on a folder's new CSV files. One with an invalid record loads nothing.
+
+    An `audited` run publishes nothing unless all tables keep their declared rules.
+    """
+    warehouse, run = Warehouse(spark, warehouse_folder), run_audited if audited else run_daily
     with temporary_scratch(spark):
-        return run_daily(warehouse, now, Delivery.of_csv_files(new_files(warehouse.draft(), inbox)))
+        return run(warehouse, now, Delivery.of_csv_files(new_files(warehouse.draft(), inbox)))
 
 
 def run_daily(
@@ -64,7 +78,10 @@ def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None =
 
     def run_and_audit(draft: Draft) -> RunReport:
         report = _run_steps(draft.spark, lambda step, *args: step(draft, *args), now, delivery)
-        enforce(audit(draft))
+        try:
+            enforce(audit(draft))
+        except FailedCheck as failure:
+            raise FailedAudit(str(failure), draft) from None
         return report
 
     with temporary_scratch(warehouse.spark):

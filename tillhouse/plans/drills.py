@@ -1,4 +1,4 @@
-"""Drills that put the daily job through a rerun, a crash and an overlap on real data."""
+"""Drills that put the daily job through a rerun, a crash, an overlap and an audit on real data."""
 
 from collections.abc import Mapping
 from contextlib import suppress
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import combine, orphan_report
-from tillhouse.plans.catalogue import audit
-from tillhouse.plans.daily_run import run_daily
+from tillhouse.plans.catalogue import audit, key_health
+from tillhouse.plans.daily_run import FailedAudit, run_audited, run_daily
 from tillhouse.plans.facts import settled_hashes
 from tillhouse.plans.staging import Delivery
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.tables import FACTS, WAREHOUSE_TABLES, Table
+from tillhouse.tables import FACTS, STAGING, WAREHOUSE_TABLES, Table
 
 RUN_STAMPS = ("updated_at", "calculated_at")
 
@@ -84,3 +84,19 @@ def run_overlapping(warehouse: Warehouse, deliveries: Mapping[datetime, Delivery
     lost = orphan_report(sales, "delivered sales are settled", "row_hash", settled, "total_amount")
     lost = lost.withColumnRenamed("orphan_rows", "violations")
     return checks.unionByName(lost.select(*checks.columns))
+
+
+def try_audited_run(warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Run the job under audit; per table, say what the audit saw and what readers see now."""
+    try:
+        run_audited(warehouse, now)
+        checked, is_published = warehouse.draft(), True
+    except FailedAudit as failure:
+        checked, is_published = failure.draft, False
+
+    def outcome(table: Table) -> DataFrame:
+        stored = warehouse.read(table).agg(F.count("*")).scalar()
+        seen = {"published": F.lit(is_published), "stored_rows": stored}
+        return key_health(checked, table).withColumns(seen)
+
+    return combine(outcome(table) for table in WAREHOUSE_TABLES if table is not STAGING)
