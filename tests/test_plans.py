@@ -13,6 +13,7 @@ from tillhouse.operators.like_for_like import compare_year
 from tillhouse.operators.records import parse_records
 from tillhouse.plans.staging import new_files
 from tillhouse.queries import abc, like_for_like, quality, sales
+from tillhouse.queries.inputs import trial_warehouse
 from tillhouse.reports.attributes import with_state
 from tillhouse.sources.csv_deliveries import read_records
 from tillhouse.sources.data_folder import read_table, read_tables
@@ -58,10 +59,21 @@ def test_a_large_delivery_shuffles_the_stored_hashes_once(large_spark, folder, p
     tables = read_tables(large_spark, folder, STAGING, STORES, PRODUCTS, FACTS)
     text = plan(match_sales(*tables))
     assert text.count("fact_sales") == text.count("ReadSchema: struct<row_hash:string>") == 1
-    assert text.count("hashpartitioning(row_hash") + text.count("hashpartitioning(_sought") == 2
+    assert text.count("hashpartitioning(row_hash") == 2
     assert "ExistingRDD" not in text and not re.search(r"Keys.*row_hash", text)
 
 
+def test_months_reach_the_reader_of_an_adopted_table(spark, folder, plan):
+    months = [date(2024, 2, 1), date(2024, 1, 1)]
+    text = plan(trial_warehouse(spark, folder, FACTS).read(FACTS, months))
+    assert "GreaterThanOrEqual(sales_date,2024-01-01)" in text
+    assert "LessThanOrEqual(sales_date,2024-02-29)" in text
+
+
+def test_state_flags_scan_no_facts_again(spark, folder, plan):
+    assert "fact_sales" not in plan(like_for_like.lfl_state(spark, folder))
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, folder, plan):
     assert "row_number(), 4, Partial" in plan(sales.top_products_per_store(spark, folder))
 

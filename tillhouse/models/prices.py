@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import sales_year
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.attributes import ONE_FACT, with_category
-from tillhouse.sources.scratch import checkpoint, checkpoint_with
+from tillhouse.sources.scratch import checkpoint, checkpoint_with, scratch_table
 from tillhouse.tables import PRICE, REVENUE
 
 GROUP = ["product_key", "year"]
@@ -41,7 +41,10 @@ def price_outliers(facts: DataFrame, deviations: float = 3.0, max_passes: int =
         removed = found if removed is None else removed.unionByName(found)
         if not seen["out"]:
             break
-        prices = judged.where(~F.col("is_out")).select(*prices.columns)
+        left, changed = judged.where(~F.col("is_out")), found.select(*GROUP).distinct()
+        left = lookup(left, changed, GROUP, spread_by=["price"], how="left_semi")
+        prices = left.select(*prices.columns)
+    removed = scratch_table(removed, "outliers")
     return lookup(sales, removed, [*GROUP, "price"], spread_by=ONE_FACT, how="inner").select(
         "sales_key", "product_key", "price", "round_no", "mean_price"
     )

@@ -83,7 +83,8 @@ def _in_ranges(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
         return rows.withColumn("_range", F.lit(0))
     keyed, seen = checkpoint_with(rows.withColumn("_key", key), count=F.count("*") + 1)
     sample = keyed.sample(min(SAMPLED_PER_RANGE * ranges / seen["count"], 1.0), seed=0)
-    evenly = f"transform(sequence(1L, {ranges - 1}), n -> get(keys, int(size(keys) * n / {ranges})))"
+    nth_bound = f"get(keys, int(size(keys) * n / {ranges}))"
+    evenly = f"transform(sequence(1L, {ranges - 1}), n -> {nth_bound})"
     sorted_keys = sample.agg(F.sort_array(F.collect_list("_key")).alias("keys"))
     (chosen,) = sorted_keys.select(F.to_json(F.expr(evenly))).first()
     bounds = F.sort_array(F.from_json(F.lit(chosen), sorted_keys.schema["keys"].dataType))

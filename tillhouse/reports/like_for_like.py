@@ -14,9 +14,11 @@ from tillhouse.operators.like_for_like import (
     store_flags,
 )
 from tillhouse.reports.attributes import ONE_FACT, store_states
+from tillhouse.sources.scratch import checkpoint
 from tillhouse.tables import REVENUE
 
 SIDES = ("current", "previous")
+REVENUES = ("current_revenue", "previous_revenue")
 
 
 def state_flags(facts: DataFrame, stores: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def state_flags(facts: DataFrame, stores: DataFrame) -> DataFrame:
     A state sells on a day if any of its stores does. Stores without a state have no state days.
     """
     compared = compare_year(facts, latest_year(facts))
-    placed = compared.join(store_states(stores), "store_key", "left")
+    placed = checkpoint(compared.join(store_states(stores), "store_key", "left").drop(*REVENUES))
     days = {side: F.bit_or(f"{side}_days") for side in SIDES}
     state_columns = {
         "is_lfl_by_state": is_like_for_like(*days.values()),
