@@ -10,27 +10,35 @@ from pyspark.sql import DataFrame
 from tillhouse.tables import CSV_FILES, FACTS, PRODUCTS, RAW_RECORDS, STAGING, STORES
 
 GIVEN_TABLES = (CSV_FILES, RAW_RECORDS, STAGING, STORES, PRODUCTS, FACTS)
+SPARK_TYPES = {
+    "varchar": "string",
+    "integer": "int",
+    "hugeint": "bigint",
+    "timestamp": "timestamp_ntz",
+}
 
 
-def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of a DuckDB query over a data folder."""
+def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with Spark's names for their types, and the rows of a DuckDB query."""
     with duckdb.connect() as database:
         for table in GIVEN_TABLES:
             path = Path(folder, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.read_parquet(str(files)).create_view(table.name)
         result = database.sql(sql)
-        return result.columns, result.fetchall()
+        types = (str(kind).lower().replace(" ", "") for kind in result.types)
+        columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind in zip(result.columns, types)]
+        return columns, result.fetchall()
 
 
 def assert_matches_sql(
     result: DataFrame, folder: str, sql: str, arbitrary: Sequence[str] = ()
 ) -> None:
-    """The result has the SQL's columns and rows, apart from its `arbitrary` columns."""
+    """The result has the SQL's columns, types and rows, apart from its `arbitrary` columns."""
     columns, expected = run_sql(folder, sql)
     fixed = result.drop(*arbitrary)
-    assert fixed.columns == columns
     assert_same_rows(fixed.collect(), expected)
+    assert fixed.dtypes == columns, f"types differ: {set(fixed.dtypes) ^ set(columns)}"
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:

@@ -1,5 +1,6 @@
 """The results of the load steps, in DuckDB SQL. Columns with arbitrary values are left out."""
 
+from tillhouse.queries.models_sql import DUPLICATE_CLUSTERS
 from tillhouse.queries.shared_sql import (
     CODE,
     IS_COMPLETE,
@@ -98,3 +99,23 @@ SELECT batch_id, count(*) FILTER (loaded) purged, count(*) FILTER (NOT loaded) h
     {money("sum(total_amount) FILTER (NOT loaded)")} held_amount
 FROM (SELECT *, row_hash IN (SELECT row_hash FROM fact_sales) loaded FROM stg_sales)
 WHERE loaded_at < {RUN_TIME} - INTERVAL 28 DAY GROUP BY 1"""
+
+RETRIED_FACTS = f"""
+SELECT row_hash,
+    CASE WHEN store_key IS NOT NULL THEN 'product' WHEN product_key IS NOT NULL THEN 'store'
+        ELSE 'both' END waited_for,
+    store_location, source_product_code, transaction_date::DATE sales_date, total_amount, batch_id,
+    TIMESTAMP '2025-01-02' loaded_at
+FROM (
+    SELECT *, {CODE} source_product_code FROM stg_sales ANTI JOIN fact_sales USING (row_hash)
+    WHERE {IS_COMPLETE} AND loaded_at > TIMESTAMP '2000-01-01')
+LEFT JOIN dim_store USING (store_location) LEFT JOIN dim_product USING (source_product_code)
+WHERE store_key IS NULL OR product_key IS NULL"""
+
+MERGED_STORE_DAYS = f"""
+SELECT sales_date, cluster_key store_key, product_key,
+    sum(total_amount)::DECIMAL(24,4) total_revenue, sum(quantity)::BIGINT total_quantity,
+    count(*) total_transactions, count(*) FILTER (f.store_key <> cluster_key) moved_transactions,
+    count(DISTINCT customer_id) unique_customers
+FROM fact_sales f JOIN ({DUPLICATE_CLUSTERS}) USING (store_key)
+WHERE cluster_size > 1 GROUP BY 1, 2, 3"""

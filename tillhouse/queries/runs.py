@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.abc import product_totals_of_days
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.quality import combine
 from tillhouse.plans import drills
 from tillhouse.plans.backfill import backfill
 from tillhouse.plans.catalogue import create_tables, describe_tables
 from tillhouse.plans.daily_run import refresh, run_audited
+from tillhouse.plans.night_account import refresh_with_account
 from tillhouse.queries.inputs import (
     RUN_TIME,
     csv_delivery,
@@ -20,8 +22,12 @@ from tillhouse.queries.inputs import (
 )
 from tillhouse.session import side_by_side
 from tillhouse.sources.data_folder import read_table
+from tillhouse.sources.landing import land_files
+from tillhouse.sources.scratch import scratch_folder
 from tillhouse.tables import (
+    CSV_FILES,
     DAILY,
+    DATE,
     FACTS,
     LIKE_FOR_LIKE,
     LOADED_TABLES,
@@ -49,6 +55,20 @@ def warehouse_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_second_night(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the daily job on two nights over one inbox, to which the last day's files are added."""
+    warehouse = trial_warehouse(spark, folder, *LOADED_TABLES)
+    files, inbox = read_table(spark, folder, CSV_FILES), scratch_folder(spark, "inbox")
+    day = F.col("received_at").cast(DATE)
+    (last_day,) = files.agg(F.max(day)).first()
+    accounts = []
+    for night, arrives in enumerate([day < F.lit(last_day), day == F.lit(last_day)]):
+        land_files(files.where(arrives), inbox)
+        account = refresh_with_account(warehouse, inbox, RUN_TIME + timedelta(days=night))
+        accounts.append(account.select(F.lit(night + 1).alias("night"), "*"))
+    return combine(accounts)
+
+
 def warehouse_first_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build and audit all six tables from raw records; return the aggregate by natural keys."""
     warehouse = trial_warehouse(spark, folder)

@@ -3,12 +3,14 @@
 from tillhouse.queries.shared_sql import (
     ACCEPTED_CSV_SALES,
     CODE,
+    CSV_RECORDS,
     IS_COMPLETE,
     SALE,
     SALES_MEASURES,
     VALID_RAW_SALES,
     class_of,
     money,
+    parsed,
     store_flags,
 )
 
@@ -18,7 +20,7 @@ def _last_key(key: str, dimension: str) -> str:
     return f"greatest({', '.join(highest)}, 0)"
 
 
-def _after_run(delivered: str) -> str:
+def after_run(delivered: str) -> str:
     """The tables `staged`, `stores`, `products` and `facts` once these sales are loaded."""
     return f"""
 WITH staged AS (
@@ -42,14 +44,14 @@ products AS (
     FROM staged ANTI JOIN dim_product USING (source_product_code)
     WHERE source_product_code IS NOT NULL GROUP BY 1),
 facts AS (
-    SELECT sales_date, store_key, product_key, total_amount FROM fact_sales
+    SELECT sales_date, store_key, product_key, total_amount, customer_id, row_hash FROM fact_sales
     UNION ALL
-    SELECT transaction_date::DATE, store_key, product_key, total_amount
+    SELECT transaction_date::DATE, store_key, product_key, total_amount, customer_id, row_hash
     FROM staged JOIN stores USING (store_location) JOIN products USING (source_product_code)
     WHERE {IS_COMPLETE} AND row_hash NOT IN (SELECT row_hash FROM fact_sales))"""
 
 
-PRODUCTS_AFTER_REFRESH = f"""{_after_run(ACCEPTED_CSV_SALES)},
+PRODUCTS_AFTER_REFRESH = f"""{after_run(ACCEPTED_CSV_SALES)},
 totals AS (SELECT product_key, sum(total_amount) revenue, count(*) n FROM facts GROUP BY 1),
 classed AS (SELECT *, {class_of("revenue")} by_amount, {class_of("n")} by_count FROM totals)
 SELECT source_product_code, product_key, {money("revenue")} total_revenue,
@@ -57,13 +59,50 @@ SELECT source_product_code, product_key, {money("revenue")} total_revenue,
     coalesce(by_count, abc_quantity) abc_quantity
 FROM products LEFT JOIN classed USING (product_key)"""
 
+_IS_EARLY = "received_at::DATE < (SELECT max(received_at)::DATE FROM csv_files)"
+
+TWO_NIGHTS = f"""
+WITH accepted AS {ACCEPTED_CSV_SALES},
+files AS (
+    SELECT if({_IS_EARLY}, 1, 2) night, file_name IN (
+        SELECT source_file_name FROM {parsed(CSV_RECORDS)} WHERE row_hash IS NULL) rejected
+    FROM csv_files),
+unseen AS (
+    SELECT min(if({_IS_EARLY}, 1, 2)) night
+    FROM accepted ANTI JOIN stg_sales USING (row_hash) GROUP BY row_hash),
+first_facts AS ({after_run(f"(FROM accepted WHERE {_IS_EARLY})")} FROM facts),
+second_facts AS ({after_run("accepted")} FROM facts),
+days AS (
+    SELECT night, sales_date, store_key, product_key, count(*) n, sum(total_amount) revenue,
+        count(DISTINCT customer_id) customers
+    FROM (SELECT 1 night, * FROM first_facts UNION ALL SELECT 2, * FROM second_facts) GROUP BY ALL),
+grown AS (
+    SELECT b.night FROM days a JOIN days b USING (sales_date, store_key, product_key)
+    WHERE b.n > a.n),
+sizes AS (SELECT night, n FROM days UNION ALL SELECT 0, count(*) FROM fact_sales),
+flags AS (
+    SELECT 1 night, * FROM {store_flags("first_facts")}
+    UNION ALL SELECT 2, * FROM {store_flags("second_facts")})
+SELECT run night, (SELECT count(*) FROM files WHERE night < run) files_skipped,
+    (SELECT count(*) FROM files WHERE night = run) files_read,
+    (SELECT count(*) FROM files WHERE night = run AND rejected) files_rejected,
+    (SELECT count(*) FROM unseen WHERE night = run) staged,
+    (SELECT sum(n * ((night = run)::INT - (night = run - 1)::INT)) FROM sizes)::BIGINT new_facts,
+    (SELECT count(*) FROM grown WHERE night = run) groups_updated,
+    (SELECT count(*) FROM days WHERE night = run) total_groups,
+    {money("(SELECT sum(revenue) FROM days WHERE night = run)")} total_revenue,
+    coalesce((SELECT sum(customers) FROM days WHERE night = run), 0)::BIGINT group_customers,
+    coalesce((SELECT sum(current_store_days) FROM flags WHERE night = run), 0)::BIGINT selling_days,
+    (SELECT count(*) FROM flags WHERE night = run AND is_lfl) lfl_rows
+FROM (VALUES (1), (2)) runs(run)"""
+
 FIRST_DAILY_AGGREGATE = f"""
 SELECT transaction_date::DATE sales_date, store_location, {CODE} source_product_code,
     'Store ' || left(printf('%03d', dense_rank() OVER (ORDER BY store_location)), 3) store_name,
     {SALES_MEASURES}
 FROM (SELECT DISTINCT ON (row_hash) * FROM {VALID_RAW_SALES}) GROUP BY 1, 2, 3"""
 
-TABLE_SIZES_AFTER_RERUN = f"""{_after_run(VALID_RAW_SALES)},
+TABLE_SIZES_AFTER_RERUN = f"""{after_run(VALID_RAW_SALES)},
 sizes(table_name, n) AS (
     SELECT 'stg_sales', count(*) FROM staged
     UNION ALL SELECT 'dim_store', count(*) FROM stores
@@ -74,7 +113,7 @@ sizes(table_name, n) AS (
     UNION ALL SELECT 'dim_lfl_store', count(*) FROM {store_flags("facts")})
 SELECT table_name, n rows_first, n rows_second, 0::BIGINT changed_rows FROM sizes"""
 
-FLAGS_AFTER_RESTART = f"""{_after_run("stg_sales")},
+FLAGS_AFTER_RESTART = f"""{after_run("stg_sales")},
 sales AS (
     SELECT year(sales_date) "year", month(sales_date) "month", store_key, count(*) transactions
     FROM facts GROUP BY ALL)
