@@ -26,6 +26,7 @@ CHUNKS_PER_CALL = 2000
 # In UTF-8, white space of any script begins with one of these bytes.
 SPACE_LEADS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 PUNCTUATION = b".,!?;:"
+LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 PROBE = "It's 12,5 km.  To Orléans!\n\nGo on:\n now, \tor (never)?\n"
 
 
@@ -78,15 +79,13 @@ class ChunkTokenizer:
 
     def pre_tokens(self, chunks: pa.Array) -> Chunks:
         """Each chunk, normalised and cut into the strings that the tokenizer's model is given."""
-        normalizer, splitter = self.library.normalizer, self.library.pre_tokenizer
-        normalize = normalizer.normalize_str if normalizer else str
+        spelling = self._spelling_of_plain_words()
+        is_plain_word = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
 
-        def split(part: str) -> list[str]:
-            if part in self._specials:
-                return [part]
-            if self._special.search(part):
-                return list(chain.from_iterable(map(split, self._special.split(part))))
-            return [pre_token for pre_token, _ in splitter.pre_tokenize_str(normalize(part))]
+        def split(chunk: str) -> list[str]:
+            if spelling and is_plain_word(chunk):
+                return [chunk.translate(spelling)]
+            return self._split(chunk)
 
         kind = pa.list_(pa.string())
         parts = [pa.array(list(map(split, some)), kind) for some in _python_lists(chunks)]
@@ -99,6 +98,26 @@ class ChunkTokenizer:
         counts = [1 if it in self._specials else len(tokenize(it)) for it in pre_tokens.to_pylist()]
         return pa.array(counts, pa.int64())
 
+    def _split(self, text: str) -> list[str]:
+        if text in self._specials:
+            return [text]
+        if self._special.search(text):
+            return list(chain.from_iterable(map(self._split, self._special.split(text))))
+        if normalizer := self.library.normalizer:
+            text = normalizer.normalize_str(text)
+        return [pre_token for pre_token, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _spelling_of_plain_words(self) -> dict[int, str] | None:
+        """How each letter is written, if a run of Latin letters is one pre-token, letter by letter.
+
+        Most chunks are such words, and translating them is far cheaper than calling the library.
+        """
+        spelling = {ord(letter): "".join(self._split(letter)) for letter in LATIN_LETTERS}
+        spelling[ord(" ")] = "".join(self._split(" a")).removesuffix(spelling[ord("a")])
+        probes = (LATIN_LETTERS, f" {LATIN_LETTERS[::-1]}")
+        holds = all(self._split(probe) == [probe.translate(spelling)] for probe in probes)
+        return spelling if holds and not any(map(str.isalpha, self._specials)) else None
+
     def _chunk_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         starts_word = np.append(self._starts_word[data], False)
         starts_word[offsets] = False
