@@ -6,11 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import BEFORE, NOW, by_key, fact, frame, product, staged, store
+from tests.rows import BEFORE, NOW, by_key, fact, fill, frame, product, staged, store
 from tillhouse.functions.measures import percentage
 from tillhouse.operators import abc, dimensions
 from tillhouse.operators.daily import daily_aggregate
 from tillhouse.operators.like_for_like import compare_year, store_flags
+from tillhouse.plans.dimensions import upsert_stores
 from tillhouse.reports.like_for_like import state_flags, store_history
 from tillhouse.tables import FACTS, PRODUCTS, STAGING, STORES
 
@@ -137,10 +138,11 @@ def test_store_names_keep_three_digits_of_the_rank(spark):
     assert [names[key] for key in (7, 999, 1234)] == ["Store 007", "Store 999", "Store 123"]
 
 
-def test_a_new_store_may_get_a_name_that_is_taken(spark):
-    known = frame(spark, STORES, [store(8, "B Road"), store(9, "C Road")])
-    sales = frame(spark, STAGING, [staged(store_location=s) for s in ("A Road", "B Road", None)])
-    merged = dimensions.merge_stores(known, sales, 9, NOW)
+def test_a_new_store_may_get_a_name_that_is_taken(warehouse):
+    sales = [staged(store_location=place) for place in ("A Road", "B Road", None)]
+    fill(warehouse, {STORES: [store(8, "B Road"), store(9, "C Road")], STAGING: sales})
+    warehouse.apply(upsert_stores, NOW)
+    merged = warehouse.read(STORES)
     assert by_key(merged, "store_key", "store_name", "created_at", "updated_at") == {
         8: ("Store 001", BEFORE, NOW),
         9: ("Store 002", BEFORE, BEFORE),
