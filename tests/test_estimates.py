@@ -11,7 +11,12 @@ import pytest
 
 from tests.rows import by_key, fact, frame, product, write_folder
 from tillhouse.queries import estimates
-from tillhouse.reports.estimates import QUANTILES, customer_classes_by_cut_off, monthly_customers
+from tillhouse.reports.estimates import (
+    QUANTILES,
+    amount_quantiles,
+    customer_classes_by_cut_off,
+    monthly_customers,
+)
 from tillhouse.sources.data_folder import read_table
 from tillhouse.tables import FACTS, PRODUCTS
 
@@ -92,6 +97,20 @@ def test_amount_quantiles(spark, facts, folder):
     assert not groups
 
 
+def test_quantiles_stay_close_when_many_full_sketches_are_merged(spark):
+    count, lowest, step = 3_000_000, Decimal("-9999999999.9999"), Decimal("0.0001")
+    sales = spark.range(count, numPartitions=40).selectExpr(
+        "id AS sales_key",
+        "0L AS product_key",
+        "date '2024-01-01' AS sales_date",
+        f"cast({lowest} + id * {step} AS decimal(14,4)) AS total_amount",
+    )
+    (row,) = amount_quantiles(sales, frame(spark, PRODUCTS, [product(0, "0", "Books")])).collect()
+    assert row.transactions == count
+    for name, quantile in QUANTILES.items():
+        assert float((row[name] - lowest) / step / count) == pytest.approx(quantile, abs=0.002)
+
+
 def test_heavy_keys(spark, facts, folder):
     names = ("store_key", "product_key", "customer_id")
     counts = Counter((name, sale[name]) for sale in facts for name in names)

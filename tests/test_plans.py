@@ -12,7 +12,7 @@ from tillhouse.operators.facts import match_sales
 from tillhouse.operators.like_for_like import compare_year
 from tillhouse.operators.records import parse_records
 from tillhouse.plans.staging import new_files
-from tillhouse.queries import abc, like_for_like, quality, sales
+from tillhouse.queries import abc, estimates, like_for_like, quality, sales
 from tillhouse.queries.inputs import trial_warehouse
 from tillhouse.reports.attributes import with_state
 from tillhouse.sources.csv_deliveries import read_records
@@ -74,6 +74,12 @@ def test_state_flags_scan_no_facts_again(spark, folder, plan):
     assert "fact_sales" not in plan(like_for_like.lfl_state(spark, folder))
 
 
+def test_quantile_sketches_are_built_by_the_scan_and_merged_in_two_levels(spark, folder, plan):
+    text = plan(estimates.approx_amount_quantiles(spark, folder))
+    assert "Coalesce" not in text and text.count("hashpartitioning") == 2
+    assert text.index("partial_kll_sketch_agg") < text.index("hashpartitioning")
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, folder, plan):
     assert "row_number(), 4, Partial" in plan(sales.top_products_per_store(spark, folder))
 

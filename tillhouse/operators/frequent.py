@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # With this many counters an estimate is off by less than 0.1% of all rows.
@@ -10,6 +10,11 @@ COUNTERS = 3000
 MERGE_TASKS = 256
 
 
+def merge_task() -> Column:
+    """A grouping column that deals the sketches of all input partitions to some merging tasks."""
+    return (F.spark_partition_id() % MERGE_TASKS).alias("_task")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values estimated to fill at least `min_share` of a column; the columns share one type.
 
@@ -22,7 +27,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         return [F.expr(template.format(f"`{name}`", COUNTERS)).alias(name) for name in columns]
 
     return (
-        rows.groupBy((F.spark_partition_id() % MERGE_TASKS).alias("_task"))
+        rows.groupBy(merge_task())
         .agg(F.count("*").alias("all_rows"), *each("approx_top_k_accumulate({}, {})"))
         # Merging no sketches at all is an error, so an empty input must leave no group.
         .groupBy(F.lit(True))

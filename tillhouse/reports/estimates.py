@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_number, sales_month, sales_year
 from tillhouse.operators.abc import CLASS_LIMITS, LAST_CLASS
-from tillhouse.operators.frequent import frequent_values
+from tillhouse.operators.frequent import frequent_values, merge_task
 from tillhouse.reports.abc import customer_revenues
 from tillhouse.reports.attributes import with_category
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import checkpoint_with
-from tillhouse.tables import BIGINT, BINARY, DATE, Table
+from tillhouse.tables import BIGINT, BINARY, DATE, FACTS, Table
 
 # 2**13 registers: a standard error of about 1.1% in at most 4 KB. Small groups take far less.
 SKETCH_BITS = 13
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The rank of an estimated quantile is off by at most one part in this many.
-QUANTILE_ACCURACY = 4000
+# A KLL sketch of this size takes about 200 KB, and 99 of 100 ranks are right to within 0.04%.
+QUANTILE_SKETCH_SIZE = 8192
+# Amounts are sketched as whole numbers of their smallest step, so none is rounded.
+STEPS_PER_UNIT = 10_000
 HISTOGRAM_BINS = 2048
 
 CUSTOMER_SKETCHES = Table(
@@ -75,16 +76,29 @@ def _estimate(sketch: str) -> Column:
 
 
 def amount_quantiles(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """The median and upper percentiles of sale amounts per category and year."""
-    estimates = F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    """The median and upper percentiles of sale amounts per category and year.
+
+    Each input partition sketches its own amounts, and the sketches are merged in two levels so
+    that no task merges them all. Sketching is random: a second run may pick neighbouring amounts.
+    """
+    steps = (F.col("total_amount") * STEPS_PER_UNIT).cast(BIGINT)
+    group = ("product_category", "year")
+
+    def amount_at(quantile: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("amounts", F.lit(quantile))
+        return (found.cast("decimal(20,0)") / STEPS_PER_UNIT).cast(FACTS.columns["total_amount"])
+
     return (
         with_category(facts, products)
-        # One task merges all the sketches of a group, so there must not be one per input file.
-        .coalesce(shuffle_partitions(facts.sparkSession))
-        .groupBy("product_category", sales_year())
-        .agg(
-            F.count("*").alias("transactions"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUANTILES)),
+        .select("product_category", sales_year(), steps.alias("steps"))
+        .groupBy(*group, merge_task())
+        .agg(F.kll_sketch_agg_bigint("steps", QUANTILE_SKETCH_SIZE).alias("amounts"))
+        .groupBy(*group)
+        .agg(F.kll_merge_agg_bigint("amounts", QUANTILE_SKETCH_SIZE).alias("amounts"))
+        .select(
+            *group,
+            F.kll_sketch_get_n_bigint("amounts").alias("transactions"),
+            *(amount_at(quantile).alias(name) for name, quantile in QUANTILES.items()),
         )
     )
 
