@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from tests.llm.corpus import (
 from tillhouse.llm import quality
 from tillhouse.llm.quality import BITS, MINIMAL, STANDARD, STRICT
 from tillhouse.llm.queries import quality_ledger, read_table
+from tillhouse.llm.text_measures import measure
 
 CLEAN = prose(Random(1), 200)
 WORDS = CLEAN.split()
@@ -39,6 +42,7 @@ SPOILED = {
     "many_ellipses": CLEAN.replace(".\n", "...\n"),
     "short": " ".join(WORDS[:49]),
     "very_long": prose(Random(2), 100_001),
+    "stuttering": " ".join(f"{word} {word}" for word in WORDS),
 }
 
 
@@ -63,6 +67,12 @@ def test_measurements_equal_plain_counts(spark, tmp_path, data_root):
     assert not any(row.kept and row.base_failed for row in found)
 
 
+def test_a_word_stutters_only_within_its_own_text():
+    texts = ["", "a", "a a\na", "", "a b", *jumbles(3, ["a ", "b ", "\n"])]
+    expected = [sum(a == b for a, b in pairwise(text.split())) for text in texts]
+    assert measure(pa.array(texts)).field("n_stuttered_words").to_pylist() == expected
+
+
 def test_the_standard_policy_agrees_with_the_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     judged = quality_ledger(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")

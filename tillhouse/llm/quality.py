@@ -31,6 +31,7 @@ RULES = {
     "many_ellipses": lambda m: 100 * m.n_ellipsis_lines > 30 * m.n_lines,
     "short": lambda m: m.n_words < 50,
     "very_long": lambda m: m.n_words > 100_000,
+    "stuttering": lambda m: 100 * m.n_stuttered_words > 40 * m.n_words,
 }
 BITS = {name: 1 << position for position, name in enumerate(RULES)}
 
@@ -55,7 +56,7 @@ class Policy:
 
 
 MINIMAL = Policy("v1-minimal", ("too_few_words", "repeated_passages"))
-STANDARD = Policy(
+EARLIER_STANDARD = Policy(
     "v2-standard",
     (
         *MINIMAL.rules,
@@ -69,8 +70,9 @@ STANDARD = Policy(
         "garbled",
     ),
 )
+STANDARD = Policy("v4-standard", (*EARLIER_STANDARD.rules, "stuttering"))
 STRICT = Policy(
-    "v3-strict", (*STANDARD.rules, "mostly_bullets", "many_ellipses", "short", "very_long")
+    "v5-strict", (*STANDARD.rules, "mostly_bullets", "many_ellipses", "short", "very_long")
 )
 
 

@@ -23,6 +23,7 @@ MEASURES = {
     "n_garbled_words": "words with a control or replacement character",
     "n_bullet_lines": "lines that start with a bullet",
     "n_ellipsis_lines": "lines that end in an ellipsis",
+    "n_stuttered_words": "words equal to the word before",
 }
 WINDOW_WORDS = 5
 BYTES_AT_ONCE = 4 << 20
@@ -55,6 +56,7 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "n_garbled_words": matching(words, r"[\x00-\x1f\x7f-\x9f\x{fffd}]"),
         "n_bullet_lines": matching(lines, r"^\s*[-*•‣◦▪]\s"),
         "n_ellipsis_lines": matching(lines, r"(\.\.\.|…)\s*$"),
+        "n_stuttered_words": _equal_to_previous(words),
     }
     return pa.StructArray.from_arrays([values[name] for name in MEASURES], list(MEASURES))
 
@@ -73,6 +75,12 @@ def _over_frequencies(chunks: Chunks, combine: np.ufunc, less: int = 0) -> np.nd
     return combined
 
 
+def _equal_to_previous(chunks: Chunks) -> np.ndarray:
+    owners = chunks.owners()
+    is_repeat = (np.diff(chunks.codes) == 0) & (np.diff(owners) == 0)
+    return np.bincount(owners[1:][is_repeat], minlength=len(chunks.offsets) - 1)
+
+
 def _words_in_repeated_windows(words: Chunks) -> np.ndarray:
     """Hashes rule out most windows; the others are compared word by word, so the count is exact."""
     owners = words.owners()
