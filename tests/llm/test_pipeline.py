@@ -38,7 +38,19 @@ def test_only_good_unique_and_masked_text_is_packed(spark, tmp_path):
     assert texts == {1: f"{clean}Write to [EMAIL].", 3: copied, 6: long}
 
 
-def test_deduplication_keeps_one_unchanged_row_of_each_group(spark, tmp_path):
+def test_deduplication_thins_out_repeats_and_shuffles_the_texts_once(large_spark, tmp_path, capsys):
+    table = documents(large_spark, tmp_path, odd_rows())
+    corpus_pipeline.remove_near_duplicates(large_spark, table, str(tmp_path)).explain()
+    # A plan is printed from its last step down to its first input, which is the documents.
+    steps, _, scan = capsys.readouterr().out.partition("FileScan")
+    assert "text#" in scan.partition("]")[0]
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("partial_first")
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_deduplication_keeps_one_unchanged_row_of_each_group(request, tmp_path, session):
+    spark = request.getfixturevalue(session)
     table = documents(spark, tmp_path, odd_rows())
     kept = corpus_pipeline.remove_near_duplicates(spark, table, str(tmp_path))
     firsts = {row for row in table.collect() if row.doc_id == 0 or (row.text or "").strip()}

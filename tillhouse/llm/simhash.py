@@ -45,7 +45,9 @@ def near_duplicates(
     of any length are used whole, repeated rows and null ids each get their row, and other columns
     are ignored.
     """
-    return _grouped(documents, F.col("doc_id"), shingle_words, max_bits).selectExpr(
+    members = _fingerprinted(documents, F.col("doc_id"), shingle_words)
+    groups = _first_members(members, max_bits)
+    return lookup(members, groups, ["fingerprint"], spread_by=["member"]).selectExpr(
         "member AS doc_id", "fingerprint", "first_member AS component_id"
     )
 
@@ -55,16 +57,22 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each group of near duplicates: that with the smallest `doc_id`.
 
-    Null ids come last, and of repeated rows one stays.
+    Null ids come last, and of repeated rows one stays. Each task drops its own repeats before the
+    texts are shuffled, which happens once.
     """
+
+    # A struct would be cast for the join, which then could not reuse the shuffle before it.
+    def flat(member: Column) -> Column:
+        return F.concat_ws(" ", member.text_hash, member.doc_id)
+
     doc_id, name = F.col("doc_id"), unused_name(documents, "member")
     member = F.struct(doc_id.isNull().alias("last"), doc_id, F.xxhash64("text").alias("text_hash"))
-    grouped = _grouped(documents, member, shingle_words, max_bits)
-    firsts = grouped.select(F.col("first_member").alias(name)).distinct()
+    groups = _first_members(_fingerprinted(documents, member, shingle_words), max_bits)
+    firsts = groups.select(flat(F.col("first_member")).alias(name)).distinct()
     return (
-        documents.withColumn(name, member)
-        .join(firsts, name, "left_semi")
+        documents.withColumn(name, flat(member))
         .dropDuplicates([name])
+        .join(firsts, name, "left_semi")
         .drop(name)
     )
 
@@ -109,20 +117,20 @@ def spanning_links(
     return shards.groupBy(*SHARD).applyInArrow(link, "a bigint, b bigint")
 
 
-def _grouped(documents: DataFrame, member: Column, shingle_words: int, max_bits: int) -> DataFrame:
-    """For each row the value `member`, its `fingerprint`, and its group's least `first_member`."""
-    members = scratch_table(
-        documents.select(
-            member.alias("member"), fingerprint(whole_text(), shingle_words).alias("fingerprint")
-        ),
-        "fingerprints",
-    )
+def _fingerprinted(documents: DataFrame, member: Column, shingle_words: int) -> DataFrame:
+    """For each row the value `member` and its text's `fingerprint`, stored."""
+    own = fingerprint(whole_text(), shingle_words).alias("fingerprint")
+    return scratch_table(documents.select(member.alias("member"), own), "fingerprints")
+
+
+def _first_members(members: DataFrame, max_bits: int) -> DataFrame:
+    """For each distinct `fingerprint`, the least member of its group as `first_member`."""
     distinct, seen = scratch_table_with(
         members.groupBy("fingerprint").agg(F.min("member").alias("member")),
         "distinct",
         count=F.count("*"),
     )
-    even_share = TREES * seen["count"] // shuffle_partitions(documents.sparkSession)
+    even_share = TREES * seen["count"] // shuffle_partitions(members.sparkSession)
     shard_rows = min(max(even_share, SMALLEST_SHARD_LIMIT), LARGEST_SHARD_LIMIT)
 
     components = connected_components(spanning_links(distinct, max_bits, shard_rows))
@@ -131,8 +139,7 @@ def _grouped(documents: DataFrame, member: Column, shingle_words: int, max_bits:
     firsts = linked.groupBy("component").agg(F.min("member").alias("first_member"))
     moved = lookup(linked, firsts, ["component"], spread_by=["fingerprint"])
     groups = distinct.join(moved.select("fingerprint", "first_member"), "fingerprint", "left")
-    groups = groups.selectExpr("fingerprint", "coalesce(first_member, member) AS first_member")
-    return lookup(members, groups, ["fingerprint"], spread_by=["member"])
+    return groups.selectExpr("fingerprint", "coalesce(first_member, member) AS first_member")
 
 
 def _shards(prints: DataFrame, max_bits: int, shard_rows: int, trees: int) -> DataFrame:
