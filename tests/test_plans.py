@@ -80,6 +80,13 @@ def test_quantile_sketches_are_built_by_the_scan_and_merged_in_two_levels(spark,
     assert text.index("partial_kll_sketch_agg") < text.index("hashpartitioning")
 
 
+def test_store_and_chain_customers_share_one_shuffle_of_sketches(spark, folder, plan):
+    estimated = estimates.approx_unique_customers(spark, folder)
+    estimated.collect()
+    executed = plan(estimated, "simple").partition("Initial Plan")[0]
+    assert executed.count("FileScan") == executed.count("ReusedExchange") == 1
+
+
 def test_top_products_are_cut_before_the_shuffle(spark, folder, plan):
     assert "row_number(), 4, Partial" in plan(sales.top_products_per_store(spark, folder))
 

@@ -41,15 +41,16 @@ def customer_sketches(facts: DataFrame, key: str) -> DataFrame:
 
 
 def monthly_customers(facts: DataFrame) -> DataFrame:
-    """Distinct customers per store and month, and for the whole chain under a null store."""
-    for_store_and_chain = F.explode(F.array("store_key", F.lit(None)))
-    return (
-        customer_sketches(facts, "store_key")
-        .withColumn("store_key", for_store_and_chain)
-        .groupBy("sales_month", "store_key")
-        .agg(F.sum("transactions").alias("transactions"), F.hll_union_agg("customers").alias("all"))
-        .withColumn("approx_customers", _estimate("all"))
-        .drop("all")
+    """Distinct customers per store and month, and for the whole chain under a null store.
+
+    The chain's sketches are merged from the stores', so both share one scan and one large shuffle.
+    """
+    stores = customer_sketches(facts, "store_key")
+    chain = stores.groupBy("sales_month").agg(
+        F.sum("transactions").alias("transactions"), F.hll_union_agg("customers").alias("customers")
+    )
+    return stores.unionByName(chain, allowMissingColumns=True).select(
+        "sales_month", "store_key", "transactions", _estimate("customers").alias("approx_customers")
     )
 
 
