@@ -31,10 +31,9 @@ def run_sql(folder: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
         return columns, result.fetchall()
 
 
-def assert_matches_sql(
-    result: DataFrame, folder: str, sql: str, arbitrary: Sequence[str] = ()
-) -> None:
-    """The result has the SQL's columns, types and rows, apart from its `arbitrary` columns."""
+def assert_matches_sql(result: DataFrame, folder: str, sql: str, **arbitrary: str) -> None:
+    """The result has the SQL's columns, types and rows, and `arbitrary` columns of these types."""
+    assert arbitrary.items() <= set(result.dtypes)
     columns, expected = run_sql(folder, sql)
     fixed = result.drop(*arbitrary)
     assert_same_rows(fixed.collect(), expected)
