@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     write_documents,
 )
 from tillhouse.llm import quality
-from tillhouse.llm.quality import BITS, MINIMAL, STANDARD, STRICT
+from tillhouse.llm.quality import BITS, EARLIER_STANDARD, MINIMAL, STANDARD, STRICT
 from tillhouse.llm.queries import quality_ledger, read_table
 from tillhouse.llm.text_measures import measure
 
@@ -43,6 +43,7 @@ SPOILED = {
     "short": " ".join(WORDS[:49]),
     "very_long": prose(Random(2), 100_001),
     "stuttering": " ".join(f"{word} {word}" for word in WORDS),
+    "many_repeated_lines": "\nHome\n".join(WORDS),
 }
 
 
@@ -78,7 +79,7 @@ def test_the_standard_policy_agrees_with_the_labels(spark, data_root):
     judged = quality_ledger(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
     kept = F.avg(F.col("kept").cast("int"))
     shares = dict(judged.where("NOT base_failed").groupBy("quality").agg(kept).collect())
-    assert shares[1] > 0.99 and shares[0] < 0.02
+    assert shares[1] > 0.999 and shares[0] < 0.005
 
 
 def test_bits_policies_and_ablations_agree(spark, tmp_path):
@@ -108,6 +109,14 @@ def test_bits_policies_and_ablations_agree(spark, tmp_path):
     assert_same_bag(quality.keep_good(table).collect(), survivors.collect())
 
 
+def test_one_ledger_shows_where_two_versions_of_a_policy_differ(spark, tmp_path):
+    framed = f"About us\n{' '.join(WORDS)}\nAbout us"
+    table = documents(spark, tmp_path, [(1, framed), (2, SPOILED["stuttering"])])
+    ledger = quality.write_ledger(table, str(tmp_path / "ledger"))
+    verdicts = ledger.select("doc_id", *map(quality.is_kept, (EARLIER_STANDARD, STANDARD)))
+    assert_same_bag(verdicts.collect(), [(1, False, True), (2, True, False)])
+
+
 def test_a_policy_cannot_use_rules_that_were_not_evaluated(spark):
     older = spark.sql(f"SELECT 0L AS failure_bits, {MINIMAL.mask}L AS evaluated_bits")
     assert older.select(quality.is_kept(MINIMAL)).first()[0]

@@ -32,6 +32,7 @@ RULES = {
     "short": lambda m: m.n_words < 50,
     "very_long": lambda m: m.n_words > 100_000,
     "stuttering": lambda m: 100 * m.n_stuttered_words > 40 * m.n_words,
+    "many_repeated_lines": lambda m: (m.n_dup_lines > 1) & (100 * m.n_dup_lines > 30 * m.n_lines),
 }
 BITS = {name: 1 << position for position, name in enumerate(RULES)}
 
@@ -70,7 +71,15 @@ EARLIER_STANDARD = Policy(
         "garbled",
     ),
 )
-STANDARD = Policy("v4-standard", (*EARLIER_STANDARD.rules, "stuttering"))
+# One repeated line, such as a heading that is also the footer, does not spoil a text of few lines.
+STANDARD = Policy(
+    "v4-standard",
+    (
+        *(rule for rule in EARLIER_STANDARD.rules if rule != "repeated_lines"),
+        "many_repeated_lines",
+        "stuttering",
+    ),
+)
 STRICT = Policy(
     "v5-strict", (*STANDARD.rules, "mostly_bullets", "many_ellipses", "short", "very_long")
 )
