@@ -19,6 +19,32 @@ from tests.llm.corpus import (
 from tillhouse.llm import queries
 from tillhouse.llm.tokenizing import tokenizer_path
 
+PIECES = (
+    "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+    "sequence_id bigint, offset bigint"
+)
+LEADING_COLUMNS = {
+    corpus_pipeline.run: f"{PIECES}, ids binary",
+    queries.quality_ledger: (
+        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, "
+        "n_repeat_words bigint, base_failed boolean, kept boolean"
+    ),
+    queries.license_signatures: (
+        "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
+        "base_labels string, labels string, score double"
+    ),
+    queries.minimum_slack_packing: PIECES,
+    queries.token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
+    queries.personal_data_spans: (
+        "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, "
+        "base_sha256 string, spans string"
+    ),
+    queries.hilbert_neighbours: "query_id bigint, rank int, vec_id bigint, score double",
+    queries.simhash_components: "doc_id bigint, fingerprint string, component_id bigint",
+    queries.sentencepiece_lattice: "doc_id bigint, n_tokens bigint, ids array<int>",
+    queries.url_cascade: "page_id bigint, host string, path string, rule string, verdict string",
+}
+
 
 def test_only_good_unique_and_masked_text_is_packed(spark, tmp_path):
     random = Random(1)
@@ -58,24 +84,11 @@ def test_deduplication_keeps_one_unchanged_row_of_each_group(request, tmp_path,
     assert_same_bag(kept.collect(), firsts)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        corpus_pipeline.run,
-        queries.quality_ledger,
-        queries.license_signatures,
-        queries.minimum_slack_packing,
-        queries.token_counts,
-        queries.personal_data_spans,
-        queries.hilbert_neighbours,
-        queries.simhash_components,
-        queries.sentencepiece_lattice,
-        queries.url_cascade,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_empty_tables_give_no_rows(spark, tmp_path, query):
+@pytest.mark.parametrize("query", LEADING_COLUMNS, ids=lambda query: query.__name__)
+def test_empty_tables_give_the_usual_columns_and_no_rows(spark, tmp_path, query):
     vectors = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}
     write_table(tmp_path, "embeddings", vectors, [])
     write_table(tmp_path, "pages", {"page_id": pa.int64(), "url": pa.string()}, [])
-    assert query(spark, write_documents(tmp_path, [])).collect() == []
+    result = query(spark, write_documents(tmp_path, []))
+    assert result.collect() == []
+    assert ", ".join(map(" ".join, result.dtypes)).startswith(LEADING_COLUMNS[query])

@@ -110,7 +110,9 @@ def packed_pieces(documents: DataFrame, *, with_ids: bool) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     pieces = cut_pieces(documents, tokenizer_path(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
     described = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
-    return place_pieces(pieces.select(described + ["ids"] * with_ids), SEQUENCE_TOKENS)
+    ids = ["ids"] if with_ids else []
+    placed = place_pieces(pieces.select(*described, *ids), SEQUENCE_TOKENS)
+    return placed.select(*placed.drop("ids").columns, *ids)
 
 
 def minimum_slack_packing(spark: SparkSession, folder: str) -> DataFrame:
