@@ -33,6 +33,13 @@ def test_pre_tokens_beyond_the_broadcast_are_joined(large_spark, tmp_path, name,
     assert_same_bag(counted.collect(), library_counts(name, rows))
 
 
+def test_rows_repeated_within_and_across_partitions_all_come_back(large_spark, tmp_path):
+    rows = [(1, "the same words again")] * 500 + [(None, None)] * 500 + [(1, "other words")]
+    table = documents(large_spark, tmp_path, rows).repartition(7)
+    counted = count_tokens(table, tokenizer_path(COUNTING_TOKENIZER), broadcast_bytes=0)
+    assert_same_bag(counted.collect(), library_counts(COUNTING_TOKENIZER, rows))
+
+
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PACKING_TOKENIZER])
 def test_cutting_texts_never_changes_their_ids(name):
     tokenizer = ChunkTokenizer(Path(tokenizer_path(name)).read_text(encoding="utf-8"))

@@ -99,8 +99,11 @@ def _frequencies(texts: DataFrame, definition: Broadcast) -> DataFrame:
                 counted = lists_by_owner(keys >> 32, entries, len(codes))
                 yield batch[rows].select(DOCUMENT).append_column("counted", counted)
 
+    # Repeated rows are summed together and then repeated again. The salt keeps such a group within
+    # one input partition, however many of the table's rows are alike.
+    salted = F.xxhash64("text", F.spark_partition_id())
     keyed = texts.withColumns(
-        {"text_hash": F.xxhash64("text"), "n_bytes": F.octet_length("text").cast("bigint")}
+        {"text_hash": salted, "n_bytes": F.octet_length("text").cast("bigint")}
     )
     counted = F.lit(None).cast("array<struct<pre_token string, frequency bigint>>").alias("counted")
     return (
