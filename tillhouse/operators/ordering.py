@@ -52,8 +52,8 @@ def running_totals(
     negate a number to descend. `value` must not be null.
     """
     ranges = 1 if is_small(rows) else shuffle_partitions(rows.sparkSession)
-    grouped = rows.withColumn("_group", F.struct(*within) if within else F.lit(0))
-    ranged = _in_ranges(grouped, F.struct(*within, *order), ranges)
+    group = F.struct(*within) if within else F.lit(0)
+    ranged = _in_ranges(rows, F.struct(*within, *order), ranges).withColumn("_group", group)
     piece = ["_group", "_range"]
     ordered = Window.partitionBy(*piece).orderBy(*order)
     totals = {
@@ -81,7 +81,8 @@ def _in_ranges(rows: DataFrame, key: Column, ranges: int) -> DataFrame:
     """Add `_range`: in which of so many about equal ranges a row's key lies, by binary search."""
     if ranges == 1:
         return rows.withColumn("_range", F.lit(0))
-    keyed, seen = checkpoint_with(rows.withColumn("_key", key), count=F.count("*") + 1)
+    stored, seen = checkpoint_with(rows, count=F.count("*") + 1)
+    keyed = stored.withColumn("_key", key)
     sample = keyed.sample(min(SAMPLED_PER_RANGE * ranges / seen["count"], 1.0), seed=0)
     nth_bound = f"get(keys, int(size(keys) * n / {ranges}))"
     evenly = f"transform(sequence(1L, {ranges - 1}), n -> {nth_bound})"
