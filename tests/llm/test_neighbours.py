@@ -74,6 +74,31 @@ def test_clusters_and_copies_need_narrow_windows(large_spark, tmp_path, monkeypa
     assert 8 * 2 * reaches[0] < len(rows) / 4
 
 
+def test_repeated_rows_change_neither_windows_nor_results(large_spark, tmp_path):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(1500, 8)).tolist()))
+    repeated = rows * 4 + rows[:1] * 3000
+    once, often = (
+        hilbert_neighbours(large_spark, write_table(tmp_path / name, "embeddings", TYPES, table))
+        for name, table in (("once", rows), ("often", repeated))
+    )
+    found = often.collect()
+    assert checked_recall(found, rows) >= 0.95
+    assert_same_bag(found, once.collect())
+
+
+@pytest.mark.parametrize(
+    "reaches, expected",
+    [([4800, 3300, 2400, 1750, 1350], 3), ([4000, 900, 200, 30, 28], 4), ([4000, 900], 2)],
+)
+def test_a_further_curve_is_searched_only_if_it_saves_comparisons(reaches, expected):
+    assert neighbours._curves_to_search(np.array(reaches)) == expected
+
+
+def test_a_query_without_candidates_has_no_rows(spark, tmp_path):
+    folder = write_table(tmp_path, "embeddings", TYPES, [(0, [1, 2])])
+    assert hilbert_neighbours(spark, folder).collect() == []
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark, tmp_path):
     usable = [(0, [1, 0]), (-20, [-1, 0.5]), (1, [2, 2]), (2, [2, 2]), (3, [0, -1e30]), (4, [3, 0])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1]]

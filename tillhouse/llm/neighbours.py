@@ -4,6 +4,8 @@ All vectors are put in the order of several Hilbert curves by range partitioning
 query is compared with a window of rows around its own key; the windows' best are merged and ranked
 by their exact scores. How wide a window must be depends on the data, so it is measured: a sample
 of the queries is searched by brute force, and the windows are made to reach their true neighbours.
+Each further curve narrows the windows but shuffles all vectors again, so only those that repay it
+are searched.
 """
 
 from collections.abc import Iterator
@@ -17,15 +19,19 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import lists_by_owner
 from tillhouse.llm.columns import is_sampled, let
 from tillhouse.llm.hilbert import Curves, fit_curves
-from tillhouse.operators.ordering import running_totals, unique_numbers
-from tillhouse.sources.scratch import scratch_table
+from tillhouse.operators.ordering import running_totals
+from tillhouse.sources.scratch import scratch_table_with
 
 FITTING_ROWS = 2048
 CALIBRATION_QUERIES = 256
+FEWEST_CURVES = 3
+# Fewer curves are preferred while they need at most this many times the comparisons.
+TOLERATED_WORK = 1.25
 BLOCK_ROWS = 4096
 QUERIES_AT_ONCE = 128
 # Far more than the relative error of a matrix product in double precision.
 ROUNDING = 1e-10
+POINT = ["vec_id", "digest", "is_query"]
 RESULT = "query_id bigint, rank int, vec_id bigint, score double"
 
 
@@ -56,47 +62,60 @@ def nearest_neighbours(
     value, take no part. A shorter vector counts as filled up with zeros, and a repeated row once.
 
     Every vector is indexed. Samples only centre the curves (about `FITTING_ROWS` vectors) and set
-    the windows (about `CALIBRATION_QUERIES` queries, which then reach the given `recall`).
+    the windows (about `CALIBRATION_QUERIES` queries, which then reach the given `recall`). Both
+    tables are read several times and never copied, so store them first if they are costly to make.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    points, is_query = _points(vectors, queries), F.col("is_query")
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    points, _ = unique_numbers(
-        vectors.withColumn("is_query", F.lit(False))
-        .unionByName(queries.withColumn("is_query", F.lit(True)))
-        .distinct(),
-        "point",
-    )
-    is_query = F.col("is_query")
-    n_rows, n_queries, size, longest = points.agg(
-        F.count_if(~is_query),
-        F.count_if(is_query),
+    about_rows, about_queries, size, longest = points.agg(
+        F.approx_count_distinct(F.when(~is_query, F.col("digest"))),
+        F.approx_count_distinct(F.when(is_query, F.col("digest"))),
         F.max(F.size("embedding")),
         F.max(F.when(~is_query, length)),
     ).first()
-    if not n_rows or not n_queries:
+    if not about_rows or not about_queries:
         return points.sparkSession.createDataFrame([], RESULT)
 
-    sample = _sample(points.where(~is_query), FITTING_ROWS / n_rows)
+    sample = _sample(points.where(~is_query), FITTING_ROWS / about_rows)
     fitted = fit_curves(_vectors(sample, size).matrix, longest, curves, seed)
-    index = scratch_table(_with_positions(points, fitted, size), "curves")
-    probes = _sample(index.where(is_query), CALIBRATION_QUERIES / n_queries)
-    reach = max(k, _needed_reach(index.where(~is_query), probes, size, k, recall))
-    return _merge(_search_windows(index, n_rows, reach, block_rows, size, k), k)
+    positions, seen = scratch_table_with(
+        _positions(points, fitted, size),
+        "curves",
+        vectors=F.count_if(~is_query),
+        queries=F.count_if(is_query),
+    )
+    probes = _sample(points.where(is_query), CALIBRATION_QUERIES / seen["queries"])
+    true_pairs = _true_neighbours(points.where(~is_query), probes, size, k)
+    reaches = np.maximum(_needed_reaches(true_pairs, positions, curves, recall), k)
+    searched = _curves_to_search(reaches)
+    reach = int(reaches[searched - 1])
+
+    positions = positions.withColumn("positions", F.slice("positions", 1, searched))
+    index = points.dropDuplicates(POINT).join(positions, POINT)
+    return _merge(_search_windows(index, seen["vectors"], reach, block_rows, size, k), k)
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
+def _points(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    """The usable rows of both tables, with their `embedding`. Only repeats agree in `POINT`."""
     is_finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    return vectors.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding")
+
+    def usable(rows: DataFrame, is_query: bool) -> DataFrame:
+        kind = F.lit(is_query).alias("is_query")
+        return rows.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding", kind)
+
+    points = usable(vectors, is_query=False).unionByName(usable(queries, is_query=True))
+    return points.withColumn("digest", F.xxhash64("vec_id", "embedding"))
 
 
 def _sample(points: DataFrame, share: float) -> pa.RecordBatch:
-    sampled = points.where(is_sampled(F.struct("vec_id", "embedding"), share))
-    return sampled.toArrow().sort_by("vec_id").combine_chunks().to_batches()[0]
+    sampled = points.where(is_sampled(F.col("digest"), share)).distinct()
+    in_order = [(name, "ascending") for name in POINT]
+    return sampled.toArrow().sort_by(in_order).combine_chunks().to_batches()[0]
 
 
-def _with_positions(points: DataFrame, curves: Curves, size: int) -> DataFrame:
-    """Add `positions`: on each curve, how many indexed vectors come before the point.
+def _positions(points: DataFrame, curves: Curves, size: int) -> DataFrame:
+    """For each `POINT` its `positions`: on each curve, how many indexed vectors come before it.
 
     A query comes before vectors with its key, so among many copies it meets the smallest ids.
     """
@@ -107,36 +126,67 @@ def _with_positions(points: DataFrame, curves: Curves, size: int) -> DataFrame:
         return pa.ListArray.from_arrays(np.arange(0, found.size + 1, found.shape[1]), found.ravel())
 
     weight = (~F.col("is_query")).cast("int").alias("weight")
-    keyed = points.select(
-        "point", "vec_id", weight, F.posexplode(keys("embedding", "is_query")).alias("curve", "key")
+    keyed = (
+        points.select(*POINT, keys("embedding", "is_query").alias("keys"))
+        .dropDuplicates(POINT)
+        .select("vec_id", "digest", weight, F.posexplode("keys").alias("curve", "key"))
     )
-    order = ["key", "weight", "vec_id", "point"]
-    ranked = running_totals(keyed, "weight", order, within=["curve"])
+    order = ["key", "weight", "vec_id", "digest"]
     place = F.struct("curve", (F.col("running_total") - F.col("weight")).alias("position"))
-    positions = F.sort_array(F.collect_list(place))["position"].alias("positions")
-    return points.join(ranked.groupBy("point").agg(positions), "point").drop("point")
+    return (
+        running_totals(keyed, "weight", order, within=["curve"])
+        .withColumn("is_query", F.col("weight") == 0)
+        .groupBy(*POINT)
+        .agg(F.sort_array(F.collect_list(place))["position"].alias("positions"))
+    )
 
 
-def _needed_reach(rows: DataFrame, probes: pa.RecordBatch, size: int, k: int, recall: float) -> int:
-    """How far windows must reach to each side to hold this share of the probes' true neighbours."""
-    queries, origins = _vectors(probes, size), np.array(probes["positions"].to_pylist())
+def _true_neighbours(rows: DataFrame, probes: pa.RecordBatch, size: int, k: int) -> DataFrame:
+    """By brute force, each probe's digest as `query` with the `digest` of each of its `k` best."""
 
     def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = _vectors(probes, size)
         for batch in batches:
-            candidates = _vectors(batch, size)
-            query, row, score = _best(queries, candidates, k)
-            steps = _matrix(batch["positions"], origins.shape[1])[row] - origins[query]
-            reach = np.maximum(steps + 1, -steps).min(axis=1)
-            found = {"query": query, "vec_id": candidates.ids[row], "score": score, "reach": reach}
-            yield pa.record_batch(found)
+            distinct = batch.take(np.unique(batch["digest"], return_index=True)[1])
+            query, row, score = _best(queries, _vectors(distinct, size), k)
+            found = {name: distinct[name].take(row) for name in ("vec_id", "digest")}
+            yield pa.record_batch({"query": probes["digest"].take(query), **found, "score": score})
 
     nearest_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
-    reaches = (
-        rows.mapInArrow(brute_force, "query bigint, vec_id bigint, score double, reach double")
-        .withColumn("rank", F.row_number().over(nearest_first))
+    return (
+        rows.mapInArrow(brute_force, "query bigint, vec_id bigint, digest bigint, score double")
+        .withColumn("rank", F.dense_rank().over(nearest_first))
         .where(F.col("rank") <= k)
+        .dropDuplicates(["query", "rank"])
+        .select("query", "digest")
     )
-    return reaches.agg(F.ceil(F.percentile("reach", recall))).first()[0] or 0
+
+
+def _needed_reaches(
+    true_pairs: DataFrame, positions: DataFrame, curves: int, recall: float
+) -> np.ndarray:
+    """How far windows on the first 1, 2, ... curves must reach to hold this share of the pairs.
+
+    The number of probes bounds the pairs, and so what is broadcast and collected here.
+    """
+    pairs = true_pairs.toArrow()
+    if not len(pairs):
+        return np.zeros(curves, np.int64)
+    digests = pa.table({"digest": np.union1d(pairs["query"], pairs["digest"])})
+    wanted = F.broadcast(positions.sparkSession.createDataFrame(digests))
+    placed = positions.join(wanted, "digest", "left_semi").collect()
+    place = {(point.digest, point.is_query): point.positions for point in placed}
+    origins = np.array([place[digest, True] for digest in pairs["query"].to_pylist()])
+    steps = np.array([place[digest, False] for digest in pairs["digest"].to_pylist()]) - origins
+    shortest = np.minimum.accumulate(np.maximum(steps + 1, -steps), axis=1)
+    return np.quantile(shortest, recall, axis=0, method="higher")
+
+
+def _curves_to_search(reaches: np.ndarray) -> int:
+    """The fewest curves whose windows together are nearly as narrow as those of any number."""
+    fewest = min(FEWEST_CURVES, len(reaches))
+    work = {curves: curves * reaches[curves - 1] for curves in range(fewest, len(reaches) + 1)}
+    return min(curves for curves in work if work[curves] <= TOLERATED_WORK * min(work.values()))
 
 
 def _search_windows(
