@@ -47,7 +47,9 @@ def encode(
     texts = documents.select("doc_id", whole_text().alias("text"))
     cutter, decoder = _word_cutter(model), _decoder(model)
     lexicon = _lexicon(texts, model, cutter)
-    entry_bytes = F.octet_length("word") + 4 * F.size("ids") + 8
+    id_bytes, short_id = (2, "smallint") if len(model.spellings) <= 1 << 15 else (4, "int")
+    lexicon = lexicon.withColumn("ids", F.col("ids").cast(f"array<{short_id}>"))
+    entry_bytes = F.octet_length("word") + id_bytes * F.size("ids") + 8
     is_frequent, are_all = frequent_within(lexicon, entry_bytes, broadcast_bytes)
     frequent = lexicon.where(is_frequent).select("word", "ids").toArrow()
     frequent = documents.sparkSession.sparkContext.broadcast(frequent)
@@ -160,7 +162,9 @@ def _look_up(words: pa.Array, known: list[pa.RecordBatch]) -> pa.ListArray:
     entries = pa.chunked_array([part["word"] for part in known], words.type)
     wanted_at = pc.index_in(entries, words).fill_null(-1).to_numpy()
     is_wanted = wanted_at >= 0
-    ids = pa.chunked_array([part["ids"].cast(IDS) for part in known], IDS).filter(is_wanted)
+    by_part = np.split(is_wanted, np.cumsum([len(part) for part in known], dtype=np.int64))
+    found = [part["ids"].filter(wanted).cast(IDS) for part, wanted in zip(known, by_part)]
+    ids = pa.chunked_array(found, IDS).combine_chunks()
     positions = np.full(len(words), -1)
     positions[wanted_at[is_wanted]] = np.arange(len(ids))
-    return ids.combine_chunks().take(pa.array(positions, mask=positions < 0))
+    return ids.take(pa.array(positions, mask=positions < 0))
