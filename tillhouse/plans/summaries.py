@@ -16,7 +16,7 @@ from tillhouse.operators.daily import daily_aggregate, recompute_groups
 from tillhouse.operators.joins import absent_from
 from tillhouse.operators.like_for_like import compare_year, latest_year, store_flags
 from tillhouse.sources.parquet import month_of
-from tillhouse.sources.scratch import checkpoint_with, scratch_table_with
+from tillhouse.sources.scratch import checkpoint_with, scratch_table, scratch_table_with
 from tillhouse.sources.warehouse import Draft
 from tillhouse.tables import DAILY, FACTS, LIKE_FOR_LIKE, PRODUCTS, Table
 
@@ -63,14 +63,16 @@ def load_like_for_like(draft: Draft, facts: DataFrame, now: datetime) -> int:
 
 def rebuild_like_for_like(draft: Draft, year: int, months: Collection[int], now: datetime) -> int:
     """Replace some months of one year, reading only their facts and those of a year before."""
-    current = [date(year, month, 1) for month in months]
-    previous = [date(year - 1, month, 1) for month in months if year > date.min.year]
-    flags = store_flags(compare_year(draft.read(FACTS, current + previous), year))
-    return draft.overwrite(LIKE_FOR_LIKE, _calculated(flags, now), current)
+    flags = _calculated(_flags_of_months(draft, year, months), now)
+    return draft.overwrite(LIKE_FOR_LIKE, flags, [date(year, month, 1) for month in months])
 
 
 def refresh_like_for_like(draft: Draft, now: datetime, from_scratch: bool = False) -> int:
-    """Recompute the latest year's months that gained facts, in that year or the one before."""
+    """Bring the latest year's flags up with the facts, and return the number of rows written.
+
+    Only a store month that gained facts, in that year or the one before, is written again. When
+    the latest year changes, all of it is computed.
+    """
     covered = _advance(draft, LIKE_FOR_LIKE, FACTS, from_scratch)
     if covered is None or not (all_months := draft.months(FACTS)):
         return 0
@@ -79,8 +81,17 @@ def refresh_like_for_like(draft: Draft, now: datetime, from_scratch: bool = Fals
     is_same_year = covered and draft.mark(LIKE_FOR_LIKE, "year") == year
     draft.set_mark(LIKE_FOR_LIKE, "year", year)
     touched = draft.months(FACTS, since=covered) if is_same_year else all_months
-    months = {month.month for month in touched if month.year >= year - 1}
-    return rebuild_like_for_like(draft, year, months, now) if months else 0
+    if not (months := {month.month for month in touched if month.year >= year - 1}):
+        return 0
+    if not is_same_year:
+        return rebuild_like_for_like(draft, year, months, now)
+
+    gained = draft.read(FACTS, _in_both_years(year, months), since=covered)
+    store_months = gained.select(F.month("sales_date").alias("month"), "store_key").distinct()
+    # Stored, their size is known: few filter the facts in the scan, many are joined to the totals.
+    store_months = scratch_table(store_months, "store-months")
+    flags = _flags_of_months(draft, year, months).join(store_months, store_months.columns, "semi")
+    return draft.replace(LIKE_FOR_LIKE, _calculated(flags, now))
 
 
 def update_classes(draft: Draft, now: datetime, quantity: str = "transactions") -> DataFrame:
@@ -100,6 +111,15 @@ def refresh_classes(draft: Draft, now: datetime, from_scratch: bool = False) ->
         update_classes(draft, now)
 
 
+def _flags_of_months(draft: Draft, year: int, months: Collection[int]) -> DataFrame:
+    return store_flags(compare_year(draft.read(FACTS, _in_both_years(year, months)), year))
+
+
+def _in_both_years(year: int, months: Collection[int]) -> list[date]:
+    years = range(max(year - 1, date.min.year), year + 1)
+    return [date(compared, month, 1) for compared in years for month in months]
+
+
 def _calculated(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("calculated_at", at(now))
 
