@@ -5,8 +5,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.rows import LATER, NOW, by_key, fact, fill
 from tillhouse import Warehouse
-from tillhouse.operators.like_for_like import compare_year, store_flags
+from tillhouse.operators.like_for_like import compare_year, recompute_flags, store_flags
 from tillhouse.plans.summaries import refresh_like_for_like
+from tillhouse.sources.scratch import scratch_table
 from tillhouse.tables import FACTS, LIKE_FOR_LIKE
 
 
@@ -28,3 +29,11 @@ def test_late_sales_rewrite_only_their_own_store_months(request, tmp_path, sessi
     fresh = store_flags(compare_year(warehouse.read(FACTS), 2024))
     assert_same_rows(flags.select(*fresh.columns).collect(), fresh.collect())
     assert warehouse.apply(refresh_like_for_like, LATER) == 0
+
+
+def test_few_store_months_filter_the_facts_before_the_shuffle(spark, warehouse, capsys):
+    fill(warehouse, {FACTS: [fact(store_key=key) for key in range(100)]})
+    store_months = spark.sql("SELECT 3 AS month, 7L AS store_key")
+    recompute_flags(warehouse.read(FACTS), 2024, scratch_table(store_months, "keys")).explain()
+    after_shuffle, before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert "BroadcastHashJoin" in before_shuffle and "Join" not in after_shuffle

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_bit
 from tillhouse.functions.measures import revenue
+from tillhouse.session import is_small
 
 
 def latest_year(facts: DataFrame) -> int:
@@ -68,3 +69,15 @@ def store_flags(compared: DataFrame, *also: str) -> DataFrame:
         F.bit_count("previous_days").alias("previous_store_days"),
         *also,
     )
+
+
+def recompute_flags(facts: DataFrame, year: int, store_months: DataFrame) -> DataFrame:
+    """The flags of `year` for just the given pairs of `month` and `store_key`.
+
+    Few pairs filter the facts in the scan. Many are joined to the totals, which have no hot key.
+    """
+    key = ["month", "store_key"]
+    if not is_small(store_months):
+        return store_flags(compare_year(facts, year)).join(store_months, key, "left_semi")
+    dated = facts.withColumn("month", F.month("sales_date"))
+    return store_flags(compare_year(dated.join(F.broadcast(store_months), key, "left_semi"), year))

@@ -14,7 +14,12 @@ from tillhouse.functions.dates import at
 from tillhouse.operators import abc
 from tillhouse.operators.daily import daily_aggregate, recompute_groups
 from tillhouse.operators.joins import absent_from
-from tillhouse.operators.like_for_like import compare_year, latest_year, store_flags
+from tillhouse.operators.like_for_like import (
+    compare_year,
+    latest_year,
+    recompute_flags,
+    store_flags,
+)
 from tillhouse.sources.parquet import month_of
 from tillhouse.sources.scratch import checkpoint_with, scratch_table, scratch_table_with
 from tillhouse.sources.warehouse import Draft
@@ -63,7 +68,8 @@ def load_like_for_like(draft: Draft, facts: DataFrame, now: datetime) -> int:
 
 def rebuild_like_for_like(draft: Draft, year: int, months: Collection[int], now: datetime) -> int:
     """Replace some months of one year, reading only their facts and those of a year before."""
-    flags = _calculated(_flags_of_months(draft, year, months), now)
+    facts = draft.read(FACTS, _in_both_years(year, months))
+    flags = _calculated(store_flags(compare_year(facts, year)), now)
     return draft.overwrite(LIKE_FOR_LIKE, flags, [date(year, month, 1) for month in months])
 
 
@@ -86,11 +92,12 @@ def refresh_like_for_like(draft: Draft, now: datetime, from_scratch: bool = Fals
     if not is_same_year:
         return rebuild_like_for_like(draft, year, months, now)
 
-    gained = draft.read(FACTS, _in_both_years(year, months), since=covered)
-    store_months = gained.select(F.month("sales_date").alias("month"), "store_key").distinct()
-    # Stored, their size is known: few filter the facts in the scan, many are joined to the totals.
-    store_months = scratch_table(store_months, "store-months")
-    flags = _flags_of_months(draft, year, months).join(store_months, store_months.columns, "semi")
+    compared = _in_both_years(year, months)
+    gained = draft.read(FACTS, compared, since=covered)
+    store_months = scratch_table(
+        gained.select(F.month("sales_date").alias("month"), "store_key").distinct(), "store-months"
+    )
+    flags = recompute_flags(draft.read(FACTS, compared), year, store_months)
     return draft.replace(LIKE_FOR_LIKE, _calculated(flags, now))
 
 
@@ -111,10 +118,6 @@ def refresh_classes(draft: Draft, now: datetime, from_scratch: bool = False) ->
         update_classes(draft, now)
 
 
-def _flags_of_months(draft: Draft, year: int, months: Collection[int]) -> DataFrame:
-    return store_flags(compare_year(draft.read(FACTS, _in_both_years(year, months)), year))
-
-
 def _in_both_years(year: int, months: Collection[int]) -> list[date]:
     years = range(max(year - 1, date.min.year), year + 1)
     return [date(compared, month, 1) for compared in years for month in months]
