@@ -52,8 +52,9 @@ def running_totals(
     negate a number to descend. `value` must not be null.
     """
     ranges = 1 if is_small(rows) else shuffle_partitions(rows.sparkSession)
-    group = F.struct(*within) if within else F.lit(0)
-    ranged = _in_ranges(rows, F.struct(*within, *order), ranges).withColumn("_group", group)
+    grouped, group = (rows, within) if within else (rows.withColumn("_all", F.lit(0)), ["_all"])
+    ranged = _in_ranges(grouped, F.struct(*group, *order), ranges)
+    ranged = ranged.withColumn("_group", F.struct(*group))
     piece = ["_group", "_range"]
     ordered = Window.partitionBy(*piece).orderBy(*order)
     totals = {
