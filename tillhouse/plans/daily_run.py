@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
@@ -66,11 +67,11 @@ def run_daily(
     """Run the daily job, publishing after each step.
 
     A run may be repeated, restarted after a crash or overlap another: every step works from what
-    is published and adds only what is missing. With `from_scratch` the steps ignore their load
-    marks and go over all stored rows.
+    is published and adds only what is missing. Overlapping runs take turns step by step. With
+    `from_scratch` the steps ignore their load marks and go over all stored rows.
     """
-    with temporary_scratch(warehouse.spark):
-        return _run_steps(warehouse.spark, warehouse.apply, now, delivery, from_scratch)
+    with temporary_scratch(spark := warehouse.spark):
+        return _run_steps(spark, warehouse.apply, now, delivery, from_scratch, warehouse.turn)
 
 
 def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None = None) -> RunReport:
@@ -84,7 +85,7 @@ def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None =
             raise FailedAudit(str(failure), draft) from None
         return report
 
-    with temporary_scratch(warehouse.spark):
+    with temporary_scratch(warehouse.spark), warehouse.turn():
         return warehouse.apply(run_and_audit)
 
 
@@ -94,22 +95,27 @@ def _run_steps(
     now: datetime,
     delivery: Delivery | None,
     from_scratch: bool = False,
+    turn: Callable[[], AbstractContextManager] = nullcontext,
 ) -> RunReport:
-    apply(create_tables)
-    staged = apply(stage, delivery, now).inserted if delivery else 0
-    stores, products = apply(upsert_dimensions, now)
-    facts = apply(load_new_facts, now, from_scratch)
+    with turn():
+        apply(create_tables)
+        staged = apply(stage, delivery, now).inserted if delivery else 0
+    # One turn for both, so that no sale is staged after its dimensions were looked for.
+    with turn():
+        stores, products = apply(upsert_dimensions, now)
+        facts = apply(load_new_facts, now, from_scratch)
 
     def aggregate_and_classify() -> int:
         groups = apply(summaries.refresh_daily, now, from_scratch)
         apply(summaries.refresh_classes, now, from_scratch)
         return groups
 
-    groups_refreshed, _ = side_by_side(
-        spark,
-        aggregate_and_classify,
-        lambda: apply(summaries.refresh_like_for_like, now, from_scratch),
-    )
+    with turn():
+        groups_refreshed, _ = side_by_side(
+            spark,
+            aggregate_and_classify,
+            lambda: apply(summaries.refresh_like_for_like, now, from_scratch),
+        )
     report = RunReport(
         processed=delivery.processed if delivery else 0,
         invalid=delivery.invalid if delivery else 0,

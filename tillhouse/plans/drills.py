@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import combine, orphan_report
+from tillhouse.operators.sieve import packed_hash
 from tillhouse.plans.catalogue import audit, key_health
 from tillhouse.plans.daily_run import FailedAudit, run_audited, run_daily
 from tillhouse.plans.facts import settled_hashes
@@ -79,8 +80,9 @@ def run_overlapping(warehouse: Warehouse, deliveries: Mapping[datetime, Delivery
 
     snapshot = warehouse.draft()
     checks = audit(snapshot)
-    sales = combine(delivery.sales() for delivery in deliveries.values())
-    settled = settled_hashes(snapshot)
+    packed = {"row_hash": packed_hash("row_hash")}
+    sales = combine(delivery.sales() for delivery in deliveries.values()).withColumns(packed)
+    settled = settled_hashes(snapshot).withColumns(packed)
     lost = orphan_report(sales, "delivered sales are settled", "row_hash", settled, "total_amount")
     lost = lost.withColumnRenamed("orphan_rows", "violations")
     return checks.unionByName(lost.select(*checks.columns))
