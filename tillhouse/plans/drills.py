@@ -1,6 +1,6 @@
 """Drills that put the daily job through a rerun, a crash, an overlap and an audit on real data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import partial
@@ -9,17 +9,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import FailedCheck
+from tillhouse.functions.conditions import all_present
+from tillhouse.functions.measures import total
 from tillhouse.operators.quality import combine, orphan_report
-from tillhouse.operators.sieve import packed_hash
+from tillhouse.operators.sieve import fingerprint, packed_hash, repeated_fingerprints
 from tillhouse.plans.catalogue import audit, key_health
 from tillhouse.plans.daily_run import FailedAudit, run_audited, run_daily
 from tillhouse.plans.facts import settled_hashes
 from tillhouse.plans.staging import Delivery
-from tillhouse.session import side_by_side
+from tillhouse.session import is_small, side_by_side
+from tillhouse.sources.scratch import scratch_table
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import FACTS, STAGING, WAREHOUSE_TABLES, Table
 
 RUN_STAMPS = ("updated_at", "calculated_at")
+COMPARED_BUCKETS = 4096
 
 
 def run_twice(warehouse: Warehouse, now: datetime, delivery: Delivery) -> DataFrame:
@@ -28,22 +32,56 @@ def run_twice(warehouse: Warehouse, now: datetime, delivery: Delivery) -> DataFr
     first = warehouse.draft()
     run_daily(warehouse, now + timedelta(days=1), delivery, from_scratch=True)
     second = warehouse.draft()
-    return combine(compare_versions(table, first, second) for table in WAREHOUSE_TABLES)
+    comparisons = (partial(compare_versions, table, first, second) for table in WAREHOUSE_TABLES)
+    return combine(side_by_side(warehouse.spark, *comparisons))
 
 
 def compare_versions(table: Table, first: Draft, second: Draft) -> DataFrame:
-    """A table's rows in two snapshots, and how many were added, lost or altered beyond a stamp."""
-    values = F.struct(*(name for name in table.columns if name not in RUN_STAMPS))
-    before = first.read(table).select(*table.key, values.alias("first"))
-    after = second.read(table).select(*table.key, values.alias("second"))
+    """A table's rows in two snapshots, and how many were added, lost or altered beyond a stamp.
+
+    Large tables are first compared by a checksum per bucket of keys. Only the rows of buckets that
+    do not agree are shuffled, and compared one by one.
+    """
+    values = [name for name in table.columns if name not in RUN_STAMPS]
+    before, after = first.read(table).select(values), second.read(table).select(values)
+    unchanged = 0
+    if not (is_small(before) and is_small(after)):
+        agreeing = _agreeing_buckets(before, after, table.key)
+        (unchanged,) = agreeing.agg(total("rows")).first()
+        agrees = F.pmod(fingerprint(table.key), COMPARED_BUCKETS) == F.col("bucket")
+        before, after = (it.join(F.broadcast(agreeing), agrees, "anti") for it in (before, after))
+    before = before.select(*table.key, F.struct(*values).alias("first"))
+    after = after.select(*table.key, F.struct(*values).alias("second"))
     return before.join(after, list(table.key), "full").agg(
         F.lit(table.name).alias("table_name"),
-        F.count("first").alias("rows_first"),
-        F.count("second").alias("rows_second"),
+        (F.count("first") + unchanged).alias("rows_first"),
+        (F.count("second") + unchanged).alias("rows_second"),
         F.count_if(~F.col("first").eqNullSafe(F.col("second"))).alias("changed_rows"),
     )
 
 
+def _agreeing_buckets(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each `bucket` with equal `rows` and checksums on both sides, and no null or repeated key."""
+    bucket = F.pmod("_fingerprint", COMPARED_BUCKETS).alias("bucket")
+    # The hash passes over nulls, so where they stand is hashed too.
+    digest = F.xxhash64(*before.columns, *map(F.isnull, before.columns)).alias("digest")
+
+    def checksums(rows: DataFrame) -> DataFrame:
+        hashed = rows.select(fingerprint(key), digest, all_present(key).alias("has_key"))
+        return hashed.groupBy(bucket).agg(
+            F.count("*").alias("rows"),
+            # The halves are summed apart, which cannot overflow.
+            F.expr("sum(digest >> 32)").alias("high"),
+            F.expr("sum(digest & 4294967295)").alias("low"),
+            F.every("has_key").alias("has_keys"),
+        )
+
+    first, second = checksums(before), checksums(after)
+    repeating = repeated_fingerprints(before, key).select(bucket).distinct()
+    agreeing = first.join(second, first.columns).where("has_keys").join(repeating, "bucket", "anti")
+    return scratch_table(agreeing.select("bucket", "rows"), "buckets")
+
+
 class Interrupted(Exception):
     """The planned end of a run in a drill."""
 
