@@ -1,10 +1,12 @@
 """The strict modes of the checks, and the audit of the daily totals."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import NOW, fact, fill, product, staged, store, write_folder
 from tillhouse.errors import FailedCheck
-from tillhouse.operators.quality import enforce, reconcile_days
+from tillhouse.operators import sieve
+from tillhouse.operators.quality import enforce, reconcile_days, unique_report
 from tillhouse.plans.summaries import refresh_daily
 from tillhouse.queries import quality
 from tillhouse.tables import CSV_FILES, DAILY, FACTS, PRODUCTS, RAW_RECORDS, STAGING, STORES
@@ -43,3 +45,23 @@ def test_aggregate_rows_without_facts_are_found(warehouse):
     enforce(reconcile_days(facts, daily))
     with pytest.raises(FailedCheck, match="'missing_units': -2"):
         enforce(reconcile_days(facts.where("quantity = 1"), daily))
+
+
+@pytest.mark.parametrize("all_collide", [False, True])
+@pytest.mark.parametrize(
+    "key, expected",
+    [
+        ("md5(string(id))", (500, 0, 0, 1, True)),
+        ("CASE WHEN id < 3 THEN 'same' WHEN id > 4 THEN string(id) END", (500, 2, 3, 3, False)),
+    ],
+    ids=["unique", "repeated"],
+)
+def test_large_text_keys_are_sifted_and_counted_exactly(
+    large_spark, monkeypatch, capsys, key, expected, all_collide
+):
+    if all_collide:
+        monkeypatch.setattr(sieve, "fingerprint", lambda key: F.expr("7L").alias("_fingerprint"))
+    report = unique_report(large_spark.range(500), "check", [F.expr(key)])
+    report.explain()
+    assert "BroadcastExchange" in capsys.readouterr().out.partition("hashpartitioning(key_0")[2]
+    assert report.collect() == [("check", *expected)]

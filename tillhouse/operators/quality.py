@@ -13,6 +13,8 @@ from tillhouse.functions.conditions import any_of
 from tillhouse.functions.measures import revenue, total
 from tillhouse.functions.parsing import has_more_decimals, is_number, parse, strip
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.sieve import divide, repeated_fingerprints, sieve_of
+from tillhouse.session import is_small
 from tillhouse.tables import SALE_FIELDS, TEXT
 
 FAILURES_SHOWN = 100
@@ -65,20 +67,27 @@ def null_report(rows: DataFrame, table_name: str, required: Collection[str]) ->
 
 
 def unique_report(rows: DataFrame, check_name: str, key: Sequence[Column | str]) -> DataFrame:
-    """One row that says how far `key` is from being unique."""
+    """One row that says how far `key` is from being unique.
+
+    Text keys of a large table are shuffled as fingerprints. Those that may repeat are then counted
+    exactly.
+    """
+    keys = rows.select(*key).toDF(*(f"key_{index}" for index in range(len(key))))
     copies = F.col("count")
-    return (
-        rows.groupBy(*key)
-        .count()
-        .agg(
-            F.lit(check_name).alias("check_name"),
-            total(copies).alias("row_count"),
-            F.count_if(copies > 1).alias("repeated_values"),
-            total(copies - 1).alias("surplus_rows"),
-            F.coalesce(F.max(copies), F.lit(0)).alias("max_copies"),
-        )
-        .withColumn("passed", F.col("surplus_rows") == 0)
-    )
+    if "string" in dict(keys.dtypes).values() and not is_small(rows):
+        sieve = sieve_of(repeated_fingerprints(keys, keys.columns))
+        caught, _ = divide(keys, sieve, keys.columns)
+        counted = caught.groupBy(keys.columns).count().select(F.lit(0).alias("rows"), copies)
+        counted = counted.union(keys.selectExpr("count(*)", "least(count(*), 1)"))
+    else:
+        counted = keys.groupBy(keys.columns).count().select(copies.alias("rows"), copies)
+    return counted.agg(
+        F.lit(check_name).alias("check_name"),
+        total("rows").alias("row_count"),
+        F.count_if(copies > 1).alias("repeated_values"),
+        total(F.when(copies > 1, copies - 1)).alias("surplus_rows"),
+        F.coalesce(F.max(copies), F.lit(0)).alias("max_copies"),
+    ).withColumn("passed", F.col("surplus_rows") == 0)
 
 
 def orphan_report(
