@@ -1,14 +1,20 @@
 """Catching up on several nights of deliveries, one incremental run per night."""
 
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import ConcurrentChange
 from tillhouse.functions.measures import revenue, total
 from tillhouse.operators.records import is_invalid, parse_records
 from tillhouse.plans.daily_run import RunReport, run_daily
-from tillhouse.plans.staging import Delivery
+from tillhouse.plans.staging import Delivery, stage
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import scratch_table, temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import BIGINT, DAILY, DATE, REVENUE, Table
@@ -31,14 +37,51 @@ def backfill(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Run the daily job once per date of `received_at`, oldest first, and return the log of runs.
 
     Dates that are in the log already are skipped, so a stopped backfill can be started again.
+    While one night runs, the next night's staging is written. It is published only when that
+    night begins, so every run sees what it would see alone.
     """
     with temporary_scratch(warehouse.spark):
-        for run_date, delivery in _outstanding_nights(warehouse, records).items():
-            midnight = datetime.combine(run_date + timedelta(days=1), time.min)
-            warehouse.apply(_log_run, run_date, run_daily(warehouse, midnight, delivery))
+        nights, staged = _outstanding_nights(warehouse, records), None
+        for run_date, next_date in pairwise([*nights, None]):
+            if not _try_to_publish(warehouse, staged):
+                warehouse.apply(stage, nights[run_date], _midnight_after(run_date))
+            _, staged = side_by_side(
+                warehouse.spark,
+                partial(_finish_night, warehouse, run_date, nights[run_date]),
+                partial(_stage_ahead, warehouse, nights, next_date),
+            )
     return warehouse.read(BACKFILL_RUNS)
 
 
+def _midnight_after(run_date: date) -> datetime:
+    return datetime.combine(run_date + timedelta(days=1), time.min)
+
+
+def _stage_ahead(
+    warehouse: Warehouse, nights: dict[date, Delivery], run_date: date | None
+) -> Draft | None:
+    """An unpublished draft in which the night's delivery is staged, if there is such a night."""
+    if run_date is None:
+        return None
+    draft = warehouse.draft()
+    with temporary_scratch(warehouse.spark):
+        stage(draft, nights[run_date], _midnight_after(run_date))
+    return draft
+
+
+def _try_to_publish(warehouse: Warehouse, draft: Draft | None) -> bool:
+    if draft is not None:
+        with suppress(ConcurrentChange):
+            warehouse.publish(draft)
+            return True
+    return False
+
+
+def _finish_night(warehouse: Warehouse, run_date: date, delivery: Delivery) -> None:
+    report = run_daily(warehouse, _midnight_after(run_date))
+    warehouse.apply(_log_run, run_date, replace(report, processed=delivery.processed))
+
+
 def _outstanding_nights(warehouse: Warehouse, records: DataFrame) -> dict[date, Delivery]:
     # Parsed once and filed by date, so that each run reads only its own records.
     dated = parse_records(records).withColumn("run_date", F.col("received_at").cast(DATE))
