warehouse_audited_run: count each audited figure once

Symptom: The audit scanned a table once or more for every rule, and the report on each table then counted the same repeats and orphans again.
Evidence: At sf0.01, audit and report scanned the facts 23 times and the daily aggregate 15 times, which was two thirds of all rows read.
Fix: One scan gives a table's size, missing values and rows per foreign key. The report reuses the audit's counts, and recounts orphans only if a row may lack two dimensions or have a null key.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2307 -> 1907 s, shuffle 4.87 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 8.24 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 10093 -> 7579 s, shuffle 35.42 -> 23.87 GB, spill 1.73 -> 1.66 GB, read 68.41 -> 52.84 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2094 -> 1871 s, shuffle 4.64 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 8.12 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -4,7 +4,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,7 @@ from tillhouse.functions.parsing import has_more_decimals, is_number, parse, str
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.sieve import divide, repeated_fingerprints, sieve_of
 from tillhouse.session import is_small
-from tillhouse.tables import SALE_FIELDS, TEXT
+from tillhouse.tables import BIGINT, SALE_FIELDS, TEXT
 
 FAILURES_SHOWN = 100
 TOTAL_TOLERANCE = Decimal("0.01")
@@ -39,6 +39,12 @@ def combine(reports: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
 
 
+def one_row(spark: SparkSession, **counts: int) -> DataFrame:
+    """A report of counts that are known already."""
+    columns = (F.lit(count).cast(BIGINT).alias(name) for name, count in counts.items())
+    return spark.sql("SELECT 1").select(*columns)
+
+
 def enforce(report: DataFrame) -> None:
     """Raise `FailedCheck` if a row of the report has not `passed`."""
     if failures := report.where(~F.col("passed")).take(FAILURES_SHOWN):
@@ -66,11 +72,13 @@ def null_report(rows: DataFrame, table_name: str, required: Collection[str]) ->
     )
 
 
-def unique_report(rows: DataFrame, check_name: str, key: Sequence[Column | str]) -> DataFrame:
+def unique_report(
+    rows: DataFrame, check_name: str, key: Sequence[Column | str], row_count: int | None = None
+) -> DataFrame:
     """One row that says how far `key` is from being unique.
 
     Text keys of a large table are shuffled as fingerprints. Those that may repeat are then counted
-    exactly.
+    exactly. A `row_count` that is known already spares such a table one scan.
     """
     keys = rows.select(*key).toDF(*(f"key_{index}" for index in range(len(key))))
     copies = F.col("count")
@@ -78,7 +86,10 @@ def unique_report(rows: DataFrame, check_name: str, key: Sequence[Column | str])
         sieve = sieve_of(repeated_fingerprints(keys, keys.columns))
         caught, _ = divide(keys, sieve, keys.columns)
         counted = caught.groupBy(keys.columns).count().select(F.lit(0).alias("rows"), copies)
-        counted = counted.union(keys.selectExpr("count(*)", "least(count(*), 1)"))
+        size = keys.selectExpr("count(*) AS rows")
+        if row_count is not None:
+            size = one_row(rows.sparkSession, rows=row_count)
+        counted = counted.union(size.selectExpr("rows", "least(rows, 1)"))
     else:
         counted = keys.groupBy(keys.columns).count().select(copies.alias("rows"), copies)
     return counted.agg(
@@ -91,13 +102,20 @@ def unique_report(rows: DataFrame, check_name: str, key: Sequence[Column | str])
 
 
 def orphan_report(
-    rows: DataFrame, check_name: str, column: str, parents: DataFrame, amount: Column | str
+    rows: DataFrame,
+    check_name: str,
+    column: str,
+    parents: DataFrame,
+    amount: Column | str,
+    weight: str | None = None,
 ) -> DataFrame:
     """One row that counts the values of `column` that `parents` lack, and their `amount`.
 
-    Rows are totalled per value before the join, so a very common value is one row there.
+    Rows are totalled per value before the join, so a very common value is one row there. If they
+    are subtotals already, the column `weight` says how many rows each stands for.
     """
-    per_value = rows.groupBy(column).agg(F.count("*").alias("rows"), F.sum(amount).alias("amount"))
+    count = F.count("*") if weight is None else F.sum(weight)
+    per_value = rows.groupBy(column).agg(count.alias("rows"), F.sum(amount).alias("amount"))
     found = parents.select(column).distinct().withColumn("found", F.lit(True))
     is_orphan = F.col(column).isNotNull() & F.col("found").isNull()
     return (

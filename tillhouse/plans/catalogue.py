@@ -1,9 +1,10 @@
 """Creating the warehouse tables, describing them, querying them by SQL and auditing them."""
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.errors import FailedCheck
@@ -11,9 +12,11 @@ from tillhouse.functions.conditions import all_present
 from tillhouse.functions.measures import total
 from tillhouse.operators import quality
 from tillhouse.operators.joins import lookup
+from tillhouse.session import side_by_side
 from tillhouse.sources.data_folder import exported_path
+from tillhouse.sources.scratch import checkpoint_with
 from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.tables import DAILY, FACTS, WAREHOUSE_TABLES, Table
+from tillhouse.tables import BIGINT, DAILY, FACTS, WAREHOUSE_TABLES, Table
 
 
 def create_tables(draft: Draft) -> list[str]:
@@ -67,40 +70,85 @@ def audit(draft: Draft) -> DataFrame:
         F.count("*").alias("row_count"),
         F.count_if(~F.col("passed")).alias("violations"),
     )
-    reports = [totals.withColumn("passed", F.col("violations") == 0)]
-    for table in WAREHOUSE_TABLES:
-        rows = draft.read(table)
-        nulls = rows.agg(
-            F.lit(f"{table.name} has its required values").alias("check_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(~all_present(table.required)).alias("violations"),
-        )
-        reports.append(nulls.withColumn("passed", F.col("violations") == 0))
-        for key in (table.key, *((column,) for column in table.unique)):
-            report = quality.unique_report(rows, f"{table.name} unique {'+'.join(key)}", key)
-            reports.append(report.withColumnRenamed("surplus_rows", "violations"))
-        for column, parent in table.foreign_keys.items():
-            name = f"{table.name} {column} in {parent.name}"
-            report = quality.orphan_report(rows, name, column, draft.read(parent), F.lit(0))
-            reports.append(report.withColumnRenamed("orphan_rows", "violations"))
-    columns = ("check_name", "row_count", "violations", "passed")
-    return quality.combine(report.select(*columns) for report in reports)
-
-
-def key_health(draft: Draft, table: Table) -> DataFrame:
+    rules = side_by_side(draft.spark, *(partial(_check, draft, it) for it in WAREHOUSE_TABLES))
+    return quality.combine([totals, *rules]).withColumn("passed", F.col("violations") == 0)
+
+
+def key_health(draft: Draft, table: Table, checks: Iterable[Row]) -> DataFrame:
     """One row: the table's `checked_rows`, and its `surplus_rows` and `orphan_rows`.
 
     Surplus rows repeat a natural key. An orphan lacks the row of at least one of its dimensions.
+    `checks` are the rows of the draft's `audit`. The table is read again only if they leave the
+    number of orphans open: if a row may lack two dimensions, or have a null for a key.
     """
+    by_name, keys = {check.check_name: check for check in checks}, table.foreign_keys
+    missing = [by_name[_reference_rule(table, key)].violations for key in keys]
+    is_filled = set(keys) <= set(table.required) and by_name[_required_rule(table)].passed
+    if not keys or (is_filled and sum(map(bool, missing)) <= 1):
+        orphans = quality.one_row(draft.spark, orphan_rows=sum(missing))
+    else:
+        orphans = _count_orphans(draft, table)
+    repeats = by_name[_unique_rule(table, table.unique or table.key)]
+    return orphans.select(
+        F.lit(table.name).alias("table_name"),
+        F.lit(repeats.row_count).cast(BIGINT).alias("checked_rows"),
+        F.lit(repeats.violations).cast(BIGINT).alias("surplus_rows"),
+        "orphan_rows",
+    )
+
+
+def _check(draft: Draft, table: Table) -> DataFrame:
+    """The `violations` of each rule that the table declares."""
     rows = draft.read(table)
-    repeats = quality.unique_report(rows, table.name, table.unique or table.key)
-    counts = repeats.selectExpr("row_count AS checked_rows", "surplus_rows", "0L AS orphan_rows")
-    if keys := list(table.foreign_keys):
-        references = rows.groupBy(*keys).count()
-        for key, parent in table.foreign_keys.items():
-            known = draft.read(parent).select(key, F.lit(True).alias(f"has_{key}")).distinct()
-            references = lookup(references, known, [key], spread_by=keys)
-        orphans = references.where(~all_present(f"has_{key}" for key in keys))
-        counts = counts.union(orphans.selectExpr("0L", "0L", "count"))
-    sums = (total(name).alias(name) for name in counts.columns)
-    return counts.agg(F.lit(table.name).alias("table_name"), *sums)
+    counts, references = _tally(rows, table)
+    required = quality.one_row(draft.spark, row_count=counts["size"], violations=counts["lacking"])
+    reports = [required.withColumn("check_name", F.lit(_required_rule(table)))]
+    for key in (table.key, *((column,) for column in table.unique)):
+        report = quality.unique_report(rows, _unique_rule(table, key), key, counts["size"])
+        reports.append(report.withColumnRenamed("surplus_rows", "violations"))
+    for key, parent in table.foreign_keys.items():
+        name, parents = _reference_rule(table, key), draft.read(parent)
+        report = quality.orphan_report(references[key], name, key, parents, F.lit(0), "size")
+        reports.append(report.withColumnRenamed("orphan_rows", "violations"))
+    return quality.combine(it.select("check_name", "row_count", "violations") for it in reports)
+
+
+def _tally(rows: DataFrame, table: Table) -> tuple[dict[str, int], dict[str, DataFrame]]:
+    """Count all rows, as `size`, and those `lacking` a required value, in one scan.
+
+    Returns the counts of the whole table and, for each foreign key, those of each of its values.
+    """
+    counts = [F.count("*").alias("size"), F.count_if(~all_present(table.required)).alias("lacking")]
+    if not (keys := list(table.foreign_keys)):
+        return rows.agg(*counts).first().asDict(), {}
+    grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("by")
+    # Every key's subtotals cover the whole table, so those of the first give its counts.
+    is_first = F.col("by") == keys[0]
+    subtotals, whole = checkpoint_with(
+        rows.groupingSets([[key] for key in keys], *keys).agg(grouped_by, *counts),
+        size=total(F.when(is_first, F.col("size"))),
+        lacking=total(F.when(is_first, F.col("lacking"))),
+    )
+    return whole, {key: subtotals.where(F.col("by") == key) for key in keys}
+
+
+def _count_orphans(draft: Draft, table: Table) -> DataFrame:
+    keys = list(table.foreign_keys)
+    references = draft.read(table).groupBy(*keys).count()
+    for key, parent in table.foreign_keys.items():
+        known = draft.read(parent).select(key, F.lit(True).alias(f"has_{key}")).distinct()
+        references = lookup(references, known, [key], spread_by=keys)
+    orphans = references.where(~all_present(f"has_{key}" for key in keys))
+    return orphans.agg(total("count").alias("orphan_rows"))
+
+
+def _required_rule(table: Table) -> str:
+    return f"{table.name} has its required values"
+
+
+def _unique_rule(table: Table, key: Sequence[str]) -> str:
+    return f"{table.name} unique {'+'.join(key)}"
+
+
+def _reference_rule(table: Table, key: str) -> str:
+    return f"{table.name} {key} in {table.foreign_keys[key].name}"

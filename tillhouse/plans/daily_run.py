@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.errors import FailedCheck
 from tillhouse.operators.quality import enforce
@@ -17,7 +17,7 @@ from tillhouse.plans.dimensions import upsert_dimensions
 from tillhouse.plans.facts import load_new_facts
 from tillhouse.plans.staging import Delivery, new_files, stage
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import temporary_scratch
+from tillhouse.sources.scratch import checkpoint, temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -74,13 +74,24 @@ def run_daily(
         return _run_steps(spark, warehouse.apply, now, delivery, from_scratch, warehouse.turn)
 
 
-def run_audited(warehouse: Warehouse, now: datetime, delivery: Delivery | None = None) -> RunReport:
-    """Run the daily job and publish all tables together, only if they pass the audit."""
+def run_audited(
+    warehouse: Warehouse,
+    now: datetime,
+    delivery: Delivery | None = None,
+    on_audit: Callable[[DataFrame], None] | None = None,
+) -> RunReport:
+    """Run the daily job and publish all tables together, only if they pass the audit.
+
+    `on_audit` is given the computed report of the audit, whether the tables pass or not.
+    """
 
     def run_and_audit(draft: Draft) -> RunReport:
         report = _run_steps(draft.spark, lambda step, *args: step(draft, *args), now, delivery)
+        checks = checkpoint(audit(draft).coalesce(1))
+        if on_audit:
+            on_audit(checks)
         try:
-            enforce(audit(draft))
+            enforce(checks)
         except FailedCheck as failure:
             raise FailedAudit(str(failure), draft) from None
         return report

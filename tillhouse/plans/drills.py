@@ -128,15 +128,18 @@ def run_overlapping(warehouse: Warehouse, deliveries: Mapping[datetime, Delivery
 
 def try_audited_run(warehouse: Warehouse, now: datetime) -> DataFrame:
     """Run the job under audit; per table, say what the audit saw and what readers see now."""
+    audits: list[DataFrame] = []
     try:
-        run_audited(warehouse, now)
+        run_audited(warehouse, now, on_audit=audits.append)
         checked, is_published = warehouse.draft(), True
     except FailedAudit as failure:
         checked, is_published = failure.draft, False
+    # A run that had to start over was audited more than once.
+    checks = audits[-1].collect()
 
     def outcome(table: Table) -> DataFrame:
         stored = warehouse.read(table).agg(F.count("*")).scalar()
         seen = {"published": F.lit(is_published), "stored_rows": stored}
-        return key_health(checked, table).withColumns(seen)
+        return key_health(checked, table, checks).withColumns(seen)
 
     return combine(outcome(table) for table in WAREHOUSE_TABLES if table is not STAGING)
