@@ -1,12 +1,17 @@
 """Repeating a run on large tables, and comparing what it leaves."""
 
+from unittest.mock import patch
+
 import pytest
 
-from tests.rows import LATER, NOW, by_key, fact, fill, frame, store, write_file
+from tests.rows import LATER, NOW, by_key, fact, fill, frame, product, staged, store, write_file
 from tillhouse import Warehouse
+from tillhouse.operators import joins, sieve
 from tillhouse.plans import drills
+from tillhouse.plans.facts import load_new_facts
 from tillhouse.plans.summaries import load_daily, refresh_daily
-from tillhouse.tables import DAILY, FACTS, STORES
+from tillhouse.plans.upsert import find_last_keys, last_key
+from tillhouse.tables import DAILY, FACTS, PRODUCTS, STAGING, STORES
 
 
 def test_recomputing_the_aggregate_leaves_no_older_copy_to_skip(spark, warehouse, capsys):
@@ -39,3 +44,72 @@ def test_checksums_hide_no_difference(request, tmp_path, capsys, session):
     assert compared.collect() == [(STORES.name, 299, 300, 7)]
     compared.explain()
     assert ("LeftAnti" in capsys.readouterr().out) == (session == "large_spark")
+
+
+@pytest.mark.parametrize(
+    "before, after, expected",
+    [
+        ([], [], (50, 50, 0)),
+        ([], [70], (50, 51, 1)),
+        ([70], [], (51, 50, 1)),
+        ([7], [7], (53, 53, 0)),
+        ([None], [None], (51, 51, 2)),
+    ],
+    ids=["equal", "added", "lost", "repeated", "null"],
+)
+@patch.object(drills, "COMPARED_BUCKETS", 4)
+def test_tables_are_read_again_only_if_in_doubt(large_spark, tmp_path, before, after, expected):
+    def version(name, keys):
+        draft = Warehouse(large_spark, str(tmp_path / "warehouse")).draft()
+        stores = [store(1) | {"store_key": key} for key in (*range(50), *keys)]
+        draft.adopt(STORES, [write_file(tmp_path / name, STORES, stores)])
+        return draft
+
+    compared = drills.compare_versions(STORES, version("first", before), version("second", after))
+    assert compared.collect() == [(STORES.name, *expected)]
+    assert bool(compared.inputFiles()) == bool(before or after)
+
+
+def test_the_facts_are_read_once_for_all_last_keys(warehouse, tmp_path):
+    given = {
+        STORES: [store(3)],
+        PRODUCTS: [product(80)],
+        FACTS: [fact(sales_key=-5, store_key=70), fact(sales_key=None, product_key=None)],
+    }
+    draft = warehouse.draft()
+    for table, rows in given.items():
+        draft.adopt(table, [write_file(tmp_path / table.name, table, rows)])
+    with patch.object(draft, "read", wraps=draft.read) as read:
+        find_last_keys(draft, *given)
+        assert [last_key(draft, table) for table in given] == [70, 80, 0]
+    assert [call.args[0] for call in read.call_args_list].count(FACTS) == 1
+
+
+def test_the_load_mark_spares_later_loads_the_probe_of_the_facts(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path))
+    fill(warehouse, {STORES: [store(1)], PRODUCTS: [product(1)], FACTS: [fact(row_hash="old")]})
+    fill(warehouse, {STAGING: [staged()]})
+    assert warehouse.apply(load_new_facts, NOW).loaded == 1
+    fill(warehouse, {STAGING: [staged(), staged(row_hash="old")]})
+    with patch.object(sieve, "_are_mostly_stored") as probe:
+        assert warehouse.apply(load_new_facts, LATER).loaded == 1
+        assert warehouse.apply(load_new_facts, LATER, from_scratch=True).loaded == 0
+    probe.assert_not_called()
+
+
+def test_hot_locations_are_found_without_scanning_the_sales_again(large_spark, tmp_path):
+    warehouse = Warehouse(large_spark, str(tmp_path))
+    locations = [None] * 8 + ["1 Oak Rd"] * 8 + ["unknown"] * 8 + ["2 Oak Rd"]
+    sales = [staged(store_location=location) for location in locations]
+    stores = [store(1, "1 Oak Rd"), store(2, "2 Oak Rd"), store(3, "2 Oak Rd")]
+    fill(warehouse, {STAGING: sales, STORES: stores, PRODUCTS: [product(1)]})
+    with patch.object(joins, "_lanes_of_hot_keys", wraps=joins._lanes_of_hot_keys) as search:
+        load = warehouse.apply(load_new_facts, NOW)
+    assert (load.loaded, load.incomplete, load.unmatched) == (9, 8, 8)
+    assert by_key(load.rows.groupBy("store_key").count(), "store_key", "count") == {1: 8, 2: 1}
+    calls = (call.args for call in search.call_args_list)
+    searched = [rows for rows, key in calls if "store_location" in str(key)]
+    assert searched
+    for rows in searched:
+        assert not any(STAGING.name in path for path in rows.inputFiles())
+        assert not rows.where("store_location IS NULL").isEmpty()

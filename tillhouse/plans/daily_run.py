@@ -16,9 +16,11 @@ from tillhouse.plans.catalogue import audit, create_tables
 from tillhouse.plans.dimensions import upsert_dimensions
 from tillhouse.plans.facts import load_new_facts
 from tillhouse.plans.staging import Delivery, new_files, stage
+from tillhouse.plans.upsert import find_last_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import checkpoint, temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
+from tillhouse.tables import FACTS, PRODUCTS, STORES
 
 log = logging.getLogger(__name__)
 
@@ -113,6 +115,7 @@ def _run_steps(
         staged = apply(stage, delivery, now).inserted if delivery else 0
     # One turn for both, so that no sale is staged after its dimensions were looked for.
     with turn():
+        apply(find_last_keys, STORES, PRODUCTS, FACTS)
         stores, products = apply(upsert_dimensions, now)
         facts = apply(load_new_facts, now, from_scratch)
 

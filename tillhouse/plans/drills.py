@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tillhouse.errors import FailedCheck
 from tillhouse.functions.conditions import all_present
 from tillhouse.functions.measures import total
-from tillhouse.operators.quality import combine, orphan_report
+from tillhouse.operators.quality import combine, one_row, orphan_report
 from tillhouse.operators.sieve import fingerprint, packed_hash, repeated_fingerprints
 from tillhouse.plans.catalogue import audit, key_health
 from tillhouse.plans.daily_run import FailedAudit, run_audited, run_daily
 from tillhouse.plans.facts import settled_hashes
 from tillhouse.plans.staging import Delivery
 from tillhouse.session import is_small, side_by_side
-from tillhouse.sources.scratch import scratch_table
+from tillhouse.sources.scratch import scratch_table_with
 from tillhouse.sources.warehouse import Draft, Warehouse
 from tillhouse.tables import FACTS, STAGING, WAREHOUSE_TABLES, Table
 
@@ -40,14 +40,22 @@ def compare_versions(table: Table, first: Draft, second: Draft) -> DataFrame:
     """A table's rows in two snapshots, and how many were added, lost or altered beyond a stamp.
 
     Large tables are first compared by a checksum per bucket of keys. Only the rows of buckets that
-    do not agree are shuffled, and compared one by one.
+    do not agree are shuffled, and compared one by one. If all agree, no row is read again.
     """
     values = [name for name in table.columns if name not in RUN_STAMPS]
     before, after = first.read(table).select(values), second.read(table).select(values)
     unchanged = 0
     if not (is_small(before) and is_small(after)):
-        agreeing = _agreeing_buckets(before, after, table.key)
-        (unchanged,) = agreeing.agg(total("rows")).first()
+        agreeing, seen = scratch_table_with(
+            _agreeing_buckets(before, after, table.key),
+            "buckets",
+            buckets=F.count("*"),
+            unchanged=total("rows"),
+        )
+        unchanged = seen["unchanged"]
+        if seen["buckets"] == COMPARED_BUCKETS:
+            same = one_row(first.spark, rows_first=unchanged, rows_second=unchanged, changed_rows=0)
+            return same.select(F.lit(table.name).alias("table_name"), "*")
         agrees = F.pmod(fingerprint(table.key), COMPARED_BUCKETS) == F.col("bucket")
         before, after = (it.join(F.broadcast(agreeing), agrees, "anti") for it in (before, after))
     before = before.select(*table.key, F.struct(*values).alias("first"))
@@ -79,7 +87,7 @@ def _agreeing_buckets(before: DataFrame, after: DataFrame, key: Sequence[str]) -
     first, second = checksums(before), checksums(after)
     repeating = repeated_fingerprints(before, key).select(bucket).distinct()
     agreeing = first.join(second, first.columns).where("has_keys").join(repeating, "bucket", "anti")
-    return scratch_table(agreeing.select("bucket", "rows"), "buckets")
+    return agreeing.select("bucket", "rows")
 
 
 class Interrupted(Exception):
