@@ -1,14 +1,20 @@
 """What keeps the nights of a backfill short, and that it changes none of their results."""
 
-from datetime import datetime
+from datetime import date, datetime
+from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
-from tests.rows import LATER, NOW, by_key, fact, fill, frame, record
+from tests.compare import assert_same_rows
+from tests.rows import LATER, NOW, by_key, fact, fill, frame, product, record
+from tillhouse import Warehouse
+from tillhouse.operators import sieve
+from tillhouse.operators.daily import daily_aggregate, recompute_groups
 from tillhouse.plans import drills
 from tillhouse.plans.backfill import backfill
-from tillhouse.plans.summaries import refresh_daily
-from tillhouse.tables import DAILY, FACTS, RAW_RECORDS, STAGING
+from tillhouse.plans.summaries import daily_totals, refresh_classes, refresh_daily
+from tillhouse.tables import DAILY, FACTS, PRODUCTS, RAW_RECORDS, STAGING
 
 
 def test_new_daily_groups_cost_readers_no_join(warehouse, capsys):
@@ -33,3 +39,49 @@ def test_the_next_night_is_written_early_but_shown_only_when_it_begins(spark, wa
 
     log = backfill(warehouse, records)
     assert by_key(log, "total_transactions", "processed", "new_facts") == {1: (1, 1), 2: (1, 1)}
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_history_is_searched_only_for_groups_that_were_stored(request, tmp_path, session):
+    warehouse = Warehouse(request.getfixturevalue(session), str(tmp_path))
+    fill(warehouse, {FACTS: [fact("2024-03-05"), fact("2024-03-06"), fact("2024-04-05")]})
+    warehouse.apply(refresh_daily, NOW)
+    late = [fact("2024-03-05"), fact("2024-03-05", customer_id=2, discount_applied_pct=None)]
+    twice = fact("2024-04-06", discount_applied_pct=5)
+    fill(warehouse, {FACTS: [*late, twice, twice]})
+
+    draft = warehouse.draft()
+    with patch.object(draft, "read", wraps=draft.read) as read:
+        assert refresh_daily(draft, LATER) == 2
+    searched = [it.args[1] for it in read.call_args_list if it.args[0] is FACTS and not it.kwargs]
+    assert searched == [[date(2024, 3, 1)]]
+    fresh = daily_aggregate(draft.read(FACTS))
+    assert_same_rows(draft.read(DAILY).select(fresh.columns).collect(), fresh.collect())
+
+
+@pytest.mark.parametrize("bits", [sieve._BITS, "0L"], ids=["roomy", "crowded"])
+def test_many_groups_filter_the_facts_before_the_shuffle(large_spark, monkeypatch, capsys, bits):
+    monkeypatch.setattr(sieve, "_WORD", "pmod(_fingerprint, 2)")
+    monkeypatch.setattr(sieve, "_BITS", bits)
+    sales = [fact(store_key=key) for key in (None, 1, 1, *range(40))]
+    facts = frame(large_spark, FACTS, sales)
+    groups = frame(large_spark, FACTS, sales[:10]).select(*DAILY.key).distinct()
+    recomputed = recompute_groups(facts, groups)
+    recomputed.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out.partition("partial_collect_set")[2]
+    assert_same_rows(recomputed.collect(), daily_aggregate(facts.where("store_key < 7")).collect())
+
+
+def test_the_aggregate_is_summed_once_for_the_classes_and_the_log(warehouse):
+    assert daily_totals(warehouse.draft()).collect() == [(0, 0)]
+    sales = [fact(total_amount="0.0001"), fact(product_key=9)]
+    fill(warehouse, {PRODUCTS: [product(1)], FACTS: sales})
+    warehouse.apply(refresh_daily, NOW)
+    warehouse.apply(refresh_classes, NOW)
+    totals = daily_totals(warehouse.draft())
+    assert totals.collect() == [(Decimal("10.0001"), 2)]
+    assert not totals.inputFiles()
+
+    fill(warehouse, {FACTS: [fact(total_amount=-20)]})
+    warehouse.apply(refresh_daily, LATER)
+    assert daily_totals(warehouse.draft()).collect() == [(Decimal("-9.9999"), 3)]

@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ConcurrentChange
-from tillhouse.functions.measures import revenue, total
 from tillhouse.operators.records import is_invalid, parse_records
 from tillhouse.plans.daily_run import RunReport, run_daily
 from tillhouse.plans.staging import Delivery, stage
+from tillhouse.plans.summaries import daily_totals
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import scratch_table, temporary_scratch
 from tillhouse.sources.warehouse import Draft, Warehouse
-from tillhouse.tables import BIGINT, DAILY, DATE, REVENUE, Table
+from tillhouse.tables import BIGINT, DATE, REVENUE, Table
 
 COUNTS = ("processed", "new_facts", "new_stores", "new_products", "groups_refreshed")
 
@@ -98,10 +98,10 @@ def _outstanding_nights(warehouse: Warehouse, records: DataFrame) -> dict[date,
 
 
 def _log_run(draft: Draft, run_date: date, report: RunReport) -> None:
-    entry = draft.read(DAILY).agg(
+    entry = daily_totals(draft).select(
         F.lit(run_date).alias("run_date"),
         *(F.lit(getattr(report, name)).alias(name) for name in COUNTS),
-        revenue("total_revenue").alias("total_revenue"),
-        total("total_transactions").alias("total_transactions"),
+        "total_revenue",
+        "total_transactions",
     )
     draft.append(BACKFILL_RUNS, entry)
